@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanegauge.columns import MEASURES, METRIC_COLUMNS
 from lanegauge.functions.text import null_if_missing, parse_number
 from lanegauge.metrics.daily import stage_counts
+from lanegauge.operators.once import with_column_once
 from lanegauge.reports.cleaning import has_date_shape, normalize_payment
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources.tables import Sources
@@ -55,31 +56,29 @@ def load_losses(stored: DataFrame, quarantine: str) -> DataFrame:
 
     The dropped rows are written unchanged to ``quarantine``, and count only under their date.
     """
-    names = [name for name in METRIC_COLUMNS if name in stored.columns]
+    present = [name for name in METRIC_COLUMNS if name in stored.columns]
+    text = stored.select(*(F.col(name).cast("string") for name in present))
     kept = has_date_shape(F.col("reporting_date").cast("string"))
     stored.where(~kept).write.parquet(quarantine)
 
-    def issue(name: str) -> Column:
-        if name == "reporting_date":
-            return F.when(~F.col("kept"), "dropped")
-        cell = F.col(name).cast("string")
-        found = F.when(null_if_missing(cell).isNull(), "missing")
-        if name in MEASURES:
-            number = parse_number(cell)
-            found = found.when(number >= 0, None).when(number < 0, "negative").otherwise("unparseable")
-        elif name == "payment_type":
-            found = found.when(normalize_payment(cell).isNull(), "unknown")
-        return F.when(F.col("kept"), found)
-
-    # Nearly all rows share a few patterns of issues, so the patterns are counted, then unpivoted.
-    patterns = (
-        stored.withColumn("kept", kept)
-        .select(*(issue(name).alias(name) for name in names))
-        .groupBy(*names)
+    name, cell = F.col("column_name"), F.col("cell")
+    is_measure, number = name.isin(*MEASURES), parse_number(cell)
+    issue = (
+        F.when(~F.col("kept"), F.when(name == "reporting_date", "dropped"))
+        .when(null_if_missing(cell).isNull(), "missing")
+        .when(is_measure & number.isNull(), "unparseable")
+        .when(is_measure & (number < 0), "negative")
+        .when((name == "payment_type") & normalize_payment(cell).isNull(), "unknown")
+    )
+    # Cells repeat a great deal, so each distinct one is judged once.
+    cells = (
+        text.withColumn("kept", kept)
+        .unpivot("kept", present, "column_name", "cell")
+        .groupBy("kept", "column_name", "cell")
         .count()
     )
     return (
-        patterns.unpivot("count", names, "column_name", "issue")
+        with_column_once(cells, "issue", issue)
         .where(F.col("issue").isNotNull())
         .groupBy("column_name", "issue")
         .agg(F.sum("count").alias("row_count"))

@@ -11,9 +11,11 @@ from lanegauge.functions import delivery
 from lanegauge.functions.dates import date_key, is_invalid_key, key_date
 from lanegauge.functions.logic import any_of, names_that_hold
 from lanegauge.metrics.scope import reporting_cities, shipment_city_bridge
+from lanegauge.operators.once import with_column_once
 from lanegauge.operators.skew import salted_join
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources import folders
+from lanegauge.sources.scratch import materialize
 from lanegauge.sources.tables import SHIPMENT_COLUMNS, Sources
 
 _MILESTONES = ("created_date_key", "origin_date_key", "hub_date_key", "first_ofd_date_key")
@@ -65,8 +67,12 @@ def _audit(
 ) -> DataFrame:
     """Write the failing rows, then count from them, so that the checks run only once."""
     path = folders.join(quarantine, name)
-    failing = prepared.where(any_of(checks.values())).select(
-        *table.columns, names_that_hold(checks).alias("failed_checks")
+    results = F.struct(*(test.alias(check) for check, test in checks.items()))
+    failed = {check: F.col("results")[check] for check in checks}
+    failing = (
+        with_column_once(prepared, "results", results)
+        .where(any_of(failed.values()))
+        .select(*table.columns, names_that_hold(failed).alias("failed_checks"))
     )
     failing.write.parquet(path)
     stored = table.sparkSession.read.schema(failing.schema).parquet(path)
@@ -89,9 +95,8 @@ def repeated_shipments(
         .where(F.col("row_count") > 1)
     )
     # Only the few repeated parcels have all their columns compared.
-    versions = folders.materialize(
-        salted_join(shipments.select(*SHIPMENT_COLUMNS), repeated, "tracking_id", "inner").distinct()
-    )
+    copies = salted_join(shipments.select(*SHIPMENT_COLUMNS), repeated, "tracking_id", "inner")
+    versions = materialize(copies.distinct())
     cities = shipment_city_bridge(versions, geo, rules).select("tracking_id")
     kind = (
         F.when(F.col("versions") == 1, "exact_copy")
@@ -170,7 +175,9 @@ def attempt_key_collisions(tasks: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_tasks(shipments: DataFrame, tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reconcile_tasks(
+    shipments: DataFrame, tasks: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Parcels on which the two facts disagree about existence, delivery, seller or payment.
 
     Only attempts at the customer are compared. The facts are stacked and aggregated instead of
@@ -214,5 +221,8 @@ def reconcile_tasks(shipments: DataFrame, tasks: DataFrame, rules: Rules = DEFAU
         "payment_differs": shipped & F.expr("task_payments & ~shipment_payments != 0"),
     }
     return parcels.where(any_of(issues.values())).select(
-        "tracking_id", F.explode(names_that_hold(issues)).alias("issue"), "shipment_rows", "task_rows"
+        "tracking_id",
+        F.explode(names_that_hold(issues)).alias("issue"),
+        "shipment_rows",
+        "task_rows",
     )

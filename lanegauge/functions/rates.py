@@ -37,3 +37,10 @@ def fixed_point(value: Column, decimals: int, grouped: bool = False) -> Column:
     """
     text = F.format_number(value, decimals)
     return text if grouped else F.replace(text, F.lit(","))
+
+
+def plain_number(value: Column) -> Column:
+    """A double as text that reads back exactly, with 12345678.0 where Spark writes 1.2345678E7."""
+    padded = value.try_cast("decimal(38,10)").cast("string")
+    spelled_out = F.when(F.abs(value) >= 1e7, F.regexp_replace(padded, r"(\.\d+?)0*$", "$1"))
+    return F.coalesce(spelled_out, value.cast("string"))

@@ -60,7 +60,10 @@ def parse_number(text: Column) -> Column:
 
     A plain cast is too generous: it also accepts ``12d``, ``0x1p3``, ``inf`` and ``NaN``.
     """
-    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("int").cast("double")).when(
-        F.abs(number) <= sys.float_info.max, number
+    # A cast that fails costs an exception, so only text that is known to be a number is cast.
+    number = F.when(text.rlike(_SHORT_INTEGER), text.try_cast("int").cast("double")).when(
+        text.rlike(_DECIMAL), F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
     )
+    # Testing both bounds also makes the parse a common subexpression, which Spark compiles as a
+    # method of its own. Seventeen inlined copies would be too large for the JVM to optimise.
+    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)

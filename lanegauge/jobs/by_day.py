@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from lanegauge.columns import KEYS, MEASURES
 from lanegauge.metrics.changes import apply_winners, winning_updates
 from lanegauge.metrics.daily import daily_metrics, shipment_stages
+from lanegauge.metrics.scope import shipment_city_bridge
 from lanegauge.operators.compare import row_changes
 from lanegauge.operators.skew import salted_join
 from lanegauge.period import Period, key_of
 from lanegauge.rules import DEFAULT_RULES, Rules
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 from lanegauge.sources.tables import Sources
 from lanegauge.sources.versioned import DayTable
 
@@ -43,14 +44,22 @@ def backfill(
     stored = table.latest()
     finished = Period.of_spans(stored.notes.get("finished", []) if stored else [])
     pending = period if rebuild else period - finished
-    for step in pending.split(step_days):
+    steps = pending.split(step_days)
+    # Every step needs the cities of all history, so they are worked out only once.
+    bridge = shipment_city_bridge(sources.shipments, sources.geo, rules)
+    if len(steps) > 1:
+        bridge = materialize(bridge)
+    for step in steps:
         finished |= step
-        table.replace_days(step, daily_metrics(sources, as_of, rules, step), finished=finished.spans)
+        metrics = daily_metrics(sources, as_of, rules, step, bridge)
+        table.replace_days(step, metrics, finished=finished.spans)
         log.info("%s: finished %s", table.root, step)
     return pending
 
 
-def start_window(sources: Sources, table: DayTable, as_of: date, rules: Rules = DEFAULT_RULES) -> None:
+def start_window(
+    sources: Sources, table: DayTable, as_of: date, rules: Rules = DEFAULT_RULES
+) -> None:
     """Store the whole window for ``as_of``, as the starting point for ``advance_window``."""
     table.replace(daily_metrics(sources, as_of, rules), as_of=as_of.isoformat())
 
@@ -81,7 +90,8 @@ def advance_window(
     changed = _days_of(changes.where("changed"))
     expired = Period.of_days(table.days()) - window
     if changed or expired or as_of != stored_as_of:
-        table.replace_days(changed | expired, fresh.where(changed.holds(day)), as_of=as_of.isoformat())
+        rewritten = fresh.where(changed.holds(day))
+        table.replace_days(changed | expired, rewritten, as_of=as_of.isoformat())
     log.info("%s as of %s: rewrote %s, removed %s", table.root, as_of, changed, expired)
     return changed
 
@@ -104,7 +114,8 @@ def _touched_days(
         .where(F.array_max("days") >= window.first)
     )
     before = salted_join(counted, winners.select("tracking_id"), "tracking_id", "left_semi")
-    recent_tasks = sources.tasks.where(F.col("loaded_at") >= F.lit(stored_as_of).cast("timestamp_ntz"))
+    built_at = F.lit(stored_as_of).cast("timestamp_ntz")
+    recent_tasks = sources.tasks.where(F.col("loaded_at") >= built_at)
     touched = (
         before.select("days")
         .unionByName(winners.select(days))

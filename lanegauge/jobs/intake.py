@@ -33,7 +33,9 @@ def upsert_uploads(metrics: DataFrame, uploads: DataFrame, table: VersionedTable
     table.replace(apply_corrections(metrics, uploads))
 
 
-def merge_shipment_updates(shipments: DataFrame, updates: DataFrame, table: VersionedTable) -> DataFrame:
+def merge_shipment_updates(
+    shipments: DataFrame, updates: DataFrame, table: VersionedTable
+) -> DataFrame:
     """Store ``shipments``, which may be the table's own rows, with the change feed merged in.
 
     Returns the updates without a tracking id, which are kept in the table's ``set_aside`` folder.

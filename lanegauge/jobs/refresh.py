@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanegauge.functions.totals import sums
 from lanegauge.metrics.daily import daily_metrics
-from lanegauge.reports.rollup import sums
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources import folders
 from lanegauge.sources.dataset import MetricsDataset
+from lanegauge.sources.literals import literal_frame
 from lanegauge.sources.tables import Sources
 from lanegauge.sources.windowed_sql import run_windowed_sql
 
@@ -63,7 +64,8 @@ def list_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The snapshots under ``root``, with sizes, date spans and check sums read from their rows."""
     day = F.col("reporting_date").try_cast("int")
     checked = ["phin", "breach_plus1_num"]
-    stored = {name: MetricsDataset(spark, folders.join(root, name)) for name in folders.list_names(spark, root)}
+    names = folders.list_names(spark, root)
+    stored = {name: MetricsDataset(spark, folders.join(root, name)) for name in names}
     summaries = [
         dataset.read()
         .withColumns({measure: F.col(measure).try_cast("bigint") for measure in checked})
@@ -77,6 +79,4 @@ def list_snapshots(spark: SparkSession, root: str) -> DataFrame:
         for name, dataset in stored.items()
         if dataset.exists()
     ]
-    if not summaries:
-        return spark.createDataFrame([], _SNAPSHOT_LIST)
-    return reduce(DataFrame.unionByName, summaries)
+    return reduce(DataFrame.unionByName, summaries, literal_frame(spark, _SNAPSHOT_LIST))

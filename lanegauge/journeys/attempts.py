@@ -18,7 +18,7 @@ from lanegauge.operators.running import (
 )
 from lanegauge.operators.skew import hot_values, salted_join
 from lanegauge.rules import DEFAULT_RULES, Rules
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 
 DELIVERED, OTHER = "delivered", "other"
 
@@ -48,7 +48,7 @@ def _ordered_attempts(tasks: DataFrame, rules: Rules, **columns: Running) -> Dat
             F.coalesce(outcome, F.lit(OTHER)).alias("outcome"),
         )
     )
-    hot = hot_values(tasks.where(F.col("tracking_id").isNotNull()), "tracking_id")
+    hot = hot_values(tasks, "tracking_id", with_null=False)
     return running_per_key(attempts, "tracking_id", _IN_ORDER, hot, **columns)
 
 
@@ -59,7 +59,9 @@ def attempt_sequences(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     known reason in code point order stands. The stored attempt number is not trusted.
     """
     day = F.col("attempt_day")
-    attempts = _ordered_attempts(tasks, rules, earlier=count_before(), previous_day=last_before(day))
+    attempts = _ordered_attempts(
+        tasks, rules, earlier=count_before(), previous_day=last_before(day)
+    )
     return attempts.withColumns(
         {"attempt_seq": F.col("earlier") + 1, "gap_days": F.datediff(day, "previous_day")}
     ).drop("earlier", "previous_day")
@@ -115,7 +117,8 @@ def _bypass_first_state(chain: DataFrame, state: str) -> DataFrame:
     others = F.slice("flows", 2, F.size("flows") - 1)
     leaves = (F.col("outcome") == state) & (F.array_max(others) > 0)
     dead_end = F.array_append(F.array_repeat(F.lit(0.0), F.size("flows") - 2), 1.0)
-    exits = F.first(F.when(leaves, others), ignorenulls=True).over(Window.partitionBy("seller_type"))
+    seller = Window.partitionBy("seller_type")
+    exits = F.first(F.when(leaves, others), ignorenulls=True).over(seller)
 
     def passed_on(own: Column, onward: Column) -> Column:
         return own + F.col("flows")[0] * onward / F.col("all_exits")

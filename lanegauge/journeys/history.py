@@ -34,7 +34,12 @@ def status_history(updates: DataFrame) -> DataFrame:
     state = F.when(delivery.is_delete(), "deleted").otherwise(status)
     changes = identified.select("tracking_id", *_IN_ORDER, state.alias("state")).distinct()
     starts = running_per_key(
-        changes, "tracking_id", _IN_ORDER, hot, previous=last_before(F.col("state")), later=count_after()
+        changes,
+        "tracking_id",
+        _IN_ORDER,
+        hot,
+        previous=last_before(F.col("state")),
+        later=count_after(),
     ).where(~F.col("state").eqNullSafe(F.col("previous")))
     periods = running_per_key(
         starts,
@@ -54,7 +59,9 @@ def status_history(updates: DataFrame) -> DataFrame:
     )
 
 
-def delivery_evidence(updates: DataFrame, tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def delivery_evidence(
+    updates: DataFrame, tasks: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Claims of delivery, which have an ``update_id``, stacked with hand-overs, which have none."""
     claims = updates.where(~delivery.is_delete() & delivery.is_delivered(rules)).select(
         "tracking_id", F.col("changed_at").alias("moment"), "update_id"

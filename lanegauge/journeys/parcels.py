@@ -16,7 +16,7 @@ from lanegauge.operators.distinct_counts import count_distinct_where
 from lanegauge.operators.skew import salted_join
 from lanegauge.period import WINDOW_DAYS, key_of
 from lanegauge.rules import DEFAULT_RULES, Rules
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 
 # Each leg with the milestones at its start and end.
 LEGS = {
@@ -113,6 +113,7 @@ def hub_backlog(in_scope: DataFrame, as_of: date, days: int = WINDOW_DAYS) -> Da
     def days_from(start: str) -> Column:
         return F.expr(f"{days_before('leaves')} & ~{days_before(start)}")
 
+    leaves = F.least(offset("first_ofd_date_key"), offset("rto_date_key"), F.lit(days))
     blocks = F.lit(list(range(0, days, _DAYS_PER_MASK)))
     stays = (
         _identified(in_scope)
@@ -121,7 +122,7 @@ def hub_backlog(in_scope: DataFrame, as_of: date, days: int = WINDOW_DAYS) -> Da
             "destination_city",
             "tracking_id",
             offset("hub_date_key").alias("arrives"),
-            F.least(offset("first_ofd_date_key"), offset("rto_date_key"), F.lit(days)).alias("leaves"),
+            leaves.alias("leaves"),
         )
         .withColumn("block_start", F.explode(blocks))
         .where("arrives < leaves AND block_start < leaves")
@@ -156,7 +157,9 @@ def leg_time_percentiles(in_scope: DataFrame, percents: Sequence[int] = (50, 90,
     They are read off a histogram of whole days, so no city's observations are ever sorted.
     """
     milestones = sorted({key for ends in LEGS.values() for key in ends})
-    legs = ", ".join(f"'{leg}', {start}, datediff({end}, {start})" for leg, (start, end) in LEGS.items())
+    legs = ", ".join(
+        f"'{leg}', {start}, datediff({end}, {start})" for leg, (start, end) in LEGS.items()
+    )
     histogram = (
         _identified(in_scope)
         .withColumns({key: key_date(F.col(key)) for key in milestones})
@@ -170,7 +173,10 @@ def leg_time_percentiles(in_scope: DataFrame, percents: Sequence[int] = (50, 90,
     )
     leg = Window.partitionBy("destination_city", "leg")
     cumulative = histogram.withColumns(
-        {"within": F.sum("count").over(leg.orderBy("days")), "observations": F.sum("count").over(leg)}
+        {
+            "within": F.sum("count").over(leg.orderBy("days")),
+            "observations": F.sum("count").over(leg),
+        }
     )
     return cumulative.groupBy("destination_city", "leg", "observations").agg(
         *(

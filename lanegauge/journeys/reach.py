@@ -35,7 +35,9 @@ def daily_parcel_sketches(tasks: DataFrame) -> DataFrame:
     return runs.groupBy("seller_type", "task_date_key").agg(sketch.alias("sketch"))
 
 
-def parcels_attempted(sketches: DataFrame, as_of: date, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+def parcels_attempted(
+    sketches: DataFrame, as_of: date, spans: Sequence[int] = (1, 7, 30)
+) -> DataFrame:
     """Each seller's distinct parcels attempted in the last so many days, from sketches alone."""
     day = F.col("task_date_key")
     covering = F.array(*(F.when(Period.rolling_window(as_of, n).holds(day), n) for n in spans))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.columns import KEYS, MEASURES
@@ -53,14 +53,20 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     A null count and an absent row both stand for 0. ``row_change`` tells whether the key was
     added, removed or only changed.
     """
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    paired = sides.groupBy(*KEYS).agg(
-        F.when(F.bool_and("is_new"), "added")
-        .when(F.bool_or("is_new"), "changed")
-        .otherwise("removed")
-        .alias("row_change"),
-        *(F.expr(f"nvl(sum({name}) FILTER (WHERE NOT is_new), 0) AS old_{name}") for name in MEASURES),
-        *(F.expr(f"nvl(sum({name}) FILTER (WHERE is_new), 0) AS new_{name}") for name in MEASURES),
+
+    def figure(name: str, side: str) -> Column:
+        return F.expr(f"nvl(sum({name}) FILTER (WHERE side = '{side}'), 0) AS {side}_{name}")
+
+    is_new = F.col("side") == "new"
+    row_change = F.when(F.bool_and(is_new), "added").when(F.bool_or(is_new), "changed")
+    paired = (
+        old.withColumn("side", F.lit("old"))
+        .unionByName(new.withColumn("side", F.lit("new")))
+        .groupBy(*KEYS)
+        .agg(
+            row_change.otherwise("removed").alias("row_change"),
+            *(figure(name, side) for name in MEASURES for side in ("old", "new")),
+        )
     )
     figures = ", ".join(f"'{name}', old_{name}, new_{name}" for name in MEASURES)
     return paired.selectExpr(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lanegauge.columns import KEYS, MEASURES
 from lanegauge.functions.logic import any_of
 from lanegauge.metrics import scope, stages
+from lanegauge.metrics.attempt_counts import count_attempts
 from lanegauge.operators.distinct_counts import count_distinct_where
 from lanegauge.period import Period
 from lanegauge.rules import DEFAULT_RULES, Rules
@@ -24,15 +25,21 @@ _CONVERSION_MEASURES = ("phin", "conv_num", "zero_attempt_num")
 
 
 def daily_metrics(
-    sources: Sources, as_of: date, rules: Rules = DEFAULT_RULES, period: Period | None = None
+    sources: Sources,
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+    period: Period | None = None,
+    bridge: DataFrame | None = None,
 ) -> DataFrame:
     """The published metrics for ``period``, by default the 30 days before ``as_of``.
 
     A key has a row only if parcels were received at origin for it. The counts of a stage with
     nothing for that key are null, not 0, and a row without a city has only its conversion counts.
     ``complete_daily_metrics`` keeps what this loses.
+
+    A caller that builds several periods can pass a stored shipment-city ``bridge``.
     """
-    received = stage_counts(sources, as_of, rules, period).where(F.col("phin").isNotNull())
+    received = stage_counts(sources, as_of, rules, period, bridge).where(F.col("phin").isNotNull())
     return received.selectExpr(
         *KEYS,
         *(
@@ -52,19 +59,22 @@ def complete_daily_metrics(
 
 
 def stage_counts(
-    sources: Sources, as_of: date, rules: Rules = DEFAULT_RULES, period: Period | None = None
+    sources: Sources,
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+    period: Period | None = None,
+    bridge: DataFrame | None = None,
 ) -> DataFrame:
     """Every key that any stage has in the period, with null counts for the stages that lack it."""
     period = Period.rolling_window(as_of) if period is None else period
     shipments = scope.shipments_in_scope(
         sources.shipments.where(_has_milestone_in(period)), sources.geo, rules
     )
-    bridge = scope.shipment_city_bridge(sources.shipments, sources.geo, rules)
-    tasks = scope.tasks_in_scope(
-        sources.tasks.where(period.holds(F.col("task_date_key"))), bridge, rules
-    )
+    if bridge is None:
+        bridge = scope.shipment_city_bridge(sources.shipments, sources.geo, rules)
+    tasks = sources.tasks.where(period.holds(F.col("task_date_key")))
     parcels = _count_together(shipments, shipment_stages(as_of, rules), period)
-    attempts = stages.attempt_stage(rules).count(tasks)
+    attempts = count_attempts(tasks, bridge, rules)
     return (
         parcels.unionByName(attempts, allowMissingColumns=True)
         .groupBy(*KEYS)

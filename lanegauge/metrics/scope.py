@@ -9,6 +9,21 @@ from lanegauge.functions.delivery import attempt_key, payment_bucket
 from lanegauge.functions.logic import in_any_case, known_and_not_in
 from lanegauge.rules import DEFAULT_RULES, Rules
 
+TASK_COLUMNS = (
+    "tracking_id",
+    "tasklist_id",
+    "attempt_key",
+    "task_date_key",
+    "destination_city",
+    "seller_type",
+    "payment_type",
+    "tasklist_type",
+    "attempt_type",
+    "actioned_flag",
+    "attempt_no",
+    "undelivered_status",
+)
+
 
 def reporting_cities(geo: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every destination area with the city it reports under; the metro's towns share one label."""
@@ -30,7 +45,8 @@ def attach_city(shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RUL
 def reported_shipments(shipments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The shipments of known outside sellers, with payment reduced to prepaid or cod."""
     outside = known_and_not_in(F.col("seller_type"), rules.excluded_sellers)
-    return shipments.where(outside).withColumn("payment_type", payment_bucket(F.col("payment_type")))
+    payment = payment_bucket(F.col("payment_type"))
+    return shipments.where(outside).withColumn("payment_type", payment)
 
 
 def shipments_in_scope(
@@ -63,27 +79,15 @@ def reported_tasks(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def tasks_in_scope(tasks: DataFrame, bridge: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The reported tasks, once for each city of their parcel, or once with a null city.
+def attach_task_city(tasks: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Repeat each task for every city of its parcel, or keep it once with a null city.
 
     The bridge is as large as the shipment fact, so this is a shuffle join. Both sides reach it
     straight from a shuffle, which lets adaptive execution split a hot or null tracking id.
     """
-    return (
-        reported_tasks(tasks, rules)
-        .join(bridge, "tracking_id", "left")
-        .select(
-            "tracking_id",
-            "tasklist_id",
-            "attempt_key",
-            "task_date_key",
-            "destination_city",
-            "seller_type",
-            "payment_type",
-            "tasklist_type",
-            "attempt_type",
-            "actioned_flag",
-            "attempt_no",
-            "undelivered_status",
-        )
-    )
+    return tasks.join(bridge, "tracking_id", "left")
+
+
+def tasks_in_scope(tasks: DataFrame, bridge: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The reported tasks with their destination city."""
+    return attach_task_city(reported_tasks(tasks, rules), bridge).select(*TASK_COLUMNS)

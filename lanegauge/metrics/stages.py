@@ -6,7 +6,7 @@ and invalid dates and null cities form groups like any other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -40,12 +40,12 @@ class Stage:
         """The rows that take part in the stage, with its date as ``reporting_date``."""
         return rows.where(self.applies).withColumn("reporting_date", self.day)
 
-    def count(self, rows: DataFrame) -> DataFrame:
+    def count(self, rows: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         """The stage's counts over shipments or tasks that are in scope."""
         counts = count_distinct_where(
-            self.dated(rows), KEYS, self.identity, self.distinct_counts, row_counts=self.row_counts
+            self.dated(rows), keys, self.identity, self.distinct_counts, row_counts=self.row_counts
         )
-        return counts.select(*KEYS, *self.measures)
+        return counts.select(*keys, *self.measures)
 
 
 def conversion_stage(rules: Rules = DEFAULT_RULES) -> Stage:
@@ -114,7 +114,8 @@ def attempt_stage(rules: Rules = DEFAULT_RULES) -> Stage:
 
     Unlike the others, the two reschedule counts match case exactly and take any kind of list.
     """
-    run, first, done = delivery.is_customer_run(), delivery.is_first_attempt(), delivery.is_actioned()
+    run = delivery.is_customer_run()
+    first, done = delivery.is_first_attempt(), delivery.is_actioned()
     met_customer = F.col("attempt_type") == "Customer"
     return Stage(
         "attempt",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.functions.rates import ratio
 from lanegauge.reports.trends import daily_totals
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 
 _CITY = "destination_city"
 _WEEK = 7
@@ -36,18 +36,13 @@ def city_volume_forecast(metrics: DataFrame, last_known_day: date, decay: float
     weighted = F.when(known, F.greatest(volume, F.lit(0.0)) * F.pow(F.lit(decay), "week"))
 
     def per_slot(value: Column) -> Column:
-        return F.array(*(F.coalesce(F.sum(F.when(slot == i, value)), F.lit(0.0)) for i in range(_WEEK)))
-
-    cities = (
-        days.groupBy(_CITY)
-        .agg(
-            F.sum(weighted).alias("level"),
-            per_slot(weighted).alias("pattern"),
-            per_slot(F.when(F.col("age").between(-_WEEK, -1), volume)).alias("actuals"),
-        )
-        .where(F.col("level").isNotNull())
-    )
-    network = days.agg(F.struct(F.sum(weighted).alias("level"), per_slot(weighted).alias("pattern"))).scalar()
+        totals = (F.sum(F.when(slot == day, value)) for day in range(_WEEK))
+        return F.array(*(F.coalesce(total, F.lit(0.0)) for total in totals))
+
+    learned = [F.sum(weighted).alias("level"), per_slot(weighted).alias("pattern")]
+    actuals = per_slot(F.when(F.col("age").between(-_WEEK, -1), volume)).alias("actuals")
+    cities = days.groupBy(_CITY).agg(*learned, actuals).where(F.col("level").isNotNull())
+    network = days.agg(F.struct(*learned)).scalar()
     scale = _next_week_scale(days.where(known), decay).scalar()
 
     level = F.col("level")
@@ -79,7 +74,8 @@ def _next_week_scale(history: DataFrame, decay: float) -> DataFrame:
 
     week, volume = F.col("week"), F.col("volume")
     # Weeks count backwards, so the network grows when volume falls with the week number.
-    slope = ratio(mean(week) * mean(volume) - mean(week * volume), mean(week * week) - mean(week) ** 2)
+    covariance = mean(week * volume) - mean(week) * mean(volume)
+    slope = -ratio(covariance, mean(week * week) - mean(week) ** 2)
     growth = F.coalesce(ratio(slope, mean(volume)), F.lit(0.0))
     bounded = F.least(F.greatest(growth, F.lit(-_MOST_GROWTH)), F.lit(_MOST_GROWTH))
     carried = F.greatest(1 + bounded * (mean(week) + 1), F.lit(0.0))

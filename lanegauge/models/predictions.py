@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -18,7 +18,7 @@ from lanegauge.models.training import fit_classifier, fit_quantile, probability
 from lanegauge.operators.compare import unambiguous_rows
 from lanegauge.operators.skew import hot_values, salted_join
 from lanegauge.rules import DEFAULT_RULES, Rules
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 from lanegauge.sources.tables import Sources
 
 LONGEST_JOURNEY_DAYS = 60
@@ -53,18 +53,26 @@ class Predictor:
         return self.score(cases.where(~is_earlier), path)
 
 
-BREACH_RISK = Predictor(["tracking_id"], [*_LANE_AND_DAY, "kind", "promised_days"], "breached", "risk")
-RETURN_RISK = Predictor(["tracking_id"], [*_LANE_AND_DAY, "kind", "promised_days"], "went_back", "risk")
+BREACH_RISK = Predictor(
+    keys=["tracking_id"],
+    features=[*_LANE_AND_DAY, "kind", "promised_days"],
+    label="breached",
+    answer="risk",
+)
+RETURN_RISK = replace(BREACH_RISK, label="went_back")
 PROMISE_DAYS = Predictor(
-    ["tracking_id"],
-    [*_LANE_AND_DAY, "kind"],
-    "actual_days",
-    "promise_days",
+    keys=["tracking_id"],
+    features=[*_LANE_AND_DAY, "kind"],
+    label="actual_days",
+    answer="promise_days",
     fit=partial(fit_quantile, quantile=0.9),
     read_answer=partial(F.col, "prediction"),
 )
 FIRST_ATTEMPT = Predictor(
-    ["tracking_id", "tasklist_id"], [*_LANE_AND_DAY, "age_days", "days_past_promise"], "delivered", "chance"
+    keys=["tracking_id", "tasklist_id"],
+    features=[*_LANE_AND_DAY, "age_days", "days_past_promise"],
+    label="delivered",
+    answer="chance",
 )
 
 
@@ -83,12 +91,14 @@ def parcel_cases(shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RU
     A parcel whose rows contradict each other, or that has no real creation date, is left out. A
     label is null while the outcome is not known.
     """
-    in_scope = scope.shipments_in_scope(shipments.where(F.col("tracking_id").isNotNull()), geo, rules)
+    identified = shipments.where(F.col("tracking_id").isNotNull())
+    in_scope = scope.shipments_in_scope(identified, geo, rules)
     parcels = unambiguous_rows(in_scope, ["tracking_id"]).withColumn(
         "day", key_date(F.col("created_date_key"))
     )
     is_due = F.col("breach_bucket") != rules.not_due_bucket
-    went_back = F.when(F.col("rto_date_key").isNotNull(), True).when(delivery.is_delivered(rules), False)
+    returned = F.col("rto_date_key").isNotNull()
+    went_back = F.when(returned, True).when(delivery.is_delivered(rules), False)
     taken = F.datediff(key_date(F.col("first_ofd_date_key")), "day")
     return parcels.where(F.col("day").isNotNull()).select(
         "tracking_id",
@@ -106,21 +116,32 @@ def parcel_cases(shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RU
 
 
 def first_attempt_cases(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One case per first visit to a customer whose task rows agree, dated by the visit."""
+    """One case per first visit to a customer, dated by the visit.
+
+    A visit whose task rows contradict each other, or whose parcel has several cities, is left out.
+    """
     keys = ["tracking_id", "tasklist_id"]
-    bridge = scope.shipment_city_bridge(sources.shipments, sources.geo, rules)
     visits = (
-        scope.tasks_in_scope(sources.tasks, bridge, rules)
+        scope.reported_tasks(sources.tasks, rules)
+        .select(*(name for name in scope.TASK_COLUMNS if name != "destination_city"))
         .withColumn("day", key_date(F.col("task_date_key")))
         .where(delivery.is_customer_run() & delivery.is_first_attempt())
         .where(F.col("attempt_key").isNotNull() & F.col("day").isNotNull())
     )
-    dates = sources.shipments.groupBy("tracking_id").agg(
-        F.min(key_date(F.col("created_date_key"))).alias("created"),
-        F.min(_promised_day()).alias("promised"),
+    city = F.struct("destination_city")
+    parcels = (
+        scope.attach_city(sources.shipments, sources.geo, rules)
+        .groupBy("tracking_id")
+        .agg(
+            F.min(city)["destination_city"].alias("destination_city"),
+            (F.min(city) != F.max(city)).alias("several_cities"),
+            F.min(key_date(F.col("created_date_key"))).alias("created"),
+            F.min(_promised_day()).alias("promised"),
+        )
     )
     hot = hot_values(sources.tasks, "tracking_id")
-    return salted_join(unambiguous_rows(visits, keys), dates, "tracking_id", "left", hot).select(
+    cases = salted_join(unambiguous_rows(visits, keys), parcels, "tracking_id", "left", hot)
+    return cases.where("several_cities IS NOT TRUE").select(
         *keys,
         "day",
         "seller_type",

@@ -11,6 +11,7 @@ taken out, and the other segments have to stand out again without them.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from lanegauge.functions import delivery
 from lanegauge.functions.logic import all_of
 from lanegauge.functions.rates import table_pct
+from lanegauge.functions.totals import sums
 from lanegauge.metrics.scope import reported_shipments, reporting_cities
-from lanegauge.reports.rollup import sums
 from lanegauge.rules import DEFAULT_RULES, Rules
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.literals import literal_frame
+from lanegauge.sources.scratch import materialize
 from lanegauge.sources.tables import Sources
 
 DIMENSIONS = ("seller_type", "destination_city", "postal_area", "payment_type")
@@ -43,15 +45,16 @@ def breach_root_causes(
     *,
     causes: int = 8,
     longest_days: int = 14,
-    min_evidence: float = 20.0,
 ) -> DataFrame:
     """The strongest separate episodes of excess breaches, strongest first.
 
-    A null dimension means any value. ``evidence`` is the log-likelihood ratio, which chance alone
-    hardly lifts above 20 even among millions of episodes. ``main_bucket`` names the leg blamed
-    most often, and ``unattempted_pct`` the share of breached parcels never taken to the customer.
+    A null dimension means any value. ``evidence`` is the log-likelihood ratio. Among n episodes
+    chance alone seldom lifts it above ln(n), so weaker ones are not reported. ``main_bucket`` names
+    the leg blamed most often, and ``unattempted_pct`` is the share of the breached parcels that
+    were never taken to the customer.
     """
     cells = materialize(_cells(sources, rules))
+    min_evidence = math.log(max(cells.count(), 1) * 2 ** len(DIMENSIONS) * longest_days)
     segment_days = _by_segment(cells)
     # The likelihood of a segment's whole record bounds the evidence of any episode within it.
     whole = Window.partitionBy("segment")
@@ -199,9 +202,8 @@ def _cause_rank(found: list[Row]) -> Column:
 
 
 def _describe(found: list[Row], cells: DataFrame) -> DataFrame:
-    listed = cells.sparkSession.createDataFrame(
-        [{"cause_rank": rank, **cause.asDict()} for rank, cause in enumerate(found, 1)], _CAUSE
-    )
+    ranked = ({"cause_rank": rank, **cause.asDict()} for rank, cause in enumerate(found, 1))
+    listed = literal_frame(cells.sparkSession, _CAUSE, ranked)
     blame = (
         cells.withColumn("cause_rank", _cause_rank(found))
         .where("cause_rank IS NOT NULL AND bucket IS NOT NULL")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Sequence
+from itertools import count, islice
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.columns import LANE
 from lanegauge.functions.rates import ratio
 from lanegauge.reports.rollup import OVERALL_RATES, rate_table, rollup_metrics
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 
 _SWEEPS_PER_CHECKPOINT = 2
 
@@ -54,36 +57,51 @@ def breach_factors(metrics: DataFrame, sweeps: int = 20, prior: float = 10.0) ->
 
 
 def seller_segments(
-    metrics: DataFrame, segments: int = 4, min_volume: float = 100, restarts: int = 3
+    metrics: DataFrame, segments: int = 4, min_volume: float = 100, restarts: int = 4
 ) -> DataFrame:
     """Cluster the sellers with enough volume on their four standardised rates.
 
-    ``distance`` is how far a seller lies from the mean of its segment. K-means can settle in a
-    poor optimum, so the best of several seeded runs is kept.
+    ``distance`` is how far a seller lies from the mean of its segment. All segments are used
+    unless there are fewer distinct sellers than that.
     """
     rates = list(OVERALL_RATES)
-    sellers = materialize(
-        rate_table(metrics, "seller_type", payment_split=False).where(F.col("volume") >= min_volume)
-    )
-    spread = sellers.agg(
-        F.count("*").alias("sellers"),
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in rates),
-    ).first()
-    if spread.sellers == 0:
-        return sellers.selectExpr("seller_type", *rates, "0 AS segment", "0D AS distance")
-    scores = [
-        (F.col(name) - spread[name][0]) / spread[name][1] if spread[name][1] else F.lit(0.0)
-        for name in rates
-    ]
-    points = sellers.withColumn("features", array_to_vector(F.array(*scores)))
-    runs = (
-        KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
-        for seed in range(restarts)
-    )
-    assigned = min(runs, key=lambda model: model.summary.trainingCost).transform(points)
+    table = rate_table(metrics, "seller_type", payment_split=False)
+    sellers = materialize(table.where(F.col("volume") >= min_volume))
+    scores = _standard_scores(sellers, rates)
+    features = array_to_vector(F.array(*scores))
+    points = materialize(sellers.groupBy(*rates).count()).withColumn("features", features)
+    segments = min(segments, points.count())
+    if segments < 2:
+        assigned = sellers.withColumn("segment", F.lit(0))
+    else:
+        model = _best_clustering(points, segments, restarts)
+        assigned = model.transform(sellers.withColumn("features", features))
+
     centres = assigned.groupBy("segment").agg(F.array(*map(F.avg, scores)).alias("centre"))
     squares = [(score - F.col("centre")[axis]) ** 2 for axis, score in enumerate(scores)]
     # There is one centre per segment.
     return assigned.join(F.broadcast(centres), "segment").select(
         "seller_type", *rates, "segment", F.sqrt(sum(squares)).alias("distance")
     )
+
+
+def _standard_scores(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Each column less its mean, over its standard deviation; 0 if it does not vary."""
+    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)).first()
+    return [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(names, moments)
+    ]
+
+
+def _best_clustering(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
+    """The tightest of several k-means runs over distinct, counted points that use every cluster.
+
+    Each run starts from distinct points, which Spark's default seeding does not ensure.
+    """
+    k_means = KMeans(
+        k=clusters, initMode="random", maxIter=100, weightCol="count", predictionCol="segment"
+    )
+    runs = (k_means.setSeed(seed).fit(points) for seed in count())
+    complete = (model for model in runs if all(model.summary.clusterSizes))
+    return min(islice(complete, restarts), key=lambda model: model.summary.trainingCost)

@@ -17,7 +17,8 @@ from pyspark.ml.regression import IsotonicRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.literals import literal_frame
+from lanegauge.sources.scratch import materialize
 
 _HASHED_FEATURES = 1 << 15
 # The precision of the normal prior that pulls the effect of a rare category toward none.
@@ -27,8 +28,7 @@ _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 50, "tol"
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """A logistic model of a boolean ``label``; read its scores with ``probability``."""
-    # One imagined example of each class keeps the fit defined when a class is absent.
-    hasher, rows, penalty = _prepare(examples, features, label, imagined_labels=[0.0, 1.0])
+    hasher, rows, penalty = _prepare(examples, features, label)
     return PipelineModel([hasher, LogisticRegression(regParam=penalty, **_SOLVER).fit(rows)])
 
 
@@ -38,7 +38,11 @@ def probability() -> Column:
 
 
 def fit_quantile(
-    examples: DataFrame, features: Sequence[str], label: str, quantile: float, resolution: float = 0.2
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    quantile: float,
+    resolution: float = 0.2,
 ) -> PipelineModel:
     """A model whose ``prediction`` is a quantile of a ``label`` that takes few distinct values.
 
@@ -46,8 +50,9 @@ def fit_quantile(
     and a monotone curve is laid through the bins' exact quantiles, so the margin above the mean
     follows the data instead of an assumed distribution.
     """
-    hasher, rows, penalty = _prepare(examples, features, label, imagined_labels=[0.0, 1.0])
-    mean = LinearRegression(predictionCol="mean", regParam=penalty, solver="l-bfgs", **_SOLVER).fit(rows)
+    hasher, rows, penalty = _prepare(examples, features, label)
+    linear = LinearRegression(predictionCol="mean", regParam=penalty, solver="l-bfgs", **_SOLVER)
+    mean = linear.fit(rows)
     in_bin = Window.partitionBy("mean")
     bins = (
         mean.transform(rows)
@@ -64,13 +69,14 @@ def fit_quantile(
 
 
 def _prepare(
-    examples: DataFrame, features: Sequence[str], label: str, imagined_labels: Sequence[float]
+    examples: DataFrame, features: Sequence[str], label: str
 ) -> tuple[FeatureHasher, DataFrame, float]:
-    """The hasher, the weighted and hashed training rows, and the penalty that suits their number."""
+    """The hasher, the weighted and hashed rows, and the penalty that suits their number."""
     labelled = examples.where(F.col(label).isNotNull()).select(
         *features, F.col(label).cast("double").alias("label")
     )
-    imagined = examples.sparkSession.range(1).select(F.explode(F.lit(list(imagined_labels))).alias("label"))
+    # Two imagined examples keep the fit defined when there are none, or all have one label.
+    imagined = literal_frame(examples.sparkSession, "label double", [{"label": 0}, {"label": 1}])
     weighted = materialize(
         labelled.unionByName(imagined, allowMissingColumns=True)
         .groupBy(*features, "label")

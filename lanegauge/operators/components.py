@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from lanegauge.functions.totals import sums
 from lanegauge.operators.compare import null_safe_join
 
 # A day is filed under its month, a month under its year, and all years together.
@@ -37,7 +37,7 @@ def sums_between(
     its cost does not grow with its length. Nothing is subtracted, as it would be with prefix
     sums, so a huge figure outside a range cannot blur the result.
     """
-    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures]
+    totals = sums(measures)
     selection = [*keys, "first_key", "last_key"]
     calendar = (
         daily.selectExpr(*keys, *measures, _FILED_UNDER)

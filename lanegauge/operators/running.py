@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.operators.skew import fits_one_task, is_among
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -51,12 +51,16 @@ def sum_before(value: Column) -> Running:
     return Running(value, adds=True, looks_back=True)
 
 
+def sum_after(value: Column) -> Running:
+    return Running(value, adds=True, looks_back=False)
+
+
 def count_before() -> Running:
-    return Running(F.lit(1), adds=True, looks_back=True)
+    return sum_before(F.lit(1))
 
 
 def count_after() -> Running:
-    return Running(F.lit(1), adds=True, looks_back=False)
+    return sum_after(F.lit(1))
 
 
 def last_before(value: Column) -> Running:
@@ -96,8 +100,9 @@ def with_rank(rows: DataFrame, by: Column, name: str, dense: bool = False) -> Da
     # Kept once, since a floating-point sum need not come out alike when it is computed again.
     valued = materialize(rows.withColumn("_value", by))
     ties = valued.groupBy("_value").count()
-    ahead = running(ties, ["_value"], _ahead=count_before() if dense else sum_before(F.col("count")))
-    ranks = ahead.select("_value", (F.col("_ahead") + 1).alias(name))
+    ahead = count_before() if dense else sum_before(F.col("count"))
+    counted = running(ties, ["_value"], ahead=ahead)
+    ranks = counted.select("_value", (F.col("ahead") + 1).alias(name))
     return valued.join(ranks, "_value").select(*rows.columns, name)
 
 

@@ -37,8 +37,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
     the sketches are merged in two steps. An estimate is off by at most ``error`` times the number
     of rows. Every value with at least ``share`` is returned, and none below ``share - error``.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("error and share must satisfy 0 < error < share <= 1")
+    if not 0 < error <= share / 2:
+        raise ValueError("the error must be positive and at most half of the share")
     # A sketch of m slots, three quarters of them usable, errs by at most 3.5 / m.
     tracked = int(4 / error) + 1
     reported = min(tracked, int(1 / (share - error)) + 1)
@@ -50,7 +50,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # The grouping is always true. Without one, Spark fails on a task that has no sketch to merge.
+    merged = sketches.groupBy(F.col("total") > 0).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )
@@ -61,8 +62,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
     )
 
 
-def hot_values(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key``, null included, that would overload a shuffle partition.
+def hot_values(rows: DataFrame, key: str, with_null: bool = True) -> list[Any]:
+    """The values of ``key`` that would overload a shuffle partition; null may be one of them.
 
     A value is hot when it alone holds half of a partition's fair share of the rows, so the list
     is short by construction. It only steers how work is spread, never what the result is.
@@ -70,7 +71,8 @@ def hot_values(rows: DataFrame, key: str) -> list[Any]:
     if fits_one_task(rows):
         return []
     share = 1 / min(2 * shuffle_partitions(rows), _MOST_HOT_VALUES)
-    return [row.value for row in frequent_values(rows, F.col(key), share, share / 2).collect()]
+    found = frequent_values(rows, F.col(key), share, share / 2).collect()
+    return [row.value for row in found if with_null or row.value is not None]
 
 
 def is_among(key: str, values: Sequence[Any]) -> Column:

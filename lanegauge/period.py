@@ -70,7 +70,9 @@ class Period:
 
     def holds(self, key: Column) -> Column:
         """A filter on a date key, in a form that Spark can push down to the scan."""
-        return any_of(key.between(first, last) for first, last in self.spans)
+        ranges = [key.between(first, last) for first, last in self.spans if first < last]
+        single_days = [first for first, last in self.spans if first == last]
+        return any_of([*ranges, key.isin(single_days)] if single_days else ranges)
 
     def enclosing_dates(self) -> tuple[date, date]:
         """Two dates that enclose the period; a bound that is no real date widens to its year."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.audits import losses, source_rows
 from lanegauge.plans.settings import AS_OF
-from lanegauge.sources.folders import work_folder
+from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_sources, read_table
 
 

@@ -20,5 +20,6 @@ checked AS (
     FROM shipped s FULL JOIN tried t USING (tracking_id)
 )
 SELECT tracking_id, issue, shipment_rows, task_rows
-FROM checked UNPIVOT (applies FOR issue IN (COLUMNS(* EXCLUDE (tracking_id, shipment_rows, task_rows))))
+FROM checked UNPIVOT (applies FOR issue IN (COLUMNS(* EXCLUDE (tracking_id, shipment_rows,
+    task_rows))))
 WHERE applies

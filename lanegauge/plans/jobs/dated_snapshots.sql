@@ -10,6 +10,7 @@ SELECT snapshot_name, count(reporting_date) AS row_count,
     min(reporting_date) AS first_date, max(reporting_date) AS last_date,
     coalesce(sum(phin), 0)::BIGINT AS phin,
     coalesce(sum(breach_plus1_num), 0)::BIGINT AS breach_plus1_num
-FROM (VALUES ('metrics_2024-02-08'), ('metrics_2024-02-09'), ('metrics_2024-02-10')) n(snapshot_name)
+FROM (VALUES ('metrics_2024-02-08'), ('metrics_2024-02-09'), ('metrics_2024-02-10'))
+    n(snapshot_name)
 LEFT JOIN stored USING (snapshot_name)
 GROUP BY snapshot_name

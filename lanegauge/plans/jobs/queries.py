@@ -12,7 +12,7 @@ from lanegauge.plans.metrics.queries import daily_metrics
 from lanegauge.plans.reports.queries import metrics_load
 from lanegauge.plans.settings import AS_OF, AS_OF_AFTER_UPDATES, BACKFILL, BACKFILL_BEFORE_STOP
 from lanegauge.sources.dataset import MetricsDataset
-from lanegauge.sources.folders import work_folder
+from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_sources, read_table
 from lanegauge.sources.versioned import DayTable, VersionedTable
 

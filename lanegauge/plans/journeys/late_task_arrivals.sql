@@ -1,7 +1,8 @@
 SELECT task_date_key, count(*) AS attempts,
     count(*) FILTER (arrived <= deadline) AS on_time,
     count(*) FILTER (arrived <= deadline + INTERVAL 7 DAY) - on_time AS within_7_days,
-    count(*) FILTER (arrived <= deadline + INTERVAL 29 DAY) - within_7_days - on_time AS within_window,
+    count(*) FILTER (arrived <= deadline + INTERVAL 29 DAY) - within_7_days - on_time
+        AS within_window,
     count(*) FILTER (arrived > deadline + INTERVAL 29 DAY) AS after_window,
     count(*) - count(arrived) AS unknown_arrival
 FROM (

@@ -8,7 +8,8 @@ legs AS (
     WHERE tracking_id IS NOT NULL
 ),
 sorted AS (
-    SELECT destination_city, leg, count(*) AS n, list_sort(list((b.day - a.day)::INTEGER)) AS lengths
+    SELECT destination_city, leg, count(*) AS n,
+        list_sort(list((b.day - a.day)::INTEGER)) AS lengths
     FROM legs JOIN days a ON a.key = start_key JOIN days b ON b.key = end_key
     WHERE end_key >= start_key
     GROUP BY ALL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanegauge.journeys import arrivals, attempts, history, parcels, reach
 from lanegauge.plans.metrics.queries import shipments_in_scope
 from lanegauge.plans.settings import AS_OF
-from lanegauge.sources.folders import work_folder
+from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_table
 from lanegauge.sources.versioned import DayTable
 

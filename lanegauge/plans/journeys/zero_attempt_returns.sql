@@ -4,7 +4,8 @@ SELECT r.*, (
         AND lower(tasklist_type) = 'runsheet' AND lower(attempt_type) = 'customer'
 ) AS attempts_found
 FROM (
-    SELECT tracking_id, origin_date_key AS reporting_date, destination_city, seller_type, payment_type,
+    SELECT tracking_id, origin_date_key AS reporting_date, destination_city, seller_type,
+        payment_type,
         min(promised_date_key) AS promised_date_key, max(rto_date_key) AS rto_date_key
     FROM {{shipment_outcomes}}
     WHERE returned_untried AND tracking_id IS NOT NULL

@@ -1,5 +1,6 @@
 SELECT reporting_date, destination_city, seller_type, payment_type,
-    coalesce(max(COLUMNS(* EXCLUDE (reporting_date, destination_city, seller_type, payment_type))), 0)
+    coalesce(max(COLUMNS(* EXCLUDE (reporting_date, destination_city, seller_type, payment_type))),
+        0)
 FROM (
     {{conversion_stage}}
     UNION ALL BY NAME {{pickup_stage}}

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.metrics import changes, daily, editable_sql_path, scope, stages
+from lanegauge.metrics.attempt_counts import count_attempts
 from lanegauge.operators.compare import row_changes
 from lanegauge.period import Period
 from lanegauge.plans.settings import AS_OF, AS_OF_AFTER_UPDATES
@@ -60,7 +61,8 @@ def breach_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, first attempts, their successes and reschedule requests, by task day."""
-    return stages.attempt_stage().count(tasks_in_scope(spark, data_dir))
+    tasks = read_table(spark, data_dir, "tasks")
+    return count_attempts(tasks, shipment_city_bridge(spark, data_dir))
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +81,17 @@ def windowed_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_windowed_sql(spark, editable_sql_path("seller_receipts"), tables, AS_OF)
 
 
+def daily_metrics_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics from the SQL file that analysts copy in order to change a definition."""
+    tables = read_sources(spark, data_dir).by_name()
+    return run_windowed_sql(spark, editable_sql_path("daily_metrics"), tables, AS_OF)
+
+
 def snapshot_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how today's daily metrics differ from yesterday's."""
     sources = read_sources(spark, data_dir)
-    old, new = daily.daily_metrics(sources, AS_OF - timedelta(1)), daily.daily_metrics(sources, AS_OF)
+    old = daily.daily_metrics(sources, AS_OF - timedelta(1))
+    new = daily.daily_metrics(sources, AS_OF)
     return row_changes(old, new, ["reporting_date"])
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lanegauge.models import forecast, predictions, root_causes, sellers
 from lanegauge.plans.reports.queries import metrics_load
 from lanegauge.plans.settings import FIRST_SCORED_DAY, LAST_DAY_BEFORE_FORECAST
-from lanegauge.sources.folders import work_folder
+from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_sources, read_table
 
 
-def _predict_parcels(spark: SparkSession, data_dir: str, predictor: predictions.Predictor) -> DataFrame:
+def _predict_parcels(
+    spark: SparkSession, data_dir: str, predictor: predictions.Predictor
+) -> DataFrame:
     shipments, geo = read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "geo")
     cases = predictions.parcel_cases(shipments, geo)
     return predictor.train_and_score(cases, FIRST_SCORED_DAY, work_folder(spark, "model"))

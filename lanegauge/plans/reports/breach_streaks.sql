@@ -1,5 +1,6 @@
 WITH bad AS (
-    SELECT *, day - 1 IS DISTINCT FROM lag(day) OVER (PARTITION BY destination_city ORDER BY day) AS opens
+    SELECT *, day - 1 IS DISTINCT
+    FROM lag(day) OVER (PARTITION BY destination_city ORDER BY day) AS opens
     FROM {{city_breach_days}}
     WHERE breach_pct > 10
 ),

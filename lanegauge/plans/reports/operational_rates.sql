@@ -1,6 +1,7 @@
 WITH totals AS (
     SELECT seller_type, destination_city,
-        sum(COLUMNS(* EXCLUDE (reporting_date, destination_city, seller_type, payment_type, payment_norm)))
+        sum(COLUMNS(* EXCLUDE (reporting_date, destination_city, seller_type, payment_type,
+            payment_norm)))
     FROM {{metrics_load}}
     WHERE seller_type IS NOT NULL AND destination_city IS NOT NULL
     GROUP BY ALL

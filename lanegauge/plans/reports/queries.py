@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.columns import LANE
 from lanegauge.plans import settings
 from lanegauge.plans.settings import AS_OF, DRILL_CITY, DRILL_FROM, DRILL_SELLER, DRILL_TO
-from lanegauge.reports import comparisons, drilldown, exports, overview, presentation, rollup, trends
+from lanegauge.reports import (
+    comparisons,
+    drilldown,
+    exports,
+    overview,
+    presentation,
+    rollup,
+    trends,
+)
 from lanegauge.reports.cleaning import clean_metrics
-from lanegauge.sources.folders import materialize, work_folder
+from lanegauge.sources.scratch import materialize_in_order, work_folder
 from lanegauge.sources.tables import read_table
 
 
@@ -18,13 +28,20 @@ def metrics_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_metrics(read_table(spark, data_dir, "metric_rows"))
 
 
-def _drill_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drilldown.filter_date_range(metrics_load(spark, data_dir), DRILL_FROM, DRILL_TO, AS_OF)
+def _drill_range(
+    spark: SparkSession,
+    data_dir: str,
+    seller: str | None = None,
+    city: str | None = None,
+    bounds: tuple[date, date] = (DRILL_FROM, DRILL_TO),
+) -> DataFrame:
+    metrics = clean_metrics(read_table(spark, data_dir, "metric_rows"), seller, city)
+    return drilldown.filter_date_range(metrics, *bounds)
 
 
 def _exported(report: DataFrame, kind: str, *about: str) -> DataFrame:
     """Compute a report once, write its download, and return it."""
-    report = materialize(report)
+    report = materialize_in_order(report)
     exports.export_report(report, work_folder(report.sparkSession, "exports"), kind, *about)
     return report
 
@@ -109,19 +126,21 @@ def drill_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One seller's volume and four rates, for a date range that was entered end first."""
-    metrics = drilldown.filter_date_range(metrics_load(spark, data_dir), DRILL_TO, DRILL_FROM, AS_OF)
+    metrics = _drill_range(spark, data_dir, DRILL_SELLER, bounds=(DRILL_TO, DRILL_FROM))
     return drilldown.seller_kpis(metrics, DRILL_SELLER)
 
 
 def seller_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """One seller's cities with volume, eight rates and rank; also exported as CSV."""
-    report = drilldown.seller_city_breakdown(_drill_range(spark, data_dir), DRILL_SELLER)
+    metrics = _drill_range(spark, data_dir, DRILL_SELLER)
+    report = drilldown.seller_city_breakdown(metrics, DRILL_SELLER)
     return _exported(report, "city_breakdown", DRILL_SELLER)
 
 
 def seller_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lane's daily volume and four rates; also exported as CSV."""
-    report = drilldown.seller_city_trend(_drill_range(spark, data_dir), DRILL_SELLER, DRILL_CITY)
+    metrics = _drill_range(spark, data_dir, DRILL_SELLER, DRILL_CITY)
+    report = drilldown.seller_city_trend(metrics, DRILL_SELLER, DRILL_CITY)
     return _exported(report, "daily", DRILL_SELLER, DRILL_CITY)
 
 
@@ -170,4 +189,6 @@ def seller_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's part in the change of conversion from one fortnight to the next."""
     metrics = metrics_load(spark, data_dir)
-    return comparisons.conversion_change(metrics, settings.FORTNIGHT_BEFORE, settings.FORTNIGHT_AFTER)
+    return comparisons.conversion_change(
+        metrics, settings.FORTNIGHT_BEFORE, settings.FORTNIGHT_AFTER
+    )

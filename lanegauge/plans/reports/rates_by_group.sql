@@ -1,6 +1,7 @@
 -- Sums and table-rounded rates of the cleaned rows in "grouped", per value of their column g.
 WITH totals AS (
-    SELECT g, sum(phin) AS phin, sum(conv_num) AS conv_num, sum(zero_attempt_num) AS zero_attempt_num,
+    SELECT g, sum(phin) AS phin, sum(conv_num) AS conv_num,
+        sum(zero_attempt_num) AS zero_attempt_num,
         sum(first_attempt_delivered) AS first_attempt_delivered, sum(fac_deno) AS fac_deno,
         sum(breach_num) AS breach_num, sum(breach_den) AS breach_den,
         coalesce(sum(phin) FILTER (payment_norm = 'COD'), 0) AS cod_vol,

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanegauge.sources.folders import work_folder
+from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_sources, read_table
 from lanegauge.streaming import attempts, reports, shipments
 from lanegauge.streaming.replay import Feed, replay

@@ -9,7 +9,7 @@ from lanegauge.plans.reports.queries import metrics_load
 from lanegauge.reports.cleaning import blank_missing_cells, clean_metrics
 from lanegauge.reports.overview import city_overview_since
 from lanegauge.sources.dataset import MetricsDataset
-from lanegauge.sources.folders import work_folder
+from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_table
 from lanegauge.sources.versioned import VersionedTable
 from lanegauge.uploads import effects, parsing

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.columns import KEYS, MEASURES
+from lanegauge.columns import KEYS, LANE, MEASURES
+from lanegauge.functions.logic import all_of
 from lanegauge.functions.text import null_if_missing, parse_number, strip_space
 from lanegauge.sources.dataset import read_stored_metrics
 
@@ -30,23 +31,35 @@ def blank_missing_cells(stored: DataFrame) -> DataFrame:
     return stored.withColumns({name: null_if_missing(F.col(name)) for name in text_columns})
 
 
-def clean_metrics(stored: DataFrame) -> DataFrame:
+def only_members(rows: DataFrame, seller: str | None = None, city: str | None = None) -> DataFrame:
+    """The rows of exactly that seller and that city, each if it is given."""
+    wanted = {name: member for name, member in zip(LANE, (seller, city)) if member is not None}
+    return rows.where(all_of(F.col(name) == member for name, member in wanted.items()))
+
+
+def clean_metrics(
+    stored: DataFrame, seller: str | None = None, city: str | None = None
+) -> DataFrame:
     """Drop footers and misshapen dates, read measures as numbers and add ``payment_norm``.
 
     Missing-value tokens in the keys become null, and a measure that is missing or no number
     becomes 0. Measures that ``stored`` lacks are skipped, typed ones are not parsed again, and
     any further column is kept as it is.
+
+    Name the ``seller`` or ``city`` here if only one is wanted: that filter reaches the scan,
+    which one on the cleaned keys cannot.
     """
     types = dict(stored.dtypes)
     day = F.col("reporting_date").cast("string")
     zero = F.lit(0.0)
 
     def measure(name: str) -> Column:
-        cell = F.col(name)
-        number = parse_number(cell) if types[name] == "string" else F.nanvl(cell.cast("double"), zero)
-        return F.coalesce(number, zero)
+        if types[name] == "string":
+            return F.coalesce(parse_number(F.col(name)), zero)
+        return F.coalesce(F.nanvl(F.col(name).cast("double"), zero), zero)
 
-    return stored.where(has_date_shape(day)).withColumns(
+    kept = only_members(stored, seller, city).where(has_date_shape(day))
+    return kept.withColumns(
         {
             "reporting_date": strip_space(day),
             **{name: null_if_missing(F.col(name)) for name in KEYS[1:]},
@@ -56,6 +69,13 @@ def clean_metrics(stored: DataFrame) -> DataFrame:
     )
 
 
-def load_metrics(spark: SparkSession, location: str) -> DataFrame:
-    """The cleaned rows of a published dataset, or of headed CSV. A missing one is an error."""
-    return clean_metrics(read_stored_metrics(spark, location))
+def load_metrics(
+    spark: SparkSession, location: str, seller: str | None = None, city: str | None = None
+) -> DataFrame:
+    """The cleaned rows of whatever ``read_stored_metrics`` reads. A missing dataset is an error.
+
+    A table that was stored after cleaning, as one with corrections is, is not cleaned again.
+    """
+    stored = read_stored_metrics(spark, location)
+    prepare = only_members if "payment_norm" in stored.columns else clean_metrics
+    return prepare(stored, seller, city)

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from lanegauge.columns import LANE
 from lanegauge.functions.rates import ratio, table_pct
-from lanegauge.operators.skew import salted_join
+from lanegauge.functions.totals import sums
+from lanegauge.operators.running import running_per_key, sum_after, sum_before
+from lanegauge.operators.skew import hot_values
 from lanegauge.period import Period
-from lanegauge.reports.rollup import sums, with_known
-from lanegauge.sources.folders import materialize
+from lanegauge.reports.rollup import with_known
+from lanegauge.sources.scratch import materialize
 
 
-def worst_cities_per_seller(metrics: DataFrame, places: int = 3, min_promises: int = 50) -> DataFrame:
+def worst_cities_per_seller(
+    metrics: DataFrame, places: int = 3, min_promises: int = 50
+) -> DataFrame:
     """The cities where each seller's promises break most often, beside the seller's overall rate.
 
     Ties go to the city with more promises. Cities with too few promises, or no breach, are not
@@ -45,25 +49,30 @@ def worst_cities_per_seller(metrics: DataFrame, places: int = 3, min_promises: i
 def seller_peer_benchmark(metrics: DataFrame) -> DataFrame:
     """Each seller's deliveries against what the other sellers would achieve with its parcels.
 
-    A market is a city and payment class. The peers' figures are the market's totals less the
-    seller's own, so sellers are never paired. An index above 1 beats the peers.
+    A market is a city and payment class. A seller's peers are those sorted before and after it in
+    the market, so sellers are never paired and nothing is subtracted. An index above 1 beats them.
     """
-    market = F.struct("destination_city", "payment_norm").alias("market")
-    # Kept once, so that a lone seller's own sums cancel the market's exactly.
+    market = F.concat_ws(":", "payment_norm", "destination_city").alias("market")
+    volume, delivered = F.col("phin"), F.col("conv_num")
     cells = materialize(
         with_known(metrics, [*LANE, "payment_norm"])
-        .groupBy(*LANE, "payment_norm")
+        .groupBy("seller_type", market)
         .agg(*sums(["phin", "conv_num"]))
-        .select("seller_type", F.to_json(market).alias("market"), "phin", "conv_num")
     )
-    markets = cells.groupBy("market").agg(
-        F.sum("phin").alias("market_phin"), F.sum("conv_num").alias("market_conv")
+    compared = running_per_key(
+        cells,
+        "market",
+        ["seller_type"],
+        hot_values(cells, "market"),
+        volume_before=sum_before(volume),
+        volume_after=sum_after(volume),
+        delivered_before=sum_before(delivered),
+        delivered_after=sum_after(delivered),
     )
-    volume, delivered = F.col("phin"), F.col("conv_num")
-    peer_rate = ratio(F.col("market_conv") - delivered, F.col("market_phin") - volume)
+    peers_volume = F.col("volume_before") + F.col("volume_after")
+    peer_rate = ratio(F.col("delivered_before") + F.col("delivered_after"), peers_volume)
     return (
-        salted_join(cells, markets, "market", "inner")
-        .where((volume > 0) & peer_rate.isNotNull())
+        compared.where((volume > 0) & (peers_volume > 0))
         .groupBy("seller_type")
         .agg(
             F.count("*").alias("cells"),

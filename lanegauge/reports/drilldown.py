@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.columns import LANE
 from lanegauge.functions.dates import date_key, day_label
+from lanegauge.functions.totals import sums
 from lanegauge.operators.range_sums import sums_between
 from lanegauge.operators.running import with_rank
+from lanegauge.period import Period, key_of
 from lanegauge.reports.overview import date_bounds, order_by_volume, rank_by_volume
 from lanegauge.reports.presentation import search_labels
 from lanegauge.reports.rollup import (
@@ -20,29 +22,27 @@ from lanegauge.reports.rollup import (
     kpi_columns,
     kpi_summary,
     rate_table,
-    sums,
     with_known,
 )
 
 
-def filter_date_range(
+def complete_range(
     metrics: DataFrame, start: date | None, end: date | None, as_of: date
-) -> DataFrame:
-    """The rows from ``start`` to ``end`` inclusive, in whichever order the two are given.
+) -> tuple[date, date]:
+    """Fill an omitted bound with the whole dataset's own, as ``date_bounds`` gives it."""
+    if start and end:
+        return start, end
+    span = date_bounds(metrics, as_of).first()
+    return start or span.first_date, end or span.last_date
 
-    An omitted bound is the dataset's own, as ``date_bounds`` gives it. Keys are compared, not
-    dates, so a mistyped key such as 20231399 lies between December and January.
-    """
-    bounds = [F.lit(start).cast("date"), F.lit(end).cast("date")]
-    if start is None or end is None:
-        bounds = _with_defaults(*bounds, metrics, as_of)
-    first, last = date_key(F.least(*bounds)), date_key(F.greatest(*bounds))
-    return metrics.where(F.col("reporting_date").try_cast("int").between(first, last))
 
+def filter_date_range(metrics: DataFrame, start: date, end: date) -> DataFrame:
+    """The rows from ``start`` to ``end`` inclusive, in whichever order the two are given.
 
-def _with_defaults(start: Column, end: Column, metrics: DataFrame, as_of: date) -> list[Column]:
-    span = date_bounds(metrics, as_of).select(F.struct("first_date", "last_date")).scalar()
-    return [F.coalesce(start, span["first_date"]), F.coalesce(end, span["last_date"])]
+    Keys are compared, not dates, so a mistyped 20231399 lies between December and January.
+    """
+    period = Period.between(*sorted([key_of(start), key_of(end)]))
+    return metrics.where(period.holds(F.col("reporting_date").try_cast("int")))
 
 
 def drill_options(metrics: DataFrame) -> DataFrame:
@@ -51,14 +51,14 @@ def drill_options(metrics: DataFrame) -> DataFrame:
     A seller without such a city has one row with a null city.
     """
     offered_city = F.when(F.col("phin") > 0, F.col("destination_city"))
-    seller = Window.partitionBy("seller_type")
-    # The windows run over one row per lane, so the largest group is the number of cities.
+    in_menu = Window.partitionBy("seller_type").orderBy(F.asc_nulls_last("destination_city"))
+    # The window runs over one row per lane, so the largest group is the number of cities.
     menu = (
         with_known(metrics, ["seller_type"])
         .groupBy(*LANE)
         .agg(*sums(["phin"]))
         .select("seller_type", offered_city.alias("destination_city"))
-        .withColumn("place", F.row_number().over(seller.orderBy(F.asc_nulls_last("destination_city"))))
+        .withColumn("place", F.row_number().over(in_menu))
         .where(F.col("destination_city").isNotNull() | (F.col("place") == 1))
     )
     city_position = F.when(F.col("destination_city").isNotNull(), F.col("place").cast("bigint"))
@@ -107,7 +107,8 @@ def request_kpis(requests: DataFrame, metrics: DataFrame, as_of: date) -> DataFr
     The metrics are first reduced to one row per day for each lane and for each seller as a whole,
     which is what a request without a city asks for.
     """
-    bounds = _with_defaults(F.col("from_date"), F.col("to_date"), metrics, as_of)
+    first_date, last_date = complete_range(metrics, None, None, as_of)
+    bounds = F.coalesce("from_date", F.lit(first_date)), F.coalesce("to_date", F.lit(last_date))
     asked = requests.select(
         "request_id",
         *LANE,
@@ -121,7 +122,7 @@ def request_kpis(requests: DataFrame, metrics: DataFrame, as_of: date) -> DataFr
         with_known(metrics, ["seller_type"])
         .withColumn("destination_city", F.explode(own_city_and_all))
         .groupBy(*LANE, F.col("reporting_date").try_cast("int").alias("day_key"))
-        .agg(F.count("*").alias("row_count"), *sums())
+        .agg(F.count("*").alias("row_count"), *sums(ROLLED_MEASURES))
     )
     answered = sums_between(asked, daily, LANE, ["row_count", *ROLLED_MEASURES])
     return answered.select("request_id", "range_start", "range_end", "row_count", *kpi_columns())

@@ -9,13 +9,18 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanegauge.columns import LANE
+from lanegauge.operators.skew import shuffle_partitions
 from lanegauge.reports.presentation import LABELS, label_report
 from lanegauge.sources import folders
 from lanegauge.sources.csv_files import csv_writer, read_csv
+from lanegauge.sources.scratch import materialize
+
+ROWS_PER_FILE = 1_000_000
 
 _UNSAFE_IN_A_NAME = "[^A-Za-z0-9]+"
 _READABLE_LENGTH = 40
@@ -51,13 +56,31 @@ def read_export(report: DataFrame, path: str) -> DataFrame:
     return read_csv(report.sparkSession, path, shown)
 
 
-def export_seller_pack(trends: DataFrame, folder: str) -> DataFrame:
+def export_seller_pack(
+    trends: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Write ``lane_trends`` as one export per seller, by city and date, and return them as stored.
 
-    A seller's export is ``<folder>/seller=<export name>``. The rows are spread by range, so a very
-    large seller is written by several tasks as consecutive part files.
+    A seller's export is the folder ``seller=<export name>`` with a single file. Only a seller with
+    more than ``rows_per_file`` rows is cut, between cities, into parts that several tasks write.
     """
-    named = trends.withColumn("seller", export_name_column(F.col("seller_type")))
-    ordered = named.orderBy("seller", "destination_city", "reporting_date")
+    trends = materialize(trends)
+    cities_so_far = Window.partitionBy("seller_type").orderBy("destination_city")
+    rows_before = F.sum("count").over(cities_so_far) - F.col("count")
+    lanes = (
+        trends.groupBy(*LANE)
+        .count()
+        .select(
+            *LANE,
+            export_name_column(F.col("seller_type")).alias("seller"),
+            F.floor(rows_before / rows_per_file).alias("part"),
+        )
+    )
+    ordered = (
+        trends.join(lanes, list(LANE))
+        .repartitionByRange(shuffle_partitions(trends), "seller", "part")
+        .select(*trends.columns, "seller")
+        .sortWithinPartitions("seller", "destination_city", "reporting_date")
+    )
     csv_writer(ordered).partitionBy("seller").save(folder)
     return read_csv(trends.sparkSession, folder, trends.schema).select(*trends.columns)

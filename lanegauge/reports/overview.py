@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lanegauge.columns import LANE
 from lanegauge.functions.dates import text_date
+from lanegauge.functions.totals import sums
 from lanegauge.operators.running import with_rank
 from lanegauge.reports.presentation import search_labels
-from lanegauge.reports.rollup import kpi_columns, rate_table, sums
+from lanegauge.reports.rollup import ROLLED_MEASURES, kpi_columns, rate_table
 
 
 def headline(metrics: DataFrame, as_of: date) -> DataFrame:
@@ -19,13 +20,13 @@ def headline(metrics: DataFrame, as_of: date) -> DataFrame:
     day = F.col("reporting_date").try_cast("int")
     # Two distinct counts make Spark copy its input three times, so they are taken over lanes.
     lanes = metrics.groupBy(*LANE).agg(
-        *sums(),
+        *sums(ROLLED_MEASURES),
         F.count("*").alias("row_count"),
         F.min(day).alias("first_key"),
         F.max(day).alias("last_key"),
     )
     totals = lanes.agg(
-        *sums(),
+        *sums(ROLLED_MEASURES),
         *sums(["row_count"]),
         F.count_distinct("seller_type").alias("seller_count"),
         F.count_distinct("destination_city").alias("city_count"),

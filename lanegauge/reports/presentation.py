@@ -103,4 +103,5 @@ def scorecard(report: DataFrame, overrides: Formats | None = None) -> DataFrame:
 
 def label_report(report: DataFrame) -> DataFrame:
     """Keep the columns that readers see, under their headings."""
-    return report.select(*(F.col(name).alias(LABELS[name]) for name in report.columns if name in LABELS))
+    shown = (name for name in report.columns if name in LABELS)
+    return report.select(*(F.col(name).alias(LABELS[name]) for name in shown))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanegauge.columns import LANE
 from lanegauge.functions.logic import all_of
 from lanegauge.functions.rates import headline_pct, table_pct
+from lanegauge.functions.totals import sums
 from lanegauge.reports.cleaning import COD, PREPAID
 
 Rates = Mapping[str, tuple[str, str]]
@@ -53,11 +54,6 @@ _PAYMENT_SPLIT = {
 }
 
 
-def sums(names: Sequence[str] = ROLLED_MEASURES) -> list[Column]:
-    """Aggregates that sum each column under its own name, giving 0 for no rows."""
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
-
-
 def rate_columns(
     rates: Rates, percent: Callable[[Column, Column], Column] = table_pct
 ) -> list[Column]:
@@ -85,7 +81,7 @@ def rollup_metrics(
     partial sums, and ``metrics`` may be a stream.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    aggregates, rates = sums(), dict(OVERALL_RATES)
+    aggregates, rates = sums(ROLLED_MEASURES), dict(OVERALL_RATES)
     if payment_split:
         rates.update(PAYMENT_RATES)
         aggregates += [
@@ -108,7 +104,7 @@ def rate_table(
 
 def kpi_summary(metrics: DataFrame) -> DataFrame:
     """One row over all input, null keys included: row count, volume and four rates, or zeros."""
-    totals = metrics.agg(F.count("*").alias("row_count"), *sums())
+    totals = metrics.agg(F.count("*").alias("row_count"), *sums(ROLLED_MEASURES))
     return totals.select("row_count", *kpi_columns())
 
 
@@ -125,11 +121,16 @@ def subtotals(metrics: DataFrame) -> DataFrame:
     Null is a value here; the ``by_`` flags tell it apart from a column that was summed over. The
     cube multiplies the finest totals by eight, not the input rows.
     """
-    flags = {"by_seller": "seller_type", "by_city": "destination_city", "by_payment": "payment_norm"}
+    flags = {
+        "by_seller": "seller_type",
+        "by_city": "destination_city",
+        "by_payment": "payment_norm",
+    }
     dimensions = list(flags.values())
-    finest = metrics.groupBy(*dimensions).agg(*sums())
+    finest = metrics.groupBy(*dimensions).agg(*sums(ROLLED_MEASURES))
     cube = finest.cube(*dimensions).agg(
-        *((F.grouping(dimension) == 0).alias(flag) for flag, dimension in flags.items()), *sums()
+        *((F.grouping(dimension) == 0).alias(flag) for flag, dimension in flags.items()),
+        *sums(ROLLED_MEASURES),
     )
     return cube.select(
         *flags, *dimensions, F.col("phin").alias("volume"), *rate_columns(OVERALL_RATES)

@@ -10,25 +10,23 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanegauge.functions.bands import breach_band
-from lanegauge.functions.dates import text_date, week_start
+from lanegauge.functions.dates import key_date, week_start
 from lanegauge.functions.rates import ratio, table_pct
-from lanegauge.reports.rollup import (
-    OVERALL_RATES,
-    ROLLED_MEASURES,
-    rate_columns,
-    rate_table,
-    sums,
-    with_known,
-)
+from lanegauge.functions.totals import sums
+from lanegauge.reports.rollup import OVERALL_RATES, ROLLED_MEASURES, rate_columns, with_known
 
 _CITY = "destination_city"
 
 
 def daily_totals(metrics: DataFrame, member: str) -> DataFrame:
     """The summed measures per known ``member`` and ``report_day``; unreal dates are left out."""
-    totals = with_known(metrics, [member]).groupBy(member, "reporting_date").agg(*sums())
-    dated = totals.withColumn("report_day", text_date(F.col("reporting_date")))
-    return with_known(dated, ["report_day"]).drop("reporting_date")
+    return (
+        with_known(metrics, [member])
+        .groupBy(member, F.col("reporting_date").try_cast("int").alias("day_key"))
+        .agg(*sums(ROLLED_MEASURES))
+        .select(member, key_date(F.col("day_key")).alias("report_day"), *ROLLED_MEASURES)
+        .where(F.col("report_day").isNotNull())
+    )
 
 
 def _calendar(member: str) -> WindowSpec:
@@ -45,14 +43,20 @@ def rolling_rates(metrics: DataFrame, member: str = "seller_type", days: int = 7
         *(F.sum(name).over(span).alias(name) for name in ROLLED_MEASURES),
     )
     volume = F.col("phin").alias("volume")
-    return totals.select(member, "report_day", "days_reported", volume, *rate_columns(OVERALL_RATES))
+    return totals.select(
+        member, "report_day", "days_reported", volume, *rate_columns(OVERALL_RATES)
+    )
 
 
 def week_over_week(metrics: DataFrame, member: str = _CITY) -> DataFrame:
     """Weekly volume, conversion and breach rate, beside those of the calendar week before."""
     figures = ["volume", "conv_pct", "breach_pct"]
-    dated = metrics.withColumn("week_start", week_start(text_date(F.col("reporting_date"))))
-    weeks = rate_table(dated, [member, "week_start"], payment_split=False)
+    weeks = (
+        daily_totals(metrics, member)
+        .groupBy(member, week_start(F.col("report_day")).alias("week_start"))
+        .agg(*sums(ROLLED_MEASURES))
+        .select(member, "week_start", F.col("phin").alias("volume"), *rate_columns(OVERALL_RATES))
+    )
     week_before = Window.partitionBy(member).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     paired = weeks.select(
         member,
@@ -61,7 +65,9 @@ def week_over_week(metrics: DataFrame, member: str = _CITY) -> DataFrame:
         *(F.first(name).over(week_before).alias(f"previous_{name}") for name in figures),
     )
     previous = F.col("previous_volume")
-    return paired.withColumn("volume_growth_pct", ratio(100 * (F.col("volume") - previous), previous))
+    return paired.withColumn(
+        "volume_growth_pct", ratio(100 * (F.col("volume") - previous), previous)
+    )
 
 
 def breach_streaks(metrics: DataFrame, member: str = _CITY, min_days: int = 3) -> DataFrame:

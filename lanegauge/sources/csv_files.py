@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanegauge.columns import FILE_HEADER, KEYS, METRIC_COLUMNS
+from lanegauge.functions.rates import plain_number
 
 # Spark's defaults would escape quotes with backslashes and trim the cells that it writes.
 _DIALECT = {
@@ -24,7 +25,8 @@ _DIALECT = {
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of headed CSV with nulls as empty cells. It refuses to replace a folder."""
-    return rows.write.format("csv").options(**_DIALECT)
+    doubles = {name: plain_number(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+    return rows.withColumns(doubles).write.format("csv").options(**_DIALECT)
 
 
 def read_csv(

@@ -8,6 +8,7 @@ from lanegauge.columns import METRIC_COLUMNS
 from lanegauge.operators.compare import snapshot_changed
 from lanegauge.sources import folders
 from lanegauge.sources.csv_files import read_metrics_csv, write_metrics_csv
+from lanegauge.sources.scratch import materialize
 from lanegauge.sources.tables import CATALOG_PREFIX, scan_table
 from lanegauge.sources.versioned import Version, VersionedTable
 
@@ -42,7 +43,7 @@ class MetricsDataset:
 
         Both forms become visible in the same step. Returns whether anything was written.
         """
-        fresh = folders.materialize(metrics.select(*METRIC_COLUMNS))
+        fresh = materialize(metrics.select(*METRIC_COLUMNS))
         if self.exists() and self.csv_path() and not snapshot_changed(self.read(), fresh):
             return False
         csv = folders.join("csv", folders.unique_name())
@@ -59,6 +60,17 @@ class MetricsDataset:
         """Add records as they are. Nothing is merged, so records sent twice count twice."""
         self._appended_to(self._base.current()).append(_as_text(records))
 
+    def superseded_folders(self) -> list[str]:
+        """What only older versions use: their rows, their CSV and the records appended to them."""
+        older = list(self._base.history())[1:]
+        csv = {version.notes.get("csv") for version in older} - {None}
+        candidates = [
+            *self._base.superseded_folders(),
+            *(folders.join(self.root, folder) for folder in sorted(csv)),
+            *(self._appended_to(version).root for version in older),
+        ]
+        return [path for path in candidates if folders.exists(self.spark, path)]
+
     def _appended_to(self, version: Version) -> VersionedTable:
         return VersionedTable(self.spark, folders.join(self.root, "appended", str(version.number)))
 

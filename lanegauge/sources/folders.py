@@ -6,12 +6,10 @@ Nothing here deletes or overwrites anything.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 # Separators, scheme colons, glob characters and control characters.
 _NOT_IN_A_NAME = re.compile(r"[/\\:*?\[\]{}\x00-\x1f]")
@@ -32,45 +30,20 @@ def unique_name() -> str:
     return f"w{uuid.uuid4().hex}"
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share for intermediate results.
-
-    A cluster has to name it in ``spark.checkpoint.dir``. Only a local session, where there is
-    one machine, falls back to a temporary folder.
-    """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lanegauge-"))
-    return folder or context.getCheckpointDir()
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return join(shared_folder(spark), f"{purpose}-{unique_name()}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -78,7 +51,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a query or a manifest."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"no such file: {path}")
     stream = file_system.open(location)
@@ -91,7 +64,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all; fails if it already exists."""
     draft = f"{path}.{unique_name()}.draft"
-    file_system, location = _resolve(spark, draft)
+    file_system, location = resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
@@ -102,8 +75,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def reveal(spark: SparkSession, draft: str, path: str) -> None:
     """Give a file or folder that this run has finished writing its final, unused name."""
-    file_system, source = _resolve(spark, draft)
-    _, target = _resolve(spark, path)
+    file_system, source = resolve(spark, draft)
+    _, target = resolve(spark, path)
     if not file_system.exists(target.getParent()):
         file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(source, target):

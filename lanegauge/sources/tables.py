@@ -6,12 +6,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from lanegauge.columns import METRIC_COLUMNS
 from lanegauge.sources import folders
+from lanegauge.sources.versioned import VersionedTable
 
 CATALOG_PREFIX = "table:"
 
+_BYTES_PER_BATCH = 64 * 1024**3
+
 _SHIPMENT = {
     "tracking_id": "string",
     "dest_geo_key": "bigint",
@@ -86,14 +90,21 @@ class Sources:
         return {"shipments": self.shipments, "tasks": self.tasks, "geo": self.geo}
 
 
+def declared_schema(name: str) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+
+
 def scan_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read the table ``name`` with its declared schema from a Parquet path or ``table:db.name``.
+    """Read the table ``name`` with its declared schema.
 
-    The stored columns are checked first: a reader that is merely handed the schema would fill an
-    absent column with nulls, and the metrics would come out wrong instead of failing.
+    ``location`` is a Parquet path, the root of a versioned table, or ``table:db.name``. The stored
+    columns are checked first: a reader that is merely handed the schema would fill an absent
+    column with nulls, and the metrics would come out wrong instead of failing.
     """
     if location.startswith(CATALOG_PREFIX):
         stored = spark.table(location.removeprefix(CATALOG_PREFIX))
+    elif (versioned := VersionedTable(spark, location)).exists():
+        stored = versioned.read()
     else:
         stored = spark.read.parquet(location)
     declared = SCHEMAS[name]
@@ -105,6 +116,19 @@ def scan_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     )
 
 
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files, which works off a backlog in batches of bounded size.
+
+    By default Spark skips a file that is a week older than the newest one. Here none is too old.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=_BYTES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, name: str, inbox: str) -> DataFrame:
+    """The Parquet files that arrive in ``inbox``, as a stream of rows of the table ``name``."""
+    return inbox_reader(spark).schema(declared_schema(name)).parquet(inbox)
+
+
 def table_path(folder: str, name: str) -> str:
     return folders.join(folder, f"{name}.parquet")
 

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanegauge.sources import folders
+from lanegauge.sources.literals import literal_frame
 
-_MANIFEST_NAME = re.compile(r"\d{10}\.json")
+_MANIFEST_NAME = re.compile(r"(\d{10})\.json")
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,14 @@ class VersionedTable:
         self.root = root
         self._data = folders.join(root, "data")
         self._manifests = folders.join(root, "versions")
+        self._newest_seen: int | None = None
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for name in reversed(folders.list_names(self.spark, self._manifests)):
-            if _MANIFEST_NAME.fullmatch(name):
-                text = folders.read_text(self.spark, folders.join(self._manifests, name))
-                yield Version(**json.loads(text))
+        for number in range(self._newest_number(), 0, -1):
+            if not folders.exists(self.spark, self._manifest(number)):
+                return
+            yield Version(**json.loads(folders.read_text(self.spark, self._manifest(number))))
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
@@ -93,6 +95,18 @@ class VersionedTable:
         unused = used - set(self.current().folders)
         return [folders.join(self._data, folder) for folder in sorted(unused)]
 
+    def _manifest(self, number: int) -> str:
+        return folders.join(self._manifests, f"{number:010d}.json")
+
+    def _newest_number(self) -> int:
+        # A stream makes a version per batch, so the manifests are listed once and then followed.
+        if self._newest_seen is None:
+            names = map(_MANIFEST_NAME.fullmatch, folders.list_names(self.spark, self._manifests))
+            self._newest_seen = max((int(name[1]) for name in names if name), default=0)
+        while folders.exists(self.spark, self._manifest(self._newest_seen + 1)):
+            self._newest_seen += 1
+        return self._newest_seen
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={folders.unique_name()}"
         rows.write.parquet(folders.join(self._data, folder))
@@ -100,7 +114,7 @@ class VersionedTable:
 
     def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
         if not names:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return literal_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         stored = reader.parquet(*(folders.join(self._data, name) for name in names))
         return stored.select(*schema.names)
@@ -118,8 +132,7 @@ class VersionedTable:
         """Make the next version. Notes that it does not mention are carried over."""
         number, notes = (base.number + 1, base.notes | notes) if base else (1, notes)
         manifest = json.dumps(asdict(Version(number, schema.jsonValue(), names, notes)))
-        path = folders.join(self._manifests, f"{number:010d}.json")
-        folders.create_text(self.spark, path, manifest)
+        folders.create_text(self.spark, self._manifest(number), manifest)
 
 
 class DayTable(VersionedTable):

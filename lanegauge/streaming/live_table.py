@@ -27,7 +27,11 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
         self.keys = list(keys)
         self._table = VersionedTable(spark, root)
@@ -43,7 +47,9 @@ class KeyedTable:
         if not self._table.exists():
             self._table.replace(_stamped(rows, _BEFORE_ANY_BATCH), batch=_BEFORE_ANY_BATCH)
 
-    def upsert(self, changes: DataFrame, batch_id: int, delete_if: Column | None = None) -> DataFrame:
+    def upsert(
+        self, changes: DataFrame, batch_id: int, delete_if: Column | None = None
+    ) -> DataFrame:
         """Apply changes that have one row per key, and return their stored copy."""
         stored = self._table.append(_stamped(changes, batch_id, delete_if), batch=batch_id)
         if len(self._table.current().folders) > self._compact_after:
@@ -97,7 +103,8 @@ def start(
 ) -> StreamingQuery:
     """Start a query that runs a batch ``every`` interval, or else stops once it has caught up."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", folders.join(root, checkpoint)).trigger(**trigger).start()
+    location = folders.join(root, checkpoint)
+    return writer.option("checkpointLocation", location).trigger(**trigger).start()
 
 
 def keep_current(

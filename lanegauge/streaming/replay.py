@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.functions.dates import seconds_between
 from lanegauge.sources import folders
+from lanegauge.sources.tables import inbox_reader
 from lanegauge.streaming.live_table import LiveTable
 
 _CUT_ERROR = 0.01
@@ -37,7 +38,9 @@ class Feed:
         numbered.drop("_arrival").write.partitionBy("delivery").parquet(path)
 
 
-def replay(stream: Callable[..., LiveTable], folder: str, *feeds: Feed, deliveries: int = 3) -> DataFrame:
+def replay(
+    stream: Callable[..., LiveTable], folder: str, *feeds: Feed, deliveries: int = 3
+) -> DataFrame:
     """Run ``stream(*inputs, root)`` over whole tables and return its final result.
 
     The rows reach the stream's inboxes in several deliveries. The stream is stopped after each
@@ -50,7 +53,8 @@ def replay(stream: Callable[..., LiveTable], folder: str, *feeds: Feed, deliveri
     inputs = []
     for feed, home in zip(feeds, homes):
         feed.write_deliveries(folders.join(home, "waiting"), deliveries)
-        inputs.append(spark.readStream.schema(feed.rows.schema).parquet(folders.join(home, "inbox", "*")))
+        reader = inbox_reader(spark).schema(feed.rows.schema)
+        inputs.append(reader.parquet(folders.join(home, "inbox", "*")))
     for number in range(deliveries):
         for home in homes:
             waiting = folders.join(home, "waiting", f"delivery={number}")

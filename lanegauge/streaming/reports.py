@@ -29,7 +29,8 @@ def ingest_uploads(uploads: DataFrame, root: str, every: str | None = None) -> L
         return start(writer, root, every, checkpoint=f"checkpoint-{name}")
 
     def read() -> DataFrame:
-        return uploads.sparkSession.read.schema(records.schema).parquet(folders.join(root, "records"))
+        reader = uploads.sparkSession.read.schema(records.schema)
+        return reader.parquet(folders.join(root, "records"))
 
     return LiveTable([sink(records, "records"), sink(upload_problems(uploads), "problems")], read)
 

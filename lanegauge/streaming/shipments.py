@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 from math import ceil
@@ -11,16 +12,19 @@ from pyspark.sql import functions as F
 
 from lanegauge.columns import KEYS
 from lanegauge.functions.delivery import is_delete
+from lanegauge.functions.totals import sums
 from lanegauge.journeys.history import PROOF_TOLERANCE, delivery_evidence, prove_deliveries
 from lanegauge.metrics.changes import apply_winners, winning_updates
 from lanegauge.metrics.scope import shipments_in_scope
 from lanegauge.metrics.stages import conversion_stage
+from lanegauge.operators.compare import null_safe_join
 from lanegauge.operators.distinct_counts import count_distinct_where
 from lanegauge.operators.skew import hot_values, salted_join
 from lanegauge.period import Period
-from lanegauge.reports.rollup import sums
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources import folders
+from lanegauge.sources.literals import literal_frame
+from lanegauge.sources.scratch import discarding_intermediates, materialize
 from lanegauge.sources.tables import SHIPMENT_COLUMNS
 from lanegauge.sources.versioned import DayTable
 from lanegauge.streaming.live_table import COMPACT_AFTER, KeyedTable, LiveTable, keep_current, start
@@ -88,19 +92,25 @@ def live_conversion_stage(
             hot,
         )
         difference = tally(now.where(~is_delete())).unionByName(tally(before, sign=-1))
-        totals = (
-            difference.withColumn("touched", F.lit(True))
-            .unionByName(result.read(before_batch=batch_id), allowMissingColumns=True)
-            .groupBy(*KEYS)
-            .agg(*sums(stage.measures), *(F.bool_or(name).alias(name) for name in ("pinned", "touched")))
-        )
-        emptied = (F.col("phin") == 0) & ~F.col("pinned")
-        result.upsert(totals.where("touched").drop("touched"), batch_id, delete_if=emptied)
+        with discarding_intermediates(spark):
+            totals = _added_to(result.read(before_batch=batch_id), difference, stage.measures)
+            result.upsert(totals, batch_id, delete_if=(F.col("phin") == 0) & ~F.col("pinned"))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
     return LiveTable([start(writer, root, every)], lambda: result.read().drop("pinned"))
 
 
+def _added_to(counts: DataFrame, difference: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The new counts of just those groups that ``difference`` touches."""
+    difference = materialize(difference)
+    touched = null_safe_join(counts, difference.select(*KEYS), KEYS, "left_semi")
+    return (
+        touched.unionByName(difference)
+        .groupBy(*KEYS)
+        .agg(*sums(measures), F.bool_or("pinned").alias("pinned"))
+    )
+
+
 def live_delivery_proofs(
     updates: DataFrame,
     tasks: DataFrame,
@@ -121,7 +131,7 @@ def live_delivery_proofs(
     )
     ledger = DayTable(spark, folders.join(root, "evidence"), "epoch_day")
     result = KeyedTable(spark, folders.join(root, "result"), ["update_id"])
-    result.start_empty(like=spark.createDataFrame([], _CLAIM))
+    result.start_empty(like=literal_frame(spark, _CLAIM))
     reach = ceil(tolerance / timedelta(days=1))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -132,9 +142,12 @@ def live_delivery_proofs(
             near = Period.of_spans((day - distance, day + distance) for day in days)
             return near.holds(F.col("epoch_day"))
 
-        nearby = ledger.read().where(within(2 * reach)).where(F.col("update_id").isNull() | within(reach))
-        affected = salted_join(nearby, arrived.select("tracking_id").distinct(), "tracking_id", "left_semi")
-        result.upsert(prove_deliveries(affected, tolerance), batch_id)
+        is_proof = F.col("update_id").isNull()
+        nearby = ledger.read().where(within(2 * reach) & (is_proof | within(reach)))
+        parcels = arrived.select("tracking_id").distinct()
+        affected = salted_join(nearby, parcels, "tracking_id", "left_semi")
+        with discarding_intermediates(spark):
+            result.upsert(prove_deliveries(affected, tolerance), batch_id)
         ledger.compact(COMPACT_AFTER)
 
     return LiveTable([start(evidence.writeStream.foreachBatch(apply), root, every)], result.read)

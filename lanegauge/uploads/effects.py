@@ -9,7 +9,7 @@ from lanegauge.columns import LANE, MEASURES
 from lanegauge.operators.compare import null_safe_join
 from lanegauge.operators.running import running, sum_before
 from lanegauge.reports.cleaning import clean_metrics
-from lanegauge.sources.folders import materialize
+from lanegauge.sources.scratch import materialize
 from lanegauge.uploads.parsing import ACCEPTED, accepted_records, validate_uploads
 
 # What makes two cleaned rows describe the same figures. Null equals null.
@@ -69,20 +69,19 @@ def double_counted_keys(metrics: DataFrame, uploads: DataFrame) -> DataFrame:
 
     ``versions`` is 1 for pure repeats. ``excess_volume`` is all volume but the largest row's.
     """
-    figures = (
-        with_uploads(metrics, uploads)
-        .groupBy(*BUSINESS_KEY, "upload_id", *MEASURES)
-        .agg(F.count("*").alias("copies"))
-    )
+    records = materialize(clean_metrics(accepted_records(uploads.select("upload_id", "csv_text"))))
+    rows = metrics.unionByName(records, allowMissingColumns=True)
+    # Only the rows of the few repeated keys have their seventeen measures compared.
+    repeated = rows.groupBy(*BUSINESS_KEY).count().where("count > 1").drop("count")
     return (
-        figures.groupBy(*BUSINESS_KEY)
+        null_safe_join(rows, materialize(repeated), BUSINESS_KEY, "left_semi")
+        .groupBy(*BUSINESS_KEY)
         .agg(
-            F.sum("copies").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_distinct("upload_id").alias("upload_count"),
             F.count_distinct(*MEASURES).alias("versions"),
-            (F.sum(F.col("phin") * F.col("copies")) - F.max("phin")).alias("excess_volume"),
+            (F.sum("phin") - F.max("phin")).alias("excess_volume"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -99,5 +98,7 @@ def apply_corrections(metrics: DataFrame, uploads: DataFrame) -> DataFrame:
         .agg(newest.alias("newest"))
         .select(*BUSINESS_KEY, "newest.*")
     )
-    untouched = null_safe_join(metrics, corrections.select(*BUSINESS_KEY), BUSINESS_KEY, "left_anti")
+    untouched = null_safe_join(
+        metrics, corrections.select(*BUSINESS_KEY), BUSINESS_KEY, "left_anti"
+    )
     return corrections.unionByName(untouched, allowMissingColumns=True).select(*corrections.columns)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from lanegauge.columns import FILE_HEADER, METRIC_COLUMNS
 from lanegauge.functions import csv_text
 from lanegauge.functions.text import null_if_missing
+from lanegauge.operators.once import with_column_once
 from lanegauge.operators.skew import shuffle_partitions
+from lanegauge.sources.tables import inbox_reader
 
 ACCEPTED, REJECTED, UNREADABLE = "accepted", "rejected", "unreadable"
 PREVIEW_RECORDS = 100
@@ -24,9 +26,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_upload_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The ``*.csv`` files in a folder as uploads, identified by their path and time of arrival.
 
-    With ``streaming`` the folder is an inbox, into which finished files should be moved.
+    With ``streaming`` the folder is an inbox, into which finished files should be moved. Spark
+    does not list files of zero bytes, so those get no verdict.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = inbox_reader(spark) if streaming else spark.read
     files = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE)
@@ -65,7 +68,9 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
 
 def upload_problems(uploads: DataFrame) -> DataFrame:
     """The verdicts that a sender should hear about: refusals, and columns that are dropped."""
-    return validate_uploads(uploads).where((F.col("status") != ACCEPTED) | (F.col("extra_columns") != ""))
+    return validate_uploads(uploads).where(
+        (F.col("status") != ACCEPTED) | (F.col("extra_columns") != "")
+    )
 
 
 def accepted_records(uploads: DataFrame, first: int | None = None) -> DataFrame:
@@ -86,15 +91,13 @@ def accepted_records(uploads: DataFrame, first: int | None = None) -> DataFrame:
         .select(*described, "places", F.posexplode("body").alias("position", "record"))
         # One task has to find a file's record ends, but all of them share the work on its cells.
         .repartition(shuffle_partitions(uploads), "upload_id", "position")
-        .withColumn("cells", csv_text.read_cells(F.col("record")))
     )
-    return records.select(
+    split = with_column_once(records, "cells", csv_text.read_cells(F.col("record")))
+    in_order = F.transform("places", lambda place: null_if_missing(F.get("cells", place)))
+    return with_column_once(split, "bound", in_order).select(
         *described,
         (F.col("position") + 1).cast("bigint").alias("row_no"),
-        *(
-            null_if_missing(F.expr(f"get(cells, places[{index}])")).alias(name)
-            for index, name in enumerate(METRIC_COLUMNS)
-        ),
+        *(F.expr(f"get(bound, {index}) AS {name}") for index, name in enumerate(METRIC_COLUMNS)),
     )
 
 
@@ -110,21 +113,16 @@ def _described_by(uploads: DataFrame) -> list[str]:
 def _inspect(uploads: DataFrame) -> DataFrame:
     """Add each file's ``records``, the ``names`` in its header, and its ``status``."""
     text = F.col("csv_text")
-    split = _with_fixed(uploads, "records", csv_text.split_records(text))
-    headed = _with_fixed(split, "header", csv_text.read_cells(F.get("records", 0)))
-    named = _with_fixed(headed, "names", _number_repeats(F.col("header")))
+    split = with_column_once(uploads, "records", csv_text.split_records(text))
+    headed = with_column_once(split, "header", csv_text.read_cells(F.get("records", 0)))
+    named = with_column_once(headed, "names", _number_repeats(F.col("header")))
     fits_header = F.forall(
         "records", lambda record: F.size(csv_text.split_cells(record)) <= F.size("names")
     )
     readable = F.col("names").isNotNull() & csv_text.quotes_close(text) & fits_header
     complete = F.size(F.array_except(F.lit(list(FILE_HEADER)), "names")) == 0
     status = F.when(readable, F.when(complete, ACCEPTED).otherwise(REJECTED)).otherwise(UNREADABLE)
-    return _with_fixed(named, "status", status)
-
-
-def _with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which the optimizer cannot inline into its uses."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return with_column_once(named, "status", status)
 
 
 def _number_repeats(names: Column) -> Column:
