@@ -6,16 +6,20 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.columns import FILE_HEADER, MEASURES
-from lanegauge.sources.tables import SCHEMAS, Sources
+from lanegauge.sources import folders
+from lanegauge.sources.tables import SCHEMAS, Sources, declared_schema
 
 Record = Mapping[str, Any]
 
@@ -23,6 +27,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -86,8 +91,15 @@ def arrow_table(name: str, records: Iterable[Record]) -> pa.Table:
 
 def table(spark: SparkSession, name: str, records: Iterable[Record]) -> DataFrame:
     """A source table whose rows are ``DEFAULTS`` overlaid with ``records``."""
-    schema = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
-    return spark.createDataFrame(arrow_table(name, records), schema)
+    return spark.createDataFrame(arrow_table(name, records), declared_schema(name))
+
+
+def frame(spark: SparkSession, schema: str, data: Iterable[tuple]) -> DataFrame:
+    """Any small DataFrame, made through Arrow so that Spark knows its size."""
+    columns = dict(column.split() for column in schema.split(","))
+    types = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    records = [dict(zip(columns, row, strict=True)) for row in data]
+    return spark.createDataFrame(pa.Table.from_pylist(records, types), schema)
 
 
 def sources(
@@ -175,13 +187,29 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at_commit(after: int = 0) -> Iterator[None]:
+    """Stop the job in the block when it has written its data and ``after`` commits are through."""
+    create_text, commits = folders.create_text, count()
+
+    def commit(*arguments: Any) -> None:
+        if next(commits) == after:
+            raise InterruptedError
+        create_text(*arguments)
+
+    with mock.patch.object(folders, "create_text", commit), pytest.raises(InterruptedError):
+        yield
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
 def files_under(folder: Path | str) -> dict[str, int]:
     """Every file below a folder with the time it was last written."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    return {
+        str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()
+    }
 
 
 def csv_lines(folder: Path | str) -> Sequence[str]:
