@@ -54,10 +54,14 @@ def _shipment_checks(sources: Sources) -> tuple[DataFrame, Mapping[str, Column]]
 
 
 def _task_checks(sources: Sources) -> tuple[DataFrame, Mapping[str, Column]]:
-    parcels = sources.shipments.select("tracking_id").distinct().withColumn("shipped", F.lit(True))
-    return salted_join(sources.tasks, parcels, "tracking_id", "left"), {
+    # The facts meet on their ids alone. Whole task rows then only meet the few unknown ids.
+    shipped = sources.shipments.select("tracking_id").distinct()
+    tried = sources.tasks.select("tracking_id").dropna().distinct()
+    unknown = materialize(tried.join(shipped, "tracking_id", "left_anti"))
+    marks = unknown.withColumn("unknown", F.lit(True))
+    return salted_join(sources.tasks, marks, "tracking_id", "left"), {
         "null_attempt_key": F.col("tracking_id").isNull() | F.col("tasklist_id").isNull(),
-        "unknown_shipment": F.col("tracking_id").isNotNull() & F.col("shipped").isNull(),
+        "unknown_shipment": F.col("unknown").isNotNull(),
         "invalid_date": is_invalid_key(F.col("task_date_key")),
     }
 
@@ -88,7 +92,7 @@ def repeated_shipments(
     shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Tracking ids on several rows, which lower breach rates or put a parcel in two cities."""
-    repeated = (
+    repeated = materialize(
         shipments.where(F.col("tracking_id").isNotNull())
         .groupBy("tracking_id")
         .agg(F.count("*").alias("row_count"))

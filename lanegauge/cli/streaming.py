@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanegauge.cli import options
 from lanegauge.sources.tables import stream_table
 from lanegauge.streaming.attempts import city_lookup, live_attempt_stage
-from lanegauge.streaming.live_table import LiveTable
+from lanegauge.streaming.live_table import LiveTable, read_result
 from lanegauge.streaming.reports import breach_alerts, ingest_uploads, live_rollup
 from lanegauge.streaming.shipments import (
     live_conversion_stage,
@@ -41,6 +41,10 @@ def register(commands: Any) -> None:
             options.add_rules(parser)
         options.add_result(parser)
 
+    parser = options.add_command(kinds, "show", show)
+    parser.add_argument("root", help="the stream's --output folder")
+    options.add_result(parser)
+
 
 def _finish(live: LiveTable, args: Namespace) -> None:
     live.wait()
@@ -95,3 +99,8 @@ def proofs(spark: SparkSession, args: Namespace) -> None:
     tasks, rules = stream_table(spark, "tasks", args.task_inbox), options.rules_from(spark, args)
     live = live_delivery_proofs(_updates(spark, args), tasks, args.output, rules, every=args.every)
     _finish(live, args)
+
+
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Read the table that a running or stopped stream keeps current."""
+    options.deliver(read_result(spark, args.root), args)

@@ -69,21 +69,22 @@ def advance_window(
 ) -> Period:
     """Move a stored window to ``as_of``, and return the days that were rewritten.
 
-    ``sources.shipments`` is the fact that the table was built from, before ``updates``. Only the
-    days that can have changed are computed, and only those that did change are written. Days that
-    left the window go in the same commit.
+    ``updates`` holds all changes since ``sources.shipments`` was extracted, whether or not an
+    earlier run has seen them, and new tasks are recognised by their ``loaded_at``. Only the days
+    that can have changed are computed, and only those that did change are written. Days that left
+    the window go in the same commit.
     """
     stored = table.current()
     stored_as_of = date.fromisoformat(stored.notes["as_of"])
     window = Period.rolling_window(as_of)
-    winners = materialize(winning_updates(updates))
     suspect = window & (
         (window - Period.rolling_window(stored_as_of))
         | _ageing_days(stored_as_of, as_of)
-        | _touched_days(sources, winners, stored_as_of, window, rules)
+        | _touched_days(sources, updates, stored_as_of, window, rules)
     )
 
     day = F.col("reporting_date")
+    winners = materialize(winning_updates(updates))
     updated = replace(sources, shipments=apply_winners(sources.shipments, winners))
     fresh = materialize(daily_metrics(updated, as_of, rules, suspect))
     changes = row_changes(table.read(stored).where(suspect.holds(day)), fresh, ["reporting_date"])
@@ -103,9 +104,9 @@ def _ageing_days(*as_of_dates: date) -> Period:
 
 
 def _touched_days(
-    sources: Sources, winners: DataFrame, stored_as_of: date, window: Period, rules: Rules
+    sources: Sources, updates: DataFrame, stored_as_of: date, window: Period, rules: Rules
 ) -> Period:
-    """The days on which a changed parcel counts, before or after, and those of recent tasks."""
+    """The days on which any state of a changed parcel counts, and those of recent tasks."""
     days = F.array(*(stage.day for stage in shipment_stages(stored_as_of, rules))).alias("days")
     task_days = F.array("task_date_key").alias("days")
     counted = (
@@ -113,12 +114,13 @@ def _touched_days(
         .unionByName(sources.tasks.select("tracking_id", task_days))
         .where(F.array_max("days") >= window.first)
     )
-    before = salted_join(counted, winners.select("tracking_id"), "tracking_id", "left_semi")
+    changed_parcels = updates.select("tracking_id").distinct()
+    before = salted_join(counted, changed_parcels, "tracking_id", "left_semi")
     built_at = F.lit(stored_as_of).cast("timestamp_ntz")
     recent_tasks = sources.tasks.where(F.col("loaded_at") >= built_at)
     touched = (
         before.select("days")
-        .unionByName(winners.select(days))
+        .unionByName(updates.select(days))
         .unionByName(recent_tasks.select(task_days))
         .select(F.explode("days").alias("reporting_date"))
     )

@@ -16,7 +16,7 @@ from lanegauge.operators.running import (
     last_before,
     running_per_key,
 )
-from lanegauge.operators.skew import hot_values, salted_join
+from lanegauge.operators.skew import gather_unless_hot, hot_values, salted_join
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources.scratch import materialize
 
@@ -37,18 +37,24 @@ def _customer_runs(tasks: DataFrame) -> DataFrame:
 def _ordered_attempts(tasks: DataFrame, rules: Rules, **columns: Running) -> DataFrame:
     """One row per parcel and run sheet, with running columns along the parcel's attempts."""
     status = F.col("undelivered_status")
-    reason = F.min(F.when(in_any_case(status, rules.failure_reasons), F.lower(status)))
-    outcome = F.when(F.bool_or(delivery.is_actioned()), DELIVERED).otherwise(reason)
+    runs = _customer_runs(tasks).select(
+        "tracking_id",
+        *_IN_ORDER,
+        "seller_type",
+        delivery.is_actioned().alias("done"),
+        F.when(in_any_case(status, rules.failure_reasons), F.lower(status)).alias("reason"),
+    )
+    outcome = F.coalesce(F.when(F.bool_or("done"), DELIVERED), F.min("reason"), F.lit(OTHER))
+    hot = hot_values(tasks, "tracking_id", with_null=False)
     attempts = (
-        _customer_runs(tasks)
+        gather_unless_hot(runs, "tracking_id", hot)
         .groupBy("tracking_id", "tasklist_id")
         .agg(
             F.min("attempt_day").alias("attempt_day"),
             F.min("seller_type").alias("seller_type"),
-            F.coalesce(outcome, F.lit(OTHER)).alias("outcome"),
+            outcome.alias("outcome"),
         )
     )
-    hot = hot_values(tasks, "tracking_id", with_null=False)
     return running_per_key(attempts, "tracking_id", _IN_ORDER, hot, **columns)
 
 

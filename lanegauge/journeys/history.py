@@ -15,7 +15,7 @@ from lanegauge.operators.running import (
     last_before,
     running_per_key,
 )
-from lanegauge.operators.skew import hot_values
+from lanegauge.operators.skew import gather_unless_hot, hot_values
 from lanegauge.rules import DEFAULT_RULES, Rules
 
 PROOF_TOLERANCE = timedelta(hours=24)
@@ -32,9 +32,9 @@ def status_history(updates: DataFrame) -> DataFrame:
     hot = hot_values(identified, "tracking_id")
     status = F.coalesce(F.lower("current_status"), F.lit("unknown"))
     state = F.when(delivery.is_delete(), "deleted").otherwise(status)
-    changes = identified.select("tracking_id", *_IN_ORDER, state.alias("state")).distinct()
+    changes = identified.select("tracking_id", *_IN_ORDER, state.alias("state"))
     starts = running_per_key(
-        changes,
+        gather_unless_hot(changes, "tracking_id", hot).distinct(),
         "tracking_id",
         _IN_ORDER,
         hot,
@@ -81,14 +81,16 @@ def prove_deliveries(evidence: DataFrame, tolerance: timedelta = PROOF_TOLERANCE
     the next one only, so claims and hand-overs are never paired.
     """
     moment, is_proof = F.col("moment"), F.col("update_id").isNull()
-    timeline = evidence.distinct().withColumns(
+    hot = hot_values(evidence, "tracking_id")
+    distinct = gather_unless_hot(evidence, "tracking_id", hot).distinct()
+    timeline = distinct.withColumns(
         {"position": F.when(is_proof, moment).otherwise(moment - tolerance), "is_proof": is_proof}
     )
     matched = running_per_key(
         timeline,
         "tracking_id",
         ["position", "is_proof", "update_id"],
-        hot_values(evidence, "tracking_id"),
+        hot,
         next_proof=first_after(F.when(is_proof, moment)),
     )
     proof_at = F.when(F.col("next_proof") <= moment + tolerance, F.col("next_proof"))

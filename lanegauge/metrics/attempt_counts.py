@@ -30,7 +30,7 @@ def count_attempts(tasks: DataFrame, bridge: DataFrame, rules: Rules = DEFAULT_R
 
     ordinary, bulk = _set_apart(reported, hot)
     by_parcel = ["tracking_id" if key == "destination_city" else key for key in KEYS]
-    cities_of_hot_ids = bridge.where(F.col("tracking_id").isin(hot))
+    cities_of_hot_ids = bridge.where(is_among("tracking_id", hot))
     bulk_counts = attach_task_city(stage.count(bulk, by_parcel), cities_of_hot_ids)
     return (
         stage.count(attach_task_city(ordinary, bridge))

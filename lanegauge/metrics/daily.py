@@ -93,7 +93,11 @@ def shipment_stages(as_of: date, rules: Rules) -> list[stages.Stage]:
 
 
 def _has_milestone_in(period: Period) -> Column:
-    """A coarse filter on stored columns only, so that the scan can skip older history."""
+    """A coarse filter on stored columns, which drops older history right at the scan.
+
+    Spark's own Parquet reader still decodes that history, as it cannot skip row groups by a
+    zoneless timestamp.
+    """
     if not period:
         return F.lit(False)
     first, last = period.enclosing_dates()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.functions import delivery
 from lanegauge.functions.logic import all_of
-from lanegauge.functions.rates import table_pct
+from lanegauge.functions.rates import ratio, table_pct
 from lanegauge.functions.totals import sums
 from lanegauge.metrics.scope import reported_shipments, reporting_cities
 from lanegauge.rules import DEFAULT_RULES, Rules
@@ -55,17 +55,7 @@ def breach_root_causes(
     """
     cells = materialize(_cells(sources, rules))
     min_evidence = math.log(max(cells.count(), 1) * 2 ** len(DIMENSIONS) * longest_days)
-    segment_days = _by_segment(cells)
-    # The likelihood of a segment's whole record bounds the evidence of any episode within it.
-    whole = Window.partitionBy("segment")
-    ceiling = -_log_likelihood(F.sum("breaches").over(whole), F.sum("promises").over(whole))
-    possible = segment_days.withColumn("ceiling", ceiling).where(F.col("ceiling") >= min_evidence)
-    suspects = materialize(
-        _with_best_episode(possible.drop("ceiling"), longest_days)
-        .withColumn("peak", F.max("episode.evidence").over(whole))
-        .where(F.col("peak") >= min_evidence)
-        .select("segment", "day", *_COUNTS)
-    )
+    suspects = materialize(_suspects(_by_segment(cells), longest_days, min_evidence))
 
     found: list[Row] = []
     while len(found) < causes:
@@ -125,6 +115,16 @@ def _by_segment(cells: DataFrame) -> DataFrame:
     return counts.select(F.struct(*DIMENSIONS).alias("segment"), "day", *_COUNTS)
 
 
+def _suspects(segment_days: DataFrame, longest_days: int, min_evidence: float) -> DataFrame:
+    """The days of the segments that have an episode with enough evidence."""
+    # The likelihood of a segment's whole record bounds the evidence of any episode within it.
+    whole = Window.partitionBy("segment")
+    ceiling = -_log_likelihood(F.sum("breaches").over(whole), F.sum("promises").over(whole))
+    possible = segment_days.withColumn("ceiling", ceiling).where(F.col("ceiling") >= min_evidence)
+    strong = _episodes(possible, longest_days).where(F.col("evidence") >= min_evidence)
+    return possible.join(strong.select("segment").distinct(), "segment").drop("ceiling")
+
+
 def _without(segment_days: DataFrame, explained: DataFrame) -> DataFrame:
     taken = explained.withColumnsRenamed({name: f"taken_{name}" for name in _COUNTS})
     rest = segment_days.join(taken, ["segment", "day"], "left").selectExpr(
@@ -140,54 +140,48 @@ def _log_likelihood(breaches: Column, promises: Column) -> Column:
     return x_log_x(breaches) + x_log_x(promises - breaches) - x_log_x(promises)
 
 
-def _with_best_episode(segment_days: DataFrame, longest_days: int) -> DataFrame:
-    """Add the strongest ``episode`` that starts on each row's day; null if none is a rise."""
+def _episodes(segment_days: DataFrame, longest_days: int) -> DataFrame:
+    """Every short run of days on which a segment did worse than on its other days, scored."""
     whole = Window.partitionBy("segment")
     calendar = whole.orderBy(F.unix_date("day"))
-    cumulative = segment_days.withColumns(
-        {
-            **{f"all_{name}": F.sum(name).over(whole) for name in _COUNTS},
-            **{f"{name}_so_far": F.sum(name).over(calendar) for name in _COUNTS},
-        }
-    )
-    ends = F.collect_list(F.struct("day", "promises_so_far", "breaches_so_far")).over(
-        calendar.rangeBetween(0, longest_days - 1)
-    )
-
-    def episode(end: Column) -> Column:
-        promises, breaches = (end[f"{n}_so_far"] - F.col(f"{n}_so_far") + F.col(n) for n in _COUNTS)
-        all_promises, all_breaches = F.col("all_promises"), F.col("all_breaches")
-        other_promises, other_breaches = all_promises - promises, all_breaches - breaches
-        evidence = (
-            _log_likelihood(breaches, promises)
-            + _log_likelihood(other_breaches, other_promises)
-            - _log_likelihood(all_breaches, all_promises)
+    ends = F.collect_list("so_far").over(calendar.rangeBetween(0, longest_days - 1))
+    runs = (
+        segment_days.withColumns(
+            {
+                "total": F.struct(*(F.sum(name).over(whole).alias(name) for name in _COUNTS)),
+                "so_far": F.struct("day", *(F.sum(n).over(calendar).alias(n) for n in _COUNTS)),
+            }
         )
-        is_rise = breaches / promises > F.try_divide(other_breaches, other_promises)
-        figures = F.struct(
-            evidence.alias("evidence"),
-            end["day"].alias("last_day"),
-            promises.alias("promises"),
-            breaches.alias("breaches"),
-            other_promises.alias("other_promises"),
-            other_breaches.alias("other_breaches"),
+        .withColumn("ends", ends)
+        # A run that opens with a day free of breaches is beaten by the one that starts later.
+        .where("breaches > 0")
+        .withColumn("end", F.explode("ends"))
+        .withColumns({name: F.expr(f"end.{name} - so_far.{name} + {name}") for name in _COUNTS})
+        .selectExpr(
+            "segment",
+            "day AS first_day",
+            "end.day AS last_day",
+            *_COUNTS,
+            *(f"total.{name} - {name} AS other_{name}" for name in _COUNTS),
         )
-        return F.when(is_rise, figures)
-
-    # An episode that opens with a day free of breaches is beaten by the one that starts later.
-    best = F.when(F.col("breaches") > 0, F.array_max(F.transform("ends", episode)))
-    return cumulative.withColumn("ends", ends).select(*segment_days.columns, best.alias("episode"))
+    )
+    breaches, promises = F.col("breaches"), F.col("promises")
+    other_breaches, other_promises = F.col("other_breaches"), F.col("other_promises")
+    evidence = (
+        _log_likelihood(breaches, promises)
+        + _log_likelihood(other_breaches, other_promises)
+        - _log_likelihood(breaches + other_breaches, promises + other_promises)
+    )
+    is_rise = ratio(breaches, promises) > ratio(other_breaches, other_promises)
+    return runs.where(is_rise).withColumn("evidence", evidence)
 
 
 def _strongest(segment_days: DataFrame, longest_days: int) -> DataFrame:
-    """All best episodes, strongest first; of equal ones the simplest description comes first."""
+    """All episodes, strongest first; of equal ones the simplest description comes first."""
     fixed = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
-    return (
-        _with_best_episode(segment_days, longest_days)
-        .select("segment.*", F.col("day").alias("first_day"), F.inline(F.array("episode")))
-        .where(F.col("evidence").isNotNull())
-        .orderBy(F.desc("evidence"), fixed, *map(F.asc_nulls_last, DIMENSIONS), "first_day")
-    )
+    ties = [fixed, *map(F.asc_nulls_last, DIMENSIONS), "first_day", "last_day"]
+    episodes = _episodes(segment_days, longest_days).select("segment.*", "*").drop("segment")
+    return episodes.orderBy(F.desc("evidence"), *ties)
 
 
 def _cause_rank(found: list[Row]) -> Column:

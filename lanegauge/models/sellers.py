@@ -95,12 +95,18 @@ def _standard_scores(rows: DataFrame, names: Sequence[str]) -> list[Column]:
 
 
 def _best_clustering(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
-    """The tightest of several k-means runs over distinct, counted points that use every cluster.
+    """The tightest of several k-means runs over distinct, counted points.
 
-    Each run starts from distinct points, which Spark's default seeding does not ensure.
+    Spark's seeding sometimes finds too few centres. Such a run is skipped, and the row solver is
+    used because the block solver fails on it.
     """
     k_means = KMeans(
-        k=clusters, initMode="random", maxIter=100, weightCol="count", predictionCol="segment"
+        k=clusters,
+        initSteps=clusters,
+        maxIter=100,
+        solver="row",
+        weightCol="count",
+        predictionCol="segment",
     )
     runs = (k_means.setSeed(seed).fit(points) for seed in count())
     complete = (model for model in runs if all(model.summary.clusterSizes))

@@ -77,8 +77,17 @@ def hot_values(rows: DataFrame, key: str, with_null: bool = True) -> list[Any]:
 
 def is_among(key: str, values: Sequence[Any]) -> Column:
     """Membership that is never null, and in which null is a value like any other."""
-    known = [value for value in values if value is not None]
-    return F.when(F.col(key).isNull(), len(known) < len(values)).otherwise(F.col(key).isin(*known))
+    column = F.col(key)
+    listed = column.isin([value for value in values if value is not None])
+    return (column.isNull() | listed) if None in values else (column.isNotNull() & listed)
+
+
+def gather_unless_hot(rows: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
+    """Shuffle by ``key`` once, for all the finer aggregates and the windows that follow.
+
+    With hot keys the rows stay where they are, so that the first aggregate reduces them there.
+    """
+    return rows if hot else rows.repartition(key)
 
 
 def salted_join(
@@ -93,7 +102,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how}")
-    hot = hot_values(facts, key) if hot is None else hot
+    if hot is None:
+        hot = hot_values(facts, key)
     if not hot:
         return facts.join(lookup, key, how)
     return salt(facts, key, hot).join(copy_per_salt(lookup, key, hot), [key, SALT], how).drop(SALT)

@@ -41,6 +41,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = resolve(spark, folder)

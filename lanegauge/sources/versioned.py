@@ -60,7 +60,8 @@ class VersionedTable:
         return next(self.history(), None)
 
     def exists(self) -> bool:
-        return self.latest() is not None
+        # Some file systems raise an error when asked about a path below a plain file.
+        return folders.is_folder(self.spark, self.root) and self.latest() is not None
 
     def current(self) -> Version:
         version = self.latest()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from lanegauge.sources.versioned import VersionedTable
 COMPACT_AFTER = 24
 
 _BEFORE_ANY_BATCH = -1
+_RESULT = "result"
 
 
 class KeyedTable:
@@ -37,15 +39,22 @@ class KeyedTable:
         self._table = VersionedTable(spark, root)
         self._compact_after = compact_after
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> KeyedTable:
+        """An existing table, with the keys that it was created with."""
+        return cls(spark, root, VersionedTable(spark, root).current().notes["keys"])
+
     def start_empty(self, like: DataFrame) -> None:
         """Create the table with the columns of ``like``, unless it exists."""
         if not self._table.exists():
-            self._table.create(_stamped(like, _BEFORE_ANY_BATCH).schema, batch=_BEFORE_ANY_BATCH)
+            schema = _stamped(like, _BEFORE_ANY_BATCH).schema
+            self._table.create(schema, batch=_BEFORE_ANY_BATCH, keys=self.keys)
 
     def start_with(self, rows: DataFrame) -> None:
         """Create the table with ``rows``, unless it exists."""
         if not self._table.exists():
-            self._table.replace(_stamped(rows, _BEFORE_ANY_BATCH), batch=_BEFORE_ANY_BATCH)
+            base = _stamped(rows, _BEFORE_ANY_BATCH)
+            self._table.replace(base, batch=_BEFORE_ANY_BATCH, keys=self.keys)
 
     def upsert(
         self, changes: DataFrame, batch_id: int, delete_if: Column | None = None
@@ -77,6 +86,20 @@ def _stamped(rows: DataFrame, batch_id: int, delete_if: Column | None = None) ->
     return rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_deleted": deleted})
 
 
+def result_table(spark: SparkSession, root: str, keys: Sequence[str]) -> KeyedTable:
+    """The table in which the stream that owns ``root`` keeps its result."""
+    return KeyedTable(spark, folders.join(root, _RESULT), keys)
+
+
+def read_result(spark: SparkSession, root: str) -> DataFrame:
+    """A stream's result as of its last batch; any process can read it while the stream runs.
+
+    Columns that begin with an underscore are the stream's own bookkeeping.
+    """
+    rows = KeyedTable.open(spark, folders.join(root, _RESULT)).read()
+    return rows.select(*(name for name in rows.columns if not name.startswith("_")))
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """Started streaming queries, and a way to ``read`` their result at any time."""
@@ -107,6 +130,14 @@ def start(
     return writer.option("checkpointLocation", location).trigger(**trigger).start()
 
 
+def apply_batches(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], root: str, every: str | None
+) -> LiveTable:
+    """Start handing each batch's new or changed rows to ``apply``, which updates the result."""
+    query = start(rows.writeStream.outputMode("update").foreachBatch(apply), root, every)
+    return LiveTable([query], partial(read_result, rows.sparkSession, root))
+
+
 def keep_current(
     aggregate: DataFrame,
     keys: Sequence[str],
@@ -114,12 +145,11 @@ def keep_current(
     every: str | None,
     delete_if: Column | None = None,
 ) -> LiveTable:
-    """Mirror a streaming aggregate in ``<root>/result``, writing only the groups that change."""
-    table = KeyedTable(aggregate.sparkSession, folders.join(root, "result"), keys)
+    """Mirror a streaming aggregate in the result table, writing only the groups that change."""
+    table = result_table(aggregate.sparkSession, root, keys)
     table.start_empty(like=aggregate)
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         table.upsert(changes, batch_id, delete_if)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(apply)
-    return LiveTable([start(writer, root, every)], table.read)
+    return apply_batches(aggregate, apply, root, every)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import timedelta
 from math import ceil
 
@@ -27,7 +26,14 @@ from lanegauge.sources.literals import literal_frame
 from lanegauge.sources.scratch import discarding_intermediates, materialize
 from lanegauge.sources.tables import SHIPMENT_COLUMNS
 from lanegauge.sources.versioned import DayTable
-from lanegauge.streaming.live_table import COMPACT_AFTER, KeyedTable, LiveTable, keep_current, start
+from lanegauge.streaming.live_table import (
+    COMPACT_AFTER,
+    KeyedTable,
+    LiveTable,
+    apply_batches,
+    keep_current,
+    result_table,
+)
 
 _CLAIM = (
     "update_id bigint, tracking_id string, changed_at timestamp_ntz, "
@@ -46,8 +52,8 @@ def live_shipment_state(updates: DataFrame, root: str, every: str | None = None)
     The stream's state remembers a delete after the table has dropped the parcel, so an older
     message that comes later cannot revive it.
     """
-    live = keep_current(_winners(updates), ["tracking_id"], root, every, delete_if=is_delete())
-    return replace(live, read=lambda: live.read().drop("change_type"))
+    states = _winners(updates).withColumn("_gone", is_delete()).drop("change_type")
+    return keep_current(states, ["tracking_id"], root, every, delete_if=F.col("_gone"))
 
 
 def live_conversion_stage(
@@ -74,13 +80,13 @@ def live_conversion_stage(
             KEYS,
             stage.identity,
             stage.distinct_counts,
-            occurs={"pinned": F.col(stage.identity).isNull()},
+            occurs={"_pinned": F.col(stage.identity).isNull()},
         )
         return counts.withColumns({name: F.col(name) * sign for name in stage.measures})
 
     winners = KeyedTable(spark, folders.join(root, "winners"), ["tracking_id"])
     winners.start_empty(like=changes)
-    result = KeyedTable(spark, folders.join(root, "result"), KEYS)
+    result = result_table(spark, root, KEYS)
     result.start_with(tally(shipments))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -94,10 +100,9 @@ def live_conversion_stage(
         difference = tally(now.where(~is_delete())).unionByName(tally(before, sign=-1))
         with discarding_intermediates(spark):
             totals = _added_to(result.read(before_batch=batch_id), difference, stage.measures)
-            result.upsert(totals, batch_id, delete_if=(F.col("phin") == 0) & ~F.col("pinned"))
+            result.upsert(totals, batch_id, delete_if=(F.col("phin") == 0) & ~F.col("_pinned"))
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-    return LiveTable([start(writer, root, every)], lambda: result.read().drop("pinned"))
+    return apply_batches(changes, apply, root, every)
 
 
 def _added_to(counts: DataFrame, difference: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -107,7 +112,7 @@ def _added_to(counts: DataFrame, difference: DataFrame, measures: Sequence[str])
     return (
         touched.unionByName(difference)
         .groupBy(*KEYS)
-        .agg(*sums(measures), F.bool_or("pinned").alias("pinned"))
+        .agg(*sums(measures), F.bool_or("_pinned").alias("_pinned"))
     )
 
 
@@ -130,7 +135,7 @@ def live_delivery_proofs(
         "epoch_day", F.unix_date(F.col("moment").cast("date"))
     )
     ledger = DayTable(spark, folders.join(root, "evidence"), "epoch_day")
-    result = KeyedTable(spark, folders.join(root, "result"), ["update_id"])
+    result = result_table(spark, root, ["update_id"])
     result.start_empty(like=literal_frame(spark, _CLAIM))
     reach = ceil(tolerance / timedelta(days=1))
 
@@ -150,4 +155,4 @@ def live_delivery_proofs(
             result.upsert(prove_deliveries(affected, tolerance), batch_id)
         ledger.compact(COMPACT_AFTER)
 
-    return LiveTable([start(evidence.writeStream.foreachBatch(apply), root, every)], result.read)
+    return apply_batches(evidence, apply, root, every)

@@ -133,9 +133,10 @@ def test_streams_catch_up_and_stop(run, tmp_path, arguments, column, expected):
     for name, record in arrivals.items():
         pq.write_table(arrow_table(name, [record]), tmp_path / f"in-{name}" / "1.parquet")
     (tmp_path / "in-uploads" / "1.csv").write_text(f"{HEADER}\n{csv_record(phin='7')}")
-    assert shown(run(f"stream {arguments} --output ~/live"), column) == [
-        (cell,) for cell in expected
-    ]
+    printed = run(f"stream {arguments} --output ~/live")
+    assert shown(printed, column) == [(cell,) for cell in expected]
+    if not arguments.startswith("uploads"):
+        assert run("stream show ~/live") == printed
 
 
 def test_failures_show_in_the_exit_status(run, tmp_path):

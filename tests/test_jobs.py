@@ -137,6 +137,16 @@ def test_advancing_rewrites_exactly_the_days_that_changed(spark, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_a_growing_feed_also_undoes_the_states_that_it_brought_earlier(spark, tmp_path):
+    facts, stored = sources(spark, [{}]), DayTable(spark, str(tmp_path))
+    by_day.start_window(facts, stored, TODAY)
+    feed = []
+    for day in (20240121, 20240122):
+        feed.append({"update_id": day, "origin_date_key": day})
+        by_day.advance_window(facts, table(spark, "shipment_updates", feed), stored, TODAY)
+        assert stored.days() == [day]
+
+
 def test_history_keeps_the_days_outside_the_window(spark, tmp_path):
     stored = DayTable(spark, str(tmp_path))
     old_days = [{"reporting_date": day} for day in ("20231399", "20240110", "20240115")]
