@@ -20,7 +20,7 @@ _CLOSED_CELL = rf'(?>"{_WITHIN_QUOTES}"|(?!")){_PLAIN}'
 _QUOTED_CELL = rf'(?s)\A"({_WITHIN_QUOTES})"(.*+)'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _RECORD = rf"{_BYTE_ORDER_MARK}({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_CLOSED_TEXT = rf"\A{_BYTE_ORDER_MARK}{_CLOSED_CELL}(?:(?:,|\r?\n){_CLOSED_CELL})*+\z"
+_CLOSED_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 
 
 def split_records(text: Column) -> Column:
@@ -28,18 +28,22 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
-def quotes_close(text: Column) -> Column:
-    """False if a file ends within a quoted cell."""
-    return ~text.contains('"') | text.rlike(_CLOSED_TEXT)
+def quotes_close(record: Column) -> Column:
+    """False if a record ends within a quoted cell, which only a file's last record can."""
+    return ~record.contains('"') | record.rlike(_CLOSED_RECORD)
 
 
-def split_cells(record: Column) -> Column:
+def _written_cells(record: Column) -> Column:
     """A record's cells as they were written, quotes included."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
 
 
-def unquote(cell: Column) -> Column:
+def count_cells(record: Column) -> Column:
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_written_cells(record))).otherwise(commas + 1)
+
+
+def _unquote(cell: Column) -> Column:
     """The text that a cell stands for."""
     within = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, _QUOTED_CELL, 2)
@@ -48,5 +52,5 @@ def unquote(cell: Column) -> Column:
 
 def read_cells(record: Column) -> Column:
     """A record's cells, unquoted."""
-    cells = split_cells(record)
-    return F.when(record.contains('"'), F.transform(cells, unquote)).otherwise(cells)
+    with_quotes = F.transform(_written_cells(record), _unquote)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",", -1))

@@ -75,7 +75,8 @@ def search_labels(report: DataFrame, label: str, search: str | None) -> DataFram
         report.sparkSession._jvm.java.util.regex.Pattern.compile(pattern)
     except IllegalArgumentException as error:
         raise ValueError(f"invalid search pattern {search!r}") from error
-    return report.where(F.upper(label).rlike(f"(?U){pattern}"))
+    # The flags make character classes cover all scripts, and a line end with LF alone.
+    return report.where(F.upper(label).rlike(f"(?Ud){pattern}"))
 
 
 def _grades(report: DataFrame) -> dict[str, Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanegauge.columns import FILE_HEADER, KEYS, METRIC_COLUMNS
+from lanegauge.functions.csv_text import quotes_close
 from lanegauge.functions.rates import plain_number
 
 # Spark's defaults would escape quotes with backslashes and trim the cells that it writes.
@@ -34,8 +35,7 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV whose columns are known to be those of ``schema``, in its order.
 
-    A file whose cells may hold line ends cannot be split among tasks. Pass ``multiline=False``
-    to have a single huge file without such cells read in parallel.
+    Files are split among tasks only if ``multiline`` is false: no cell holds a line end.
     """
     return spark.read.schema(schema).options(**_DIALECT, multiLine=multiline).csv(paths)
 
@@ -45,35 +45,42 @@ def write_metrics_csv(metrics: DataFrame, path: str) -> None:
     csv_writer(metrics.select(*METRIC_COLUMNS).toDF(*FILE_HEADER)).save(path)
 
 
-def read_metrics_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_metrics_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a metrics CSV file or folder as text, binding each file's cells by its own header.
 
     Spark alone would apply one file's header to all and misread a reordered one. Unknown columns
     are dropped, and a measure that no file has is left out. A missing dataset is an error.
     """
-    files = _files_by_header(spark, path)
+    files = _files_by_layout(spark, path)
     if not files:
         raise FileNotFoundError(f"no CSV file with a header at {path}")
-    parts = (_bind(spark, paths, header, multiline) for header, paths in files.items())
+    parts = (_bind(spark, paths, *layout) for layout, paths in files.items())
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return rows.select(*(name for name in METRIC_COLUMNS if name in rows.columns))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> Mapping[str, list[str]]:
-    """Group a dataset's files by their first line; one short row per file is collected."""
-    first_lines = (
+def _files_by_layout(spark: SparkSession, path: str) -> Mapping[tuple[str, bool], list[str]]:
+    """Group files by their header and by whether a cell spans lines; a row per file is collected.
+
+    This quick pass over the lines lets even a single huge file be parsed by many tasks.
+    """
+    line = F.col("value")
+    layouts = (
         spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("header"))
+        .where(line != "")
+        .withColumn("number", F.monotonically_increasing_id())
+        .groupBy("_metadata.file_path")
+        .agg(
+            F.min_by(line, F.struct("_metadata.file_block_start", "number")).alias("header"),
+            F.bool_or(~quotes_close(line)).alias("multiline"),
+        )
     )
     # The metadata column holds an encoded URI, whereas the reader expects a glob.
     plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     exact_glob = F.regexp_replace(plain_path, r"[\\*?\[\]{}]", r"\\$0")
     files = defaultdict(list)
-    for header, file in first_lines.select("header", exact_glob).collect():
-        files[header].append(file)
+    for header, multiline, file in layouts.select("header", "multiline", exact_glob).collect():
+        files[header, multiline].append(file)
     return files
 
 

@@ -112,14 +112,13 @@ def _described_by(uploads: DataFrame) -> list[str]:
 
 def _inspect(uploads: DataFrame) -> DataFrame:
     """Add each file's ``records``, the ``names`` in its header, and its ``status``."""
-    text = F.col("csv_text")
-    split = with_column_once(uploads, "records", csv_text.split_records(text))
+    split = with_column_once(uploads, "records", csv_text.split_records(F.col("csv_text")))
     headed = with_column_once(split, "header", csv_text.read_cells(F.get("records", 0)))
     named = with_column_once(headed, "names", _number_repeats(F.col("header")))
-    fits_header = F.forall(
-        "records", lambda record: F.size(csv_text.split_cells(record)) <= F.size("names")
-    )
-    readable = F.col("names").isNotNull() & csv_text.quotes_close(text) & fits_header
+    width = F.size("names")
+    fits_header = F.forall("records", lambda record: csv_text.count_cells(record) <= width)
+    ends_whole = csv_text.quotes_close(F.try_element_at("records", F.lit(-1)))
+    readable = F.col("names").isNotNull() & ends_whole & fits_header
     complete = F.size(F.array_except(F.lit(list(FILE_HEADER)), "names")) == 0
     status = F.when(readable, F.when(complete, ACCEPTED).otherwise(REJECTED)).otherwise(UNREADABLE)
     return with_column_once(named, "status", status)

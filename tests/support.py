@@ -167,10 +167,13 @@ def query_duckdb(data_dir: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def sql_columns(data_dir: str, sql: str) -> list[str]:
+    return [name for name, *_ in query_duckdb(data_dir, f"DESCRIBE {sql}")]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns and the rows that the SQL returns."""
-    stated = [name for name, *_ in query_duckdb(data_dir, f"DESCRIBE {sql}")]
-    assert result.columns == stated
+    assert result.columns == sql_columns(data_dir, sql)
     assert_same_rows(map(tuple, result.collect()), query_duckdb(data_dir, sql))
 
 

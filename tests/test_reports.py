@@ -14,7 +14,7 @@ from lanegauge.reports import drilldown, exports, overview, presentation, rollup
 from lanegauge.reports.cleaning import clean_metrics, load_metrics
 from lanegauge.sources.csv_files import write_metrics_csv
 from lanegauge.sources.tables import read_table
-from tests.support import HEADER, csv_lines, csv_record, frame, rows, table, values
+from tests.support import HEADER, csv_lines, csv_record, frame, rows, settings, table, values
 
 AS_OF = date(2024, 2, 10)
 
@@ -54,6 +54,17 @@ def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("city", "splits"), [('"A, B"', True), ('"A\n20240105,B"', False)])
+def test_one_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, city, splits):
+    path = tmp_path / "large.csv"
+    path.write_text("\n".join([HEADER, *[csv_record()] * 2000, csv_record(destination_city=city)]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        loaded = load_metrics(spark, str(path)).withColumn("task", F.spark_partition_id())
+        found = rows(loaded, "destination_city", "task")
+    assert [name for name, _ in found] == ["A"] * 2000 + [city.strip('"')]
+    assert (len({task for _, task in found}) > 1) == splits
+
+
 def test_a_measure_that_the_file_lacks_is_skipped(spark, tmp_path):
     path = tmp_path / "few.csv"
     path.write_text(
