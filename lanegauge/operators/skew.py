@@ -14,16 +14,16 @@ _MOST_HOT_VALUES = 1000
 _SKETCH_MERGE_GROUPS = 256
 
 
-def fits_one_task(rows: DataFrame) -> bool:
+def fits_one_task(rows: DataFrame, copies: int = 1) -> bool:
     """Whether all that ``rows`` reads is known to be small enough for Spark to broadcast.
 
     Such input cannot overload a task however skewed it is, so precautions can be skipped. Input
-    of unknown size never qualifies.
+    of unknown size never qualifies. ``copies`` allows for a later join that multiplies the rows.
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return size * copies <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -62,13 +62,14 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
     )
 
 
-def hot_values(rows: DataFrame, key: str, with_null: bool = True) -> list[Any]:
+def hot_values(rows: DataFrame, key: str, with_null: bool = True, copies: int = 1) -> list[Any]:
     """The values of ``key`` that would overload a shuffle partition; null may be one of them.
 
     A value is hot when it alone holds half of a partition's fair share of the rows, so the list
-    is short by construction. It only steers how work is spread, never what the result is.
+    is short by construction. It only steers how work is spread, never what the result is, and
+    input that ``fits_one_task`` is not even looked at.
     """
-    if fits_one_task(rows):
+    if fits_one_task(rows, copies):
         return []
     share = 1 / min(2 * shuffle_partitions(rows), _MOST_HOT_VALUES)
     found = frequent_values(rows, F.col(key), share, share / 2).collect()

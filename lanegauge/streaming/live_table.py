@@ -60,6 +60,8 @@ class KeyedTable:
         self, changes: DataFrame, batch_id: int, delete_if: Column | None = None
     ) -> DataFrame:
         """Apply changes that have one row per key, and return their stored copy."""
+        if batch_id < self._table.current().notes["batch"]:
+            raise ValueError(f"{self._table.root} is ahead of its stream's checkpoint")
         stored = self._table.append(_stamped(changes, batch_id, delete_if), batch=batch_id)
         if len(self._table.current().folders) > self._compact_after:
             self._table.replace(_stamped(self.read(), batch_id), batch=batch_id)

@@ -14,7 +14,6 @@ from lanegauge.columns import FILE_HEADER, METRIC_COLUMNS
 from lanegauge.functions import csv_text
 from lanegauge.functions.text import null_if_missing
 from lanegauge.operators.once import with_column_once
-from lanegauge.operators.skew import shuffle_partitions
 from lanegauge.sources.tables import inbox_reader
 
 ACCEPTED, REJECTED, UNREADABLE = "accepted", "rejected", "unreadable"
@@ -57,7 +56,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     def listed(present: Column, absent_from: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(present, absent_from)), ", ")
 
-    return _inspect(uploads).select(
+    return _with_names(_inspect(uploads)).select(
         *_described_by(uploads),
         "status",
         F.when(readable, listed(expected, names)).alias("missing_columns"),
@@ -81,7 +80,7 @@ def accepted_records(uploads: DataFrame, first: int | None = None) -> DataFrame:
     """
     wanted = F.size("records") if first is None else F.least(F.size("records"), F.lit(first))
     places = F.transform(
-        F.lit(list(FILE_HEADER)), lambda name: F.array_position("names", name).cast("int") - 1
+        F.lit(list(FILE_HEADER)), lambda name: F.array_position("header", name).cast("int") - 1
     )
     described = _described_by(uploads)
     records = (
@@ -90,7 +89,7 @@ def accepted_records(uploads: DataFrame, first: int | None = None) -> DataFrame:
         .select(*described, places.alias("places"), F.slice("records", 2, wanted).alias("body"))
         .select(*described, "places", F.posexplode("body").alias("position", "record"))
         # One task has to find a file's record ends, but all of them share the work on its cells.
-        .repartition(shuffle_partitions(uploads), "upload_id", "position")
+        .repartition("upload_id", "position")
     )
     split = with_column_once(records, "cells", csv_text.read_cells(F.col("record")))
     in_order = F.transform("places", lambda place: null_if_missing(F.get("cells", place)))
@@ -111,25 +110,37 @@ def _described_by(uploads: DataFrame) -> list[str]:
 
 
 def _inspect(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``records``, the ``names`` in its header, and its ``status``."""
+    """Add each file's ``records``, the cells of its ``header``, and its ``status``."""
     split = with_column_once(uploads, "records", csv_text.split_records(F.col("csv_text")))
     headed = with_column_once(split, "header", csv_text.read_cells(F.get("records", 0)))
-    named = with_column_once(headed, "names", _number_repeats(F.col("header")))
-    width = F.size("names")
+    width = F.size("header")
     fits_header = F.forall("records", lambda record: csv_text.count_cells(record) <= width)
     ends_whole = csv_text.quotes_close(F.try_element_at("records", F.lit(-1)))
-    readable = F.col("names").isNotNull() & ends_whole & fits_header
-    complete = F.size(F.array_except(F.lit(list(FILE_HEADER)), "names")) == 0
+    readable = F.col("header").isNotNull() & ends_whole & fits_header
+    complete = F.size(F.array_except(F.lit(list(FILE_HEADER)), "header")) == 0
     status = F.when(readable, F.when(complete, ACCEPTED).otherwise(REJECTED)).otherwise(UNREADABLE)
-    return with_column_once(named, "status", status)
+    return with_column_once(headed, "status", status)
 
 
-def _number_repeats(names: Column) -> Column:
-    """Read a name's second occurrence as ``name.1``, its third as ``name.2``, and so on."""
+def _with_names(files: DataFrame) -> DataFrame:
+    """Add the ``names`` in the header, where a name's repeats are ``name.1``, ``name.2`` and so on.
 
-    def numbered(name: Column, position: Column) -> Column:
-        earlier = position - F.size(F.array_remove(F.slice(names, 1, position), name))
-        return F.when(earlier == 0, name).otherwise(F.concat_ws(".", name, earlier.cast("string")))
-
-    all_distinct = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(all_distinct, names).otherwise(F.transform(names, numbered))
+    Repeats are numbered within runs of the sorted cells. Comparing each cell with all before it
+    would stall on a file without line ends, whose header is the whole file.
+    """
+    cell_count = F.size("sorted")
+
+    def opens_run(at: Column) -> Column:
+        return ~F.get("sorted", at).eqNullSafe(F.get("sorted", at - 1))
+
+    def numbered_run(start: Column, run: Column) -> Column:
+        name, end = F.get("sorted", start), F.coalesce(F.get("starts", run + 1), cell_count)
+        return F.transform(
+            F.array_repeat(name, end - start),
+            lambda cell, repeat: F.concat_ws(".", cell, F.when(repeat > 0, repeat.cast("string"))),
+        )
+
+    in_order = with_column_once(files, "sorted", F.sort_array("header"))
+    starts = F.filter(F.transform("sorted", lambda _, at: at), opens_run)
+    runs = with_column_once(in_order, "starts", starts)
+    return with_column_once(runs, "names", F.flatten(F.transform("starts", numbered_run)))

@@ -96,6 +96,12 @@ def test_huge_cells_and_long_files_are_read_whole(spark):
     assert parsing.preview_uploads(uploads(spark, text)).count() == 100
 
 
+def test_a_long_file_without_line_ends_is_one_header(spark):
+    text = "\r".join([HEADER, *[csv_record()] * 10_000])
+    (verdict,) = rows(parsing.validate_uploads(uploads(spark, text)), *VERDICT)
+    assert verdict == expected_verdict(csv_records(text))
+
+
 def test_files_on_disk_are_uploads_and_one_that_is_not_text_is_unreadable(spark, tmp_path):
     (tmp_path / "good.CSV").write_text(f"{HEADER}\n{csv_record()}\n")
     (tmp_path / "binary.csv").write_bytes(HEADER.encode() + b"\n\xff\xfe")
