@@ -41,9 +41,7 @@ def register(commands: Any) -> None:
     _add_build_options(options.add_command(commands, "advance", advance), "shipment_updates")
 
     parser = _add_build_options(options.add_command(commands, "keep-history", keep_history))
-    parser.add_argument(
-        "--seed", metavar="LOCATION", help="stored metrics to start a new table from"
-    )
+    options.add_seed(parser)
 
     parser = options.add_command(commands, "merge-updates", merge_updates)
     options.add_tables(parser, "shipments", "shipment_updates")

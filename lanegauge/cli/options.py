@@ -71,6 +71,10 @@ def rules_from(spark: SparkSession, args: Namespace) -> Rules:
     return Rules.from_toml(folders.read_text(spark, args.rules)) if args.rules else DEFAULT_RULES
 
 
+def add_seed(parser: ArgumentParser) -> None:
+    parser.add_argument("--seed", metavar="LOCATION", help="metrics to start a new table from")
+
+
 def add_result(parser: ArgumentParser) -> None:
     parser.add_argument("--export", metavar="FOLDER", help="write all rows there as CSV")
     parser.add_argument(

@@ -11,7 +11,7 @@ from lanegauge.cli import options
 from lanegauge.jobs import intake
 from lanegauge.reports.cleaning import load_metrics
 from lanegauge.sources.dataset import MetricsDataset, read_stored_metrics
-from lanegauge.sources.versioned import VersionedTable
+from lanegauge.sources.versioned import DayTable
 from lanegauge.uploads.effects import append_impact
 from lanegauge.uploads.parsing import preview_uploads, read_upload_files, validate_uploads
 
@@ -25,10 +25,11 @@ def register(commands: Any) -> None:
     for run in (check, preview, impact, append, upsert):
         parser = options.add_command(kinds, run.__name__, run)
         parser.add_argument("files", help="a CSV file, or a folder of them")
-        if run in (impact, append, upsert):
+        if run in (impact, append):
             parser.add_argument("--dataset", required=True, metavar="LOCATION")
         if run is upsert:
             parser.add_argument("--output", required=True, metavar="FOLDER")
+            options.add_seed(parser)
         else:
             options.add_result(parser)
 
@@ -62,6 +63,8 @@ def append(spark: SparkSession, args: Namespace) -> None:
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
-    """Store the dataset with the accepted files applied as corrections."""
-    metrics, uploads = load_metrics(spark, args.dataset), read_upload_files(spark, args.files)
-    intake.upsert_uploads(metrics, uploads, VersionedTable(spark, args.output))
+    """Apply the accepted files as corrections to a table stored by day."""
+    table = DayTable(spark, args.output)
+    if args.seed and not table.exists():
+        intake.start_corrections(table, load_metrics(spark, args.seed))
+    intake.upsert_uploads(table, read_upload_files(spark, args.files))

@@ -37,4 +37,5 @@ success_band = Band(good=70, warn=50)
 
 
 def volume_band(value: Column) -> Column:
+    """Volume is not judged: any is ``active``."""
     return _no_data(value).otherwise("active")

@@ -39,6 +39,7 @@ def _written_cells(record: Column) -> Column:
 
 
 def count_cells(record: Column) -> Column:
+    """The number of cells in a record, found without splitting it unless it has quotes."""
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
     return F.when(record.contains('"'), F.size(_written_cells(record))).otherwise(commas + 1)
 

@@ -22,6 +22,7 @@ def payment_bucket(payment: Column) -> Column:
 
 
 def is_forward(rules: Rules) -> Column:
+    """The parcel travels from the seller to the customer."""
     return in_any_case(F.col("shipment_type"), rules.forward_types)
 
 
@@ -32,6 +33,7 @@ def is_not_reverse(rules: Rules) -> Column:
 
 
 def is_delivered(rules: Rules) -> Column:
+    """The current status says that the parcel has been delivered."""
     return in_any_case(F.col("current_status"), rules.delivered_statuses)
 
 
@@ -70,6 +72,7 @@ def attempt_key() -> Column:
 
 
 def is_customer_attempt() -> Column:
+    """A task at the customer, on any kind of list."""
     return in_any_case(F.col("attempt_type"), ["customer"])
 
 
@@ -79,10 +82,12 @@ def is_customer_run() -> Column:
 
 
 def is_actioned() -> Column:
+    """The task was carried out; for a delivery, the parcel was handed over."""
     return F.col("actioned_flag") == 1
 
 
 def is_first_attempt() -> Column:
+    """The task's own attempt number is 1."""
     return F.col("attempt_no") == 1
 
 

@@ -88,7 +88,7 @@ def advance_window(
     updated = replace(sources, shipments=apply_winners(sources.shipments, winners))
     fresh = materialize(daily_metrics(updated, as_of, rules, suspect))
     changes = row_changes(table.read(stored).where(suspect.holds(day)), fresh, ["reporting_date"])
-    changed = _days_of(changes.where("changed"))
+    changed = Period.of_rows(changes.where("changed"), day)
     expired = Period.of_days(table.days()) - window
     if changed or expired or as_of != stored_as_of:
         rewritten = fresh.where(changed.holds(day))
@@ -122,14 +122,9 @@ def _touched_days(
         before.select("days")
         .unionByName(updates.select(days))
         .unionByName(recent_tasks.select(task_days))
-        .select(F.explode("days").alias("reporting_date"))
+        .select(F.explode("days").alias("day"))
     )
-    return _days_of(touched.where(window.holds(F.col("reporting_date"))))
-
-
-def _days_of(rows: DataFrame) -> Period:
-    """The distinct days of rows that lie within one window, which bounds what is collected."""
-    return Period.of_days(day for (day,) in rows.select("reporting_date").distinct().collect())
+    return Period.of_rows(touched.where(window.holds(F.col("day"))), F.col("day"))
 
 
 def start_history(table: DayTable, metrics: DataFrame) -> None:

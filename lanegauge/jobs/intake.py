@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanegauge.columns import MEASURES
 from lanegauge.metrics.changes import merge_updates
+from lanegauge.period import Period
 from lanegauge.sources import folders
 from lanegauge.sources.dataset import MetricsDataset
-from lanegauge.sources.versioned import VersionedTable
-from lanegauge.uploads.effects import apply_corrections
+from lanegauge.sources.scratch import materialize
+from lanegauge.sources.versioned import DayTable, VersionedTable
+from lanegauge.uploads.effects import BUSINESS_KEY, apply_corrections, corrections_in
 from lanegauge.uploads.parsing import accepted_records, upload_problems
 
 
@@ -28,9 +31,18 @@ def append_uploads(dataset: MetricsDataset, uploads: DataFrame) -> DataFrame:
     return problems
 
 
-def upsert_uploads(metrics: DataFrame, uploads: DataFrame, table: VersionedTable) -> None:
-    """Store ``metrics``, which may be the table's own rows, with the uploads as corrections."""
-    table.replace(apply_corrections(metrics, uploads))
+def start_corrections(table: DayTable, metrics: DataFrame) -> None:
+    """Start a table that takes corrections. ``upload_id`` stays null until a row is corrected."""
+    not_uploaded = F.lit(None).cast("bigint").alias("upload_id")
+    table.replace(metrics.select(*BUSINESS_KEY, *MEASURES, not_uploaded))
+
+
+def upsert_uploads(table: DayTable, uploads: DataFrame) -> None:
+    """Apply the accepted uploads as corrections, rewriting only the days that they mention."""
+    corrections = materialize(corrections_in(uploads))
+    day = F.col("reporting_date").cast("int")
+    days = Period.of_rows(corrections, day)
+    table.replace_days(days, apply_corrections(table.read().where(days.holds(day)), corrections))
 
 
 def merge_shipment_updates(

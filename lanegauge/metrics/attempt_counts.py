@@ -50,7 +50,11 @@ def _set_apart(tasks: DataFrame, hot: Sequence[str]) -> tuple[DataFrame, DataFra
     the two count once in a city that they share.
     """
     key, parcel, is_hot = F.col("attempt_key"), F.col("tracking_id"), is_among("tracking_id", hot)
-    may_collide = any_of(key.startswith(hot_id) & (parcel != hot_id) for hot_id in hot)
+    # The key begins with a hot id, but belongs to a longer or shorter one.
+    may_collide = any_of(
+        F.substring(key, 1, length).isin(hot) & (F.length(parcel) != length)
+        for length in sorted(set(map(len, hot)))
+    )
     contested = materialize(tasks.where(may_collide).select(key).distinct())
     of_hot_ids = tasks.where(is_hot)
     return (

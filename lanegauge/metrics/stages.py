@@ -33,6 +33,7 @@ class Stage:
 
     @property
     def measures(self) -> list[str]:
+        """The stage's counts, in the order of the metric columns."""
         counted = {*self.distinct_counts, *self.row_counts}
         return [name for name in MEASURES if name in counted]
 

@@ -28,6 +28,7 @@ class Running:
     looks_back: bool
 
     def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The running value within one window."""
         # Looking ahead is looking back in reverse: a frame that shrinks takes quadratic time.
         direction = F.asc if self.looks_back else F.desc
         window = Window.partitionBy(*group).orderBy(*map(direction, order))
@@ -44,30 +45,37 @@ class Running:
         return at_edge(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
     def merge(self, in_block: Column, carried: Column) -> Column:
+        """The running value within a block, completed by what the other blocks handed on."""
         return in_block + carried if self.adds else F.coalesce(in_block, carried)
 
 
 def sum_before(value: Column) -> Running:
+    """The sum over the earlier rows, without the row itself; 0 for the first."""
     return Running(value, adds=True, looks_back=True)
 
 
 def sum_after(value: Column) -> Running:
+    """The sum over the later rows, without the row itself; 0 for the last."""
     return Running(value, adds=True, looks_back=False)
 
 
 def count_before() -> Running:
+    """The number of earlier rows."""
     return sum_before(F.lit(1))
 
 
 def count_after() -> Running:
+    """The number of later rows."""
     return sum_after(F.lit(1))
 
 
 def last_before(value: Column) -> Running:
+    """The nearest non-null value among the earlier rows."""
     return Running(value, adds=False, looks_back=True)
 
 
 def first_after(value: Column) -> Running:
+    """The nearest non-null value among the later rows."""
     return Running(value, adds=False, looks_back=False)
 
 

@@ -27,6 +27,7 @@ def fits_one_task(rows: DataFrame, copies: int = 1) -> bool:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle starts with in the session of ``rows``."""
     return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from lanegauge.functions.logic import any_of
 
@@ -47,10 +47,17 @@ class Period:
 
     @classmethod
     def of_days(cls, keys: Iterable[int]) -> Period:
+        """Exactly these keys."""
         return cls.of_spans((key, key) for key in keys)
 
+    @classmethod
+    def of_rows(cls, rows: DataFrame, key: Column) -> Period:
+        """The days on which there are rows. Only the distinct, non-null keys are collected."""
+        return cls.of_days(day for (day,) in rows.select(key).dropna().distinct().collect())
+
     @classmethod
     def between(cls, first: int, last: int) -> Period:
+        """All keys from ``first`` to ``last``."""
         if first > last:
             raise ValueError(f"the first day {first} is after the last day {last}")
         return cls(((first, last),))

@@ -11,7 +11,7 @@ from lanegauge.reports.overview import city_overview_since
 from lanegauge.sources.dataset import MetricsDataset
 from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_table
-from lanegauge.sources.versioned import VersionedTable
+from lanegauge.sources.versioned import DayTable
 from lanegauge.uploads import effects, parsing
 
 
@@ -55,9 +55,9 @@ def append_to_city_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset after the uploads were applied as corrections."""
-    uploads = read_table(spark, data_dir, "uploads")
-    table = VersionedTable(spark, work_folder(spark, "corrected"))
-    intake.upsert_uploads(metrics_load(spark, data_dir), uploads, table)
+    table = DayTable(spark, work_folder(spark, "corrected"))
+    intake.start_corrections(table, metrics_load(spark, data_dir))
+    intake.upsert_uploads(table, read_table(spark, data_dir, "uploads"))
     return table.read()
 
 

@@ -14,46 +14,42 @@ from lanegauge.operators.running import with_rank
 from lanegauge.reports.presentation import search_labels
 from lanegauge.reports.rollup import ROLLED_MEASURES, kpi_columns, rate_table
 
+_SIZES = ("row_count", "seller_count", "city_count")
+
 
 def headline(metrics: DataFrame, as_of: date) -> DataFrame:
     """One row: volume, four rates, the numbers of rows, sellers and cities, and the date span."""
-    day = F.col("reporting_date").try_cast("int")
+    return _grand_totals(metrics).select(*kpi_columns(), *_SIZES, *_span(as_of))
+
+
+def dataset_profile(metrics: DataFrame) -> DataFrame:
+    """One row with the numbers of rows, of known sellers and of known cities."""
+    return _grand_totals(metrics).select(*_SIZES)
+
+
+def date_bounds(metrics: DataFrame, as_of: date) -> DataFrame:
+    """One row with the first and last reporting date; both ``as_of`` unless both are real days."""
+    return metrics.agg(*_first_and_last_key()).select(*_span(as_of))
+
+
+def _grand_totals(metrics: DataFrame) -> DataFrame:
     # Two distinct counts make Spark copy its input three times, so they are taken over lanes.
     lanes = metrics.groupBy(*LANE).agg(
-        *sums(ROLLED_MEASURES),
-        F.count("*").alias("row_count"),
-        F.min(day).alias("first_key"),
-        F.max(day).alias("last_key"),
+        *sums(ROLLED_MEASURES), F.count("*").alias("row_count"), *_first_and_last_key()
     )
-    totals = lanes.agg(
-        *sums(ROLLED_MEASURES),
-        *sums(["row_count"]),
+    return lanes.agg(
+        *sums([*ROLLED_MEASURES, "row_count"]),
         F.count_distinct("seller_type").alias("seller_count"),
         F.count_distinct("destination_city").alias("city_count"),
         F.min("first_key").alias("first_key"),
         F.max("last_key").alias("last_key"),
     )
-    return totals.select(*kpi_columns(), "row_count", "seller_count", "city_count", *_span(as_of))
-
-
-def dataset_profile(metrics: DataFrame) -> DataFrame:
-    """One row with the numbers of rows, of known sellers and of known cities."""
-    return (
-        metrics.groupBy(*LANE)
-        .agg(F.count("*").alias("row_count"))
-        .agg(
-            *sums(["row_count"]),
-            F.count_distinct("seller_type").alias("seller_count"),
-            F.count_distinct("destination_city").alias("city_count"),
-        )
-    )
 
 
-def date_bounds(metrics: DataFrame, as_of: date) -> DataFrame:
-    """One row with the first and last reporting date; both ``as_of`` unless both are real days."""
+def _first_and_last_key() -> list[Column]:
+    # As integers, because the extremes of text would need a sort instead of a hash aggregate.
     day = F.col("reporting_date").try_cast("int")
-    keys = metrics.agg(F.min(day).alias("first_key"), F.max(day).alias("last_key"))
-    return keys.select(*_span(as_of))
+    return [F.min(day).alias("first_key"), F.max(day).alias("last_key")]
 
 
 def _span(as_of: date) -> list[Column]:
@@ -83,6 +79,7 @@ def rank_by_volume(table: DataFrame) -> DataFrame:
 
 
 def order_by_volume(table: DataFrame, label: str) -> DataFrame:
+    """Largest volume first, with ties in the order of their labels."""
     return table.orderBy(F.desc("volume"), label)
 
 
@@ -96,10 +93,12 @@ def overview(metrics: DataFrame, label: str, search: str | None = None) -> DataF
 
 
 def city_overview(metrics: DataFrame, search: str | None = None) -> DataFrame:
+    """The overview by destination city. Rows without a city are left out."""
     return overview(metrics, "destination_city", search)
 
 
 def seller_overview(metrics: DataFrame, search: str | None = None) -> DataFrame:
+    """The overview by seller, in which rows without a city do count."""
     return overview(metrics, "seller_type", search)
 
 

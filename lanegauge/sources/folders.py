@@ -27,6 +27,7 @@ def child(folder: str, name: str) -> str:
 
 
 def unique_name() -> str:
+    """A name that no other run chooses, and that Spark never takes for a number."""
     return f"w{uuid.uuid4().hex}"
 
 

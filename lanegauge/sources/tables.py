@@ -91,6 +91,7 @@ class Sources:
 
 
 def declared_schema(name: str) -> str:
+    """The schema of the table ``name`` as DDL text."""
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
 
 

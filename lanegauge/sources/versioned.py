@@ -57,6 +57,7 @@ class VersionedTable:
             yield Version(**json.loads(folders.read_text(self.spark, self._manifest(number))))
 
     def latest(self) -> Version | None:
+        """The newest version, or None before the first commit."""
         return next(self.history(), None)
 
     def exists(self) -> bool:
@@ -64,6 +65,7 @@ class VersionedTable:
         return folders.is_folder(self.spark, self.root) and self.latest() is not None
 
     def current(self) -> Version:
+        """The newest version; raises FileNotFoundError before the first commit."""
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"no table has been stored at {self.root}")

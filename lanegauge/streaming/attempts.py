@@ -28,6 +28,7 @@ class CityLookup:
     hot: Sequence[str | None]
 
     def attach(self, tasks: DataFrame) -> DataFrame:
+        """Repeat each task for every city of its parcel, or keep it once with a null city."""
         return salt(tasks, "tracking_id", self.hot).join(self.bridge, _JOIN_KEY, "left").drop(SALT)
 
 

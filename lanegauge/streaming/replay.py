@@ -24,6 +24,7 @@ class Feed:
     arrived_at: str | None = None
 
     def arrival(self) -> Column:
+        """A number that is smaller for the rows that come first."""
         if self.arrived_at is None:
             return F.hash(*self.rows.columns).cast("double")
         return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(self.arrived_at))

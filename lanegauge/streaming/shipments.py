@@ -141,10 +141,10 @@ def live_delivery_proofs(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = ledger.append(batch)
-        days = [day for (day,) in arrived.select("epoch_day").distinct().collect()]
+        days = Period.of_rows(arrived, F.col("epoch_day")).spans
 
         def within(distance: int) -> Column:
-            near = Period.of_spans((day - distance, day + distance) for day in days)
+            near = Period.of_spans((first - distance, last + distance) for first, last in days)
             return near.holds(F.col("epoch_day"))
 
         is_proof = F.col("update_id").isNull()

@@ -85,20 +85,21 @@ def double_counted_keys(metrics: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(metrics: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The dataset with each uploaded business key replaced by its newest record.
+def corrections_in(uploads: DataFrame) -> DataFrame:
+    """The newest cleaned record of each uploaded business key, with its ``upload_id``.
 
-    The latest upload wins, and within it the last record. ``upload_id`` tells where a row came
-    from; the result can be passed in again with the next uploads.
+    The latest upload wins, and within it the last record.
     """
     newest = F.max_by(F.struct(*MEASURES, "upload_id"), F.struct(*_ARRIVAL, "row_no"))
-    corrections = materialize(
+    return (
         clean_metrics(accepted_records(uploads))
         .groupBy(*BUSINESS_KEY)
         .agg(newest.alias("newest"))
         .select(*BUSINESS_KEY, "newest.*")
     )
-    untouched = null_safe_join(
-        metrics, corrections.select(*BUSINESS_KEY), BUSINESS_KEY, "left_anti"
-    )
-    return corrections.unionByName(untouched, allowMissingColumns=True).select(*corrections.columns)
+
+
+def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Replace all stored rows of each corrected business key, or insert it if it is new."""
+    keys = corrections.select(*BUSINESS_KEY)
+    return null_safe_join(stored, keys, BUSINESS_KEY, "left_anti").unionByName(corrections)

@@ -12,12 +12,14 @@ from typing import Any
 from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.columns import FILE_HEADER, MEASURES
+from lanegauge.plans.definitions import sql_definition
 from lanegauge.sources import folders
 from lanegauge.sources.tables import SCHEMAS, Sources, declared_schema
 
@@ -171,6 +173,21 @@ def sql_columns(data_dir: str, sql: str) -> list[str]:
     return [name for name, *_ in query_duckdb(data_dir, f"DESCRIBE {sql}")]
 
 
+def stated_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of one of the library's SQL definitions."""
+    return query_duckdb(data_dir, sql_definition(name))
+
+
+def stated_frame(data_dir: str, name: str, dtype: type | None = None) -> pd.DataFrame:
+    columns = sql_columns(data_dir, sql_definition(name))
+    return pd.DataFrame(stated_rows(data_dir, name), columns=columns, dtype=dtype)
+
+
+def by_key(found: Iterable[tuple]) -> dict[tuple, Any]:
+    """Each row's last cell under the cells before it."""
+    return {row[:-1]: row[-1] for row in found}
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns and the rows that the SQL returns."""
     assert result.columns == sql_columns(data_dir, sql)

@@ -70,7 +70,7 @@ def test_refresh_upload_and_report(run, tmp_path):
 def test_import_and_correct_a_dataset(run, tmp_path):
     (tmp_path / "fix.csv").write_text(f"{HEADER}\n{csv_record(phin='12')}")
     run("import ~/metric_rows.parquet --output ~/data")
-    run("upload upsert ~/fix.csv --dataset ~/data --output ~/fixed")
+    run("upload upsert ~/fix.csv --seed ~/data --output ~/fixed")
     assert shown(run("report cities ~/fixed"), "volume") == [("12",)]
 
 

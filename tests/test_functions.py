@@ -71,6 +71,7 @@ def test_weeks_start_on_monday_across_new_year(evaluate):
 def test_parse_number_reads_finite_decimals_only(evaluate):
     numbers = {"3": 3, "007": 7, "3.5": 3.5, "5.": 5, ".25": 0.25, "+4": 4, "-2": -2, "1E2": 100}
     numbers |= {"\xa07\t": 7, "12345678901234": 12345678901234, "1e-999": 0}
+    # Corrupted cells, made up for the test.
     others = ["", ".", "-", "abc", "12d", "1f", "0x1F", "0x1p3", "1,204", "1 2", "1e", "45%"]
     others += ["inf", "Infinity", "NaN", "1e999", "\x015", "\N{ARABIC-INDIC DIGIT THREE}", None]
     assert evaluate(text.parse_number, list(numbers)) == list(numbers.values())

@@ -12,10 +12,9 @@ from lanegauge.audits.losses import load_losses
 from lanegauge.audits.source_rows import audit_sources
 from lanegauge.journeys import attempts, parcels, reach
 from lanegauge.metrics.scope import shipments_in_scope
-from lanegauge.plans.definitions import sql_definition
 from lanegauge.plans.journeys import queries
 from tests.brute_force import components
-from tests.support import assert_same_rows, query_duckdb, rows, sources, table
+from tests.support import assert_same_rows, by_key, rows, sources, stated_rows, table
 
 AS_OF = date(2024, 2, 10)
 
@@ -28,11 +27,7 @@ def data_dir(request):
 
 
 def attempts_by_parcel(data_dir):
-    sql = f"""
-        SELECT list((tasklist_id, seller_type, outcome) ORDER BY attempt_seq)
-        FROM ({sql_definition("attempt_sequences")}) GROUP BY tracking_id
-    """
-    return [sequence for (sequence,) in query_duckdb(data_dir, sql)]
+    return [sequence for (sequence,) in stated_rows(data_dir, "attempts_by_parcel")]
 
 
 def test_routes_equal_a_graph_search(spark, data_dir):
@@ -78,19 +73,8 @@ def test_failures_that_only_lead_to_each_other_have_no_chance(spark):
 
 
 def test_parcels_attempted_are_close_to_the_exact_counts(spark, data_dir):
-    sql = f"""
-        SELECT seller_type, span, count(DISTINCT tracking_id)
-        FROM (SELECT *, unnest([1, 7, 30]) AS span FROM tasks)
-        JOIN ({sql_definition("real_days")}) ON key = task_date_key
-        WHERE DATE '{AS_OF}' - day BETWEEN 1 AND span AND tracking_id || seller_type IS NOT NULL
-            AND lower(tasklist_type) = 'runsheet' AND lower(attempt_type) = 'customer'
-        GROUP BY ALL
-    """
-    exact = {(seller, span): n for seller, span, n in query_duckdb(data_dir, sql)}
-    found = {
-        (seller, span): n
-        for seller, span, n in rows(queries.approx_parcels_attempted(spark, data_dir))
-    }
+    exact = by_key(stated_rows(data_dir, "parcels_attempted"))
+    found = by_key(rows(queries.approx_parcels_attempted(spark, data_dir)))
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -106,11 +90,7 @@ def test_a_sketch_stays_small_and_accurate_for_many_parcels(spark):
 
 
 def test_lag_percentiles_are_within_their_rank_error(spark, data_dir):
-    sql = """
-        SELECT seller_type, list(date_diff('microsecond', changed_at, arrived_at) / 1e6)
-        FROM (SELECT DISTINCT * FROM shipment_updates) GROUP BY seller_type
-    """
-    lags_of = dict(query_duckdb(data_dir, sql))
+    lags_of = dict(stated_rows(data_dir, "update_lags"))
     found = rows(queries.approx_update_lag_percentiles(spark, data_dir))
     assert {seller: n for seller, n, *_ in found} == {
         seller: len(x) for seller, x in lags_of.items()
@@ -124,14 +104,8 @@ def test_lag_percentiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_heavy_lanes_are_all_found_with_close_sizes(spark, data_dir):
-    sql = f"""
-        SELECT seller_type, destination_city FROM ({sql_definition("shipments_in_scope")})
-        WHERE destination_city IS NOT NULL
-    """
-    sizes = Counter(query_duckdb(data_dir, sql))
-    found = {
-        (seller, city): n for seller, city, n in rows(queries.approx_heavy_lanes(spark, data_dir))
-    }
+    sizes = Counter(by_key(stated_rows(data_dir, "lane_sizes")))
+    found = by_key(rows(queries.approx_heavy_lanes(spark, data_dir)))
     assert {lane for lane, n in sizes.items() if n >= 0.005 * sizes.total()} <= set(found)
     for lane, estimate in found.items():
         assert sizes[lane] >= 0.004 * sizes.total()

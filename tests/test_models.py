@@ -17,13 +17,23 @@ from lanegauge.plans.settings import FIRST_SCORED_DAY, LAST_DAY_BEFORE_FORECAST
 from lanegauge.reports.cleaning import clean_metrics
 from lanegauge.sources.tables import read_sources, read_table
 from tests.brute_force import area_under_roc
-from tests.support import assert_matches_sql, assert_same_rows, query_duckdb, rows, sources, table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    rows,
+    sources,
+    stated_frame,
+    stated_rows,
+    table,
+)
 
 
 def labels(data_dir, cases, columns, scored=True):
     """Columns of the cases that a model scores, or of those that it learns from."""
-    wanted = f"day {'>=' if scored else '<'} '{FIRST_SCORED_DAY}'"
-    return query_duckdb(data_dir, f"SELECT {columns} FROM ({sql_definition(cases)}) WHERE {wanted}")
+    stated = stated_frame(data_dir, cases, dtype=object)
+    chosen = stated[(stated.day >= FIRST_SCORED_DAY) == scored]
+    return list(chosen[columns].itertuples(index=False, name=None))
 
 
 @pytest.mark.parametrize(
@@ -57,9 +67,7 @@ def test_every_odd_case_gets_its_label_and_an_answer(
     scored = query(spark, odd_dir)
     found = rows(scored)
     assert found and all(0 <= row[-1] <= highest for row in found)
-    assert_same_rows(
-        [row[:-1] for row in found], labels(odd_dir, cases, ", ".join(scored.columns[:-1]))
-    )
+    assert_same_rows([row[:-1] for row in found], labels(odd_dir, cases, scored.columns[:-1]))
 
 
 def test_cases_match_their_sql(spark, medium_dir):
@@ -88,7 +96,7 @@ def test_outcomes_of_scored_parcels_do_not_reach_the_model(spark, small_dir, tmp
 
 def test_promises_cover_nine_in_ten_and_beat_one_promise_for_all(spark, medium_dir):
     scored = queries.promise_days_model(spark, medium_dir).toPandas().dropna()
-    taken = [days for (days,) in labels(medium_dir, "parcel_cases", "actual_days", scored=False)]
+    taken = [days for (days,) in labels(medium_dir, "parcel_cases", ["actual_days"], scored=False)]
     one_for_all = np.percentile([days for days in taken if days is not None], 90)
 
     def loss(promise):
@@ -100,11 +108,7 @@ def test_promises_cover_nine_in_ten_and_beat_one_promise_for_all(spark, medium_d
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
-    sql = f"""
-        SELECT destination_city, day, sum(phin) FROM ({sql_definition("dated_metrics")})
-        WHERE destination_city IS NOT NULL GROUP BY ALL
-    """
-    volume = {(city, day): total for city, day, total in query_duckdb(medium_dir, sql)}
+    volume = by_key(stated_rows(medium_dir, "city_day_volumes"))
     cities = {city for city, day in volume if day <= LAST_DAY_BEFORE_FORECAST}
     week = [LAST_DAY_BEFORE_FORECAST + timedelta(n) for n in range(1, 8)]
     found = rows(queries.city_volume_forecast(spark, medium_dir))
@@ -139,10 +143,7 @@ def test_a_steady_weekly_pattern_is_continued(spark):
 
 def test_segments_are_tight_and_every_seller_is_nearest_its_own(spark, medium_dir):
     found = queries.seller_segments(spark, medium_dir)
-    sql = f"""
-        SELECT seller_type, breach_pct, fac_pct, zrto_pct, conv_pct
-        FROM ({sql_definition("seller_overview")}) WHERE volume >= 100
-    """
+    sql = sql_definition("segmented_sellers")
     assert_matches_sql(found.drop("segment", "distance"), medium_dir, sql)
 
     segments = found.toPandas()
@@ -172,11 +173,14 @@ def test_as_many_segments_are_used_as_the_distinct_sellers_allow(spark, delivere
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_breach_factors_equal_twenty_plain_sweeps(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = f"""
-        SELECT seller_type, destination_city, breach_num, breach_den
-        FROM ({sql_definition("seller_city_rollup")}) WHERE breach_den > 0 AND breach_num >= 0
-    """
-    lanes = pd.DataFrame(query_duckdb(data_dir, sql), columns=["seller", "city", "late", "due"])
+    names = {
+        "seller_type": "seller",
+        "destination_city": "city",
+        "breach_num": "late",
+        "breach_den": "due",
+    }
+    rollup = stated_frame(data_dir, "seller_city_rollup")
+    lanes = rollup.rename(columns=names).query("due > 0 and late >= 0")
     expected_late = lanes.due * lanes.late.sum() / lanes.due.sum()
     factors = {"city": pd.Series(1.0, index=lanes.city.unique())}
     for own, other in [("seller", "city"), ("city", "seller")] * 20:

@@ -13,11 +13,18 @@ from lanegauge.functions.text import MISSING_TOKENS
 from lanegauge.jobs import intake
 from lanegauge.reports.cleaning import clean_metrics, load_metrics
 from lanegauge.sources.dataset import MetricsDataset
-from lanegauge.sources.tables import read_table
-from lanegauge.sources.versioned import VersionedTable
+from lanegauge.sources.versioned import DayTable
 from lanegauge.uploads import effects, parsing
 from tests.brute_force import csv_records
-from tests.support import HEADER, csv_record, files_under, rows, sort_rows, table
+from tests.support import (
+    HEADER,
+    csv_record,
+    files_under,
+    rows,
+    sort_rows,
+    stopping_at_commit,
+    table,
+)
 
 VERDICT = ("status", "missing_columns", "extra_columns", "row_count")
 UNREADABLE = ("unreadable", None, None, None)
@@ -146,11 +153,23 @@ def test_there_has_to_be_a_dataset_to_append_to(spark, tmp_path):
         intake.append_uploads(MetricsDataset(spark, str(tmp_path)), uploads(spark, HEADER))
 
 
-def test_applying_the_same_corrections_again_changes_nothing(spark, odd_dir, tmp_path):
-    files, corrected = read_table(spark, odd_dir, "uploads"), VersionedTable(spark, str(tmp_path))
-    intake.upsert_uploads(
-        clean_metrics(read_table(spark, odd_dir, "metric_rows")), files, corrected
-    )
-    once = rows(corrected.read())
-    intake.upsert_uploads(load_metrics(spark, str(tmp_path)), files, corrected)
-    assert rows(corrected.read()) == once
+def test_corrections_rewrite_only_their_days_and_can_be_applied_again(spark, tmp_path):
+    days = ["00000007", "20240104", "20240105", "20240105"]
+    stored = table(spark, "metric_rows", ({"reporting_date": day, "phin": "1"} for day in days))
+    corrected = DayTable(spark, str(tmp_path))
+    intake.start_corrections(corrected, clean_metrics(stored))
+    untouched = corrected.current().folders[1]
+    records = [csv_record(phin="8"), csv_record(phin="9"), csv_record(reporting_date="00000007")]
+    files = uploads(spark, "\n".join([HEADER, *records]))
+
+    with stopping_at_commit():
+        intake.upsert_uploads(corrected, files)
+    assert corrected.read().count() == len(days)
+    for _ in range(2):
+        intake.upsert_uploads(corrected, files)
+        assert rows(corrected.read(), "reporting_date", "phin", "upload_id") == [
+            ("00000007", 0.0, 0),
+            ("20240104", 1.0, None),
+            ("20240105", 9.0, 0),
+        ]
+    assert untouched in corrected.current().folders
