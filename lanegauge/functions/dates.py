@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ _SMALLEST_KEY = 10101
 _LARGEST_KEY = 99991231
 
 
+def date_literal(day: date) -> Column:
+    """A literal for a date that came from the data; ``lit`` fails on years such as 0001."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def date_key(day: Column) -> Column:
     """The key of a date or of a timestamp's day."""
     day = day.cast("date")

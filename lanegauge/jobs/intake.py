@@ -38,7 +38,10 @@ def start_corrections(table: DayTable, metrics: DataFrame) -> None:
 
 
 def upsert_uploads(table: DayTable, uploads: DataFrame) -> None:
-    """Apply the accepted uploads as corrections, rewriting only the days that they mention."""
+    """Apply the accepted uploads as corrections, rewriting only the days that they mention.
+
+    They override the corrections of earlier runs, so feed the runs in order of arrival.
+    """
     corrections = materialize(corrections_in(uploads))
     day = F.col("reporting_date").cast("int")
     days = Period.of_rows(corrections, day)

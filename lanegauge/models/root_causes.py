@@ -12,12 +12,13 @@ taken out, and the other segments have to stand out again without them.
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lanegauge.functions import delivery
+from lanegauge.functions.dates import date_literal
 from lanegauge.functions.logic import all_of
 from lanegauge.functions.rates import ratio, table_pct
 from lanegauge.functions.totals import sums
@@ -55,12 +56,15 @@ def breach_root_causes(
     """
     cells = materialize(_cells(sources, rules))
     min_evidence = math.log(max(cells.count(), 1) * 2 ** len(DIMENSIONS) * longest_days)
-    suspects = materialize(_suspects(_by_segment(cells), longest_days, min_evidence))
+    members = _segment_members(cells, min_evidence)
+    episodes = _episodes(cells.join(members, list(DIMENSIONS)), longest_days)
+    strong = episodes.where(F.col("evidence") >= min_evidence).select("segment_id").distinct()
+    suspects = materialize(cells.join(members.join(strong, "segment_id"), list(DIMENSIONS)))
 
     found: list[Row] = []
     while len(found) < causes:
-        explained = _by_segment(cells.where(_cause_rank(found).isNotNull()))
-        best = _strongest(_without(suspects, explained), longest_days).first()
+        unexplained = suspects.where(_cause_rank(found).isNull())
+        best = _strongest_first(_episodes(unexplained, longest_days)).first()
         if best is None or best.evidence < min_evidence:
             break
         found.append(best)
@@ -104,33 +108,23 @@ def _cells(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
-def _by_segment(cells: DataFrame) -> DataFrame:
-    """Daily counts for every segment that the cells belong to."""
-    subsets = [
-        [*subset, "day"]
-        for size in range(len(DIMENSIONS) + 1)
-        for subset in combinations(DIMENSIONS, size)
-    ]
-    counts = cells.groupingSets(subsets, *DIMENSIONS, "day").agg(*sums(_COUNTS))
-    return counts.select(F.struct(*DIMENSIONS).alias("segment"), "day", *_COUNTS)
+def _segment_members(cells: DataFrame, min_evidence: float) -> DataFrame:
+    """Each combination of the dimensions, once for every ``segment`` that it belongs to.
 
-
-def _suspects(segment_days: DataFrame, longest_days: int, min_evidence: float) -> DataFrame:
-    """The days of the segments that have an episode with enough evidence."""
-    # The likelihood of a segment's whole record bounds the evidence of any episode within it.
-    whole = Window.partitionBy("segment")
-    ceiling = -_log_likelihood(F.sum("breaches").over(whole), F.sum("promises").over(whole))
-    possible = segment_days.withColumn("ceiling", ceiling).where(F.col("ceiling") >= min_evidence)
-    strong = _episodes(possible, longest_days).where(F.col("evidence") >= min_evidence)
-    return possible.join(strong.select("segment").distinct(), "segment").drop("ceiling")
-
-
-def _without(segment_days: DataFrame, explained: DataFrame) -> DataFrame:
-    taken = explained.withColumnsRenamed({name: f"taken_{name}" for name in _COUNTS})
-    rest = segment_days.join(taken, ["segment", "day"], "left").selectExpr(
-        "segment", "day", *(f"{name} - nvl(taken_{name}, 0) AS {name}" for name in _COUNTS)
+    The likelihood of a segment's whole record bounds the evidence of any episode within it, which
+    rules out the many segments that are too small ever to reach ``min_evidence``.
+    """
+    any_value = F.lit(None).cast("string")
+    choices = ((F.col(name), any_value.alias(name)) for name in DIMENSIONS)
+    belongs_to = F.explode(F.array(*(F.struct(*choice) for choice in product(*choices))))
+    members = cells.groupBy(*DIMENSIONS).agg(*sums(_COUNTS)).withColumn("segment", belongs_to)
+    segments = materialize(
+        members.groupBy("segment")
+        .agg(*sums(_COUNTS))
+        .where(-_log_likelihood(F.col("breaches"), F.col("promises")) >= min_evidence)
+        .select("segment", F.monotonically_increasing_id().alias("segment_id"))
     )
-    return rest.where("promises > 0")
+    return materialize(members.drop(*_COUNTS).join(segments, "segment"))
 
 
 def _log_likelihood(breaches: Column, promises: Column) -> Column:
@@ -140,29 +134,35 @@ def _log_likelihood(breaches: Column, promises: Column) -> Column:
     return x_log_x(breaches) + x_log_x(promises - breaches) - x_log_x(promises)
 
 
-def _episodes(segment_days: DataFrame, longest_days: int) -> DataFrame:
+def _episodes(segment_cells: DataFrame, longest_days: int) -> DataFrame:
     """Every short run of days on which a segment did worse than on its other days, scored."""
-    whole = Window.partitionBy("segment")
-    calendar = whole.orderBy(F.unix_date("day"))
-    ends = F.collect_list("so_far").over(calendar.rangeBetween(0, longest_days - 1))
+    whole = Window.partitionBy("segment_id")
+    calendar = whole.orderBy("day")
+    cumulative = (
+        segment_cells.groupBy("segment_id", "segment", "day")
+        .agg(*sums(_COUNTS))
+        .withColumns({f"all_{name}": F.sum(name).over(whole) for name in _COUNTS})
+        .withColumns({f"{name}_so_far": F.sum(name).over(calendar) for name in _COUNTS})
+    )
+    at_end = ("day", *(f"{name}_so_far" for name in _COUNTS))
+    ends = (
+        F.struct(*(F.lead(name, ahead).over(calendar).alias(f"last_{name}") for name in at_end))
+        for ahead in range(longest_days)
+    )
     runs = (
-        segment_days.withColumns(
-            {
-                "total": F.struct(*(F.sum(name).over(whole).alias(name) for name in _COUNTS)),
-                "so_far": F.struct("day", *(F.sum(n).over(calendar).alias(n) for n in _COUNTS)),
-            }
-        )
-        .withColumn("ends", ends)
+        cumulative.withColumn("ends", F.array(*ends))
         # A run that opens with a day free of breaches is beaten by the one that starts later.
         .where("breaches > 0")
-        .withColumn("end", F.explode("ends"))
-        .withColumns({name: F.expr(f"end.{name} - so_far.{name} + {name}") for name in _COUNTS})
+        .select("*", F.inline("ends"))
+        .where(F.datediff("last_day", "day") < longest_days)
+        .withColumns({n: F.expr(f"last_{n}_so_far - {n}_so_far + {n}") for n in _COUNTS})
         .selectExpr(
-            "segment",
+            "segment_id",
+            "segment.*",
             "day AS first_day",
-            "end.day AS last_day",
+            "last_day",
             *_COUNTS,
-            *(f"total.{name} - {name} AS other_{name}" for name in _COUNTS),
+            *(f"all_{name} - {name} AS other_{name}" for name in _COUNTS),
         )
     )
     breaches, promises = F.col("breaches"), F.col("promises")
@@ -176,11 +176,10 @@ def _episodes(segment_days: DataFrame, longest_days: int) -> DataFrame:
     return runs.where(is_rise).withColumn("evidence", evidence)
 
 
-def _strongest(segment_days: DataFrame, longest_days: int) -> DataFrame:
-    """All episodes, strongest first; of equal ones the simplest description comes first."""
+def _strongest_first(episodes: DataFrame) -> DataFrame:
+    """Of equally strong episodes, the one with the simplest description comes first."""
     fixed = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
     ties = [fixed, *map(F.asc_nulls_last, DIMENSIONS), "first_day", "last_day"]
-    episodes = _episodes(segment_days, longest_days).select("segment.*", "*").drop("segment")
     return episodes.orderBy(F.desc("evidence"), *ties)
 
 
@@ -189,7 +188,8 @@ def _cause_rank(found: list[Row]) -> Column:
 
     def covers(cause: Row) -> Column:
         members = (F.col(name) == cause[name] for name in DIMENSIONS if cause[name] is not None)
-        return all_of(members) & F.col("day").between(cause.first_day, cause.last_day)
+        days = F.col("day").between(date_literal(cause.first_day), date_literal(cause.last_day))
+        return all_of(members) & days
 
     ranks = (F.when(covers(cause), rank) for rank, cause in enumerate(found, 1))
     return F.coalesce(*ranks, F.lit(None).cast("int"))

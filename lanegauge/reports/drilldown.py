@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.columns import LANE
-from lanegauge.functions.dates import date_key, day_label
+from lanegauge.functions.dates import date_key, date_literal, day_label
 from lanegauge.functions.totals import sums
 from lanegauge.operators.range_sums import sums_between
 from lanegauge.operators.running import with_rank
@@ -107,8 +107,8 @@ def request_kpis(requests: DataFrame, metrics: DataFrame, as_of: date) -> DataFr
     The metrics are first reduced to one row per day for each lane and for each seller as a whole,
     which is what a request without a city asks for.
     """
-    first_date, last_date = complete_range(metrics, None, None, as_of)
-    bounds = F.coalesce("from_date", F.lit(first_date)), F.coalesce("to_date", F.lit(last_date))
+    first_date, last_date = map(date_literal, complete_range(metrics, None, None, as_of))
+    bounds = F.coalesce("from_date", first_date), F.coalesce("to_date", last_date)
     asked = requests.select(
         "request_id",
         *LANE,

@@ -36,7 +36,7 @@ class MetricsDataset:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, typed or uncleaned text, the whole dataset."""
-        self._base.replace(rows.select(*METRIC_COLUMNS), csv=None)
+        self._base.replace(rows.select(*METRIC_COLUMNS))
 
     def publish(self, metrics: DataFrame) -> bool:
         """Replace the dataset and deliver it as CSV too, unless it already holds just these rows.

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from lanegauge.functions.dates import date_literal
+
 
 def literal_frame(
     spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping[str, Any]] = ()
 ) -> DataFrame:
     """A few rows, or none. Unlike ``createDataFrame``, this starts no Python workers."""
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-    structs = (F.struct(*(F.lit(row[name]).alias(name) for name in schema.names)) for row in rows)
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.array(*structs).cast(ArrayType(schema)))
-    )
+    structs = (F.struct(*(_literal(row[name]) for name in schema.names)) for row in rows)
+    table = F.array(*structs).cast(ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
+def _literal(value: Any) -> Column:
+    return date_literal(value) if type(value) is date else F.lit(value)

@@ -7,7 +7,8 @@ to a new folder and takes effect only when a small manifest that names it appear
     <root>/versions/0000000007.json
 
 Nothing is ever deleted: running readers keep their version, and ``superseded_folders`` tells a
-retention job what it may expire. A table takes one writer at a time.
+retention job what it may expire once no reader or restarted stream can still need it. A table
+takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -81,15 +82,14 @@ class VersionedTable:
         self._commit(None, schema, [], notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        """Make ``rows``, which may come from the table itself, all of it. Earlier notes go too."""
         self._commit(self.latest(), rows.schema, self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return their stored copy."""
-        base = self.latest()
-        self._require_same_columns(base, rows)
+        base = self._base_for(rows)
         written = self._write(rows)
-        self._commit(base, rows.schema, (base.folders if base else []) + written, notes)
+        self._commit(base, rows.schema, base.folders + written, base.notes | notes)
         return self._scan(rows.schema, written)
 
     def superseded_folders(self) -> list[str]:
@@ -122,18 +122,19 @@ class VersionedTable:
         stored = reader.parquet(*(folders.join(self._data, name) for name in names))
         return stored.select(*schema.names)
 
-    def _require_same_columns(self, base: Version | None, rows: DataFrame) -> None:
-        if base is None:
-            return
+    def _base_for(self, rows: DataFrame) -> Version:
+        """The version that ``rows`` are added to, which must have their columns if it exists."""
+        base = self.latest() or Version(0, rows.schema.jsonValue(), [], {})
         stored = StructType.fromJson(base.schema).simpleString()
         if stored != rows.schema.simpleString():
             raise ValueError(f"{self.root} holds {stored}, not {rows.schema.simpleString()}")
+        return base
 
     def _commit(
         self, base: Version | None, schema: StructType, names: list[str], notes: dict[str, Any]
     ) -> None:
-        """Make the next version. Notes that it does not mention are carried over."""
-        number, notes = (base.number + 1, base.notes | notes) if base else (1, notes)
+        """Make the version after ``base``; fails if another writer has made it meanwhile."""
+        number = base.number + 1 if base else 1
         manifest = json.dumps(asdict(Version(number, schema.jsonValue(), names, notes)))
         folders.create_text(self.spark, self._manifest(number), manifest)
 
@@ -154,14 +155,13 @@ class DayTable(VersionedTable):
 
     def replace_days(self, days: Container[int], rows: DataFrame, **notes: Any) -> None:
         """Swap the stored rows of ``days`` for ``rows``; a day that gets no row disappears."""
-        base = self.latest()
-        self._require_same_columns(base, rows)
+        base = self._base_for(rows)
         written = self._write(rows)
         strays = [_day_of(folder) for folder in written if _day_of(folder) not in days]
         if strays:
             raise ValueError(f"rows dated {strays} lie outside the days being replaced")
-        kept = [folder for folder in (base.folders if base else []) if _day_of(folder) not in days]
-        self._commit(base, rows.schema, kept + written, notes)
+        kept = [folder for folder in base.folders if _day_of(folder) not in days]
+        self._commit(base, rows.schema, kept + written, base.notes | notes)
 
     def compact(self, most_pieces: int) -> None:
         """Rewrite the days that appends have spread over more than ``most_pieces`` folders."""

@@ -64,7 +64,7 @@ class KeyedTable:
             raise ValueError(f"{self._table.root} is ahead of its stream's checkpoint")
         stored = self._table.append(_stamped(changes, batch_id, delete_if), batch=batch_id)
         if len(self._table.current().folders) > self._compact_after:
-            self._table.replace(_stamped(self.read(), batch_id), batch=batch_id)
+            self._table.replace(_stamped(self.read(), batch_id), batch=batch_id, keys=self.keys)
         return stored.select(*changes.columns)
 
     def read(self, before_batch: int | None = None) -> DataFrame:

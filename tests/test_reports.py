@@ -130,6 +130,12 @@ def test_date_ranges_are_swapped_and_completed(spark, start, end, kept):
     assert sorted(values(chosen, "reporting_date")) == days[kept]
 
 
+def test_an_open_request_reaches_back_to_a_placeholder_date(spark):
+    cleaned = volumes(spark, "reporting_date", {"00010101": 1, "20240105": 2})
+    answers = drilldown.request_kpis(table(spark, "drill_requests", [{}]), cleaned, AS_OF)
+    assert rows(answers, "range_start", "volume") == [(date(1, 1, 1), 3)]
+
+
 @pytest.mark.parametrize(
     ("search", "found"),
     [("a.ia", [("Asia", 2)]), (" A.IA\t", [("Asia", 2)]), ("  ", [("AFRICA", 1), ("Asia", 2)])],

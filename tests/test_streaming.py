@@ -72,6 +72,7 @@ def test_keyed_table_through_replays_and_compaction(spark, tmp_path):
         assert dict(rows(keyed.read(before_batch=batch_id))) == state
         state = {key: value for key, value in (state | dict(batch)).items() if value is not None}
         assert rows(keyed.read()) == rows(changes(*state.items()))
+    assert rows(KeyedTable.open(spark, str(tmp_path)).read()) == rows(keyed.read())
     with pytest.raises(ValueError, match="ahead of its stream"):
         keyed.upsert(changes(), batch_id=0)
 
