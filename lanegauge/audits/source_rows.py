@@ -34,10 +34,9 @@ def audit_sources(sources: Sources, quarantine: str) -> DataFrame:
 
 
 def _shipment_checks(sources: Sources) -> tuple[DataFrame, Mapping[str, Column]]:
-    areas = sources.geo.select("geo_key").distinct()
-    prepared = sources.shipments.join(
-        areas, F.col("dest_geo_key") == F.col("geo_key"), "left"
-    ).withColumns({f"{key}_day": key_date(F.col(key)) for key in _DATE_KEYS})
+    areas = sources.geo.selectExpr("geo_key", "geo_key AS dest_geo_key").distinct()
+    located = salted_join(sources.shipments, areas, "dest_geo_key", "left")
+    prepared = located.withColumns({f"{key}_day": key_date(F.col(key)) for key in _DATE_KEYS})
     days = [F.col(f"{key}_day") for key in _MILESTONES]
     return prepared, {
         "null_id": F.col("tracking_id").isNull(),
@@ -107,6 +106,7 @@ def repeated_shipments(
         .when(F.col("cities") > 1, "several_cities")
         .otherwise("conflicting")
     )
+    # Stacked, a row with a count stands for a version and a row without one for a city.
     return (
         versions.select("tracking_id", "row_count")
         .unionByName(cities, allowMissingColumns=True)

@@ -15,8 +15,6 @@ from lanegauge.functions.rates import ratio
 from lanegauge.reports.rollup import OVERALL_RATES, rate_table, rollup_metrics
 from lanegauge.sources.scratch import materialize
 
-_SWEEPS_PER_CHECKPOINT = 2
-
 
 def breach_factors(metrics: DataFrame, sweeps: int = 20, prior: float = 10.0) -> DataFrame:
     """Fit a lane's breach rate as the base rate times a seller's factor times a city's factor.
@@ -43,10 +41,9 @@ def breach_factors(metrics: DataFrame, sweeps: int = 20, prior: float = 10.0) ->
         return lanes.join(factors.select(other, "factor"), other).groupBy(dimension).agg(*fitted)
 
     cities = lanes.select("city", F.lit(1.0).alias("factor")).distinct()
-    for sweep in range(sweeps):
-        if sweep and sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            cities = materialize(cities)
-        sellers = refit("seller", "city", cities)
+    for _ in range(sweeps):
+        # Storing the cities cuts the lineage, and lets Spark broadcast them or split a hot one.
+        sellers = refit("seller", "city", materialize(cities))
         cities = refit("city", "seller", sellers)
 
     def listed(dimension: str, factors: DataFrame) -> DataFrame:

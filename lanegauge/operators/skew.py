@@ -28,7 +28,9 @@ def fits_one_task(rows: DataFrame, copies: int = 1) -> bool:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle starts with in the session of ``rows``."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float, error: float) -> DataFrame:
@@ -101,9 +103,13 @@ def salted_join(
     is not so when the lookup has just been aggregated by the join key. Here a hot key's facts
     are salted with the number of the partition they come from, which a retried task repeats, and
     only the hot keys' lookup rows are copied. ``hot`` defaults to the hot values of ``facts``.
+
+    A lookup whose input is below the broadcast threshold is broadcast, and needs no salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how}")
+    if fits_one_task(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
     if hot is None:
         hot = hot_values(facts, key)
     if not hot:

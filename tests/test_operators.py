@@ -72,7 +72,7 @@ def test_salting_spreads_hot_keys_only(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, as_if_large, skewed, how):
+def test_salted_join_equals_a_plain_join(spark, either_size, skewed, how):
     lookup = frame(spark, "key string, tag int", [("hot", 1), ("hot", 2), ("7", 3), (None, 4)])
     assert rows(salted_join(skewed, lookup, "key", how)) == rows(skewed.join(lookup, "key", how))
 

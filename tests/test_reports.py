@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lanegauge.plans.reports import queries
 from lanegauge.reports import drilldown, exports, overview, presentation, rollup, trends
 from lanegauge.reports.cleaning import clean_metrics, load_metrics
 from lanegauge.sources.csv_files import write_metrics_csv
@@ -179,6 +180,17 @@ def test_an_export_is_labelled_quoted_and_largest_first(spark, as_if_large, tmp_
         exports.export_report(report, str(tmp_path), "city_performance")
 
 
+def test_a_ready_made_overview_exports_the_rows_that_it_returns(
+    spark, as_if_large, small_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(queries, "work_folder", lambda *_: str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sellers = queries.seller_overview(spark, small_dir).collect()
+    _, *lines = csv_lines(tmp_path / "seller_performance")
+    assert [cells[0] for cells in csv.reader(lines)] == [row.seller_type for row in sellers]
+    assert [row.volume_rank for row in sellers] == sorted(row.volume_rank for row in sellers)
+
+
 def test_a_trend_is_exported_in_date_order_under_the_lanes_name(spark, tmp_path):
     days = volumes(spark, "reporting_date", {"20240102": 1, "20231230": 0, "20231399": 3})
     trend = drilldown.seller_city_trend(days, "S", "A")
