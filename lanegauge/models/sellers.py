@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +15,8 @@ from lanegauge.functions.rates import ratio
 from lanegauge.reports.rollup import OVERALL_RATES, rate_table, rollup_metrics
 from lanegauge.sources.scratch import materialize
 
+_SEEDS_PER_RESTART = 10
+
 
 def breach_factors(metrics: DataFrame, sweeps: int = 20, prior: float = 10.0) -> DataFrame:
     """Fit a lane's breach rate as the base rate times a seller's factor times a city's factor.
@@ -105,6 +107,8 @@ def _best_clustering(points: DataFrame, clusters: int, restarts: int) -> KMeansM
         weightCol="count",
         predictionCol="segment",
     )
-    runs = (k_means.setSeed(seed).fit(points) for seed in count())
-    complete = (model for model in runs if all(model.summary.clusterSizes))
-    return min(islice(complete, restarts), key=lambda model: model.summary.trainingCost)
+    runs = (k_means.setSeed(seed).fit(points) for seed in range(restarts * _SEEDS_PER_RESTART))
+    complete = list(islice((model for model in runs if all(model.summary.clusterSizes)), restarts))
+    if not complete:
+        raise RuntimeError(f"k-means left one of {clusters} segments empty with every seed")
+    return min(complete, key=lambda model: model.summary.trainingCost)
