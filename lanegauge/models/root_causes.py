@@ -3,7 +3,8 @@
 A segment fixes any of seller, city, postal area and payment type. Every segment and every short
 run of promised days is scored by how unlikely its breaches are at the segment's rate on its other
 days (Kulldorff's scan statistic, "A spatial scan statistic", 1997). A segment that is always bad
-therefore does not stand out, but one that got worse does.
+therefore does not stand out, but one that got worse does. The score allows for how tight the
+promises were, so days on which only short ones fell due, as at the start of the data, are no rise.
 
 One incident shows in many overlapping segments. So the best episode is reported, its parcels are
 taken out, and the other segments have to stand out again without them.
@@ -12,13 +13,14 @@ taken out, and the other segments have to stand out again without them.
 from __future__ import annotations
 
 import math
+from datetime import date
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lanegauge.functions import delivery
-from lanegauge.functions.dates import date_literal
+from lanegauge.functions.dates import date_literal, key_date
 from lanegauge.functions.logic import all_of
 from lanegauge.functions.rates import ratio, table_pct
 from lanegauge.functions.totals import sums
@@ -32,7 +34,11 @@ DIMENSIONS = ("seller_type", "destination_city", "postal_area", "payment_type")
 UNKNOWN = "(unknown)"
 
 _POSTAL_AREA_DIGITS = 3
+_LONGEST_PROMISE_DAYS = 14
+# Exposure is counted in whole thousandths of a promise, so that equal segments tie exactly.
+_EXPOSURE_UNIT = 1000
 _COUNTS = ("promises", "breaches")
+_TOTALS = (*_COUNTS, "exposure")
 _CAUSE = (
     "cause_rank int, seller_type string, destination_city string, postal_area string, "
     "payment_type string, first_day date, last_day date, promises bigint, breaches bigint, "
@@ -44,6 +50,7 @@ def breach_root_causes(
     sources: Sources,
     rules: Rules = DEFAULT_RULES,
     *,
+    as_of: date | None = None,
     causes: int = 8,
     longest_days: int = 14,
 ) -> DataFrame:
@@ -53,8 +60,14 @@ def breach_root_causes(
     chance alone seldom lifts it above ln(n), so weaker ones are not reported. ``main_bucket`` names
     the leg blamed most often, and ``unattempted_pct`` is the share of the breached parcels that
     were never taken to the customer.
+
+    Give the day of the extract as ``as_of``. Of the promises from that day on only those kept
+    early have an outcome yet, and they would make every earlier day look like a rise.
     """
-    cells = materialize(_cells(sources, rules))
+    due = _cells(sources, rules)
+    if as_of is not None:
+        due = due.where(F.col("day") < date_literal(as_of))
+    cells = materialize(_with_exposure(materialize(due)))
     min_evidence = math.log(max(cells.count(), 1) * 2 ** len(DIMENSIONS) * longest_days)
     members = _segment_members(cells, min_evidence)
     episodes = _episodes(cells.join(members, list(DIMENSIONS)), longest_days)
@@ -72,13 +85,15 @@ def breach_root_causes(
 
 
 def _cells(sources: Sources, rules: Rules) -> DataFrame:
-    """Promises that have fallen due, counted by all dimensions, promised day and blamed leg."""
+    """Promises with an outcome, counted by all dimensions, their day and length, and blamed leg."""
     areas = reporting_cities(sources.geo, rules).select(
         F.col("geo_key").alias("dest_geo_key"),
         "destination_city",
         F.substring("pincode", 1, _POSTAL_AREA_DIGITS).alias("postal_area"),
     )
     bucket = F.when(delivery.is_breached(rules), F.col("breach_bucket")).alias("bucket")
+    allowed = F.coalesce(F.datediff("day", key_date(F.col("created_date_key"))), F.lit(0))
+    length = F.least(F.greatest(allowed, F.lit(0)), F.lit(_LONGEST_PROMISE_DAYS)).alias("length")
     # A parcel counts once. Where its rows disagree, one that is breached stands for it.
     parcels = (
         reported_shipments(sources.shipments, rules)
@@ -88,7 +103,7 @@ def _cells(sources: Sources, rules: Rules) -> DataFrame:
         .fillna(UNKNOWN, subset=list(DIMENSIONS))
         .withColumn("day", F.col("promised_ts").cast("date"))
         .groupBy("tracking_id")
-        .agg(F.max(F.struct(bucket, "day", *DIMENSIONS)).alias("parcel"))
+        .agg(F.max(F.struct(bucket, "day", *DIMENSIONS, length)).alias("parcel"))
     )
     attempted = (
         sources.tasks.where(delivery.is_customer_run())
@@ -99,7 +114,7 @@ def _cells(sources: Sources, rules: Rules) -> DataFrame:
     return (
         parcels.join(attempted, "tracking_id", "left")
         .select("parcel.*", "attempted")
-        .groupBy(*DIMENSIONS, "day", "bucket")
+        .groupBy(*DIMENSIONS, "day", "length", "bucket")
         .agg(
             F.count("*").alias("promises"),
             F.count("bucket").alias("breaches"),
@@ -108,6 +123,35 @@ def _cells(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
+def _with_exposure(cells: DataFrame) -> DataFrame:
+    """Merge the cells of all promise lengths, and add ``exposure``: promises allowing for length.
+
+    A kept promise weighs as much more as the odds of breaking one of its length exceed those of
+    all promises due on the same days. Comparing within days keeps an incident out of the weights.
+    """
+    breaches, promises, day = F.col("breaches"), F.col("promises"), Window.partitionBy("day")
+
+    def odds(broken: Column) -> Column:
+        return (broken + 1) / (promises - broken + 1)
+
+    weight = F.rint(_EXPOSURE_UNIT * odds(breaches) / odds(F.col("expected"))).cast("bigint")
+    lengths = (
+        cells.groupBy("day", "length")
+        .agg(*sums(_COUNTS))
+        .withColumn("expected", promises * (F.sum(breaches).over(day) / F.sum(promises).over(day)))
+        .groupBy("length")
+        .agg(*sums([*_COUNTS, "expected"]))
+        .select("length", weight.alias("weight"))
+    )
+    # There is one weight per length, and lengths are capped.
+    return (
+        cells.join(F.broadcast(lengths), "length")
+        .withColumn("exposure", breaches * _EXPOSURE_UNIT + (promises - breaches) * F.col("weight"))
+        .groupBy(*DIMENSIONS, "day", "bucket")
+        .agg(*sums([*_TOTALS, "unattempted"]))
+    )
+
+
 def _segment_members(cells: DataFrame, min_evidence: float) -> DataFrame:
     """Each combination of the dimensions, once for every ``segment`` that it belongs to.
 
@@ -117,20 +161,21 @@ def _segment_members(cells: DataFrame, min_evidence: float) -> DataFrame:
     any_value = F.lit(None).cast("string")
     choices = ((F.col(name), any_value.alias(name)) for name in DIMENSIONS)
     belongs_to = F.explode(F.array(*(F.struct(*choice) for choice in product(*choices))))
-    members = cells.groupBy(*DIMENSIONS).agg(*sums(_COUNTS)).withColumn("segment", belongs_to)
+    members = cells.groupBy(*DIMENSIONS).agg(*sums(_TOTALS)).withColumn("segment", belongs_to)
     segments = materialize(
         members.groupBy("segment")
-        .agg(*sums(_COUNTS))
-        .where(-_log_likelihood(F.col("breaches"), F.col("promises")) >= min_evidence)
+        .agg(*sums(_TOTALS))
+        .where(-_log_likelihood(F.col("breaches"), F.col("exposure")) >= min_evidence)
         .select("segment", F.monotonically_increasing_id().alias("segment_id"))
     )
-    return materialize(members.drop(*_COUNTS).join(segments, "segment"))
+    return materialize(members.drop(*_TOTALS).join(segments, "segment"))
 
 
-def _log_likelihood(breaches: Column, promises: Column) -> Column:
+def _log_likelihood(breaches: Column, exposure: Column) -> Column:
     def x_log_x(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
+        return F.coalesce(count * F.log(count), F.lit(0.0))
 
+    promises = exposure / _EXPOSURE_UNIT
     return x_log_x(breaches) + x_log_x(promises - breaches) - x_log_x(promises)
 
 
@@ -140,39 +185,41 @@ def _episodes(segment_cells: DataFrame, longest_days: int) -> DataFrame:
     calendar = whole.orderBy("day")
     cumulative = (
         segment_cells.groupBy("segment_id", "segment", "day")
-        .agg(*sums(_COUNTS))
-        .withColumns({f"all_{name}": F.sum(name).over(whole) for name in _COUNTS})
-        .withColumns({f"{name}_so_far": F.sum(name).over(calendar) for name in _COUNTS})
-    )
-    at_end = ("day", *(f"{name}_so_far" for name in _COUNTS))
-    ends = (
-        F.struct(*(F.lead(name, ahead).over(calendar).alias(f"last_{name}") for name in at_end))
-        for ahead in range(longest_days)
+        .agg(*sums(_TOTALS))
+        .withColumns({f"all_{name}": F.sum(name).over(whole) for name in _TOTALS})
+        .withColumns({f"{name}_so_far": F.sum(name).over(calendar) for name in _TOTALS})
     )
+    at_end = ("day", *(f"{name}_so_far" for name in _TOTALS))
+    end = F.struct(*(F.col(name).alias(f"last_{name}") for name in at_end))
+    ends = (F.lead("end", ahead).over(calendar) for ahead in range(longest_days))
     runs = (
-        cumulative.withColumn("ends", F.array(*ends))
+        cumulative.withColumn("end", end)
+        .withColumn("ends", F.array(*ends))
         # A run that opens with a day free of breaches is beaten by the one that starts later.
         .where("breaches > 0")
         .select("*", F.inline("ends"))
         .where(F.datediff("last_day", "day") < longest_days)
-        .withColumns({n: F.expr(f"last_{n}_so_far - {n}_so_far + {n}") for n in _COUNTS})
+        .withColumns({n: F.expr(f"last_{n}_so_far - {n}_so_far + {n}") for n in _TOTALS})
         .selectExpr(
             "segment_id",
             "segment.*",
             "day AS first_day",
             "last_day",
-            *_COUNTS,
-            *(f"all_{name} - {name} AS other_{name}" for name in _COUNTS),
+            *_TOTALS,
+            *(f"all_{name} - {name} AS other_{name}" for name in _TOTALS),
         )
     )
-    breaches, promises = F.col("breaches"), F.col("promises")
-    other_breaches, other_promises = F.col("other_breaches"), F.col("other_promises")
+    breaches, exposure = F.col("breaches"), F.col("exposure")
+    other_breaches, other_exposure = F.col("other_breaches"), F.col("other_exposure")
     evidence = (
-        _log_likelihood(breaches, promises)
-        + _log_likelihood(other_breaches, other_promises)
-        - _log_likelihood(breaches + other_breaches, promises + other_promises)
+        _log_likelihood(breaches, exposure)
+        + _log_likelihood(other_breaches, other_exposure)
+        - _log_likelihood(breaches + other_breaches, exposure + other_exposure)
+    )
+    is_rise = all_of(
+        ratio(breaches, F.col(whole)) > ratio(other_breaches, F.col(f"other_{whole}"))
+        for whole in ("promises", "exposure")
     )
-    is_rise = ratio(breaches, promises) > ratio(other_breaches, other_promises)
     return runs.where(is_rise).withColumn("evidence", evidence)
 
 

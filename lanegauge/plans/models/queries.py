@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.models import forecast, predictions, root_causes, sellers
 from lanegauge.plans.reports.queries import metrics_load
-from lanegauge.plans.settings import FIRST_SCORED_DAY, LAST_DAY_BEFORE_FORECAST
+from lanegauge.plans.settings import AS_OF, FIRST_SCORED_DAY, LAST_DAY_BEFORE_FORECAST
 from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_sources, read_table
 
@@ -58,4 +58,4 @@ def seller_city_breach_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breach_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few segments and periods that best explain rises in breaches."""
-    return root_causes.breach_root_causes(read_sources(spark, data_dir))
+    return root_causes.breach_root_causes(read_sources(spark, data_dir), as_of=AS_OF)

@@ -232,3 +232,23 @@ def test_planted_incidents_are_found_once_each(spark):
 def test_a_seller_that_is_always_bad_is_no_rise(spark):
     facts = promises(spark, lambda seller, area, day: 0.6 if seller == "P" else 0.1)
     assert rows(root_causes.breach_root_causes(facts)) == []
+
+
+def test_days_on_which_only_short_promises_fall_due_are_no_rise(spark):
+    shipments = [
+        {
+            "tracking_id": f"T{created}-{length}-{number}",
+            "created_date_key": 20240100 + created,
+            "promised_ts": datetime(2024, 1, created + length),
+            "breach_bucket": "late_linehaul" if number < late else "delivered_on_time",
+        }
+        for length, late in ((2, 60), (6, 5))
+        for created in range(1, 31 - length)
+        for number in range(100)
+    ]
+    assert rows(root_causes.breach_root_causes(sources(spark, shipments))) == []
+
+
+def test_promises_kept_ahead_of_their_day_make_no_rise_of_the_days_before(spark):
+    facts = promises(spark, lambda seller, area, day: 0.2 if day < 13 else 0)
+    assert rows(root_causes.breach_root_causes(facts, as_of=date(2024, 1, 13))) == []
