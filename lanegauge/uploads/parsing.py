@@ -20,13 +20,15 @@ ACCEPTED, REJECTED, UNREADABLE = "accepted", "rejected", "unreadable"
 PREVIEW_RECORDS = 100
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LARGEST_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
 
 
 def read_upload_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The ``*.csv`` files in a folder as uploads, identified by their path and time of arrival.
 
     With ``streaming`` the folder is an inbox, into which finished files should be moved. Spark
-    does not list files of zero bytes, so those get no verdict.
+    does not list files of zero bytes, so those get no verdict. A file that is too large to be one
+    value (2 GiB) has no text, which makes it ``unreadable`` instead of failing every run.
     """
     reader = inbox_reader(spark) if streaming else spark.read
     files = (
@@ -35,7 +37,11 @@ def read_upload_files(spark: SparkSession, folder: str, streaming: bool = False)
         .option("pathGlobFilter", "*.[cC][sS][vV]")
         .load(folder)
     )
-    return files.select(
+    # Only a filter keeps the reader from opening a file; a conditional column would not.
+    fits = F.col("length") <= int(spark.conf.get(_LARGEST_FILE_SETTING))
+    oversized = files.where(~fits).drop("content")
+    judged = files.where(fits).unionByName(oversized, allowMissingColumns=True)
+    return judged.select(
         F.xxhash64("path", "modificationTime").alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),

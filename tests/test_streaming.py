@@ -15,7 +15,7 @@ from lanegauge.sources.tables import stream_table
 from lanegauge.streaming import attempts, reports, shipments
 from lanegauge.streaming.live_table import KeyedTable
 from lanegauge.uploads.parsing import read_upload_files
-from tests.support import HEADER, arrow_table, csv_record, frame, rows, sources
+from tests.support import HEADER, arrow_table, csv_record, frame, rows, settings, sources
 
 NOON = datetime(2024, 2, 10, 12)
 
@@ -100,6 +100,18 @@ def test_uploaded_files_are_ingested_once_and_feed_the_live_table(spark, tmp_pat
     assert catch_up(cities, "destination_city", "volume") == [("A", 4.0)]
 
 
+def test_a_file_too_large_to_read_does_not_stop_the_stream(spark, tmp_path, root):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    for name, records in (("small.csv", 1), ("huge.csv", 100)):
+        (folder / name).write_text("\n".join([HEADER, *[csv_record()] * records]))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        live = reports.ingest_uploads(read_upload_files(spark, str(folder), True), str(root))
+        assert catch_up(live, "row_no") == [(1,)]
+    problems = spark.read.parquet(str(root / "problems"))
+    assert rows(problems, "file_name", "status") == [("huge.csv", "unreadable")]
+
+
 def test_a_running_rollup_is_readable_after_every_batch(inbox, root):
     metric_rows = inbox("metric_rows")
     live = reports.live_rollup(metric_rows.stream, str(root), every="0 seconds")
