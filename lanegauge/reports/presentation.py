@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import IllegalArgumentException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,8 +72,8 @@ def search_labels(report: DataFrame, label: str, search: str | None) -> DataFram
         return report
     try:
         # Spark would only notice once a row reaches the filter.
-        report.sparkSession._jvm.java.util.regex.Pattern.compile(pattern)
-    except IllegalArgumentException as error:
+        report.sparkSession.sql("SELECT '' RLIKE :pattern", {"pattern": pattern}).first()
+    except SparkRuntimeException as error:
         raise ValueError(f"invalid search pattern {search!r}") from error
     # The flags make character classes cover all scripts, and a line end with LF alone.
     return report.where(F.upper(label).rlike(f"(?Ud){pattern}"))
