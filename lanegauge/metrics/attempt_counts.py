@@ -17,7 +17,7 @@ from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources.scratch import materialize
 
 # Only the order of magnitude matters: it decides from what size on hot ids are looked for.
-_CITIES_OF_A_PLACEHOLDER = 100
+CITIES_OF_A_PLACEHOLDER = 100
 
 
 def count_attempts(tasks: DataFrame, bridge: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -27,7 +27,7 @@ def count_attempts(tasks: DataFrame, bridge: DataFrame, rules: Rules = DEFAULT_R
     are not copied to each of them: its attempts are counted first, and the counts are copied.
     """
     stage, reported = attempt_stage(rules), reported_tasks(tasks, rules)
-    hot = hot_values(tasks, "tracking_id", with_null=False, copies=_CITIES_OF_A_PLACEHOLDER)
+    hot = hot_values(tasks, "tracking_id", with_null=False, copies=CITIES_OF_A_PLACEHOLDER)
     if not hot:
         return stage.count(attach_task_city(reported, bridge))
 

@@ -11,7 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lanegauge.metrics import scope
+from lanegauge.metrics.stages import attempt_stage
 from lanegauge.sources.tables import stream_table
+from lanegauge.sources.versioned import VersionedTable
 from lanegauge.streaming import attempts, reports, shipments
 from lanegauge.streaming.live_table import KeyedTable
 from lanegauge.uploads.parsing import read_upload_files
@@ -144,6 +147,39 @@ def test_an_attempt_sent_again_joins_only_further_counts(spark, inbox, root):
             assert catch_up(live, *columns) == [(None, 0, 0), ("A", 1, delivered)]
 
 
+def test_a_hot_id_is_counted_once_for_the_cities_where_nothing_collides(spark, inbox, root):
+    geo = [{"geo_key": key, "city_combined": city} for key, city in enumerate("ABCDE")]
+    hot = [{"tracking_id": "H1", "dest_geo_key": key % 6} for key in range(300)]
+    rivals = [{"tracking_id": "H12", "dest_geo_key": 1}, {"tracking_id": "H", "dest_geo_key": 2}]
+    parcels = [*hot, *rivals, {"dest_geo_key": 3}]
+    # The first four spell the same attempt key, and no shipment has the id H123.
+    pairs = [("H1", 234), ("H12", 34), ("H", 1234), ("H123", 4), ("H1", 5), ("T1", 5), ("H1", None)]
+    records = [{"tracking_id": parcel, "tasklist_id": sheet} for parcel, sheet in pairs]
+    records.append({**records[0], "actioned_flag": 1})
+    tasks, facts = inbox("tasks"), sources(spark, parcels, records, geo)
+
+    tasks.deliver(*records[:2])
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        attempts.city_lookup(facts.shipments, facts.geo) as cities,
+    ):
+        attempts.live_attempt_stage(tasks.stream, str(root), cities).wait()
+    copied_to = VersionedTable(spark, str(root / "hot_cities")).read()
+    assert rows(copied_to) == [("H1", "D"), ("H1", "E")]
+
+    # The restart replays a batch, and no longer takes the id for hot.
+    forget_last_commit(root / "checkpoint")
+    tasks.deliver(*records[2:])
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}),
+        attempts.city_lookup(facts.shipments, facts.geo) as cities,
+    ):
+        assert cities.hot == [None]
+        found = catch_up(attempts.live_attempt_stage(tasks.stream, str(root), cities))
+    bridge = scope.shipment_city_bridge(facts.shipments, facts.geo)
+    assert found == rows(attempt_stage().count(scope.tasks_in_scope(facts.tasks, bridge)))
+
+
 def test_only_a_newer_change_revives_a_deleted_parcel(inbox, root):
     updates = inbox("shipment_updates")
     steps = [(2, "upsert", [(2,)]), (4, "delete", []), (3, "upsert", []), (5, "upsert", [(5,)])]
