@@ -67,7 +67,7 @@ def stage_counts(
 ) -> DataFrame:
     """Every key that any stage has in the period, with null counts for the stages that lack it."""
     period = Period.rolling_window(as_of) if period is None else period
-    shipments = scope.shipments_in_scope(
+    shipments = scope.shipments_to_count(
         sources.shipments.where(_has_milestone_in(period)), sources.geo, rules
     )
     if bridge is None:
@@ -135,6 +135,7 @@ def _count_together(
         {name: reached[s.name] & F.col(name) for s in counted for name in s.distinct_counts},
         row_counts={name: reached[s.name] & F.col(name) for s in counted for name in s.row_counts},
         occurs=reached,
+        weight=scope.AREA_ROWS,
     )
     return counts.selectExpr(
         *KEYS,

@@ -9,6 +9,8 @@ from lanegauge.functions.delivery import attempt_key, payment_bucket
 from lanegauge.functions.logic import in_any_case, known_and_not_in
 from lanegauge.rules import DEFAULT_RULES, Rules
 
+AREA_ROWS = "area_rows"
+
 TASK_COLUMNS = (
     "tracking_id",
     "tasklist_id",
@@ -33,12 +35,19 @@ def reporting_cities(geo: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def attach_city(shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``destination_city``: null for an unknown area, and once per row of a repeated one.
+    """Repeat each shipment for every city of its area, or keep it once with a null city.
 
-    There is no broadcast hint: Spark broadcasts the areas when their files are small enough, and
-    otherwise shuffles and splits a busy area's partition.
+    Copies of an area's row are merged before the join, so they never multiply its shipments.
+    ``area_rows`` keeps their number for whatever counts rows.
     """
-    areas = reporting_cities(geo, rules).select("geo_key", "destination_city")
+    cities = reporting_cities(geo, rules).groupBy("geo_key", "destination_city")
+    located = _join_areas(shipments, cities.agg(F.count("*").alias(AREA_ROWS)))
+    return located.fillna(1, subset=[AREA_ROWS])
+
+
+def _join_areas(shipments: DataFrame, areas: DataFrame) -> DataFrame:
+    # There is no broadcast hint: Spark broadcasts the areas when their files are small enough, and
+    # otherwise shuffles and splits a busy area's partition.
     return shipments.join(areas, F.col("dest_geo_key") == F.col("geo_key"), "left").drop("geo_key")
 
 
@@ -52,7 +61,15 @@ def reported_shipments(shipments: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 def shipments_in_scope(
     shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The reported shipments with their destination city."""
+    """The reported shipments with their destination city, once for every row of their area."""
+    areas = reporting_cities(geo, rules).select("geo_key", "destination_city")
+    return _join_areas(reported_shipments(shipments, rules), areas)
+
+
+def shipments_to_count(
+    shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``shipments_in_scope`` for aggregates: one row stands for ``area_rows`` equal ones."""
     return attach_city(reported_shipments(shipments, rules), geo, rules)
 
 

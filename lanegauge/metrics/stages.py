@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lanegauge.columns import KEYS, MEASURES
 from lanegauge.functions import delivery
 from lanegauge.functions.dates import date_key
+from lanegauge.metrics.scope import AREA_ROWS
 from lanegauge.operators.distinct_counts import count_distinct_where
 from lanegauge.rules import DEFAULT_RULES, Rules
 
@@ -44,7 +45,12 @@ class Stage:
     def count(self, rows: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         """The stage's counts over shipments or tasks that are in scope."""
         counts = count_distinct_where(
-            self.dated(rows), keys, self.identity, self.distinct_counts, row_counts=self.row_counts
+            self.dated(rows),
+            keys,
+            self.identity,
+            self.distinct_counts,
+            row_counts=self.row_counts,
+            weight=AREA_ROWS if AREA_ROWS in rows.columns else None,
         )
         return counts.select(*keys, *self.measures)
 

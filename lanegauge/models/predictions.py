@@ -92,7 +92,7 @@ def parcel_cases(shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RU
     label is null while the outcome is not known.
     """
     identified = shipments.where(F.col("tracking_id").isNotNull())
-    in_scope = scope.shipments_in_scope(identified, geo, rules)
+    in_scope = scope.shipments_to_count(identified, geo, rules)
     parcels = unambiguous_rows(in_scope, ["tracking_id"]).withColumn(
         "day", key_date(F.col("created_date_key"))
     )

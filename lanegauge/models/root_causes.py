@@ -85,7 +85,7 @@ def breach_root_causes(
 
 
 def _cells(sources: Sources, rules: Rules) -> DataFrame:
-    """Promises with an outcome, counted by all dimensions, their day and length, and blamed leg."""
+    """Promises with an outcome, counted by all dimensions, day, length and blamed leg."""
     areas = reporting_cities(sources.geo, rules).select(
         F.col("geo_key").alias("dest_geo_key"),
         "destination_city",
@@ -99,7 +99,7 @@ def _cells(sources: Sources, rules: Rules) -> DataFrame:
         reported_shipments(sources.shipments, rules)
         .where(F.col("tracking_id").isNotNull() & F.col("promised_ts").isNotNull())
         .where(F.col("breach_bucket") != rules.not_due_bucket)
-        .join(areas, "dest_geo_key", "left")
+        .join(areas.distinct(), "dest_geo_key", "left")
         .fillna(UNKNOWN, subset=list(DIMENSIONS))
         .withColumn("day", F.col("promised_ts").cast("date"))
         .groupBy("tracking_id")

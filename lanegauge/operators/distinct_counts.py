@@ -18,6 +18,7 @@ def count_distinct_where(
     *,
     row_counts: Mapping[str, Column] | None = None,
     occurs: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, count the distinct non-null identities that have a row meeting each condition.
 
@@ -26,9 +27,9 @@ def count_distinct_where(
     shuffle is keyed by the identity too, so a hot group spreads over all tasks, and copies of a
     row collapse before they are shuffled.
 
-    ``row_counts`` count the matching rows that have an identity, repeats included. ``occurs``
-    tell whether any row of the group matches. A group whose identities are all null appears with
-    zeros.
+    ``row_counts`` count the matching rows that have an identity, repeats included, each as
+    often as its ``weight`` column says, if one is named. ``occurs`` tell whether any row of the
+    group matches. A group whose identities are all null appears with zeros.
     """
     row_counts, occurs = row_counts or {}, occurs or {}
     flags = {**conditions, **occurs}
@@ -36,11 +37,14 @@ def count_distinct_where(
         raise ValueError(f"between 1 and {_MOST_CONDITIONS} conditions are supported")
     bit = {name: 1 << position for position, name in enumerate(flags)}
     first, *others = (F.when(test, bit[name]).otherwise(0) for name, test in flags.items())
-    identified = F.col(identity).isNotNull()
+    counts_as = F.expr(f"if({identity} IS NULL, 0, {weight or 1})")
 
     per_identity = rows.groupBy(*keys, identity).agg(
         F.bit_or(sum(others, first)).alias("_flags"),
-        *(F.count_if(identified & test).alias(name) for name, test in row_counts.items()),
+        *(
+            F.sum(F.when(test, counts_as).otherwise(0)).alias(name)
+            for name, test in row_counts.items()
+        ),
     )
 
     def flagged(name: str) -> str:

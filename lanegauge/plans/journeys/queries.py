@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.journeys import arrivals, attempts, history, parcels, reach
+from lanegauge.metrics.scope import shipments_to_count
 from lanegauge.plans.metrics.queries import shipments_in_scope
 from lanegauge.plans.settings import AS_OF
 from lanegauge.sources.scratch import work_folder
@@ -12,6 +13,11 @@ from lanegauge.sources.tables import read_table
 from lanegauge.sources.versioned import DayTable
 
 
+def _to_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    shipments, geo = read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "geo")
+    return shipments_to_count(shipments, geo)
+
+
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's parcels of one creation day, followed through every milestone."""
     return parcels.cohort_funnel(read_table(spark, data_dir, "shipments"))
@@ -19,23 +25,23 @@ def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breach_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken promises per city, cause and lateness, and how many are still open."""
-    return parcels.breach_ageing(shipments_in_scope(spark, data_dir), AS_OF)
+    return parcels.breach_ageing(_to_count(spark, data_dir), AS_OF)
 
 
 def zero_attempt_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels behind the zero-attempt return count, with the attempts found in the tasks."""
     tasks = read_table(spark, data_dir, "tasks")
-    return parcels.zero_attempt_returns(shipments_in_scope(spark, data_dir), tasks)
+    return parcels.zero_attempt_returns(_to_count(spark, data_dir), tasks)
 
 
 def hub_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels waiting at each city's hubs at the end of every day in the window."""
-    return parcels.hub_backlog(shipments_in_scope(spark, data_dir), AS_OF)
+    return parcels.hub_backlog(_to_count(spark, data_dir), AS_OF)
 
 
 def leg_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail days of pickup, line haul and dispatch per city."""
-    return parcels.leg_time_percentiles(shipments_in_scope(spark, data_dir))
+    return parcels.leg_time_percentiles(_to_count(spark, data_dir))
 
 
 def attempt_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

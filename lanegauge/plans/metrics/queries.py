@@ -16,6 +16,11 @@ from lanegauge.sources.tables import read_sources, read_table
 from lanegauge.sources.windowed_sql import run_windowed_sql
 
 
+def _count(stage: stages.Stage, spark: SparkSession, data_dir: str) -> DataFrame:
+    shipments, geo = read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "geo")
+    return stage.count(scope.shipments_to_count(shipments, geo))
+
+
 def geo_reporting_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every destination area with the city that it reports under."""
     return scope.reporting_cities(read_table(spark, data_dir, "geo"))
@@ -41,22 +46,22 @@ def tasks_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels received, delivered and returned without an attempt, by day of receipt."""
-    return stages.conversion_stage().count(shipments_in_scope(spark, data_dir))
+    return _count(stages.conversion_stage(), spark, data_dir)
 
 
 def pickup_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels created, picked up and picked up the same day, by day of creation."""
-    return stages.pickup_stage().count(shipments_in_scope(spark, data_dir))
+    return _count(stages.pickup_stage(), spark, data_dir)
 
 
 def hub_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels received at the delivery hub and sent out the same day, by hub day."""
-    return stages.hub_stage().count(shipments_in_scope(spark, data_dir))
+    return _count(stages.hub_stage(), spark, data_dir)
 
 
 def breach_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promises due, broken and broken by more than a day, by promised day."""
-    return stages.breach_stage(AS_OF).count(shipments_in_scope(spark, data_dir))
+    return _count(stages.breach_stage(AS_OF), spark, data_dir)
 
 
 def attempt_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lanegauge.functions.delivery import is_delete
 from lanegauge.functions.totals import sums
 from lanegauge.journeys.history import PROOF_TOLERANCE, delivery_evidence, prove_deliveries
 from lanegauge.metrics.changes import apply_winners, winning_updates
-from lanegauge.metrics.scope import shipments_in_scope
+from lanegauge.metrics.scope import shipments_to_count
 from lanegauge.metrics.stages import conversion_stage
 from lanegauge.operators.compare import null_safe_join
 from lanegauge.operators.distinct_counts import count_distinct_where
@@ -76,7 +76,7 @@ def live_conversion_stage(
     def tally(rows: DataFrame, sign: int = 1) -> DataFrame:
         # Rows without an id count for nothing and never change, but they keep their group alive.
         counts = count_distinct_where(
-            stage.dated(shipments_in_scope(rows, geo, rules)),
+            stage.dated(shipments_to_count(rows, geo, rules)),
             KEYS,
             stage.identity,
             stage.distinct_counts,

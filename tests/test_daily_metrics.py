@@ -175,3 +175,16 @@ def test_merging_the_feed_twice_equals_merging_it_once(spark, odd_dir):
     updates = read_table(spark, odd_dir, "shipment_updates")
     once = merge_updates(read_table(spark, odd_dir, "shipments"), updates)
     assert rows(merge_updates(once, updates.orderBy(F.desc("arrived_at")))) == rows(once)
+
+
+def test_copies_of_an_area_count_toward_promises_without_multiplying_rows(spark):
+    geo = [{}] * 500 + [{"city_combined": "B"}]
+    shipments = [{**BROKEN, "origin_date_key": 20240131, "dest_geo_key": key} for key in (1, -1)]
+    facts = sources(spark, shipments, geo=geo)
+    to_count = scope.shipments_to_count(facts.shipments, facts.geo)
+    assert rows(to_count, "destination_city", "area_rows") == [(None, 1), ("A", 500), ("B", 1)]
+    stage = stages.breach_stage(AS_OF)
+    in_scope = scope.shipments_in_scope(facts.shipments, facts.geo)
+    assert rows(stage.count(to_count)) == rows(stage.count(in_scope))
+    found = rows(daily_metrics(facts, AS_OF), "destination_city", "breach_num", "breach_den")
+    assert found == [(None, None, None), ("A", 1, 500), ("B", 1, 1)]
