@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.columns import MEASURES, METRIC_COLUMNS
+from lanegauge.functions.logic import in_any_case
 from lanegauge.functions.text import null_if_missing, parse_number
 from lanegauge.metrics.daily import stage_counts
 from lanegauge.operators.once import with_column_once
@@ -23,6 +25,40 @@ _STAGE_VOLUMES = {
 }
 
 
+def scope_exclusions(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per table, reason and seller, the rows and parcels that the scope rules leave out.
+
+    A row counts under the first reason that applies. The ``unknown_`` reasons are missing values,
+    which are dropped along with the listed codes. The two about the shipment type only keep a row
+    out of the pickup stage.
+    """
+
+    def left_out(
+        table: str, sellers: Sequence[str], column: str, codes: Sequence[str]
+    ) -> DataFrame:
+        seller, code = F.col("seller_type"), F.col(column)
+        reason = (
+            F.when(seller.isNull(), "unknown_seller")
+            .when(seller.isin(*sellers), "excluded_seller")
+            .when(code.isNull(), f"unknown_{column}")
+            .when(in_any_case(code, codes), f"excluded_{column}")
+        )
+        return sources.by_name()[table].select(
+            F.lit(table).alias("table_name"), reason.alias("reason"), seller, "tracking_id"
+        )
+
+    shipments = left_out("shipments", rules.excluded_sellers, "shipment_type", rules.reverse_types)
+    tasks = left_out(
+        "tasks", rules.excluded_task_sellers, "facility_type", rules.excluded_facilities
+    )
+    return (
+        shipments.unionByName(tasks)
+        .where(F.col("reason").isNotNull())
+        .groupBy("table_name", "reason", "seller_type")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("tracking_id").alias("parcels"))
+    )
+
+
 def stitch_losses(sources: Sources, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per stage and day, the volume that reaches the daily metrics and the volume that does not.
 

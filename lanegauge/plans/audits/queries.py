@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanegauge.audits import losses, source_rows
-from lanegauge.plans.settings import AS_OF
+from lanegauge.audits import figures, losses, source_rows
+from lanegauge.plans.reports.queries import metrics_load
+from lanegauge.plans.settings import AS_OF, LAST_REPORTED_DAY
 from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_sources, read_table
 
@@ -48,3 +49,18 @@ def metrics_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading drops or reads as 0, per column and cause; dropped rows go to quarantine."""
     stored = read_table(spark, data_dir, "metric_rows")
     return losses.load_losses(stored, work_folder(spark, "quarantine"))
+
+
+def scope_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and parcels that each scope rule keeps out of the metrics, per seller."""
+    return losses.scope_exclusions(read_sources(spark, data_dir))
+
+
+def impossible_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rate and seller, the stored rows in which the part is larger than the whole."""
+    return figures.impossible_figures(metrics_load(spark, data_dir))
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that are missing from lanes that had reported daily."""
+    return figures.reporting_gaps(metrics_load(spark, data_dir), LAST_REPORTED_DAY)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanegauge.jobs import by_day, intake, refresh
 from lanegauge.period import Period
 from lanegauge.plans.metrics.queries import daily_metrics
 from lanegauge.plans.reports.queries import metrics_load
 from lanegauge.plans.settings import AS_OF, AS_OF_AFTER_UPDATES, BACKFILL, BACKFILL_BEFORE_STOP
+from lanegauge.reports.cleaning import clean_metrics
+from lanegauge.reports.overview import dataset_profile
 from lanegauge.sources.dataset import MetricsDataset
 from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_sources, read_table
@@ -26,6 +30,22 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.read()
 
 
+def refresh_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's size when published, with the uploads, and once a refresh has erased them."""
+    sources = read_sources(spark, data_dir)
+    dataset = MetricsDataset(spark, work_folder(spark, "published"))
+
+    def size(step: str) -> DataFrame:
+        return dataset_profile(clean_metrics(dataset.read())).select(F.lit(step).alias("step"), "*")
+
+    refresh.refresh_metrics(sources, dataset, AS_OF)
+    published = size("published")
+    intake.append_uploads(dataset, read_table(spark, data_dir, "uploads"))
+    appended = size("appended")
+    refresh.refresh_metrics(sources, dataset, AS_OF)
+    return reduce(DataFrame.unionByName, [published, appended, size("refreshed")])
+
+
 def dated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots stored after publishing three days in turn, the last of them twice."""
     sources = read_sources(spark, data_dir)

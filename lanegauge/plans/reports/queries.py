@@ -62,6 +62,11 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.dataset_profile(metrics_load(spark, data_dir))
 
 
+def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date range that the drill-down starts with."""
+    return overview.date_bounds(metrics_load(spark, data_dir), AS_OF)
+
+
 def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers, cities and dates that the dataset holds, with their numbers of rows."""
     return overview.dimension_members(metrics_load(spark, data_dir))
@@ -137,6 +142,13 @@ def seller_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(report, "city_breakdown", DRILL_SELLER)
 
 
+def seller_city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One seller's cities that match a search, as they are shown: display text beside grades."""
+    metrics = _drill_range(spark, data_dir, DRILL_SELLER)
+    matches = drilldown.seller_city_breakdown(metrics, DRILL_SELLER, settings.CITY_SEARCH)
+    return presentation.scorecard(matches)
+
+
 def seller_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lane's daily volume and four rates; also exported as CSV."""
     metrics = _drill_range(spark, data_dir, DRILL_SELLER, DRILL_CITY)

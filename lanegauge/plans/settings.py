@@ -17,6 +17,7 @@ DRILL_CITY = "METRO"
 DRILL_FROM = date(2023, 12, 16)
 DRILL_TO = date(2024, 1, 14)
 
+LAST_REPORTED_DAY = date(2024, 1, 28)
 FORTNIGHT_BEFORE = Period.between(20240101, 20240114)
 FORTNIGHT_AFTER = Period.between(20240115, 20240128)
 

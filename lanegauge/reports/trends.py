@@ -18,13 +18,13 @@ from lanegauge.reports.rollup import OVERALL_RATES, ROLLED_MEASURES, rate_column
 _CITY = "destination_city"
 
 
-def daily_totals(metrics: DataFrame, member: str) -> DataFrame:
-    """The summed measures per known ``member`` and ``report_day``; unreal dates are left out."""
+def daily_totals(metrics: DataFrame, *keys: str) -> DataFrame:
+    """The summed measures per known ``keys`` and ``report_day``; unreal dates are left out."""
     return (
-        with_known(metrics, [member])
-        .groupBy(member, F.col("reporting_date").try_cast("int").alias("day_key"))
+        with_known(metrics, keys)
+        .groupBy(*keys, F.col("reporting_date").try_cast("int").alias("day_key"))
         .agg(*sums(ROLLED_MEASURES))
-        .select(member, key_date(F.col("day_key")).alias("report_day"), *ROLLED_MEASURES)
+        .select(*keys, key_date(F.col("day_key")).alias("report_day"), *ROLLED_MEASURES)
         .where(F.col("report_day").isNotNull())
     )
 
