@@ -98,7 +98,7 @@ def load_losses(stored: DataFrame, quarantine: str) -> DataFrame:
     stored.where(~kept).write.parquet(quarantine)
 
     name, cell = F.col("column_name"), F.col("cell")
-    is_measure, number = name.isin(*MEASURES), parse_number(cell)
+    is_measure, number = name.isin(*MEASURES), parse_number("cell")
     issue = (
         F.when(~F.col("kept"), F.when(name == "reporting_date", "dropped"))
         .when(null_if_missing(cell).isNull(), "missing")

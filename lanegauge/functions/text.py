@@ -37,6 +37,7 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+_LARGEST_DOUBLE = f"{sys.float_info.max}D"
 _SHORT_INTEGER = r"\A[0-9]{1,9}\z"
 _DECIMAL = (
     r"\A\p{IsWhite_Space}*+"
@@ -55,15 +56,19 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def parse_number(text: Column) -> Column:
-    """A finite decimal number with optional sign, fraction and exponent; otherwise null.
+def parse_number(column: str) -> Column:
+    """A text column as a finite decimal with optional sign, fraction and exponent; else null.
 
-    A plain cast is too generous: it also accepts ``12d``, ``0x1p3``, ``inf`` and ``NaN``.
+    A plain cast is too generous: it also accepts ``12d``, ``0x1p3``, ``inf`` and ``NaN``. Every
+    report builds this for seventeen columns, so it is SQL text, which takes one call to the JVM.
     """
     # A cast that fails costs an exception, so only text that is known to be a number is cast.
-    number = F.when(text.rlike(_SHORT_INTEGER), text.try_cast("int").cast("double")).when(
-        text.rlike(_DECIMAL), F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    )
+    number = f"""CASE
+        WHEN `{column}` RLIKE r'{_SHORT_INTEGER}' THEN double(try_cast(`{column}` AS int))
+        WHEN `{column}` RLIKE r'{_DECIMAL}'
+            THEN try_cast(regexp_extract(`{column}`, r'{_DECIMAL}', 1) AS double)
+    END"""
     # Testing both bounds also makes the parse a common subexpression, which Spark compiles as a
     # method of its own. Seventeen inlined copies would be too large for the JVM to optimise.
-    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
+    finite = f"{number} >= -{_LARGEST_DOUBLE} AND {number} <= {_LARGEST_DOUBLE}"
+    return F.expr(f"CASE WHEN {finite} THEN {number} END")

@@ -55,7 +55,7 @@ def clean_metrics(
 
     def measure(name: str) -> Column:
         if types[name] == "string":
-            return F.coalesce(parse_number(F.col(name)), zero)
+            return F.coalesce(parse_number(name), zero)
         return F.coalesce(F.nanvl(F.col(name).cast("double"), zero), zero)
 
     kept = only_members(stored, seller, city).where(has_date_shape(day))
