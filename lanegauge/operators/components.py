@@ -4,13 +4,14 @@ After Boegeholz, Brand and Todor, "In-database connected component analysis" (IC
 pass every node merges into the member of its neighbourhood with the smallest hash, which shrinks
 any graph by a constant factor on average. Even one long chain therefore takes logarithmically
 many passes, each cheaper than the last, and no neighbourhood is ever collected.
+
+Stars and cliques, the usual shapes, collapse at once if the smallest id leads instead. So ids
+lead for as long as that halves the links, and hashes from then on.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.sources.scratch import materialize
@@ -23,13 +24,15 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     partition of a node with very many links or members.
     """
     edges = _simple_graph(links.select(F.col(one_end).alias("a"), F.col(other_end).alias("b")))
-    merges = []
-    for seed in count():
-        if merges and edges.isEmpty():
-            break
-        merge = materialize(_choose_leaders(edges, seed))
+    merges, left, by_id = [], edges.count(), True
+    while left or not merges:
+        merge = materialize(_choose_leaders(edges, None if by_id else len(merges)))
         merges.append(merge)
         edges = _simple_graph(_follow(_follow(edges, "a", merge), "b", merge))
+        before, left = left, edges.count()
+        by_id = by_id and 2 * left <= before
+    if len(merges) == 1:
+        return merges[0].select("node", F.col("leader").alias("component"))
 
     # Composed from the last and smallest merge backwards, so the joins add up to linear size.
     labels = merges.pop()
@@ -45,14 +48,18 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("a < b").distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: itself or a neighbour, whichever has the smallest hash."""
-    a, b, salt = F.col("a"), F.col("b"), F.lit(seed)
-    favourite = F.when(F.xxhash64(salt, a) < F.xxhash64(salt, b), a).otherwise(b)
+def _choose_leaders(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each node's ``leader``: itself or a neighbour, by smallest hash, or id without a seed."""
+
+    def rank(node: Column) -> Column:
+        return node if seed is None else F.xxhash64(F.lit(seed), node)
+
+    a, b = F.col("a"), F.col("b")
+    favourite = F.when(rank(a) < rank(b), a).otherwise(b)
     return (
         edges.select(F.explode(F.array(a, b)).alias("node"), favourite.alias("favourite"))
         .groupBy("node")
-        .agg(F.min_by("favourite", F.xxhash64(salt, "favourite")).alias("leader"))
+        .agg(F.min_by("favourite", rank(F.col("favourite"))).alias("leader"))
     )
 
 

@@ -81,8 +81,6 @@ def first_after(value: Column) -> Running:
 
 def running(rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running columns over all rows, ascending by ``order``, which must leave no ties."""
-    if fits_one_task(rows):
-        return _in_windows(rows, [], order, columns)
     return _in_blocks(rows, [], order, columns)
 
 
