@@ -10,24 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from lanegauge.llm.text_signals import FEATURE_SLOTS, LABELLERS, Signals, read_ballots
+from lanegauge.llm.text_signals import FEATURE_SLOTS, Signals, read_ballots
 from lanegauge.llm.words import portions
 from lanegauge.sources.scratch import materialize
 
 # Before it has seen any votes, the label model holds each rule to be right in 19 of 20 cases.
 _PRIOR_RIGHT, _PRIOR_WRONG = 19, 1
 _EM_PASSES = 200
-_EXAMPLES_PER_TASK = 2500
+
+# Stochastic gradient descent. No feature vector is longer than 2, so this step is always stable.
+_STEPS, _EXAMPLES_PER_STEP = 1500, 128
+_STEP_SIZE, _MOMENTUM, _WEIGHT_DECAY = 1.5, 0.9, 1e-4
 
 
 @dataclass(frozen=True)
@@ -88,12 +89,14 @@ class QualityScorer:
         return quality(text)
 
 
-def fit_quality_scorer(docs: DataFrame, sample_rows: int = 20_000) -> QualityScorer:
+def fit_quality_scorer(
+    docs: DataFrame, sample_rows: int = 10_000, sample_bytes: int = 32 * 1024**2
+) -> QualityScorer:
     """Learn from the ``text`` of ``docs`` alone.
 
     The label model counts the votes on all rows, repeated ones too. The scorer is trained on at
-    most ``sample_rows`` distinct texts, chosen by hash. Without any words to learn from, it
-    gives every text an even chance.
+    most ``sample_rows`` distinct texts, drawn by hash until they reach ``sample_bytes``. Without
+    any words to learn from, it gives every text an even chance.
     """
 
     @F.arrow_udf("bigint")
@@ -101,27 +104,23 @@ def fit_quality_scorer(docs: DataFrame, sample_rows: int = 20_000) -> QualitySco
         return pa.array(np.concatenate([Signals(texts[it]).ballots() for it in portions(texts)]))
 
     texts = docs.select("text", F.xxhash64("text").alias("lot")).where(F.col("text").rlike(r"\S"))
-    voted = materialize(texts.select("lot", ballot("text").alias("ballot")))
+    size = F.octet_length("text").alias("size")
+    voted = materialize(texts.select("lot", size, ballot("text").alias("ballot")))
     # There are at most three to the power of the number of rules different ballots.
     tally = voted.groupBy("ballot").count().toArrow().sort_by("ballot")
     model = LabelModel.fit(read_ballots(tally["ballot"].to_numpy()), tally["count"].to_numpy())
     if not len(tally):
         return QualityScorer(np.zeros(FEATURE_SLOTS), 0.0, model)
 
-    drawn = voted.select("lot").distinct().orderBy("lot").limit(sample_rows)
-    last_lot, n_drawn = drawn.agg(F.max("lot"), F.count("*")).first()
-    sample = texts.where(F.col("lot") <= last_lot).select("text").distinct()
-    examples = materialize(_examples(sample, model)).coalesce(n_drawn // _EXAMPLES_PER_TASK + 1)
-    # A soft label is the same example as good and as bad, weighted by the two probabilities.
-    both_ways = F.stack(F.lit(2), F.lit(1.0), "good", F.lit(0.0), 1 - F.col("good"))
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4
-    ).fit(examples.select("features", both_ways.alias("label", "weight")))
-    return QualityScorer(fitted.coefficients.toArray(), fitted.intercept, model)
+    drawn = voted.select("lot", "size").distinct().orderBy("lot").limit(sample_rows).toArrow()
+    enough = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), sample_bytes)
+    last_lot = drawn["lot"][min(enough, len(drawn) - 1)].as_py()
+    examples = _examples(texts.where(F.col("lot") <= last_lot).distinct(), model)
+    return QualityScorer(*_logistic_regression(examples.toArrow().sort_by("lot")), model)
 
 
 def score_quality(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Each row's ``doc_id``, its ``score`` by a scorer fitted on ``docs``, and if it is ``kept``."""
+    """Each row's ``doc_id``, ``score`` and whether it is ``kept``, by a scorer fitted on them."""
     scored = docs.select("doc_id", fit_quality_scorer(docs).score("text").alias("score"))
     return scored.withColumn("kept", F.col("score") >= min_score)
 
@@ -132,29 +131,45 @@ def drop_low_quality(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def _examples(sample: DataFrame, model: LabelModel) -> DataFrame:
-    """Each text's sparse ``features``, and the probability that it is ``good``."""
-    vector_type = to_arrow_type(VectorUDT.sqlType())
+    """Each text's sparse features, and the probability that it is ``good``."""
 
-    def of_some(texts: pa.Array) -> pa.RecordBatch:
-        signals = Signals(texts)
+    def of_some(rows: pa.RecordBatch) -> pa.RecordBatch:
+        signals = Signals(rows["text"])
         places = signals.words.owners * FEATURE_SLOTS + np.vstack(signals.feature_slots())
         places, counts = np.unique(places, return_counts=True)
         owners, slots = np.divmod(places, FEATURE_SLOTS)
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
-        fields = [
-            np.zeros(len(texts), np.int8),
-            np.full(len(texts), FEATURE_SLOTS, np.int32),
-            pa.ListArray.from_arrays(bounds, slots.astype(np.int32)),
-            pa.ListArray.from_arrays(bounds, counts * signals.word_weights()[owners]),
-        ]
-        features = pa.StructArray.from_arrays(fields, vector_type.names).cast(vector_type)
-        good = model.posterior(read_ballots(signals.ballots()))
-        return pa.record_batch({"features": features, "good": good})
+        bounds = np.searchsorted(owners, np.arange(len(rows) + 1)).astype(np.int32)
+        values = counts * signals.word_weights()[owners]
+        return pa.record_batch(
+            {
+                "lot": rows["lot"],
+                "slots": pa.ListArray.from_arrays(bounds, slots.astype(np.int32)),
+                "values": pa.ListArray.from_arrays(bounds, values.astype(np.float32)),
+                "good": model.posterior(read_ballots(signals.ballots())),
+            }
+        )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (of_some(rows["text"][some]) for rows in batches for some in portions(rows["text"]))
-
-    return sample.mapInArrow(describe, StructType().add("features", VectorUDT()).add("good", "double"))
+        return (of_some(rows[some]) for rows in batches for some in portions(rows["text"]))
+
+    schema = "lot bigint, slots array<int>, values array<float>, good double"
+    return sample.mapInArrow(describe, schema)
+
+
+def _logistic_regression(examples: pa.Table) -> tuple[np.ndarray, float]:
+    """The weights and the intercept that best predict the examples' soft labels."""
+    weights, velocity = np.zeros((2, FEATURE_SLOTS + 1))
+    for batch in islice(cycle(examples.to_batches(_EXAMPLES_PER_STEP)), _STEPS):
+        owners = pc.list_parent_indices(batch["slots"]).to_numpy()
+        slots, values = (batch[name].flatten().to_numpy() for name in ("slots", "values"))
+        odds = np.bincount(owners, weights[slots] * values) + weights[-1]
+        errors = (_logistic(odds) - batch["good"].to_numpy()) / _EXAMPLES_PER_STEP
+        gradient = np.bincount(slots, errors[owners] * values, len(weights))
+        gradient += _WEIGHT_DECAY * weights
+        gradient[-1] = errors.sum()
+        velocity = _MOMENTUM * velocity - _STEP_SIZE * gradient
+        weights += velocity
+    return weights[:-1], float(weights[-1])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
