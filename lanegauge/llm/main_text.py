@@ -90,7 +90,7 @@ def main_text(page: str) -> str:
 
     content = list(_within(nodes, parts.__contains__))
     around_prose = _around(
-        node for node in content if node.pieces and not node.links and node.parent.tag == "p"
+        run for run in content if run.pieces and run.links < 2 and run.parent.tag in ("h1", "p")
     )
     lists = set(_within(content, lambda node: is_link_list(node) and node not in around_prose))
     lines = (" ".join("".join(node.pieces).split()) for node in content if node not in lists)
