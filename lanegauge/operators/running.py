@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanegauge.operators.skew import fits_one_task, is_among
+from lanegauge.operators.skew import is_among
 from lanegauge.sources.scratch import materialize
 
 
@@ -100,9 +100,6 @@ def with_rank(rows: DataFrame, by: Column, name: str, dense: bool = False) -> Da
 
     A rank counts the rows before it, or the distinct values before it if ``dense``.
     """
-    if fits_one_task(rows):
-        rank = F.dense_rank() if dense else F.rank()
-        return rows.withColumn(name, rank.over(Window.orderBy(by)).cast("bigint"))
     # Kept once, since a floating-point sum need not come out alike when it is computed again.
     valued = materialize(rows.withColumn("_value", by))
     ties = valued.groupBy("_value").count()

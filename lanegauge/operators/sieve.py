@@ -47,9 +47,9 @@ def _sift(rows: DataFrame, keys: DataFrame, on: Key, how: str) -> DataFrame:
     hashed = F.xxhash64(*on)
     slot = F.shiftrightunsigned(hashed, 64 - _SLOT_BITS)
     bits = reduce(Column.bitwiseOR, (_bit(hashed, number) for number in range(_BITS_PER_KEY)))
-    words = keys.groupBy(slot.alias("_sieve_slot")).agg(F.bit_or(bits).alias("_sieve_word"))
-    all_set = bits.bitwiseAND(F.bitwise_not("_sieve_word")) == 0
-    return rows.join(F.broadcast(words), (slot == F.col("_sieve_slot")) & all_set, how)
+    words = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word"))
+    all_set = bits.bitwiseAND(F.bitwise_not(words["_word"])) == 0
+    return rows.join(F.broadcast(words), (slot == words["_slot"]) & all_set, how)
 
 
 def _bit(hashed: Column, number: int) -> Column:

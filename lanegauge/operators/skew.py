@@ -8,22 +8,24 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanegauge.sources.scratch import materialize
+
 SALT = "_salt"
 
-_MOST_HOT_VALUES = 1000
 _SKETCH_MERGE_GROUPS = 256
+# With more salts than partitions, hashing leaves no partition much fuller than the others.
+_SALTS_PER_PARTITION = 4
+# Keys with some sixty rows or more stand out in this sample. Fewer rows overload no task.
+_SAMPLED_SHARE = 1 / 8
+_LEAST_SIGHTINGS = 8
 
 
-def fits_one_task(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether all that ``rows`` reads is known to be small enough for Spark to broadcast.
-
-    Such input cannot overload a task however skewed it is, so precautions can be skipped. Input
-    of unknown size never qualifies. ``copies`` allows for a later join that multiplies the rows.
-    """
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is known to be below the session's broadcast threshold."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size * copies <= settings.autoBroadcastJoinThreshold()
+    return size <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -65,20 +67,36 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
     )
 
 
-def hot_values(rows: DataFrame, key: str, with_null: bool = True, copies: int = 1) -> list[Any]:
+def hot_values(rows: DataFrame, key: str, with_null: bool = True) -> list[Any]:
     """The values of ``key`` that would overload a shuffle partition; null may be one of them.
 
-    A value is hot when it alone holds half of a partition's fair share of the rows, so the list
-    is short by construction. It only steers how work is spread, never what the result is, and
-    input that ``fits_one_task`` is not even looked at.
+    A value is hot when it alone holds half of a partition's fair share of the rows, so there are
+    at most four per partition. The list only steers how work is spread, never what the result is.
     """
-    if fits_one_task(rows, copies):
-        return []
-    share = 1 / min(2 * shuffle_partitions(rows), _MOST_HOT_VALUES)
+    share = 1 / (2 * shuffle_partitions(rows))
     found = frequent_values(rows, F.col(key), share, share / 2).collect()
     return [row.value for row in found if with_null or row.value is not None]
 
 
+def heavy_values(facts: DataFrame, lookup: DataFrame, key: str) -> list[Any]:
+    """The values of ``key`` that are hot once each fact is repeated for its distinct lookup rows.
+
+    Adaptive execution cannot see these, since it measures a join's input and not its output. They
+    can be far too rare for a sketch, so a sample is counted. Like ``hot_values``, this only steers.
+    """
+    sample = facts.select(key).sample(_SAMPLED_SHARE, seed=0)
+    repeated = sample.groupBy(key).count().where(F.col("count") >= _LEAST_SIGHTINGS)
+    if repeated.isEmpty():
+        return []
+    repeated = materialize(repeated)
+    matched = lookup.join(repeated, key, "left_semi").distinct()
+    fan_out = matched.groupBy(key).agg(F.count("*").alias("copies"))
+    load = F.col("count") * F.coalesce("copies", F.lit(1))
+    half_a_share = sample.count() / (2 * shuffle_partitions(facts))
+    heavy = repeated.join(fan_out, key, "left").where(load >= half_a_share)
+    return [value for (value,) in heavy.select(key).collect()]
+
+
 def is_among(key: str, values: Sequence[Any]) -> Column:
     """Membership that is never null, and in which null is a value like any other."""
     column = F.col(key)
@@ -101,14 +119,14 @@ def salted_join(
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     is not so when the lookup has just been aggregated by the join key. Here a hot key's facts
-    are salted with the number of the partition they come from, which a retried task repeats, and
+    are salted with a hash of their values and their partition, which a retried task repeats, and
     only the hot keys' lookup rows are copied. ``hot`` defaults to the hot values of ``facts``.
 
     A lookup whose input is below the broadcast threshold is broadcast, and needs no salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how}")
-    if fits_one_task(lookup):
+    if fits_a_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     if hot is None:
         hot = hot_values(facts, key)
@@ -117,9 +135,19 @@ def salted_join(
     return salt(facts, key, hot).join(copy_per_salt(lookup, key, hot), [key, SALT], how).drop(SALT)
 
 
+def fan_out_join(facts: DataFrame, lookup: DataFrame, key: str, heavy: Sequence[Any]) -> DataFrame:
+    """A left join in which all tasks share the copying of the facts with ``heavy`` keys."""
+    if not heavy:
+        return facts.join(lookup, key, "left")
+    # A stated number of partitions keeps adaptive execution from merging them as too small.
+    spread = salt(facts, key, heavy).repartition(shuffle_partitions(facts), key, SALT)
+    return spread.join(copy_per_salt(lookup, key, heavy), [key, SALT], "left").drop(SALT)
+
+
 def salt(facts: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
     """The large side of a salted join."""
-    return facts.withColumn(SALT, F.spark_partition_id() % _salts(facts, key, hot))
+    lot = F.xxhash64(*facts.columns, F.spark_partition_id())
+    return facts.withColumn(SALT, F.pmod(lot, _salts(facts, key, hot)).cast("int"))
 
 
 def copy_per_salt(lookup: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
@@ -128,4 +156,4 @@ def copy_per_salt(lookup: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
 
 
 def _salts(rows: DataFrame, key: str, hot: Sequence[Any]) -> Column:
-    return F.when(is_among(key, hot), shuffle_partitions(rows)).otherwise(1)
+    return F.when(is_among(key, hot), _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)

@@ -225,6 +225,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(result: DataFrame, kind: str | tuple, metric: str) -> list[tuple[str, int]]:
+    """Run a query, and return the description and one metric of each plan node of a kind."""
+
+    def walk(node: Any) -> Iterator[tuple[str, int]]:
+        name = node.nodeName()
+        if name.startswith(kind):
+            yield node.simpleString(100), node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(node.plan())
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
 def files_under(folder: Path | str) -> dict[str, int]:
     """Every file below a folder with the time it was last written."""
     return {

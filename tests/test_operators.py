@@ -12,7 +12,8 @@ from lanegauge.operators.compare import row_changes, snapshot_changed, unambiguo
 from lanegauge.operators.components import connected_components
 from lanegauge.operators.distinct_counts import count_distinct_where
 from lanegauge.operators.range_sums import sums_between
-from lanegauge.operators.skew import SALT, fits_one_task, hot_values, salt, salted_join
+from lanegauge.operators.sieve import possibly_among, without_keys
+from lanegauge.operators.skew import SALT, fits_a_broadcast, hot_values, salt, salted_join
 from tests.brute_force import components
 from tests.support import frame, rows, settings, sort_rows
 
@@ -51,14 +52,14 @@ def test_distinct_counts_equal_sparks_own(skewed):
     assert rows(counts) == rows(expected)
 
 
-def test_only_input_of_known_small_size_fits_one_task(spark):
-    assert fits_one_task(spark.range(10))
-    assert not fits_one_task(spark.range(10**9).groupBy().count())
-    assert not fits_one_task(spark.createDataFrame([(1,)], "id int"))
+def test_only_input_of_known_small_size_fits_a_broadcast(spark):
+    assert fits_a_broadcast(spark.range(10))
+    assert not fits_a_broadcast(spark.range(10**9).groupBy().count())
+    assert not fits_a_broadcast(spark.createDataFrame([(1,)], "id int"))
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_hot_values_are_found(spark, as_if_large, skewed, adaptive):
+def test_hot_values_are_found(spark, skewed, adaptive):
     with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
         assert set(hot_values(skewed, "key")) == {"hot", None}
         assert hot_values(skewed, "key", with_null=False) == ["hot"]
@@ -66,9 +67,25 @@ def test_hot_values_are_found(spark, as_if_large, skewed, adaptive):
         assert hot_values(skewed.where("id < 0"), "key") == []
 
 
+def test_the_share_that_makes_a_key_hot_follows_the_partitions(spark):
+    keys = spark.range(60_000).selectExpr("if(id < 20, -1, id) AS key")
+    assert hot_values(keys, "key") == []
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        assert hot_values(keys, "key") == [-1]
+
+
+def test_the_sieve_keeps_every_match_and_few_others(skewed):
+    keys = skewed.where("id < 40").select("key")
+    wanted = {key for (key,) in keys.collect()}
+    matches = {row for row in rows(skewed) if row[0] in wanted}
+    sifted = set(rows(possibly_among(skewed, keys, ["key"])))
+    assert matches <= sifted and len(sifted - matches) < 10
+    assert set(rows(without_keys(skewed, keys, ["key"]))) == set(rows(skewed)) - matches
+
+
 def test_salting_spreads_hot_keys_only(skewed):
     salts = salt(skewed, "key", ["hot", None]).groupBy("key").agg(F.count_distinct(SALT).alias("n"))
-    assert rows(salts.where("n > 1")) == [(None, 8), ("hot", 8)]
+    assert rows(salts.where("n > 1")) == [(None, 32), ("hot", 32)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -108,7 +125,7 @@ def test_running_columns_per_key(spark, hot):
     assert rows(found) == sort_rows(expected(*row) for row in data)
 
 
-def test_running_total_over_a_whole_table(spark, either_size):
+def test_running_total_over_a_whole_table(spark):
     found = running.running(spark.range(500), ["id"], total=running.sum_before(F.col("id")))
     assert rows(found) == [(n, sum(range(n))) for n in range(500)]
 
