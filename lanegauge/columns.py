@@ -29,6 +29,8 @@ FILE_HEADER = (
 METRIC_COLUMNS = tuple(name.lower() for name in FILE_HEADER)
 KEYS = METRIC_COLUMNS[:4]
 MEASURES = METRIC_COLUMNS[4:]
+CONVERSION_MEASURES = MEASURES[:3]
+ATTEMPT_MEASURES = MEASURES[8:14]
 
 # A lane is one seller's traffic to one city.
 LANE = ("seller_type", "destination_city")

@@ -7,57 +7,84 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.columns import KEYS
+from lanegauge.columns import ATTEMPT_MEASURES, KEYS
 from lanegauge.functions.logic import any_of
 from lanegauge.functions.totals import sums
-from lanegauge.metrics.scope import attach_task_city, reported_tasks
+from lanegauge.metrics.scope import reported_tasks
 from lanegauge.metrics.stages import attempt_stage
-from lanegauge.operators.skew import hot_values, is_among
+from lanegauge.operators.distinct_counts import count_distinct_where
+from lanegauge.operators.skew import fan_out_join, heavy_values, is_among
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources.scratch import materialize
 
-# Only the order of magnitude matters: it decides from what size on hot ids are looked for.
-CITIES_OF_A_PLACEHOLDER = 100
+# Task rows that agree in these are the same attempt in any city that they share.
+ATTEMPT = ("reporting_date", "seller_type", "payment_type", "attempt_key")
 
 
-def count_attempts(tasks: DataFrame, bridge: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The attempt stage: each reported task counts in every city that the bridge gives its parcel.
+def count_attempts(tasks: DataFrame, cities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The attempt stage: each reported task counts in every city of its parcel.
+
+    ``cities`` pairs tracking ids with cities. It may repeat pairs and cover all history.
+    """
+    return count_marks(attempt_marks(tasks, rules), cities)
+
+
+def attempt_marks(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each reported task with, for each of the stage's counts, whether it qualifies."""
+    stage = attempt_stage(rules)
+    marks = (test.alias(name) for name, test in stage.distinct_counts.items())
+    return stage.dated(reported_tasks(tasks, rules)).select(*ATTEMPT, "tracking_id", *marks)
+
+
+def count_marks(marks: DataFrame, cities: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Count the distinct marked attempts per ``keys``, one of which is the city.
 
     A placeholder tracking id can hold a large share of the tasks and lead to every city. Its tasks
     are not copied to each of them: its attempts are counted first, and the counts are copied.
     """
-    stage, reported = attempt_stage(rules), reported_tasks(tasks, rules)
-    hot = hot_values(tasks, "tracking_id", with_null=False, copies=CITIES_OF_A_PLACEHOLDER)
-    if not hot:
-        return stage.count(attach_task_city(reported, bridge))
-
-    ordinary, bulk = _set_apart(reported, hot)
-    by_parcel = ["tracking_id" if key == "destination_city" else key for key in KEYS]
-    cities_of_hot_ids = bridge.where(is_among("tracking_id", hot))
-    bulk_counts = attach_task_city(stage.count(bulk, by_parcel), cities_of_hot_ids)
+    heavy = heavy_values(marks, cities, "tracking_id")
+    if not heavy:
+        return _count(_in_cities(marks, cities), keys)
+
+    is_heavy = is_among("tracking_id", heavy)
+    many_cities = materialize(cities.where(is_heavy).distinct())
+
+    def copied(rows: DataFrame) -> DataFrame:
+        return fan_out_join(rows, many_cities, "tracking_id", heavy)
+
+    bulk, contested = marks.where(is_heavy), _contested_keys(marks, heavy)
+    one_by_one = _in_cities(marks.where(~is_heavy), cities.where(~is_heavy)).unionByName(
+        copied(bulk.join(contested, "attempt_key", "left_semi"))
+    )
+    by_parcel = ["tracking_id" if key == "destination_city" else key for key in keys]
+    bulk_counts = copied(_count(bulk.join(contested, "attempt_key", "left_anti"), by_parcel))
     return (
-        stage.count(attach_task_city(ordinary, bridge))
+        _count(one_by_one, keys)
         .unionByName(bulk_counts.drop("tracking_id"))
-        .groupBy(*KEYS)
-        .agg(*sums(stage.measures))
+        .groupBy(*keys)
+        .agg(*sums(ATTEMPT_MEASURES))
     )
 
 
-def _set_apart(tasks: DataFrame, hot: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split tasks into ordinary ones and those of hot ids, with no attempt key on both sides.
+def _in_cities(marks: DataFrame, cities: DataFrame) -> DataFrame:
+    """Join the marks to their cities. The rest of history is dropped before it is deduplicated."""
+    bridge = cities.join(marks.select("tracking_id"), "tracking_id", "left_semi").distinct()
+    return marks.join(bridge, "tracking_id", "left")
+
+
+def _count(marks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    qualifies = {name: F.col(name) for name in ATTEMPT_MEASURES}
+    return count_distinct_where(marks, keys, "attempt_key", qualifies)
 
-    An attempt of a hot id stays with the ordinary ones if another id spells the same key, since
-    the two count once in a city that they share.
+
+def _contested_keys(marks: DataFrame, heavy: Sequence[str | None]) -> DataFrame:
+    """The attempt keys that begin with a heavy id but belong to a longer or shorter one.
+
+    The heavy id may spell them too, and the two attempts then count once in a city that they share.
     """
-    key, parcel, is_hot = F.col("attempt_key"), F.col("tracking_id"), is_among("tracking_id", hot)
-    # The key begins with a hot id, but belongs to a longer or shorter one.
+    key, ids = F.col("attempt_key"), [value for value in heavy if value is not None]
     may_collide = any_of(
-        F.substring(key, 1, length).isin(hot) & (F.length(parcel) != length)
-        for length in sorted(set(map(len, hot)))
-    )
-    contested = materialize(tasks.where(may_collide).select(key).distinct())
-    of_hot_ids = tasks.where(is_hot)
-    return (
-        tasks.where(~is_hot).unionByName(of_hot_ids.join(contested, "attempt_key", "left_semi")),
-        of_hot_ids.join(contested, "attempt_key", "left_anti"),
+        F.substring(key, 1, length).isin(ids) & (F.length("tracking_id") != length)
+        for length in sorted(set(map(len, ids)))
     )
+    return materialize(marks.where(may_collide & key.isNotNull()).select(key).distinct())

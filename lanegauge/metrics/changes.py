@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +27,9 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_winners(
-    shipments: DataFrame, winners: DataFrame, hot: Sequence[str | None] | None = None
-) -> DataFrame:
-    """Replace all rows of each parcel in ``winners`` with its new row, or with none if deleted.
-
-    Passing the ``hot`` tracking ids, where they are known, saves the pass that finds them.
-    """
-    changed = winners.select("tracking_id")
-    untouched = salted_join(shipments, changed, "tracking_id", "left_anti", hot)
+def apply_winners(shipments: DataFrame, winners: DataFrame) -> DataFrame:
+    """Replace all rows of each parcel in ``winners`` with its new row, or with none if deleted."""
+    untouched = salted_join(shipments, winners.select("tracking_id"), "tracking_id", "left_anti")
     upserted = winners.where(~is_delete())
     return untouched.select(*SHIPMENT_COLUMNS).unionByName(upserted.select(*SHIPMENT_COLUMNS))
 

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.columns import KEYS, MEASURES
+from lanegauge.columns import CONVERSION_MEASURES, KEYS, MEASURES
 from lanegauge.functions.logic import any_of
 from lanegauge.metrics import scope, stages
 from lanegauge.metrics.attempt_counts import count_attempts
@@ -21,8 +21,6 @@ from lanegauge.period import Period
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources.tables import Sources
 
-_CONVERSION_MEASURES = ("phin", "conv_num", "zero_attempt_num")
-
 
 def daily_metrics(
     sources: Sources,
@@ -44,7 +42,7 @@ def daily_metrics(
         *KEYS,
         *(
             name
-            if name in _CONVERSION_MEASURES
+            if name in CONVERSION_MEASURES
             else f"CASE WHEN destination_city IS NOT NULL THEN {name} END AS {name}"
             for name in MEASURES
         ),
@@ -67,13 +65,11 @@ def stage_counts(
 ) -> DataFrame:
     """Every key that any stage has in the period, with null counts for the stages that lack it."""
     period = Period.rolling_window(as_of) if period is None else period
-    shipments = scope.shipments_to_count(
-        sources.shipments.where(_has_milestone_in(period)), sources.geo, rules
-    )
     if bridge is None:
-        bridge = scope.shipment_city_bridge(sources.shipments, sources.geo, rules)
+        bridge = scope.shipment_cities(sources.shipments, sources.geo, rules)
     tasks = sources.tasks.where(period.holds(F.col("task_date_key")))
-    parcels = _count_together(shipments, shipment_stages(as_of, rules), period)
+    counted = shipment_stages(as_of, rules)
+    parcels = _count_together(shipment_events(sources, counted, period, rules), counted)
     attempts = count_attempts(tasks, bridge, rules)
     return (
         parcels.unionByName(attempts, allowMissingColumns=True)
@@ -92,49 +88,59 @@ def shipment_stages(as_of: date, rules: Rules) -> list[stages.Stage]:
     ]
 
 
-def _has_milestone_in(period: Period) -> Column:
-    """A coarse filter on stored columns, which drops older history right at the scan.
+def shipment_events(
+    sources: Sources, counted: Sequence[stages.Stage], period: Period, rules: Rules
+) -> DataFrame:
+    """One row per shipment, city and ``stage`` that the shipment reached in the period.
 
-    Spark's own Parquet reader still decodes that history, as it cannot skip row groups by a
-    zoneless timestamp.
+    ``counted`` are the ``shipment_stages``. Each count is a column that is true if the event adds
+    to it. The stages with integer dates share a scan that skips older files and row groups. Spark
+    cannot skip by a zoneless timestamp, so the breach stage scans its own few columns.
     """
+
+    def events(shipments: DataFrame, some: Sequence[stages.Stage]) -> DataFrame:
+        tests = {name: test for stage in some for name, test in stage.tests.items()}
+        days = F.array(*(F.when(stage.applies, stage.day) for stage in some))
+        first = [stage.name for stage in counted].index(some[0].name)
+        return (
+            scope.shipments_to_count(shipments, sources.geo, rules)
+            .withColumns({**tests, "days": days})
+            .select("*", F.posexplode("days").alias("place", "reporting_date"))
+            .where(period.holds(F.col("reporting_date")))
+            .selectExpr(
+                *KEYS,
+                "tracking_id",
+                scope.AREA_ROWS,
+                f"place + {first} AS stage",
+                *(f"place = {n} AND {it} AS {it}" for n, s in enumerate(some) for it in s.tests),
+            )
+        )
+
+    *by_key, breach = counted
+    recent = sources.shipments.where(any_of(period.holds(stage.day) for stage in by_key))
+    due = sources.shipments.where(_promised_around(period))
+    return events(recent, by_key).unionByName(events(due, [breach]), allowMissingColumns=True)
+
+
+def _promised_around(period: Period) -> Column:
+    """A coarse filter on the stored timestamp, which drops older history before any join."""
     if not period:
         return F.lit(False)
     first, last = period.enclosing_dates()
-    promised = F.expr(
+    return F.expr(
         f"promised_ts BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last} 23:59:59.999999'"
     )
-    keys = ("created_date_key", "origin_date_key", "hub_date_key")
-    return any_of(period.holds(F.col(key)) for key in keys) | promised
 
 
-def _count_together(
-    shipments: DataFrame, counted: Sequence[stages.Stage], period: Period
-) -> DataFrame:
-    """Count several shipment stages with one scan, one large shuffle and no join.
-
-    A shipment becomes one event per stage whose date is in the period, and its events of the same
-    day merge again before the shuffle.
-    """
-    tests = {
-        name: test
-        for stage in counted
-        for name, test in {**stage.distinct_counts, **stage.row_counts}.items()
-    }
-    days = F.array(*(F.when(stage.applies, stage.day) for stage in counted))
-    events = (
-        shipments.withColumns({**tests, "days": days})
-        .select("*", F.posexplode("days").alias("stage", "reporting_date"))
-        .where(period.holds(F.col("reporting_date")))
-    )
-    reached = {stage.name: F.col("stage") == position for position, stage in enumerate(counted)}
+def _count_together(events: DataFrame, counted: Sequence[stages.Stage]) -> DataFrame:
+    """Count all shipment stages with one large shuffle and no join between them."""
     counts = count_distinct_where(
         events,
         KEYS,
         "tracking_id",
-        {name: reached[s.name] & F.col(name) for s in counted for name in s.distinct_counts},
-        row_counts={name: reached[s.name] & F.col(name) for s in counted for name in s.row_counts},
-        occurs=reached,
+        {name: F.col(name) for stage in counted for name in stage.distinct_counts},
+        row_counts={name: F.col(name) for stage in counted for name in stage.row_counts},
+        occurs={stage.name: F.col("stage") == number for number, stage in enumerate(counted)},
         weight=scope.AREA_ROWS,
     )
     return counts.selectExpr(

@@ -1,8 +1,9 @@
 -- The daily metrics in Spark SQL, with the default business codes. Copy this file, edit it, and
 -- pass it to "lanegauge refresh --sql". It has to return the 21 metric columns.
 --
--- Every fact row is turned into marks. A mark says that one thing, a parcel or an attempt, does or
--- does not count toward a measure on a day. To add a condition, change the measure's line below.
+-- Every fact row becomes an event for each stage that it reached in the window. An event says of
+-- one thing, a parcel or an attempt, toward which measures it counts. To add a condition, change
+-- the measure's line below.
 WITH located AS (
     SELECT s.*,
         if(g.city IN ('ALVORIK', 'BRENDAVO', 'CASMURE', 'DORVANEK', 'ELTHORA'),
@@ -11,64 +12,88 @@ WITH located AS (
     LEFT JOIN geo g ON g.geo_key = s.dest_geo_key
 ),
 
-parcel_facts AS (
+parcels AS (
+    SELECT * FROM located WHERE seller_type NOT IN ('OWN', 'INTERNAL', 'TEST')
+),
+
+-- Keep this filter on the stored columns: it lets Spark skip the files of older days.
+recent_parcels AS (
+    SELECT * FROM parcels
+    WHERE origin_date_key BETWEEN {start_date} AND {end_date}
+        OR created_date_key BETWEEN {start_date} AND {end_date}
+        OR hub_date_key BETWEEN {start_date} AND {end_date}
+),
+
+promises AS (
     SELECT *,
-        if(lower(shipment_type) != 'rvp', created_date_key, NULL) AS pickup_day,
         try_cast(replace(string(date(promised_ts)), '-') AS int) AS promise_day,
-        lower(shipment_type) = 'forward'
-            AND lower(current_status) IN ('delivered', 'delivery_update') AS converted,
-        coalesce(string(first_ofd_date_key), first_undelivery_status, last_undelivery_status)
-            IS NULL
-            AND rto_date_key > promised_date_key AS returned_untried,
         breach_bucket NOT IN ('not_due', 'delivered_on_time', 'ofd_on_time', 'rto_on_time') AS late,
         datediff(coalesce(
             try_to_date(regexp_substr(string(first_ofd_date_key), '^[0-9]{8}$'), 'yyyyMMdd'),
             try_to_date(regexp_substr(string(rto_date_key), '^[0-9]{8}$'), 'yyyyMMdd'),
             to_date('{end_date}', 'yyyyMMdd') + 1
         ), date(promised_ts)) AS days_late
-    FROM located
-    WHERE seller_type NOT IN ('OWN', 'INTERNAL', 'TEST')
+    FROM parcels
+    WHERE date(promised_ts)
+        BETWEEN to_date('{start_date}', 'yyyyMMdd') AND to_date('{end_date}', 'yyyyMMdd')
 ),
 
-attempt_facts AS (
+recent_tasks AS (
     SELECT *,
         lower(tasklist_type) = 'runsheet' AND lower(attempt_type) = 'customer' AS visit,
         attempt_type = 'Customer' AS met
     FROM tasks
-    LEFT JOIN (SELECT DISTINCT tracking_id, destination_city FROM located) USING (tracking_id)
     WHERE task_date_key BETWEEN {start_date} AND {end_date}
         AND seller_type NOT IN ('OWN', 'INTERNAL', 'TEST', 'LOCKER')
         AND lower(facility_type) != 'large'
 ),
 
-marks AS (
+-- A placeholder id can lead to every city. So a task gets its cities as one list, and is copied
+-- to them only after the tasks have been dealt out evenly again.
+tasks_with_cities AS (
+    SELECT /*+ REBALANCE(tracking_id, tasklist_id) */ *
+    FROM recent_tasks
+    LEFT JOIN (
+        SELECT tracking_id, collect_set(struct(destination_city)) AS cities
+        FROM located LEFT SEMI JOIN recent_tasks USING (tracking_id)
+        GROUP BY tracking_id
+    ) USING (tracking_id)
+),
+
+events AS (
     SELECT destination_city, seller_type, payment_type, tracking_id AS thing,
-        stack(11,
-            'phin',             origin_date_key, true,
-            'conv_num',         origin_date_key, converted,
-            'zero_attempt_num', origin_date_key, returned_untried,
-            'fm_created',       pickup_day,      true,
-            'fm_picked',        pickup_day,      origin_date_key IS NOT NULL,
-            'fm_d0_picked',     pickup_day,      origin_date_key = pickup_day,
-            'dhin',             hub_date_key,    true,
-            'd0_ofd',           hub_date_key,    first_ofd_date_key = hub_date_key,
-            'breach_den',       promise_day,     true,
-            'breach_num',       promise_day,     late,
-            'breach_plus1_num', promise_day,     late AND days_late > 1
-        ) AS (measure, reporting_date, counts)
-    FROM parcel_facts
+        stack(3,
+            origin_date_key, map(
+                'phin', true,
+                'conv_num', lower(shipment_type) = 'forward'
+                    AND lower(current_status) IN ('delivered', 'delivery_update'),
+                'zero_attempt_num', rto_date_key > promised_date_key AND first_ofd_date_key IS NULL
+                    AND coalesce(first_undelivery_status, last_undelivery_status) IS NULL),
+            if(lower(shipment_type) != 'rvp', created_date_key, NULL), map(
+                'fm_created', true,
+                'fm_picked', origin_date_key IS NOT NULL,
+                'fm_d0_picked', origin_date_key = created_date_key),
+            hub_date_key, map(
+                'dhin', true,
+                'd0_ofd', first_ofd_date_key = hub_date_key)
+        ) AS (reporting_date, marks)
+    FROM recent_parcels
+    UNION ALL
+    SELECT destination_city, seller_type, payment_type, tracking_id, promise_day, map(
+        'breach_den', true,
+        'breach_num', late,
+        'breach_plus1_num', late AND days_late > 1)
+    FROM promises
     UNION ALL
     SELECT destination_city, seller_type, payment_type, tracking_id || string(tasklist_id),
-        stack(6,
-            'total_attempts',           task_date_key, visit,
-            'total_delivered_attempts', task_date_key, visit AND actioned_flag = 1,
-            'fac_deno',                 task_date_key, visit AND attempt_no = 1,
-            'first_attempt_delivered',  task_date_key, visit AND attempt_no = 1
-                AND actioned_flag = 1,
-            'rfr_deno',                 task_date_key, met,
-            'rfr_num',                  task_date_key, met AND undelivered_status = 'reschedule'
-        ) AS (measure, reporting_date, counts)
-    FROM attempt_facts
+        task_date_key, map(
+            'total_attempts', visit,
+            'total_delivered_attempts', visit AND actioned_flag = 1,
+            'fac_deno', visit AND attempt_no = 1,
+            'first_attempt_delivered', visit AND attempt_no = 1 AND actioned_flag = 1,
+            'rfr_deno', met,
+            'rfr_num', met AND undelivered_status = 'reschedule')
+    FROM tasks_with_cities LATERAL VIEW OUTER inline(cities) listed AS destination_city
 ),
 
 -- A thing counts once toward a measure, except that every row counts toward breach_den.
@@ -76,7 +101,7 @@ things AS (
     SELECT reporting_date, destination_city, seller_type,
         if(lower(payment_type) = 'prepaid', 'prepaid', 'cod') AS payment, measure,
         least(count_if(counts AND thing IS NOT NULL), if(measure = 'breach_den', NULL, 1)) AS weight
-    FROM marks
+    FROM events LATERAL VIEW explode(marks) listed AS measure, counts
     WHERE reporting_date BETWEEN {start_date} AND {end_date}
         AND (destination_city IS NOT NULL OR measure IN ('phin', 'conv_num', 'zero_attempt_num'))
     GROUP BY reporting_date, destination_city, seller_type, payment, measure, thing

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.functions.delivery import attempt_key, payment_bucket
 from lanegauge.functions.logic import in_any_case, known_and_not_in
+from lanegauge.operators.skew import fan_out_join, heavy_values
 from lanegauge.rules import DEFAULT_RULES, Rules
 
 AREA_ROWS = "area_rows"
@@ -73,15 +74,22 @@ def shipments_to_count(
     return attach_city(reported_shipments(shipments, rules), geo, rules)
 
 
-def shipment_city_bridge(
+def shipment_cities(
     shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The distinct pairs of tracking id and city.
+    """The tracking id and city of every shipment, repeats included.
 
     No seller or date is filtered, because a recent task may belong to any shipment in history.
     """
     located = attach_city(shipments.select("tracking_id", "dest_geo_key"), geo, rules)
-    return located.select("tracking_id", "destination_city").distinct()
+    return located.select("tracking_id", "destination_city")
+
+
+def shipment_city_bridge(
+    shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The distinct pairs of tracking id and city."""
+    return shipment_cities(shipments, geo, rules).distinct()
 
 
 def reported_tasks(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -99,10 +107,9 @@ def reported_tasks(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def attach_task_city(tasks: DataFrame, bridge: DataFrame) -> DataFrame:
     """Repeat each task for every city of its parcel, or keep it once with a null city.
 
-    The bridge is as large as the shipment fact, so this is a shuffle join. Both sides reach it
-    straight from a shuffle, which lets adaptive execution split a hot or null tracking id.
+    An id with many tasks and many cities, such as a placeholder, is spread over all partitions.
     """
-    return tasks.join(bridge, "tracking_id", "left")
+    return fan_out_join(tasks, bridge, "tracking_id", heavy_values(tasks, bridge, "tracking_id"))
 
 
 def tasks_in_scope(tasks: DataFrame, bridge: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

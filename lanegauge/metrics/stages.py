@@ -32,11 +32,15 @@ class Stage:
     applies: Column = field(default_factory=lambda: F.lit(True))
     identity: str = "tracking_id"
 
+    @property
+    def tests(self) -> dict[str, Column]:
+        """For each of the stage's counts, whether a row adds to it."""
+        return {**self.distinct_counts, **self.row_counts}
+
     @property
     def measures(self) -> list[str]:
         """The stage's counts, in the order of the metric columns."""
-        counted = {*self.distinct_counts, *self.row_counts}
-        return [name for name in MEASURES if name in counted]
+        return [name for name in MEASURES if name in self.tests]
 
     def dated(self, rows: DataFrame) -> DataFrame:
         """The rows that take part in the stage, with its date as ``reporting_date``."""

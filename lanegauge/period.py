@@ -13,6 +13,8 @@ from lanegauge.functions.logic import any_of
 
 WINDOW_DAYS = 30
 
+_MOST_RANGES = 8
+
 
 def key_of(day: date) -> int:
     """The yyyyMMdd key of a date."""
@@ -62,6 +64,11 @@ class Period:
             raise ValueError(f"the first day {first} is after the last day {last}")
         return cls(((first, last),))
 
+    @classmethod
+    def of_dates(cls, one: date, other: date) -> Period:
+        """All keys between two dates, which may come in either order."""
+        return cls.between(*sorted([key_of(one), key_of(other)]))
+
     @classmethod
     def rolling_window(cls, as_of: date, days: int = WINDOW_DAYS) -> Period:
         """The ``days`` calendar days that end on the day before ``as_of``."""
@@ -76,10 +83,15 @@ class Period:
         return self.spans[-1][1]
 
     def holds(self, key: Column) -> Column:
-        """A filter on a date key, in a form that Spark can push down to the scan."""
-        ranges = [key.between(first, last) for first, last in self.spans if first < last]
-        single_days = [first for first, last in self.spans if first == last]
-        return any_of([*ranges, key.isin(single_days)] if single_days else ranges)
+        """A filter on a date key, in a form that Spark can push down to the scan.
+
+        Planning time grows with the square of a chain of ranges, so all but the longest few spans
+        are spelled out in one list.
+        """
+        spans = sorted(self.spans, key=lambda span: span[0] - span[1])
+        ranges = [key.between(first, last) for first, last in spans[:_MOST_RANGES]]
+        listed = [day for first, last in spans[_MOST_RANGES:] for day in range(first, last + 1)]
+        return any_of([*ranges, key.isin(listed)] if listed else ranges)
 
     def enclosing_dates(self) -> tuple[date, date]:
         """Two dates that enclose the period; a bound that is no real date widens to its year."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.metrics import changes, daily, editable_sql_path, scope, stages
 from lanegauge.metrics.attempt_counts import count_attempts
+from lanegauge.metrics.drillthrough import counted_items
 from lanegauge.operators.compare import row_changes
 from lanegauge.period import Period
 from lanegauge.plans.settings import AS_OF, AS_OF_AFTER_UPDATES
@@ -66,8 +67,8 @@ def breach_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, first attempts, their successes and reschedule requests, by task day."""
-    tasks = read_table(spark, data_dir, "tasks")
-    return count_attempts(tasks, shipment_city_bridge(spark, data_dir))
+    sources = read_sources(spark, data_dir)
+    return count_attempts(sources.tasks, scope.shipment_cities(sources.shipments, sources.geo))
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,11 @@ def daily_metrics_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.complete_daily_metrics(read_sources(spark, data_dir), AS_OF)
 
 
+def metrics_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parcels and attempts behind every figure of the daily metrics."""
+    return counted_items(read_sources(spark, data_dir), AS_OF)
+
+
 def windowed_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's receipts in the window, from an editable SQL file."""
     tables = read_sources(spark, data_dir).by_name()
