@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.columns import KEYS, MEASURES
 from lanegauge.metrics.changes import apply_winners, winning_updates
-from lanegauge.metrics.daily import daily_metrics, shipment_stages
+from lanegauge.metrics.daily import daily_metrics
 from lanegauge.metrics.scope import shipment_city_bridge
 from lanegauge.operators.compare import row_changes
-from lanegauge.operators.skew import salted_join
-from lanegauge.period import Period, key_of
+from lanegauge.period import Period
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources.scratch import materialize
 from lanegauge.sources.tables import Sources
@@ -61,7 +60,7 @@ def start_window(
     sources: Sources, table: DayTable, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Store the whole window for ``as_of``, as the starting point for ``advance_window``."""
-    table.replace(daily_metrics(sources, as_of, rules), as_of=as_of.isoformat())
+    table.replace(daily_metrics(sources, as_of, rules))
 
 
 def advance_window(
@@ -70,63 +69,23 @@ def advance_window(
     """Move a stored window to ``as_of``, and return the days that were rewritten.
 
     ``updates`` holds all changes since ``sources.shipments`` was extracted, whether or not an
-    earlier run has seen them, and new tasks are recognised by their ``loaded_at``. Only the days
-    that can have changed are computed, and only those that did change are written. Days that left
-    the window go in the same commit.
+    earlier run has seen them. The window is built once and compared with the stored one. Finding
+    the days that can have changed would read more than that, and miss late tasks and edits of the
+    areas or rules. Only the days that differ are written, and expired days go in the same commit.
     """
-    stored = table.current()
-    stored_as_of = date.fromisoformat(stored.notes["as_of"])
-    window = Period.rolling_window(as_of)
-    suspect = window & (
-        (window - Period.rolling_window(stored_as_of))
-        | _ageing_days(stored_as_of, as_of)
-        | _touched_days(sources, updates, stored_as_of, window, rules)
-    )
-
-    day = F.col("reporting_date")
+    day, window = F.col("reporting_date"), Period.rolling_window(as_of)
     winners = materialize(winning_updates(updates))
     updated = replace(sources, shipments=apply_winners(sources.shipments, winners))
-    fresh = materialize(daily_metrics(updated, as_of, rules, suspect))
-    changes = row_changes(table.read(stored).where(suspect.holds(day)), fresh, ["reporting_date"])
+    fresh = materialize(daily_metrics(updated, as_of, rules))
+    changes = row_changes(table.read().where(window.holds(day)), fresh, ["reporting_date"])
     changed = Period.of_rows(changes.where("changed"), day)
     expired = Period.of_days(table.days()) - window
-    if changed or expired or as_of != stored_as_of:
-        rewritten = fresh.where(changed.holds(day))
-        table.replace_days(changed | expired, rewritten, as_of=as_of.isoformat())
+    if changed or expired:
+        table.replace_days(changed | expired, fresh.where(changed.holds(day)))
     log.info("%s as of %s: rewrote %s, removed %s", table.root, as_of, changed, expired)
     return changed
 
 
-def _ageing_days(*as_of_dates: date) -> Period:
-    """The promised days whose open breaches pass one day of lateness between two as-of dates."""
-    first, last = min(as_of_dates) - timedelta(1), max(as_of_dates) - timedelta(2)
-    return Period.of_spans([(key_of(first), key_of(last))])
-
-
-def _touched_days(
-    sources: Sources, updates: DataFrame, stored_as_of: date, window: Period, rules: Rules
-) -> Period:
-    """The days on which any state of a changed parcel counts, and those of recent tasks."""
-    days = F.array(*(stage.day for stage in shipment_stages(stored_as_of, rules))).alias("days")
-    task_days = F.array("task_date_key").alias("days")
-    counted = (
-        sources.shipments.select("tracking_id", days)
-        .unionByName(sources.tasks.select("tracking_id", task_days))
-        .where(F.array_max("days") >= window.first)
-    )
-    changed_parcels = updates.select("tracking_id").distinct()
-    before = salted_join(counted, changed_parcels, "tracking_id", "left_semi")
-    built_at = F.lit(stored_as_of).cast("timestamp_ntz")
-    recent_tasks = sources.tasks.where(F.col("loaded_at") >= built_at)
-    touched = (
-        before.select("days")
-        .unionByName(updates.select(days))
-        .unionByName(recent_tasks.select(task_days))
-        .select(F.explode("days").alias("day"))
-    )
-    return Period.of_rows(touched.where(window.holds(F.col("day"))), F.col("day"))
-
-
 def start_history(table: DayTable, metrics: DataFrame) -> None:
     """Start a long-lived table from cleaned metrics."""
     table.replace(_history_rows(metrics, "history"))

@@ -38,11 +38,13 @@ def refresh_metrics(
     """Replace the dataset with the metrics of the 30 days before ``as_of``, if they differ from it.
 
     Late changes within the window appear; older days and appended uploads go. With ``sql_path``
-    the metrics come from an analyst's query, which has to return the 21 metric columns. Returns
-    whether anything was published.
+    the metrics come from an analyst's query, which has to return the 21 metric columns and spells
+    out its own business codes. Returns whether anything was published.
     """
     if sql_path is None:
         metrics = daily_metrics(sources, as_of, rules)
+    elif rules != DEFAULT_RULES:
+        raise ValueError("rules do not apply to an edited query; change the codes in its text")
     else:
         metrics = run_windowed_sql(dataset.spark, sql_path, sources.by_name(), as_of)
     published = dataset.publish(metrics)
