@@ -1,6 +1,6 @@
 """Finding the few segments and periods that explain a rise in breaches.
 
-A segment fixes any of seller, city, postal area and payment type. Every segment and every short
+A segment fixes any of seller, city, postal area and payment type. Every segment and
 run of promised days is scored by how unlikely its breaches are at the segment's rate on its other
 days (Kulldorff's scan statistic, "A spatial scan statistic", 1997). A segment that is always bad
 therefore does not stand out, but one that got worse does. The score allows for how tight the
@@ -35,6 +35,7 @@ UNKNOWN = "(unknown)"
 
 _POSTAL_AREA_DIGITS = 3
 _LONGEST_PROMISE_DAYS = 14
+_LADDER_STEPS = 5
 # Exposure is counted in whole thousandths of a promise, so that equal segments tie exactly.
 _EXPOSURE_UNIT = 1000
 _COUNTS = ("promises", "breaches")
@@ -52,14 +53,17 @@ def breach_root_causes(
     *,
     as_of: date | None = None,
     causes: int = 8,
-    longest_days: int = 14,
+    screening_days: int = 14,
 ) -> DataFrame:
     """The strongest separate episodes of excess breaches, strongest first.
 
     A null dimension means any value. ``evidence`` is the log-likelihood ratio. Among n episodes
     chance alone seldom lifts it above ln(n), so weaker ones are not reported. ``main_bucket`` names
     the leg blamed most often, and ``unattempted_pct`` is the share of the breached parcels that
-    were never taken to the customer.
+    were never taken to the customer. ``more_causes`` says whether the list ended at ``causes``.
+
+    Segments are screened by their runs of up to ``screening_days`` and by a ladder of longer ones.
+    The strongest then has runs of every length scored, so a long incident is reported whole.
 
     Give the day of the extract as ``as_of``. Of the promises from that day on only those kept
     early have an outcome yet, and they would make every earlier day look like a rise.
@@ -68,20 +72,30 @@ def breach_root_causes(
     if as_of is not None:
         due = due.where(F.col("day") < date_literal(as_of))
     cells = materialize(_with_exposure(materialize(due)))
-    min_evidence = math.log(max(cells.count(), 1) * 2 ** len(DIMENSIONS) * longest_days)
+    min_evidence = math.log(max(cells.count(), 1) * 2 ** len(DIMENSIONS) * screening_days)
     members = _segment_members(cells, min_evidence)
-    episodes = _episodes(cells.join(members, list(DIMENSIONS)), longest_days)
-    strong = episodes.where(F.col("evidence") >= min_evidence).select("segment_id").distinct()
-    suspects = materialize(cells.join(members.join(strong, "segment_id"), list(DIMENSIONS)))
-
     found: list[Row] = []
-    while len(found) < causes:
-        unexplained = suspects.where(_cause_rank(found).isNull())
-        best = _strongest_first(_episodes(unexplained, longest_days)).first()
-        if best is None or best.evidence < min_evidence:
-            break
-        found.append(best)
-    return _describe(found, cells)
+
+    def unexplained(some_members: DataFrame) -> DataFrame:
+        return cells.where(_cause_rank(found).isNull()).join(some_members, list(DIMENSIONS))
+
+    def scored(some_members: DataFrame) -> DataFrame:
+        episodes = _episodes(unexplained(some_members), screening_days)
+        best = episodes.groupBy("segment_id", *DIMENSIONS).agg(F.max("evidence").alias("evidence"))
+        return best.where(F.col("evidence") >= min_evidence)
+
+    suspects = materialize(scored(members))
+    while (top := _strongest_first(suspects).first()) and len(found) < causes:
+        own_cells = unexplained(members.where(F.col("segment_id") == top.segment_id))
+        cause = _strongest_first(_episodes(own_cells), "first_day", "last_day").first()
+        found.append(cause)
+        overlapping = suspects.join(members.where(_in_segment(cause)), "segment_id", "left_semi")
+        suspects = materialize(
+            suspects.join(overlapping, "segment_id", "left_anti").unionByName(
+                scored(members.join(overlapping, "segment_id", "left_semi"))
+            )
+        )
+    return _describe(found, cells).withColumn("more_causes", F.lit(top is not None))
 
 
 def _cells(sources: Sources, rules: Rules) -> DataFrame:
@@ -179,8 +193,11 @@ def _log_likelihood(breaches: Column, exposure: Column) -> Column:
     return x_log_x(breaches) + x_log_x(promises - breaches) - x_log_x(promises)
 
 
-def _episodes(segment_cells: DataFrame, longest_days: int) -> DataFrame:
-    """Every short run of days on which a segment did worse than on its other days, scored."""
+def _episodes(segment_cells: DataFrame, screening_days: int | None = None) -> DataFrame:
+    """The runs of days on which a segment did worse than on its other days, scored.
+
+    Beyond ``screening_days``, if given, each length that is tried is half again the one before.
+    """
     whole = Window.partitionBy("segment_id")
     calendar = whole.orderBy("day")
     cumulative = (
@@ -191,14 +208,19 @@ def _episodes(segment_cells: DataFrame, longest_days: int) -> DataFrame:
     )
     at_end = ("day", *(f"{name}_so_far" for name in _TOTALS))
     end = F.struct(*(F.col(name).alias(f"last_{name}") for name in at_end))
-    ends = (F.lead("end", ahead).over(calendar) for ahead in range(longest_days))
+    if screening_days:
+        ladder = (int(screening_days * 1.5**step) - 1 for step in range(1, _LADDER_STEPS + 1))
+        steps = [*range(screening_days), *ladder]
+        ends = F.array(*(F.lead("end", ahead).over(calendar) for ahead in steps))
+    else:
+        ends = F.collect_list("end").over(whole.orderBy(F.desc("day")))
     runs = (
         cumulative.withColumn("end", end)
-        .withColumn("ends", F.array(*ends))
+        .withColumn("ends", ends)
         # A run that opens with a day free of breaches is beaten by the one that starts later.
         .where("breaches > 0")
         .select("*", F.inline("ends"))
-        .where(F.datediff("last_day", "day") < longest_days)
+        .where(F.isnotnull("last_day"))
         .withColumns({n: F.expr(f"last_{n}_so_far - {n}_so_far + {n}") for n in _TOTALS})
         .selectExpr(
             "segment_id",
@@ -223,20 +245,23 @@ def _episodes(segment_cells: DataFrame, longest_days: int) -> DataFrame:
     return runs.where(is_rise).withColumn("evidence", evidence)
 
 
-def _strongest_first(episodes: DataFrame) -> DataFrame:
+def _strongest_first(episodes: DataFrame, *then_by: str) -> DataFrame:
     """Of equally strong episodes, the one with the simplest description comes first."""
     fixed = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
-    ties = [fixed, *map(F.asc_nulls_last, DIMENSIONS), "first_day", "last_day"]
+    ties = [fixed, *map(F.asc_nulls_last, DIMENSIONS), *then_by]
     return episodes.orderBy(F.desc("evidence"), *ties)
 
 
+def _in_segment(cause: Row) -> Column:
+    return all_of(F.col(name) == cause[name] for name in DIMENSIONS if cause[name] is not None)
+
+
 def _cause_rank(found: list[Row]) -> Column:
     """The rank of the first cause that covers a cell, or null."""
 
     def covers(cause: Row) -> Column:
-        members = (F.col(name) == cause[name] for name in DIMENSIONS if cause[name] is not None)
         days = F.col("day").between(date_literal(cause.first_day), date_literal(cause.last_day))
-        return all_of(members) & days
+        return _in_segment(cause) & days
 
     ranks = (F.when(covers(cause), rank) for rank, cause in enumerate(found, 1))
     return F.coalesce(*ranks, F.lit(None).cast("int"))

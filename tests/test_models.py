@@ -229,6 +229,15 @@ def test_planted_incidents_are_found_once_each(spark):
     ]
 
 
+def test_a_long_incident_is_reported_once_and_a_cut_list_says_so(spark):
+    facts = promises(spark, lambda seller, area, day: 0.7 if area == 2 and 4 <= day <= 24 else 0.1)
+    columns = ("destination_city", "first_day", "last_day", "more_causes")
+    found = rows(root_causes.breach_root_causes(facts), *columns)
+    assert found == [("B", date(2024, 1, 4), date(2024, 1, 24), False)]
+    twice = promises(spark, lambda seller, area, day: 0.7 if day // 4 == 2 * area else 0.1)
+    assert rows(root_causes.breach_root_causes(twice, causes=1), "more_causes") == [(True,)]
+
+
 def test_a_seller_that_is_always_bad_is_no_rise(spark):
     facts = promises(spark, lambda seller, area, day: 0.6 if seller == "P" else 0.1)
     assert rows(root_causes.breach_root_causes(facts)) == []
