@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.cli import options
+from lanegauge.period import Period
 from lanegauge.plans.catalog import ready_queries
 from lanegauge.reports import drilldown, exports, overview, presentation
 from lanegauge.reports.cleaning import load_metrics
@@ -49,12 +50,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _metrics(spark: SparkSession, args: Namespace) -> DataFrame:
-    metrics = load_metrics(spark, args.dataset, args.seller, args.city)
-    if args.start is None and args.end is None:
-        return metrics
-    whole = load_metrics(spark, args.dataset)
-    bounds = drilldown.complete_range(whole, args.start, args.end, args.as_of)
-    return drilldown.filter_date_range(metrics, *bounds)
+    period = None
+    if args.start or args.end:
+        whole = load_metrics(spark, args.dataset)
+        period = Period.of_dates(*drilldown.complete_range(whole, args.start, args.end, args.as_of))
+    return load_metrics(spark, args.dataset, args.seller, args.city, period)
 
 
 def _present(report: DataFrame, args: Namespace, kind: str, *about: str) -> None:

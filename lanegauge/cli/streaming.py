@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.cli import options
+from lanegauge.reports.city_totals import CityTotals
+from lanegauge.sources.dataset import MetricsDataset
 from lanegauge.sources.tables import stream_table
-from lanegauge.streaming.attempts import city_lookup, live_attempt_stage
+from lanegauge.streaming.attempts import live_attempt_stage
 from lanegauge.streaming.live_table import LiveTable, read_result
-from lanegauge.streaming.reports import breach_alerts, ingest_uploads, live_rollup
+from lanegauge.streaming.reports import breach_alerts, live_rollup
 from lanegauge.streaming.shipments import (
     live_conversion_stage,
     live_delivery_proofs,
     live_shipment_state,
 )
-from lanegauge.uploads.parsing import read_upload_files
+from lanegauge.streaming.uploads import ingest_uploads, live_dashboard
+from lanegauge.uploads.files import inspect_arrivals, watch_inbox
 
 
 def register(commands: Any) -> None:
     kinds = options.add_group(commands, "stream", "Keep a table current as files arrive.")
-    for run in (uploads, cities, alerts, attempts, state, conversion, proofs):
+    for run in (uploads, dashboard, cities, alerts, attempts, state, conversion, proofs):
         parser = options.add_command(kinds, run.__name__, run)
         parser.add_argument("inbox", help="the folder into which finished files are moved")
         if run is proofs:
@@ -35,6 +39,8 @@ def register(commands: Any) -> None:
             metavar="INTERVAL",
             help="keep running, with a batch every e.g. '1 minute' (default: catch up and stop)",
         )
+        if run is dashboard:
+            parser.add_argument("--dataset", required=True, metavar="FOLDER")
         if run in (attempts, conversion):
             options.add_tables(parser, "shipments", "geo")
         if run in (attempts, conversion, proofs):
@@ -42,7 +48,7 @@ def register(commands: Any) -> None:
         options.add_result(parser)
 
     parser = options.add_command(kinds, "show", show)
-    parser.add_argument("root", help="the stream's --output folder")
+    parser.add_argument("root", help="the stream's --output folder, or a dashboard's --dataset")
     options.add_result(parser)
 
 
@@ -57,8 +63,15 @@ def _updates(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def uploads(spark: SparkSession, args: Namespace) -> None:
     """Validate arriving CSV files and append their records exactly once."""
-    files = read_upload_files(spark, args.inbox, streaming=True)
-    _finish(ingest_uploads(files, args.output, every=args.every), args)
+    arrivals, inspect = watch_inbox(spark, args.inbox), partial(inspect_arrivals, folder=args.inbox)
+    _finish(ingest_uploads(arrivals, args.output, inspect, args.every), args)
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Append arriving CSV files to a published dataset and keep its city table current."""
+    arrivals, inspect = watch_inbox(spark, args.inbox), partial(inspect_arrivals, folder=args.inbox)
+    dataset = MetricsDataset(spark, args.dataset)
+    _finish(live_dashboard(arrivals, args.output, dataset, inspect, args.every), args)
 
 
 def cities(spark: SparkSession, args: Namespace) -> None:
@@ -77,8 +90,7 @@ def attempts(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily attempt counts current from arriving task rows."""
     shipments, geo = (options.table_from(spark, args, name) for name in ("shipments", "geo"))
     tasks, rules = stream_table(spark, "tasks", args.inbox), options.rules_from(spark, args)
-    with city_lookup(shipments, geo, rules) as lookup:
-        _finish(live_attempt_stage(tasks, args.output, lookup, rules, every=args.every), args)
+    _finish(live_attempt_stage(tasks, args.output, shipments, geo, rules, every=args.every), args)
 
 
 def state(spark: SparkSession, args: Namespace) -> None:
@@ -103,4 +115,6 @@ def proofs(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Read the table that a running or stopped stream keeps current."""
-    options.deliver(read_result(spark, args.root), args)
+    dataset = MetricsDataset(spark, args.root)
+    table = CityTotals(dataset).read() if dataset.exists() else read_result(spark, args.root)
+    options.deliver(table, args)

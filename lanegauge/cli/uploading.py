@@ -11,9 +11,9 @@ from lanegauge.cli import options
 from lanegauge.jobs import intake
 from lanegauge.reports.cleaning import load_metrics
 from lanegauge.sources.dataset import MetricsDataset, read_stored_metrics
-from lanegauge.sources.versioned import DayTable
 from lanegauge.uploads.effects import append_impact
-from lanegauge.uploads.parsing import preview_uploads, read_upload_files, validate_uploads
+from lanegauge.uploads.files import read_upload_files
+from lanegauge.uploads.parsing import preview_uploads, validate_uploads
 
 
 def register(commands: Any) -> None:
@@ -21,6 +21,10 @@ def register(commands: Any) -> None:
     parser.add_argument("location", help="headed CSV, a .parquet path or table:db.name")
     parser.add_argument("--output", required=True, metavar="FOLDER")
 
+    parser = options.add_command(commands, "export", export_metrics)
+    parser.add_argument("dataset", help="a stored dataset")
+    parser.add_argument("--output", required=True, metavar="FOLDER")
+
     kinds = options.add_group(commands, "upload", "Check uploaded CSV files or take them in.")
     for run in (check, preview, impact, append, upsert):
         parser = options.add_command(kinds, run.__name__, run)
@@ -39,6 +43,11 @@ def import_metrics(spark: SparkSession, args: Namespace) -> None:
     MetricsDataset(spark, args.output).replace(read_stored_metrics(spark, args.location))
 
 
+def export_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Deliver a dataset with its appended uploads as CSV, and print the folder of the files."""
+    print(MetricsDataset(spark, args.dataset).export(args.output))
+
+
 def check(spark: SparkSession, args: Namespace) -> None:
     """Say whether each file would be accepted, and why not."""
     options.deliver(validate_uploads(read_upload_files(spark, args.files)), args)
@@ -64,7 +73,7 @@ def append(spark: SparkSession, args: Namespace) -> None:
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Apply the accepted files as corrections to a table stored by day."""
-    table = DayTable(spark, args.output)
+    table = intake.corrections_table(spark, args.output)
     if args.seed and not table.exists():
         intake.start_corrections(table, load_metrics(spark, args.seed))
     intake.upsert_uploads(table, read_upload_files(spark, args.files))

@@ -20,7 +20,8 @@ _CLOSED_CELL = rf'(?>"{_WITHIN_QUOTES}"|(?!")){_PLAIN}'
 _QUOTED_CELL = rf'(?s)\A"({_WITHIN_QUOTES})"(.*+)'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _RECORD = rf"{_BYTE_ORDER_MARK}({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_CLOSED_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
+_REST_OF_RECORD = rf'\A{_WITHIN_QUOTES}"?+{_PLAIN}(?:,{_CELL})*+(?:\r?\n|\z)'
+_CLOSED_TEXT = rf"\A{_CLOSED_CELL}(?:(?:,|\r?\n){_CLOSED_CELL})*+\z"
 
 
 def split_records(text: Column) -> Column:
@@ -28,9 +29,14 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
-def quotes_close(record: Column) -> Column:
-    """False if a record ends within a quoted cell, which only a file's last record can."""
-    return ~record.contains('"') | record.rlike(_CLOSED_RECORD)
+def quotes_close(text: Column) -> Column:
+    """False if a text that starts with a record ends within a quoted cell."""
+    return ~text.contains('"') | text.rlike(_CLOSED_TEXT)
+
+
+def rest_of_record(text: Column) -> Column:
+    """Of a text that starts within a quoted cell, all up to where the next record starts."""
+    return F.regexp_extract(text, _REST_OF_RECORD, 0)
 
 
 def _written_cells(record: Column) -> Column:

@@ -1,15 +1,14 @@
-"""Taking uploads and shipment changes into the stored tables."""
+"""Taking inspected uploads and shipment changes into the stored tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.columns import MEASURES
 from lanegauge.metrics.changes import merge_updates
-from lanegauge.period import Period
 from lanegauge.sources import folders
-from lanegauge.sources.dataset import MetricsDataset
+from lanegauge.sources.dataset import STORED_DAY, MetricsDataset, with_stored_day
 from lanegauge.sources.scratch import materialize
 from lanegauge.sources.versioned import DayTable, VersionedTable
 from lanegauge.uploads.effects import BUSINESS_KEY, apply_corrections, corrections_in
@@ -31,10 +30,15 @@ def append_uploads(dataset: MetricsDataset, uploads: DataFrame) -> DataFrame:
     return problems
 
 
+def corrections_table(spark: SparkSession, root: str) -> DayTable:
+    """The table at ``root`` that takes corrections; ``load_metrics`` reads it."""
+    return DayTable(spark, root, STORED_DAY)
+
+
 def start_corrections(table: DayTable, metrics: DataFrame) -> None:
-    """Start a table that takes corrections. ``upload_id`` stays null until a row is corrected."""
+    """Fill a ``corrections_table``. ``upload_id`` stays null until a row is corrected."""
     not_uploaded = F.lit(None).cast("bigint").alias("upload_id")
-    table.replace(metrics.select(*BUSINESS_KEY, *MEASURES, not_uploaded))
+    table.replace(with_stored_day(metrics.select(*BUSINESS_KEY, *MEASURES, not_uploaded)))
 
 
 def upsert_uploads(table: DayTable, uploads: DataFrame) -> None:
@@ -42,10 +46,10 @@ def upsert_uploads(table: DayTable, uploads: DataFrame) -> None:
 
     They override the corrections of earlier runs, so feed the runs in order of arrival.
     """
-    corrections = materialize(corrections_in(uploads))
-    day = F.col("reporting_date").cast("int")
-    days = Period.of_rows(corrections, day)
-    table.replace_days(days, apply_corrections(table.read().where(days.holds(day)), corrections))
+    corrections = materialize(with_stored_day(corrections_in(uploads)))
+    # At most the days of one century, whatever the uploads hold.
+    days = {day for (day,) in corrections.select(STORED_DAY).distinct().collect()}
+    table.replace_days(days, apply_corrections(table.read_days(days), corrections))
 
 
 def merge_shipment_updates(

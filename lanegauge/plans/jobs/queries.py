@@ -13,12 +13,13 @@ from lanegauge.period import Period
 from lanegauge.plans.metrics.queries import daily_metrics
 from lanegauge.plans.reports.queries import metrics_load
 from lanegauge.plans.settings import AS_OF, AS_OF_AFTER_UPDATES, BACKFILL, BACKFILL_BEFORE_STOP
-from lanegauge.reports.cleaning import clean_metrics
+from lanegauge.reports.cleaning import load_metrics
 from lanegauge.reports.overview import dataset_profile
 from lanegauge.sources.dataset import MetricsDataset
-from lanegauge.sources.scratch import work_folder
+from lanegauge.sources.scratch import materialize, work_folder
 from lanegauge.sources.tables import read_sources, read_table
 from lanegauge.sources.versioned import DayTable, VersionedTable
+from lanegauge.uploads.parsing import inspect_uploads
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +37,13 @@ def refresh_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = MetricsDataset(spark, work_folder(spark, "published"))
 
     def size(step: str) -> DataFrame:
-        return dataset_profile(clean_metrics(dataset.read())).select(F.lit(step).alias("step"), "*")
+        profile = dataset_profile(load_metrics(spark, dataset.root))
+        return profile.select(F.lit(step).alias("step"), "*")
 
     refresh.refresh_metrics(sources, dataset, AS_OF)
     published = size("published")
-    intake.append_uploads(dataset, read_table(spark, data_dir, "uploads"))
+    uploads = inspect_uploads(read_table(spark, data_dir, "uploads"))
+    intake.append_uploads(dataset, materialize(uploads))
     appended = size("appended")
     refresh.refresh_metrics(sources, dataset, AS_OF)
     return reduce(DataFrame.unionByName, [published, appended, size("refreshed")])

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.columns import LANE
+from lanegauge.period import Period
 from lanegauge.plans import settings
 from lanegauge.plans.settings import AS_OF, DRILL_CITY, DRILL_FROM, DRILL_SELLER, DRILL_TO
 from lanegauge.reports import (
@@ -18,7 +19,7 @@ from lanegauge.reports import (
     rollup,
     trends,
 )
-from lanegauge.reports.cleaning import clean_metrics
+from lanegauge.reports.cleaning import around_period, clean_metrics
 from lanegauge.sources.scratch import materialize_in_order, work_folder
 from lanegauge.sources.tables import read_table
 
@@ -35,8 +36,8 @@ def _drill_range(
     city: str | None = None,
     bounds: tuple[date, date] = (DRILL_FROM, DRILL_TO),
 ) -> DataFrame:
-    metrics = clean_metrics(read_table(spark, data_dir, "metric_rows"), seller, city)
-    return drilldown.filter_date_range(metrics, *bounds)
+    stored = around_period(read_table(spark, data_dir, "metric_rows"), Period.of_dates(*bounds))
+    return drilldown.filter_date_range(clean_metrics(stored, seller, city), *bounds)
 
 
 def _exported(report: DataFrame, kind: str, *about: str) -> DataFrame:

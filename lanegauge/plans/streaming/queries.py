@@ -6,9 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanegauge.jobs.refresh import refresh_metrics
+from lanegauge.plans.settings import AS_OF
+from lanegauge.sources.dataset import MetricsDataset
 from lanegauge.sources.scratch import work_folder
 from lanegauge.sources.tables import read_sources, read_table
-from lanegauge.streaming import attempts, reports, shipments
+from lanegauge.streaming import attempts, reports, shipments, uploads
 from lanegauge.streaming.replay import Feed, replay
 
 
@@ -19,7 +22,16 @@ def _updates(spark: SparkSession, data_dir: str) -> Feed:
 def upload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all accepted uploads, each appended exactly once."""
     feed = Feed(read_table(spark, data_dir, "uploads"), "received_at")
-    return replay(reports.ingest_uploads, work_folder(spark, "ingest"), feed)
+    return replay(uploads.ingest_uploads, work_folder(spark, "ingest"), feed)
+
+
+def inbox_to_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city table of today's refresh, kept current while uploads join the dataset."""
+    dataset = MetricsDataset(spark, work_folder(spark, "published"))
+    refresh_metrics(read_sources(spark, data_dir), dataset, AS_OF)
+    feed = Feed(read_table(spark, data_dir, "uploads"), "received_at")
+    stream = partial(uploads.live_dashboard, dataset=dataset)
+    return replay(stream, work_folder(spark, "live-dashboard"), feed)
 
 
 def live_city_overview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +49,8 @@ def breach_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempt_stage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempt stage, kept current while task rows arrive."""
     sources = read_sources(spark, data_dir)
-    with attempts.city_lookup(sources.shipments, sources.geo) as cities:
-        stream = partial(attempts.live_attempt_stage, cities=cities)
-        return replay(stream, work_folder(spark, "live-attempts"), Feed(sources.tasks, "loaded_at"))
+    stream = partial(attempts.live_attempt_stage, shipments=sources.shipments, geo=sources.geo)
+    return replay(stream, work_folder(spark, "live-attempts"), Feed(sources.tasks, "loaded_at"))
 
 
 def shipment_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

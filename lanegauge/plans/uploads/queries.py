@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.jobs import intake
+from lanegauge.jobs.refresh import refresh_metrics
 from lanegauge.plans.reports.queries import metrics_load
-from lanegauge.reports.cleaning import blank_missing_cells, clean_metrics
+from lanegauge.plans.settings import AS_OF
+from lanegauge.reports.cleaning import blank_missing_cells, load_metrics
 from lanegauge.reports.overview import city_overview_since
+from lanegauge.sources.csv_files import read_metrics_csv
 from lanegauge.sources.dataset import MetricsDataset
-from lanegauge.sources.scratch import work_folder
-from lanegauge.sources.tables import read_table
-from lanegauge.sources.versioned import DayTable
+from lanegauge.sources.scratch import materialize, work_folder
+from lanegauge.sources.tables import read_sources, read_table
 from lanegauge.uploads import effects, parsing
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.inspect_uploads(read_table(spark, data_dir, "uploads"))
+
+
 def _stored_dataset(spark: SparkSession, data_dir: str) -> MetricsDataset:
     dataset = MetricsDataset(spark, work_folder(spark, "dataset"))
     dataset.replace(read_table(spark, data_dir, "metric_rows"))
@@ -23,45 +29,53 @@ def _stored_dataset(spark: SparkSession, data_dir: str) -> MetricsDataset:
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is accepted, with its missing and extra columns and its size."""
-    uploads = read_table(spark, data_dir, "uploads")
-    return parsing.validate_uploads(uploads.select("upload_id", "csv_text"))
+    verdicts = parsing.validate_uploads(_uploads(spark, data_dir))
+    return verdicts.drop("file_name", "received_at")
 
 
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 records of every accepted upload."""
-    return parsing.preview_uploads(read_table(spark, data_dir, "uploads"))
+    return parsing.preview_uploads(_uploads(spark, data_dir))
 
 
 def upload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's rows, sellers and cities before each append, and its size after it."""
-    uploads = read_table(spark, data_dir, "uploads")
+    uploads = materialize(_uploads(spark, data_dir))
     return effects.append_impact(metrics_load(spark, data_dir), uploads)
 
 
 def upload_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset with all accepted uploads appended; only missing values are blanked."""
     dataset = _stored_dataset(spark, data_dir)
-    intake.append_uploads(dataset, read_table(spark, data_dir, "uploads"))
+    intake.append_uploads(dataset, materialize(_uploads(spark, data_dir)))
     return blank_missing_cells(dataset.read())
 
 
 def append_to_city_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city table after all accepted uploads were appended, beside the volumes before."""
     dataset = _stored_dataset(spark, data_dir)
-    before = clean_metrics(dataset.read())
-    intake.append_uploads(dataset, read_table(spark, data_dir, "uploads"))
-    return city_overview_since(before, clean_metrics(dataset.read()))
+    before = load_metrics(spark, dataset.root)
+    intake.append_uploads(dataset, materialize(_uploads(spark, data_dir)))
+    return city_overview_since(before, load_metrics(spark, dataset.root))
+
+
+def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's refresh and all accepted uploads, as read back from their joint CSV export."""
+    dataset = MetricsDataset(spark, work_folder(spark, "published"))
+    refresh_metrics(read_sources(spark, data_dir), dataset, AS_OF)
+    intake.append_uploads(dataset, materialize(_uploads(spark, data_dir)))
+    return read_metrics_csv(spark, dataset.export(work_folder(spark, "exports")))
 
 
 def upload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset after the uploads were applied as corrections."""
-    table = DayTable(spark, work_folder(spark, "corrected"))
+    table = intake.corrections_table(spark, work_folder(spark, "corrected"))
     intake.start_corrections(table, metrics_load(spark, data_dir))
-    intake.upsert_uploads(table, read_table(spark, data_dir, "uploads"))
-    return table.read()
+    intake.upsert_uploads(table, _uploads(spark, data_dir))
+    return load_metrics(spark, table.root)
 
 
 def double_counted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days, cities and sellers that count more than once when the uploads are appended."""
-    uploads = read_table(spark, data_dir, "uploads")
+    uploads = _uploads(spark, data_dir)
     return effects.double_counted_keys(metrics_load(spark, data_dir), uploads)

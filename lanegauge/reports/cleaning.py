@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.columns import KEYS, LANE, MEASURES
 from lanegauge.functions.logic import all_of
 from lanegauge.functions.text import null_if_missing, parse_number, strip_space
-from lanegauge.sources.dataset import read_stored_metrics
+from lanegauge.period import Period
+from lanegauge.sources.dataset import ODD_DAYS, STORED_DAY, stored_metric_parts
 
 COD, PREPAID = "COD", "Prepaid"
 
@@ -69,13 +72,40 @@ def clean_metrics(
     )
 
 
+def around_period(stored: DataFrame, period: Period) -> DataFrame:
+    """All uncleaned rows of a period and a few others, by filters that the scan can use.
+
+    A filter on the cleaned date cannot reach the scan, since it sits behind the cleaning.
+    """
+    if STORED_DAY in stored.columns:
+        stored = stored.where(period.holds(F.col(STORED_DAY)) | (F.col(STORED_DAY) == ODD_DAYS))
+    day = F.col("reporting_date")
+    if dict(stored.dtypes)["reporting_date"] != "string":
+        return stored.where(period.holds(day))
+    # Text that starts with white space sorts before "!" or after "~".
+    padded = (day < "!") | (day > "~")
+    return stored.where(day.between(f"{period.first:08d}", f"{period.last + 1:08d}") | padded)
+
+
 def load_metrics(
-    spark: SparkSession, location: str, seller: str | None = None, city: str | None = None
+    spark: SparkSession,
+    location: str,
+    seller: str | None = None,
+    city: str | None = None,
+    period: Period | None = None,
 ) -> DataFrame:
-    """The cleaned rows of whatever ``read_stored_metrics`` reads. A missing dataset is an error.
+    """The cleaned rows of whatever ``stored_metric_parts`` reads. A missing dataset is an error.
 
-    A table that was stored after cleaning, as one with corrections is, is not cleaned again.
+    With a ``period``, only the folders of its days are read. Each part is cleaned by itself, so
+    published counts are never parsed, and a table that was stored after cleaning is left as it is.
     """
-    stored = read_stored_metrics(spark, location)
-    prepare = only_members if "payment_norm" in stored.columns else clean_metrics
-    return prepare(stored, seller, city)
+
+    def load(stored: DataFrame) -> DataFrame:
+        prepare = only_members if "payment_norm" in stored.columns else clean_metrics
+        if period is None:
+            return prepare(stored, seller, city)
+        cleaned = prepare(around_period(stored, period), seller, city)
+        return cleaned.where(period.holds(F.col("reporting_date").try_cast("int")))
+
+    parts = map(load, stored_metric_parts(spark, location))
+    return reduce(DataFrame.unionByName, parts).drop(STORED_DAY)

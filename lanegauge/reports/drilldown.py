@@ -13,7 +13,7 @@ from lanegauge.functions.dates import date_key, date_literal, day_label
 from lanegauge.functions.totals import sums
 from lanegauge.operators.range_sums import sums_between
 from lanegauge.operators.running import with_rank
-from lanegauge.period import Period, key_of
+from lanegauge.period import Period
 from lanegauge.reports.overview import date_bounds, order_by_volume, rank_by_volume
 from lanegauge.reports.presentation import search_labels
 from lanegauge.reports.rollup import (
@@ -41,7 +41,7 @@ def filter_date_range(metrics: DataFrame, start: date, end: date) -> DataFrame:
 
     Keys are compared, not dates, so a mistyped 20231399 lies between December and January.
     """
-    period = Period.between(*sorted([key_of(start), key_of(end)]))
+    period = Period.of_dates(start, end)
     return metrics.where(period.holds(F.col("reporting_date").try_cast("int")))
 
 
@@ -75,11 +75,14 @@ def seller_kpis(metrics: DataFrame, seller: str) -> DataFrame:
 
 
 def seller_city_breakdown(metrics: DataFrame, seller: str, search: str | None = None) -> DataFrame:
-    """Volume, eight rates and rank for each city where the seller has volume, largest first."""
+    """Volume, eight rates and rank for each city where the seller has volume, largest first.
+
+    Only the cities that match the search are ranked.
+    """
     label = "destination_city"
     cities = rate_table(metrics.where(F.col("seller_type") == seller), label)
-    ranked = rank_by_volume(cities.where(F.col("volume") > 0))
-    return order_by_volume(search_labels(ranked, label, search), label)
+    matches = search_labels(cities.where(F.col("volume") > 0), label, search)
+    return order_by_volume(rank_by_volume(matches), label)
 
 
 def seller_city_trend(metrics: DataFrame, seller: str, city: str) -> DataFrame:

@@ -72,6 +72,15 @@ def with_known(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     return metrics.where(all_of(F.col(key).isNotNull() for key in keys))
 
 
+def rolled_sums(payment_split: bool = True) -> list[Column]:
+    """The aggregates from which the rates of a rollup follow."""
+    by_payment = (
+        F.expr(f"sum(if(payment_norm = '{payment}', {measure}, 0)) AS {name}")
+        for name, (payment, measure) in _PAYMENT_SPLIT.items()
+    )
+    return [*sums(ROLLED_MEASURES), *(by_payment if payment_split else ())]
+
+
 def rollup_metrics(
     metrics: DataFrame, keys: str | Sequence[str], payment_split: bool = True
 ) -> DataFrame:
@@ -81,14 +90,8 @@ def rollup_metrics(
     partial sums, and ``metrics`` may be a stream.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    aggregates, rates = sums(ROLLED_MEASURES), dict(OVERALL_RATES)
-    if payment_split:
-        rates.update(PAYMENT_RATES)
-        aggregates += [
-            F.expr(f"sum(if(payment_norm = '{payment}', {measure}, 0)) AS {name}")
-            for name, (payment, measure) in _PAYMENT_SPLIT.items()
-        ]
-    totals = with_known(metrics, keys).groupBy(*keys).agg(*aggregates)
+    rates = {**OVERALL_RATES, **(PAYMENT_RATES if payment_split else {})}
+    totals = with_known(metrics, keys).groupBy(*keys).agg(*rolled_sums(payment_split))
     return totals.select("*", *rate_columns(rates))
 
 

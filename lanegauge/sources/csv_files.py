@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import csv
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanegauge.columns import FILE_HEADER, KEYS, METRIC_COLUMNS
-from lanegauge.functions.csv_text import quotes_close
+from lanegauge.functions.csv_text import quotes_close, read_cells
 from lanegauge.functions.rates import plain_number
+from lanegauge.sources.folders import exact_glob
 
 # Spark's defaults would escape quotes with backslashes and trim the cells that it writes.
 _DIALECT = {
@@ -59,38 +59,44 @@ def read_metrics_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*(name for name in METRIC_COLUMNS if name in rows.columns))
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> Mapping[tuple[str, bool], list[str]]:
-    """Group files by their header and by whether a cell spans lines; a row per file is collected.
+def _files_by_layout(spark: SparkSession, path: str) -> Mapping[tuple, list[str]]:
+    """Group files by where they have the metric columns, and by whether a cell spans lines.
 
-    This quick pass over the lines lets even a single huge file be parsed by many tasks.
+    This quick pass over the lines lets even a single huge file be parsed by many tasks. It
+    collects a path and 23 small values per file. An exact name goes before one in another case.
     """
     line = F.col("value")
-    layouts = (
+    first_line = F.min_by(line, F.struct("_metadata.file_block_start", "number"))
+    headers = (
         spark.read.text(path)
         .where(line != "")
         .withColumn("number", F.monotonically_increasing_id())
         .groupBy("_metadata.file_path")
-        .agg(
-            F.min_by(line, F.struct("_metadata.file_block_start", "number")).alias("header"),
-            F.bool_or(~quotes_close(line)).alias("multiline"),
-        )
+        .agg(read_cells(first_line).alias("names"), F.bool_or(~quotes_close(line)).alias("spans"))
     )
-    # The metadata column holds an encoded URI, whereas the reader expects a glob.
+
+    def place_of(name: Column) -> Column:
+        in_any_case = F.array_position(F.transform("names", lambda it: F.lower(it)), F.lower(name))
+        exact = F.array_position("names", name)
+        return F.when(exact > 0, exact).otherwise(in_any_case)
+
+    places = F.transform(F.lit(list(FILE_HEADER)), place_of)
+    # The metadata column holds an encoded URI.
     plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    exact_glob = F.regexp_replace(plain_path, r"[\\*?\[\]{}]", r"\\$0")
     files = defaultdict(list)
-    for header, multiline, file in layouts.select("header", "multiline", exact_glob).collect():
-        files[header, multiline].append(file)
+    for file, found, *rest in headers.select(plain_path, places, F.size("names"), "spans").collect():
+        files[tuple(found), *rest].append(exact_glob(file))
     return files
 
 
-def _bind(spark: SparkSession, paths: list[str], header: str, multiline: bool) -> DataFrame:
-    names = [name.lower() for name in next(csv.reader([header]))]
-    missing = [key for key in KEYS if key not in names]
+def _bind(
+    spark: SparkSession, paths: list[str], places: Sequence[int], width: int, multiline: bool
+) -> DataFrame:
+    known = {name: place for name, place in zip(METRIC_COLUMNS, places) if place}
+    missing = [key for key in KEYS if key not in known]
     if missing:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}")
-    cells = StructType([StructField(f"cell_{i}", StringType()) for i in range(len(names))])
-    known = (name for name in METRIC_COLUMNS if name in names)
+    cells = StructType([StructField(f"cell_{n + 1}", StringType()) for n in range(width)])
     return read_csv(spark, paths, cells, multiline).select(
-        *(F.col(f"cell_{names.index(name)}").alias(name) for name in known)
+        *(F.col(f"cell_{place}").alias(name) for name, place in known.items())
     )

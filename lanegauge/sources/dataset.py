@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanegauge.columns import METRIC_COLUMNS
+from lanegauge.functions.dates import key_date
+from lanegauge.functions.text import strip_space
 from lanegauge.operators.compare import snapshot_changed
 from lanegauge.sources import folders
 from lanegauge.sources.csv_files import read_metrics_csv, write_metrics_csv
+from lanegauge.sources.literals import literal_frame
 from lanegauge.sources.scratch import materialize
-from lanegauge.sources.tables import CATALOG_PREFIX, scan_table
-from lanegauge.sources.versioned import Version, VersionedTable
+from lanegauge.sources.tables import CATALOG_PREFIX, declared_schema, scan_table
+from lanegauge.sources.versioned import DayTable, Version, VersionedTable
+
+# Metric rows are stored in a folder per day. Users can send anything as a date, so all that is
+# not a real day of this century shares one folder.
+STORED_DAY = "stored_day"
+ODD_DAYS = 0
+_CENTURY = (20000101, 20991231)
+
+
+@dataclass(frozen=True)
+class Contents:
+    """A dataset's rows with their ``STORED_DAY``, as of a ``version`` and so many ``appends``."""
+
+    version: int
+    appends: int
+    published: DataFrame
+    appended: DataFrame | None
 
 
 class MetricsDataset:
@@ -23,20 +45,37 @@ class MetricsDataset:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._base = VersionedTable(spark, root)
+        self._base = DayTable(spark, root, STORED_DAY)
 
     def exists(self) -> bool:
         return self._base.exists()
 
-    def read(self) -> DataFrame:
-        """The stored rows: as they were published, or all as text once records were appended."""
+    def contents(self, known: tuple[int, int] = (0, 0)) -> Contents:
+        """The published rows in their own types, and apart from them the appended text.
+
+        A reader that has ``known`` this version with some appends gets only the later ones.
+        """
         version = self._base.current()
-        rows, appended = self._base.read(version), self._appended_to(version)
-        return _as_text(rows).unionByName(appended.read()) if appended.exists() else rows
+        table = self._appended_to(version)
+        state = table.latest()
+        stored = state.folders if state else []
+        unknown = stored[known[1] :] if known[0] == version.number else stored
+        appended = table.read(replace(state, folders=unknown)) if unknown else None
+        return Contents(version.number, len(stored), self._base.read(version), appended)
+
+    def read(self) -> DataFrame:
+        """The stored rows: as they were published, or all as text once records were appended.
+
+        Reports should use ``load_metrics``, which leaves the published counts in their types.
+        """
+        stored = self.contents()
+        if stored.appended is None:
+            return stored.published.drop(STORED_DAY)
+        return _as_text(stored.published).unionByName(_as_text(stored.appended))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, typed or uncleaned text, the whole dataset."""
-        self._base.replace(rows.select(*METRIC_COLUMNS))
+        self._base.replace(with_stored_day(rows.select(*METRIC_COLUMNS)))
 
     def publish(self, metrics: DataFrame) -> bool:
         """Replace the dataset and deliver it as CSV too, unless it already holds just these rows.
@@ -46,9 +85,7 @@ class MetricsDataset:
         fresh = materialize(metrics.select(*METRIC_COLUMNS))
         if self.exists() and self.csv_path() and not snapshot_changed(self.read(), fresh):
             return False
-        csv = folders.join("csv", folders.unique_name())
-        write_metrics_csv(fresh, folders.join(self.root, csv))
-        self._base.replace(fresh, csv=csv)
+        self._base.replace(with_stored_day(fresh), csv=_write_csv_under(self.root, fresh))
         return True
 
     def csv_path(self) -> str | None:
@@ -56,9 +93,29 @@ class MetricsDataset:
         csv = self._base.current().notes.get("csv")
         return csv and folders.join(self.root, csv)
 
-    def append(self, records: DataFrame) -> None:
-        """Add records as they are. Nothing is merged, so records sent twice count twice."""
-        self._appended_to(self._base.current()).append(_as_text(records))
+    def export(self, folder: str) -> str:
+        """Deliver the published and the appended rows as CSV under ``folder``; returns its path.
+
+        The new export takes the place of an earlier one there in one step, for all who read
+        ``folder`` through this library. The earlier files become ``superseded_folders``.
+        """
+        rows, exports = self.read(), VersionedTable(self.spark, folder)
+        if exports.exists() and not _is_export(exports):
+            raise ValueError(f"{folder} holds a table, not exports")
+        no_rows = literal_frame(self.spark, declared_schema("metric_rows"))
+        exports.replace(no_rows, csv=_write_csv_under(folder, rows), export=True)
+        return MetricsDataset(self.spark, folder).csv_path()
+
+    def append(self, records: DataFrame, batch: tuple[str, int] | None = None) -> None:
+        """Add records as they are. Nothing is merged, so records sent twice count twice.
+
+        A stream gives its name and the number of its ``batch``. A batch that it has appended
+        before is skipped, even if a refresh has erased it since.
+        """
+        notes = dict([batch] if batch else [])
+        if not batch or self._last_batch(batch[0]) < batch[1]:
+            rows = with_stored_day(_as_text(records))
+            self._appended_to(self._base.current()).append(rows, **notes)
 
     def superseded_folders(self) -> list[str]:
         """What only older versions use: their rows, their CSV and the records appended to them."""
@@ -71,17 +128,53 @@ class MetricsDataset:
         ]
         return [path for path in candidates if folders.exists(self.spark, path)]
 
-    def _appended_to(self, version: Version) -> VersionedTable:
-        return VersionedTable(self.spark, folders.join(self.root, "appended", str(version.number)))
+    def _appended_to(self, version: Version) -> DayTable:
+        root = folders.join(self.root, "appended", str(version.number))
+        return DayTable(self.spark, root, STORED_DAY)
 
+    def _last_batch(self, stream: str) -> int:
+        states = (self._appended_to(version).latest() for version in self._base.history())
+        return next((it.notes[stream] for it in states if it and stream in it.notes), -1)
 
-def _as_text(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({name} AS string) AS {name}" for name in METRIC_COLUMNS))
 
+def with_stored_day(rows: DataFrame) -> DataFrame:
+    """Add the folder in which each metric row, typed or text, is stored."""
+    key = strip_space(F.col("reporting_date").cast("string")).try_cast("int")
+    is_real = key.between(*_CENTURY) & key_date(key).isNotNull()
+    return rows.withColumn(STORED_DAY, F.when(is_real, key).otherwise(ODD_DAYS))
 
-def read_stored_metrics(spark: SparkSession, location: str) -> DataFrame:
-    """Uncleaned metric rows from a dataset, a ``.parquet`` path, ``table:db.name`` or CSV."""
+
+def stored_metric_parts(spark: SparkSession, location: str) -> list[DataFrame]:
+    """Uncleaned metric rows from a dataset, an export, Parquet, ``table:db.name`` or CSV.
+
+    A dataset's appended records come as a second part.
+    """
     if location.startswith(CATALOG_PREFIX) or location.rstrip("/").endswith(".parquet"):
-        return scan_table(spark, "metric_rows", location)
+        return [scan_table(spark, "metric_rows", location)]
     dataset = MetricsDataset(spark, location)
-    return dataset.read() if dataset.exists() else read_metrics_csv(spark, location)
+    if not dataset.exists():
+        return [read_metrics_csv(spark, location)]
+    if _is_export(VersionedTable(spark, location)):
+        return [read_metrics_csv(spark, dataset.csv_path())]
+    stored = dataset.contents()
+    return [part for part in (stored.published, stored.appended) if part is not None]
+
+
+def read_stored_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """All ``stored_metric_parts`` as one table, which is text if there are two."""
+    first, *appended = stored_metric_parts(spark, location)
+    return _as_text(first).unionByName(_as_text(*appended)) if appended else first.drop(STORED_DAY)
+
+
+def _is_export(table: VersionedTable) -> bool:
+    return table.current().notes.get("export", False)
+
+
+def _write_csv_under(root: str, rows: DataFrame) -> str:
+    name = folders.join("csv", folders.unique_name())
+    write_metrics_csv(rows, folders.join(root, name))
+    return name
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS string) AS {name}" for name in METRIC_COLUMNS))

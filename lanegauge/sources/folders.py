@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -15,6 +16,13 @@ from pyspark.sql import SparkSession
 _NOT_IN_A_NAME = re.compile(r"[/\\:*?\[\]{}\x00-\x1f]")
 
 
+class File(NamedTuple):
+    name: str
+    path: str
+    size: int
+    modified_ms: int
+
+
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
@@ -26,6 +34,11 @@ def child(folder: str, name: str) -> str:
     return join(folder, name)
 
 
+def exact_glob(path: str) -> str:
+    """The pattern under which Spark's readers find just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def unique_name() -> str:
     """A name that no other run chooses, and that Spark never takes for a number."""
     return f"w{uuid.uuid4().hex}"
@@ -55,6 +68,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str) -> list[File]:
+    """The file at ``path``, or the files directly in that folder, empty ones included."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"no such file or folder: {path}")
+    entries = ((it.getPath(), it) for it in file_system.listStatus(location) if it.isFile())
+    return [
+        File(where.getName(), where.toString(), entry.getLen(), entry.getModificationTime())
+        for where, entry in entries
+    ]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a query or a manifest."""
     file_system, location = resolve(spark, path)

@@ -117,12 +117,15 @@ def scan_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     )
 
 
-def inbox_reader(spark: SparkSession) -> DataStreamReader:
+def inbox_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files, which works off a backlog in batches of bounded size.
 
     By default Spark skips a file that is a week older than the newest one. Here none is too old.
     """
-    return spark.readStream.options(maxBytesPerTrigger=_BYTES_PER_BATCH, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
 
 
 def stream_table(spark: SparkSession, name: str, inbox: str) -> DataFrame:

@@ -16,8 +16,8 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Container, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Container, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,6 +153,12 @@ class DayTable(VersionedTable):
         """The days that hold rows, known without reading any."""
         return sorted({_day_of(folder) for folder in self.current().folders})
 
+    def read_days(self, days: Container[int]) -> DataFrame:
+        """The rows of some days, without so much as listing the folders of the others."""
+        version = self.current()
+        wanted = [folder for folder in version.folders if _day_of(folder) in days]
+        return self.read(replace(version, folders=wanted))
+
     def replace_days(self, days: Container[int], rows: DataFrame, **notes: Any) -> None:
         """Swap the stored rows of ``days`` for ``rows``; a day that gets no row disappears."""
         base = self._base_for(rows)
@@ -163,12 +169,15 @@ class DayTable(VersionedTable):
         kept = [folder for folder in base.folders if _day_of(folder) not in days]
         self._commit(base, rows.schema, kept + written, base.notes | notes)
 
-    def compact(self, most_pieces: int) -> None:
+    def compact(
+        self, most_pieces: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
         """Rewrite the days that appends have spread over more than ``most_pieces`` folders."""
         pieces = Counter(_day_of(folder) for folder in self.current().folders)
-        days = [day for day, count in pieces.items() if count > most_pieces]
+        days = {day for day, count in pieces.items() if count > most_pieces}
         if days:
-            self.replace_days(days, self.read().where(F.col(self.day_column).isin(days)))
+            scattered = self.read_days(days)
+            self.replace_days(days, fold(scattered).select(scattered.columns))
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={folders.unique_name()}"

@@ -2,172 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.columns import KEYS
-from lanegauge.functions.logic import names_that_hold
-from lanegauge.functions.totals import sums
-from lanegauge.metrics.attempt_counts import CITIES_OF_A_PLACEHOLDER
-from lanegauge.metrics.scope import reported_tasks, shipment_city_bridge
-from lanegauge.metrics.stages import Stage, attempt_stage
-from lanegauge.operators.compare import null_safe_join
-from lanegauge.operators.skew import (
-    SALT,
-    copy_per_salt,
-    hot_values,
-    is_among,
-    salt,
-    shuffle_partitions,
-)
+from lanegauge.columns import ATTEMPT_MEASURES, KEYS
+from lanegauge.metrics.attempt_counts import attempt_marks, count_marks
+from lanegauge.metrics.scope import shipment_city_bridge
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources import folders
-from lanegauge.sources.versioned import VersionedTable
-from lanegauge.streaming.live_table import (
-    KeyedTable,
-    LiveTable,
-    apply_batches,
-    keep_current,
-    result_table,
+from lanegauge.sources.literals import literal_frame
+from lanegauge.sources.scratch import discarding_intermediates, materialize
+from lanegauge.streaming.ledger import BATCH, Ledger
+from lanegauge.streaming.live_table import LiveTable, apply_batches, result_table
+
+_RESULT = ", ".join(
+    [
+        "reporting_date int",
+        *(f"{name} string" for name in KEYS[1:]),
+        *(f"{name} bigint" for name in ATTEMPT_MEASURES),
+    ]
 )
 
-_JOIN_KEY = ["tracking_id", SALT]
-_CITY = "destination_city"
-_PAIR = ["tracking_id", _CITY]
-
-
-@dataclass(frozen=True)
-class CityLookup:
-    """The shipment-city bridge, laid out for being joined by one batch after another."""
-
-    bridge: DataFrame
-    hot: Sequence[str | None]
-
-    def attach(self, tasks: DataFrame) -> DataFrame:
-        """Repeat each task for every city of its parcel, or keep it once with a null city."""
-        return salt(tasks, "tracking_id", self.hot).join(self.bridge, _JOIN_KEY, "left").drop(SALT)
-
-    def uncontested_cities(self, hot_ids: Sequence[str]) -> DataFrame:
-        """The pairs of hot id and city in which no other id can spell the same attempt key.
-
-        That would take an id that begins with the hot one, or the other way round. The null city
-        is never safe, since any unknown id lands there. Each id's first city is held back, so that
-        the bridge still knows the id without these pairs.
-        """
-        parcel, city = F.col("tracking_id"), F.col(_CITY)
-
-        def overlaps(hot_id: Column) -> Column:
-            return (parcel != hot_id) & (parcel.startswith(hot_id) | hot_id.startswith(parcel))
-
-        pairs = self.bridge.where(city.isNotNull() & (F.col(SALT) == 0)).select(*_PAIR)
-        rivalled = F.explode(F.filter(F.lit(list(hot_ids)), overlaps))
-        contested = pairs.select(rivalled.alias("tracking_id"), city).distinct()
-        return (
-            pairs.where(is_among("tracking_id", hot_ids))
-            .withColumn("first_city", F.min(city).over(Window.partitionBy(parcel)))
-            .where(city != F.col("first_city"))
-            .join(contested, _PAIR, "left_anti")
-            .select(*_PAIR)
-        )
-
-
-@contextmanager
-def city_lookup(
-    shipments: DataFrame, geo: DataFrame, rules: Rules = DEFAULT_RULES
-) -> Iterator[CityLookup]:
-    """Cache the bridge, partitioned and sorted by its join key, while a stream uses it.
-
-    A batch then shuffles only its own rows. Adaptive execution does not run in a stateful stream,
-    so hot and null tracking ids are salted in advance.
-    """
-    identified = shipments.where(F.col("tracking_id").isNotNull())
-    hot = [None, *hot_values(identified, "tracking_id", copies=CITIES_OF_A_PLACEHOLDER)]
-    bridge = (
-        copy_per_salt(shipment_city_bridge(identified, geo, rules), "tracking_id", hot)
-        .repartition(shuffle_partitions(shipments), *_JOIN_KEY)
-        .sortWithinPartitions(*_JOIN_KEY)
-        .persist()
-    )
-    try:
-        # The planner learns the layout of a cache only once it is filled.
-        bridge.count()
-        yield CityLookup(bridge, hot)
-    finally:
-        bridge.unpersist()
-
 
 def live_attempt_stage(
     tasks: DataFrame,
     root: str,
-    cities: CityLookup,
+    shipments: DataFrame,
+    geo: DataFrame,
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> LiveTable:
     """Keep the six exact distinct counts of the attempt stage current.
 
-    A placeholder id that leads to many cities has its attempts remembered and counted once, and
-    only the counts are copied to the cities. Which ids and cities those are is settled on the
-    first start and stored, because the stream's state depends on it.
-    """
-    stage, reported = attempt_stage(rules), reported_tasks(tasks, rules)
-    settled = VersionedTable(tasks.sparkSession, folders.join(root, "hot_cities"))
-    if not settled.exists():
-        if found := [value for value in cities.hot if value is not None]:
-            settled.replace(cities.uncontested_cities(found), hot_ids=found)
-        else:
-            settled.create(cities.bridge.select(*_PAIR).schema, hot_ids=[])
-    hot_ids = settled.current().notes["hot_ids"]
-    if not hot_ids:
-        return keep_current(_count(stage, cities.attach(reported), KEYS), KEYS, root, every)
-
-    hot_cities = settled.read()
-    other_cities = replace(cities, bridge=cities.bridge.join(hot_cities, _PAIR, "left_anti"))
-    bulk = reported.where(is_among("tracking_id", hot_ids))
-    rows = other_cities.attach(reported).unionByName(
-        bulk.withColumn("hot_id", F.col("tracking_id")), allowMissingColumns=True
-    )
-    return _keep_totals(stage, _count(stage, rows, [*KEYS, "hot_id"]), hot_cities, root, every)
-
-
-def _count(stage: Stage, tasks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stage's counts as a streaming aggregate.
-
-    A stream cannot count distinct values, but it can let each attempt through once per count that
-    it qualifies for. An attempt that is sent again therefore adds only to counts it was not in.
+    The parcels' cities are stored on the first start, and each attempt is remembered as one row
+    of marks, whatever its cities. A batch looks up its own attempts and parcels only. It counts
+    those attempts with and without its rows, just as the batch job would, and adds the difference.
     """
-    attempt, measure = F.col(stage.identity), F.col("measure")
-    qualifies_for = F.when(attempt.isNotNull(), names_that_hold(stage.distinct_counts))
-    return (
-        stage.dated(tasks)
-        # A row that qualifies for nothing still makes its group appear, but needs no state.
-        .withColumn("measure", F.explode_outer(qualifies_for))
-        .select(*keys, measure, F.when(measure.isNotNull(), attempt).alias("attempt"))
-        .dropDuplicates()
-        .groupBy(*keys)
-        .agg(*(F.count_if(measure == name).alias(name) for name in stage.measures))
-    )
-
-
-def _keep_totals(
-    stage: Stage, counts: DataFrame, hot_cities: DataFrame, root: str, every: str | None
-) -> LiveTable:
-    """Keep a result in which each city's own counts are added to those of its hot ids."""
-    spark, besides_city = counts.sparkSession, [key for key in KEYS if key != _CITY]
-    parts = KeyedTable(spark, folders.join(root, "parts"), [*KEYS, "hot_id"])
-    parts.start_empty(like=counts)
+    spark = tasks.sparkSession
+    cities = Ledger(spark, folders.join(root, "cities"), "tracking_id")
+    cities.start_with(shipment_city_bridge(shipments, geo, rules), sized_like=shipments)
+    seen = Ledger(spark, folders.join(root, "attempts"), "attempt_key", fold=_merged)
+    no_marks = literal_frame(spark, attempt_marks(tasks, rules).schema)
+    seen.start_with(no_marks, sized_like=shipments)
     result = result_table(spark, root, KEYS)
-    result.start_empty(like=counts.drop("hot_id"))
-    copy_to = hot_cities.withColumnRenamed("tracking_id", "hot_id")
+    result.start_empty(like=literal_frame(spark, _RESULT))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = parts.upsert(batch, batch_id).select(*besides_city).distinct()
-        touched = null_safe_join(parts.read(), changed, besides_city, "left_semi")
-        copied = touched.drop(_CITY).join(copy_to, "hot_id")
-        by_city = touched.where(F.col("hot_id").isNull()).unionByName(copied)
-        result.upsert(by_city.groupBy(*KEYS).agg(*sums(stage.measures)), batch_id)
-
-    return apply_batches(counts, apply, root, every)
+        with discarding_intermediates(spark):
+            arrived = materialize(_merged(attempt_marks(batch, rules)))
+            before = seen.rows_for(arrived, batch_id).drop(BATCH)
+            both_ways = before.withColumn("sign", F.explode(F.lit([1, -1])))
+            signed = materialize(both_ways.unionByName(arrived.withColumn("sign", F.lit(1))))
+            counts = count_marks(signed, cities.rows_for(signed).drop(BATCH), [*KEYS, "sign"])
+            changes = (f"sign * {name} AS {name}" for name in ATTEMPT_MEASURES)
+            result.add(counts.selectExpr(*KEYS, *changes), batch_id)
+            seen.add(arrived, batch_id)
+
+    return apply_batches(tasks, apply, root, every)
+
+
+def _merged(marks: DataFrame) -> DataFrame:
+    """One row per attempt, with every mark that any of its rows has."""
+    merged = [name for name in marks.columns if name in (*ATTEMPT_MEASURES, BATCH)]
+    return marks.groupBy(marks.drop(*merged).columns).agg(*(F.max(it).alias(it) for it in merged))

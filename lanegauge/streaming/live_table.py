@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanegauge.functions.totals import sums
 from lanegauge.operators.compare import null_safe_join
 from lanegauge.sources import folders
+from lanegauge.sources.scratch import materialize
 from lanegauge.sources.versioned import VersionedTable
 
 COMPACT_AFTER = 24
@@ -53,8 +55,7 @@ class KeyedTable:
     def start_with(self, rows: DataFrame) -> None:
         """Create the table with ``rows``, unless it exists."""
         if not self._table.exists():
-            base = _stamped(rows, _BEFORE_ANY_BATCH)
-            self._table.replace(base, batch=_BEFORE_ANY_BATCH, keys=self.keys)
+            self._rebase(rows, _BEFORE_ANY_BATCH)
 
     def upsert(
         self, changes: DataFrame, batch_id: int, delete_if: Column | None = None
@@ -64,9 +65,22 @@ class KeyedTable:
             raise ValueError(f"{self._table.root} is ahead of its stream's checkpoint")
         stored = self._table.append(_stamped(changes, batch_id, delete_if), batch=batch_id)
         if len(self._table.current().folders) > self._compact_after:
-            self._table.replace(_stamped(self.read(), batch_id), batch=batch_id, keys=self.keys)
+            self._rebase(self.read(), batch_id)
         return stored.select(*changes.columns)
 
+    def add(self, difference: DataFrame, batch_id: int, delete_if: Column | None = None) -> None:
+        """Add rows of counts to those that the batch found under their keys.
+
+        Only the stored rows within the batch's range of the first key are read.
+        """
+        difference, first = materialize(difference), F.col(self.keys[0])
+        least, most = difference.agg(F.min(first), F.max(first)).first()
+        nearby = self.read(before_batch=batch_id).where(first.between(least, most) | first.isNull())
+        touched = null_safe_join(nearby, difference.select(*self.keys), self.keys, "left_semi")
+        counts = sums(name for name in difference.columns if name not in self.keys)
+        totals = touched.unionByName(difference).groupBy(*self.keys).agg(*counts)
+        self.upsert(totals, batch_id, delete_if)
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or those that a batch found, even if it is being run again."""
         if before_batch is None:
@@ -82,6 +96,10 @@ class KeyedTable:
             rows = untouched.unionByName(newest.drop("_age"))
         return rows.where(~F.col("_deleted")).drop("_batch", "_deleted")
 
+    def _rebase(self, rows: DataFrame, batch_id: int) -> None:
+        clustered = rows.hint("rebalance", self.keys[0]).sortWithinPartitions(self.keys[0])
+        self._table.replace(_stamped(clustered, batch_id), batch=batch_id, keys=self.keys)
+
 
 def _stamped(rows: DataFrame, batch_id: int, delete_if: Column | None = None) -> DataFrame:
     deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)

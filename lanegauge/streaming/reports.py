@@ -1,4 +1,4 @@
-"""Uploads taken in as they arrive, and reports that follow the growing dataset."""
+"""Reports that follow a stream of metric rows."""
 
 from __future__ import annotations
 
@@ -6,33 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lanegauge.functions.bands import breach_band
 from lanegauge.reports.cleaning import clean_metrics
 from lanegauge.reports.rollup import rate_table, rollup_metrics
-from lanegauge.sources import folders
-from lanegauge.streaming.live_table import LiveTable, keep_current, start
-from lanegauge.uploads.parsing import accepted_records, upload_problems
-
-
-def ingest_uploads(uploads: DataFrame, root: str, every: str | None = None) -> LiveTable:
-    """Append each accepted upload's records to ``<root>/records``, exactly once.
-
-    Refused files and dropped columns are recorded in ``<root>/problems``. Both are Spark file
-    sinks, whose logs ignore a replayed batch, and ``records`` can feed the live reports.
-    """
-    records = accepted_records(uploads.select("upload_id", "csv_text"))
-
-    def sink(rows: DataFrame, name: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", folders.join(root, name))
-        return start(writer, root, every, checkpoint=f"checkpoint-{name}")
-
-    def read() -> DataFrame:
-        reader = uploads.sparkSession.read.schema(records.schema)
-        return reader.parquet(folders.join(root, "records"))
-
-    return LiveTable([sink(records, "records"), sink(upload_problems(uploads), "problems")], read)
+from lanegauge.streaming.live_table import LiveTable, keep_current
 
 
 def live_rollup(

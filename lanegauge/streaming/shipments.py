@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 from math import ceil
 
@@ -13,12 +12,10 @@ from lanegauge.columns import KEYS
 from lanegauge.functions.delivery import is_delete
 from lanegauge.functions.totals import sums
 from lanegauge.journeys.history import PROOF_TOLERANCE, delivery_evidence, prove_deliveries
-from lanegauge.metrics.changes import apply_winners, winning_updates
+from lanegauge.metrics.changes import winning_updates
 from lanegauge.metrics.scope import shipments_to_count
 from lanegauge.metrics.stages import conversion_stage
-from lanegauge.operators.compare import null_safe_join
-from lanegauge.operators.distinct_counts import count_distinct_where
-from lanegauge.operators.skew import hot_values, salted_join
+from lanegauge.operators.skew import salted_join
 from lanegauge.period import Period
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources import folders
@@ -26,9 +23,9 @@ from lanegauge.sources.literals import literal_frame
 from lanegauge.sources.scratch import discarding_intermediates, materialize
 from lanegauge.sources.tables import SHIPMENT_COLUMNS
 from lanegauge.sources.versioned import DayTable
+from lanegauge.streaming.ledger import BATCH, Ledger
 from lanegauge.streaming.live_table import (
     COMPACT_AFTER,
-    KeyedTable,
     LiveTable,
     apply_batches,
     keep_current,
@@ -67,53 +64,45 @@ def live_conversion_stage(
     """Keep the conversion stage current as the feed changes the parcels of ``shipments``.
 
     Parcels contribute to distinct counts independently of each other, so a batch takes back what
-    its parcels counted for before it and adds what they count for now. It works from the tables
-    as they stood before it, which makes a replay give the same rows.
+    its parcels counted for before it and adds what they count for now. What each parcel counts for
+    is stored by id on the first start, and a batch looks up its own parcels only. It works from
+    the tables as they stood before it, which makes a replay give the same rows.
     """
-    spark, stage, changes = updates.sparkSession, conversion_stage(rules), _winners(updates)
-    hot = hot_values(shipments, "tracking_id")
+    spark, stage = updates.sparkSession, conversion_stage(rules)
 
-    def tally(rows: DataFrame, sign: int = 1) -> DataFrame:
+    def shares(rows: DataFrame) -> DataFrame:
         # Rows without an id count for nothing and never change, but they keep their group alive.
-        counts = count_distinct_where(
-            stage.dated(shipments_to_count(rows, geo, rules)),
-            KEYS,
-            stage.identity,
-            stage.distinct_counts,
-            occurs={"_pinned": F.col(stage.identity).isNull()},
-        )
-        return counts.withColumns({name: F.col(name) * sign for name in stage.measures})
-
-    winners = KeyedTable(spark, folders.join(root, "winners"), ["tracking_id"])
-    winners.start_empty(like=changes)
+        known = F.col("tracking_id").isNotNull()
+        marks = {name: known & test for name, test in stage.tests.items()} | {"_pinned": ~known}
+        added = (F.max(F.when(test, 1).otherwise(0)).alias(name) for name, test in marks.items())
+        counted = stage.dated(shipments_to_count(rows, geo, rules))
+        return counted.groupBy("tracking_id", *KEYS).agg(*added)
+
+    counts = [*stage.measures, "_pinned"]
+    parcels = Ledger(spark, folders.join(root, "parcels"), "tracking_id", fold=_latest)
+    parcels.start_with(shares(shipments.dropna(subset="tracking_id")), sized_like=shipments)
     result = result_table(spark, root, KEYS)
-    result.start_with(tally(shipments))
+    result.start_with(shares(shipments).groupBy(*KEYS).agg(*sums(counts)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        now = winners.upsert(batch, batch_id)
-        parcels = now.select("tracking_id")
-        before = apply_winners(
-            salted_join(shipments, parcels, "tracking_id", "left_semi", hot),
-            winners.read(before_batch=batch_id).join(parcels, "tracking_id", "left_semi"),
-            hot,
-        )
-        difference = tally(now.where(~is_delete())).unionByName(tally(before, sign=-1))
         with discarding_intermediates(spark):
-            totals = _added_to(result.read(before_batch=batch_id), difference, stage.measures)
-            result.upsert(totals, batch_id, delete_if=(F.col("phin") == 0) & ~F.col("_pinned"))
-
-    return apply_batches(changes, apply, root, every)
-
-
-def _added_to(counts: DataFrame, difference: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The new counts of just those groups that ``difference`` touches."""
-    difference = materialize(difference)
-    touched = null_safe_join(counts, difference.select(*KEYS), KEYS, "left_semi")
-    return (
-        touched.unionByName(difference)
-        .groupBy(*KEYS)
-        .agg(*sums(measures), F.bool_or("_pinned").alias("_pinned"))
-    )
+            winners = materialize(batch)
+            # A parcel that no longer counts anywhere gets one row of nulls, which hides its past.
+            counting = shares(winners.where(~is_delete()))
+            now = materialize(winners.select("tracking_id").join(counting, "tracking_id", "left"))
+            before = _latest(parcels.rows_for(now, batch_id))
+            taken_back = before.selectExpr(*KEYS, *(f"-{name} AS {name}" for name in counts))
+            difference = now.drop("tracking_id").unionByName(taken_back).dropna(subset="phin")
+            result.add(difference, batch_id, delete_if=F.col("phin") + F.col("_pinned") == 0)
+            parcels.add(now, batch_id)
+
+    return apply_batches(_winners(updates), apply, root, every)
+
+
+def _latest(shares: DataFrame) -> DataFrame:
+    """Each parcel's rows from the last batch that changed it."""
+    last = shares.groupBy("tracking_id").agg(F.max(BATCH).alias(BATCH))
+    return shares.join(last, ["tracking_id", BATCH], "left_semi")
 
 
 def live_delivery_proofs(

@@ -1,4 +1,4 @@
-"""What uploads do to the dataset when they are appended, or when they are taken as corrections."""
+"""What inspected uploads do to the dataset when they are appended or taken as corrections."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def double_counted_keys(metrics: DataFrame, uploads: DataFrame) -> DataFrame:
 
     ``versions`` is 1 for pure repeats. ``excess_volume`` is all volume but the largest row's.
     """
-    records = materialize(clean_metrics(accepted_records(uploads.select("upload_id", "csv_text"))))
+    records = materialize(clean_metrics(accepted_records(uploads)))
     rows = metrics.unionByName(records, allowMissingColumns=True)
     # Only the rows of the few repeated keys have their seventeen measures compared.
     repeated = rows.groupBy(*BUSINESS_KEY).count().where("count > 1").drop("count")

@@ -1,56 +1,54 @@
 """Judging each uploaded file by its own header, and binding its cells to the metric columns.
 
-An upload is a row with an ``upload_id`` and the whole file as ``csv_text``. Everything here works
-row by row with expressions that cannot fail, so a bad file never stops the others and the input
-may be a stream.
+Uploads are split and judged once, by ``inspect_uploads`` for a table and by ``read_upload_files``
+for a folder. All else takes such inspected uploads: one row per piece of a file, with the piece's
+``records`` and ``first_row_no`` and the file's ``header``, ``status`` and ``row_count``. The header
+is row 0. No expression here can fail, so a bad file never stops the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.columns import FILE_HEADER, METRIC_COLUMNS
 from lanegauge.functions import csv_text
 from lanegauge.functions.text import null_if_missing
 from lanegauge.operators.once import with_column_once
-from lanegauge.sources.tables import inbox_reader
 
 ACCEPTED, REJECTED, UNREADABLE = "accepted", "rejected", "unreadable"
 PREVIEW_RECORDS = 100
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LARGEST_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
+INSPECTED = ("records", "first_row_no", "header", "status", "row_count")
 
 
-def read_upload_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The ``*.csv`` files in a folder as uploads, identified by their path and time of arrival.
+def inspect_uploads(uploads: DataFrame) -> DataFrame:
+    """Inspect rows that have an ``upload_id`` and a whole file as ``csv_text``.
 
-    With ``streaming`` the folder is an inbox, into which finished files should be moved. Spark
-    does not list files of zero bytes, so those get no verdict. A file that is too large to be one
-    value (2 GiB) has no text, which makes it ``unreadable`` instead of failing every run.
+    Store the result if it is used more than once.
     """
-    reader = inbox_reader(spark) if streaming else spark.read
-    files = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .option("pathGlobFilter", "*.[cC][sS][vV]")
-        .load(folder)
-    )
-    # Only a filter keeps the reader from opening a file; a conditional column would not.
-    fits = F.col("length") <= int(spark.conf.get(_LARGEST_FILE_SETTING))
-    oversized = files.where(~fits).drop("content")
-    judged = files.where(fits).unionByName(oversized, allowMissingColumns=True)
-    return judged.select(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
+    split = with_column_once(uploads, "records", csv_text.split_records(F.col("csv_text")))
+    headed = with_column_once(split, "header", csv_text.read_cells(F.get("records", 0)))
+    ends_whole = csv_text.quotes_close(F.try_element_at("records", F.lit(-1)))
+    status = file_status(F.col("header"), most_cells(F.col("records")), ends_whole)
+    counts = {"first_row_no": F.lit(0), "row_count": F.size("records") - 1}
+    return with_column_once(headed.drop("csv_text"), "status", status).withColumns(
+        {name: count.cast("bigint") for name, count in counts.items()}
     )
 
 
+def most_cells(records: Column) -> Column:
+    return F.array_max(F.transform(records, csv_text.count_cells))
+
+
+def file_status(header: Column, widest_record: Column, intact: Column) -> Column:
+    readable = header.isNotNull() & intact & (widest_record <= F.size(header))
+    complete = F.size(F.array_except(F.lit(list(FILE_HEADER)), header)) == 0
+    return F.when(readable, F.when(complete, ACCEPTED).otherwise(REJECTED)).otherwise(UNREADABLE)
+
+
 def validate_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads with a verdict in place of their text.
+    """One verdict per upload.
 
     A file is ``unreadable`` without a header, with a quote that never closes or with a record
     wider than its header; ``rejected`` if an expected name is missing; and otherwise ``accepted``,
@@ -62,12 +60,12 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     def listed(present: Column, absent_from: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(present, absent_from)), ", ")
 
-    return _with_names(_inspect(uploads)).select(
+    return _with_names(uploads.where("first_row_no = 0")).select(
         *_described_by(uploads),
         "status",
         F.when(readable, listed(expected, names)).alias("missing_columns"),
         F.when(readable, listed(names, expected)).alias("extra_columns"),
-        F.when(readable, F.size("records") - 1).cast("bigint").alias("row_count"),
+        F.when(readable, F.col("row_count")).alias("row_count"),
     )
 
 
@@ -84,48 +82,36 @@ def accepted_records(uploads: DataFrame, first: int | None = None) -> DataFrame:
     ``row_no`` counts a file's records from 1. Extra columns are dropped. A cell that is absent,
     empty or a missing-value token is null. ``first`` keeps only so many records of each file.
     """
-    wanted = F.size("records") if first is None else F.least(F.size("records"), F.lit(first))
+    row_no = F.col("row_no")
     places = F.transform(
         F.lit(list(FILE_HEADER)), lambda name: F.array_position("header", name).cast("int") - 1
     )
     described = _described_by(uploads)
     records = (
-        _inspect(uploads)
-        .where(F.col("status") == ACCEPTED)
-        .select(*described, places.alias("places"), F.slice("records", 2, wanted).alias("body"))
-        .select(*described, "places", F.posexplode("body").alias("position", "record"))
-        # One task has to find a file's record ends, but all of them share the work on its cells.
-        .repartition("upload_id", "position")
+        uploads.where(F.col("status") == ACCEPTED)
+        .withColumn("places", places)
+        .select("*", F.posexplode("records").alias("position", "record"))
+        .selectExpr(*described, "places", "record", "first_row_no + position AS row_no")
+        .where(row_no > 0 if first is None else row_no.between(1, first))
+        # A file that is one value in a table is one piece, but all tasks share its cells.
+        .repartition("upload_id", row_no)
     )
     split = with_column_once(records, "cells", csv_text.read_cells(F.col("record")))
     in_order = F.transform("places", lambda place: null_if_missing(F.get("cells", place)))
     return with_column_once(split, "bound", in_order).select(
         *described,
-        (F.col("position") + 1).cast("bigint").alias("row_no"),
+        row_no,
         *(F.expr(f"get(bound, {index}) AS {name}") for index, name in enumerate(METRIC_COLUMNS)),
     )
 
 
 def preview_uploads(uploads: DataFrame, records: int = PREVIEW_RECORDS) -> DataFrame:
     """The first records of every accepted upload, for a look before they are appended."""
-    return accepted_records(uploads.select("upload_id", "csv_text"), first=records)
+    return accepted_records(uploads.select("upload_id", *INSPECTED), first=records)
 
 
 def _described_by(uploads: DataFrame) -> list[str]:
-    return [name for name in uploads.columns if name != "csv_text"]
-
-
-def _inspect(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``records``, the cells of its ``header``, and its ``status``."""
-    split = with_column_once(uploads, "records", csv_text.split_records(F.col("csv_text")))
-    headed = with_column_once(split, "header", csv_text.read_cells(F.get("records", 0)))
-    width = F.size("header")
-    fits_header = F.forall("records", lambda record: csv_text.count_cells(record) <= width)
-    ends_whole = csv_text.quotes_close(F.try_element_at("records", F.lit(-1)))
-    readable = F.col("header").isNotNull() & ends_whole & fits_header
-    complete = F.size(F.array_except(F.lit(list(FILE_HEADER)), "header")) == 0
-    status = F.when(readable, F.when(complete, ACCEPTED).otherwise(REJECTED)).otherwise(UNREADABLE)
-    return with_column_once(headed, "status", status)
+    return [name for name in uploads.columns if name not in INSPECTED]
 
 
 def _with_names(files: DataFrame) -> DataFrame:

@@ -67,6 +67,17 @@ def test_refresh_upload_and_report(run, tmp_path):
     assert len(list((tmp_path / "pack").glob("seller=*"))) == 2
 
 
+def test_an_inbox_feeds_the_dashboard_and_its_export(run, tmp_path):
+    run("import ~/metric_rows.parquet --output ~/data")
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "new.csv").write_text(f"{HEADER}\n{csv_record(phin='34')}")
+    printed = run("stream dashboard ~/inbox --dataset ~/data --output ~/live")
+    assert shown(printed, "uploaded_rows", "volume") == [("1", "1234.0")]
+    assert run("stream show ~/data") == printed
+    header, *records = csv_lines(run("export ~/data --output ~/out").strip())
+    assert (header, len(records)) == (HEADER, 2)
+
+
 def test_import_and_correct_a_dataset(run, tmp_path):
     (tmp_path / "fix.csv").write_text(f"{HEADER}\n{csv_record(phin='12')}")
     run("import ~/metric_rows.parquet --output ~/data")
@@ -79,6 +90,7 @@ def test_rules_edited_sql_and_snapshots(run, tmp_path):
     refresh = "refresh --sources ~ --output ~/kept --as-of 2024-02-10"
     run(f"{refresh} --pattern ruled_{{date}} --rules ~/rules.toml")
     run(f"{refresh} --pattern edited --sql '{editable_sql_path('daily_metrics')}'")
+    run(f"{refresh} --rules ~/rules.toml --sql '{editable_sql_path('daily_metrics')}'", status=1)
     listed = shown(run("snapshots ~/kept"), "snapshot_name", "phin")
     assert listed == [("edited", "2"), ("ruled_2024-02-10", "1")]
     receipts = run(f"sql '{editable_sql_path('seller_receipts')}' --sources ~ --as-of 2024-02-10")

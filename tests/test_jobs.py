@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from lanegauge import Period
+from lanegauge import Period, Rules
 from lanegauge.jobs import by_day, intake, refresh
 from lanegauge.metrics.changes import merge_updates
 from lanegauge.metrics.daily import daily_metrics
-from lanegauge.reports.cleaning import clean_metrics
+from lanegauge.reports.cleaning import clean_metrics, load_metrics
+from lanegauge.sources.csv_files import read_metrics_csv
 from lanegauge.sources.dataset import MetricsDataset
 from lanegauge.sources.versioned import DayTable, VersionedTable
 from tests.support import HEADER, csv_lines, files_under, rows, sources, stopping_at_commit, table
@@ -62,7 +63,8 @@ def test_a_refresh_ends_the_life_of_appended_records(spark, tmp_path):
     assert refresh.refresh_metrics(facts, dataset, TODAY)
     assert rows(dataset.read(), "phin") == [(1,)]
     superseded = dataset.superseded_folders()
-    assert [Path(folder).parent.name for folder in superseded] == ["data", "csv", "appended"]
+    tops = [Path(folder).relative_to(tmp_path).parts[0] for folder in superseded]
+    assert tops == ["data", "csv", "appended"]
     assert dataset.csv_path() not in superseded
 
 
@@ -137,6 +139,35 @@ def test_advancing_rewrites_exactly_the_days_that_changed(spark, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_advancing_sees_undated_tasks_and_changed_areas_and_rules(spark, tmp_path):
+    parcels = [{}, *received(20240121, dest_geo_key=2), *received(20240122, seller_type="R")]
+    stored, no_updates = DayTable(spark, str(tmp_path)), table(spark, "shipment_updates", [])
+    by_day.start_window(sources(spark, parcels), stored, TODAY)
+    changed = sources(spark, parcels, [{"loaded_at": None}], [{}, {"geo_key": 2}])
+    rules = Rules(excluded_sellers=("R",))
+    rewritten = by_day.advance_window(changed, no_updates, stored, TODAY, rules)
+    assert rewritten == Period.between(20240120, 20240122)
+    assert rows(stored.read()) == rows(daily_metrics(changed, TODAY, rules))
+
+
+def test_a_new_export_replaces_the_earlier_one_and_leaves_the_dataset_alone(spark, tmp_path):
+    dataset, folder = MetricsDataset(spark, str(tmp_path / "data")), str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError):
+        dataset.export(folder)
+    refresh.refresh_metrics(sources(spark, [{}]), dataset, TODAY)
+    first = dataset.export(folder)
+    cells = ['a,"b"\r\nc', "\r", " 12.0 ", "#x", "\\"]
+    dataset.append(table(spark, "metric_rows", [{"seller_type": it, "phin": it} for it in cells]))
+    before = files_under(dataset.root)
+
+    assert rows(read_metrics_csv(spark, dataset.export(folder))) == rows(dataset.read())
+    assert rows(load_metrics(spark, folder)) == rows(load_metrics(spark, dataset.root))
+    assert first in MetricsDataset(spark, folder).superseded_folders()
+    with pytest.raises(ValueError, match="not exports"):
+        dataset.export(dataset.root)
+    assert files_under(dataset.root) == before
+
+
 def test_a_growing_feed_also_undoes_the_states_that_it_brought_earlier(spark, tmp_path):
     facts, stored = sources(spark, [{}]), DayTable(spark, str(tmp_path))
     by_day.start_window(facts, stored, TODAY)

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
-from lanegauge.metrics.scope import attach_task_city
+from lanegauge import Period
+from lanegauge.metrics.attempt_counts import count_attempts
+from lanegauge.metrics.scope import attach_task_city, tasks_in_scope
+from lanegauge.metrics.stages import attempt_stage
 from lanegauge.plans.metrics import queries as metrics
 from lanegauge.plans.reports import queries as reports
 from lanegauge.plans.uploads import queries as uploads
-from lanegauge.reports.cleaning import clean_metrics
-from lanegauge.reports.drilldown import filter_date_range
-from lanegauge.sources.versioned import DayTable
-from tests.support import physical_plan, settings
+from lanegauge.reports.cleaning import clean_metrics, load_metrics
+from lanegauge.sources.dataset import MetricsDataset
+from tests.support import physical_plan, plan_metrics, rows, settings, table
 
 # HotSpot leaves a longer method to its interpreter, which is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -39,16 +42,57 @@ def read_columns(scan):
     return set(re.findall(r"(\w+):\w+", scan.partition("ReadSchema:")[2]))
 
 
-def test_daily_metrics_scan_little_and_copy_no_rows(spark, small_dir):
-    result = metrics.daily_metrics(spark, small_dir)
-    for_stages, for_bridge = scans(result, "shipments")
-    (tasks,) = scans(result, "tasks")
-    assert "GreaterThanOrEqual(origin_date_key,20240111)" in pushed_filters(for_stages)
-    assert "LessThanOrEqual(task_date_key,20240209)" in pushed_filters(tasks)
-    assert read_columns(for_bridge) == {"tracking_id", "dest_geo_key"}
+@pytest.fixture(scope="module")
+def long_history(spark, tmp_path_factory):
+    """Eleven files of 100 shipments, a year apart, and a task for one in ten of the last."""
+    folder = tmp_path_factory.mktemp("history")
+    for year in range(2014, 2025):
+        days = dict.fromkeys(("created_date_key", "origin_date_key"), year * 10000 + 120)
+        parcels = ({"tracking_id": f"{year}-{number}", **days} for number in range(100))
+        batch = table(spark, "shipments", parcels).coalesce(1)
+        batch.write.mode("append").parquet(f"{folder}/shipments.parquet")
+    tasks = ({"tracking_id": f"2024-{number}"} for number in range(10))
+    table(spark, "tasks", tasks).write.parquet(f"{folder}/tasks.parquet")
+    table(spark, "geo", [{}]).write.parquet(f"{folder}/geo.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", [metrics.daily_metrics, metrics.daily_metrics_from_sql])
+def test_the_stages_with_integer_dates_skip_older_history(spark, long_history, query):
+    scanned = plan_metrics(query(spark, long_history), "Scan parquet", "numOutputRows")
+    assert [read for scan, read in scanned if "origin_date_key" in read_columns(scan)] == [100]
+    assert all(len(read_columns(scan)) <= 8 for scan, read in scanned if read > 100)
+
+
+def test_the_bridge_holds_only_the_parcels_of_the_windows_tasks(spark, as_if_large, long_history):
+    result = metrics.daily_metrics(spark, long_history)
+    is_bridge = re.compile(r"keys=\[tracking_id#\d+, destination_city#\d+\]").search
+    grouped = plan_metrics(result, "HashAggregate", "numOutputRows")
+    assert {pairs for node, pairs in grouped if is_bridge(node)} == {10}
     assert "Expand" not in physical_plan(result)
 
 
+@pytest.mark.parametrize("one_in", [100, 20, 3])
+def test_no_task_gets_most_of_a_placeholders_copies(spark, as_if_large, one_in):
+    parcel = F.when(F.col("id") % one_in == 0, "NONE").otherwise(F.concat(F.lit("P"), "id"))
+    ids = spark.range(24_000, numPartitions=2).withColumn("tracking_id", parcel)
+    usual = table(spark, "tasks", [{}]).drop("tracking_id", "tasklist_id").first().asDict()
+    tasks = ids.withColumnRenamed("id", "tasklist_id").withColumns(
+        {name: F.lit(value) for name, value in usual.items()}
+    )
+    bridge = ids.selectExpr("tracking_id", "string(id % 211) AS destination_city").distinct()
+
+    copied = tasks_in_scope(tasks, bridge)
+    sizes = [size for _, size in rows(copied.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 24_000 + 24_000 // one_in * 210
+    assert len(sizes) == 8 and max(sizes) <= 3 * median(sizes)
+
+    counts = count_attempts(tasks, bridge)
+    assert rows(counts) == rows(attempt_stage().count(copied))
+    joins = ("SortMergeJoin", "ShuffledHashJoin")
+    assert max(made for _, made in plan_metrics(counts, joins, "numOutputRows")) <= 24_000
+
+
 def test_nothing_is_broadcast_unless_spark_knows_it_to_be_small(spark, as_if_large, small_dir):
     assert "Broadcast" not in physical_plan(metrics.daily_metrics(spark, small_dir))
 
@@ -65,15 +109,26 @@ def test_the_chosen_seller_reaches_the_scan(spark, small_dir):
     assert "EqualTo(seller_type,QZA)" in pushed_filters(scan)
 
 
-def test_a_date_range_prunes_the_days_of_a_stored_table(spark, small_dir, tmp_path):
-    stored = DayTable(spark, str(tmp_path))
-    stored.replace(metrics.daily_metrics(spark, small_dir))
-    day = date(2024, 1, 20)
-    plan = physical_plan(filter_date_range(clean_metrics(stored.read()), day, day))
-    assert "20240120" in plan.partition("PartitionFilters:")[2].partition("PushedFilters:")[0]
+def test_the_date_range_reaches_the_scan_of_uncleaned_rows(spark, small_dir):
+    (scan,) = scans(reports.seller_kpis(spark, small_dir), "metric_rows")
+    assert "GreaterThanOrEqual(reporting_date,20231216)" in pushed_filters(scan)
+
+
+def test_a_date_range_reads_only_its_folders_and_parses_only_uploads(spark, small_dir, tmp_path):
+    dataset, period = MetricsDataset(spark, str(tmp_path)), Period.between(20240131, 20240201)
+    dataset.publish(metrics.daily_metrics(spark, small_dir))
+    before = load_metrics(spark, dataset.root, period=period)
+    assert [read for _, read in plan_metrics(before, "Scan parquet", "numPartitions")] == [2]
+
+    days = ["20240120", "\u2003 20240131", "20240132", "20231399", "END"]
+    dataset.append(table(spark, "metric_rows", ({"reporting_date": day} for day in days)))
+    after = load_metrics(spark, dataset.root, period=period)
+    assert after.count() == before.count() + 2
+    assert [read for _, read in plan_metrics(after, "Scan parquet", "numPartitions")] == [2, 2]
+    assert not re.search(r"cast\(phin#\d+L as string", physical_plan(after))
 
 
-def test_adaptive_execution_can_split_the_join_of_tasks_and_cities(spark, as_if_large):
+def test_tasks_without_an_id_are_spread_over_the_join_with_their_cities(spark, as_if_large):
     ids = spark.range(60_000, numPartitions=8)
     tasks = ids.selectExpr(
         "if(id % 3 = 0, NULL, string(id)) AS tracking_id", "sha2(string(id), 256)"
@@ -81,15 +136,9 @@ def test_adaptive_execution_can_split_the_join_of_tasks_and_cities(spark, as_if_
     bridge = ids.selectExpr(
         "string(id) AS tracking_id", "string(id % 9) AS destination_city"
     ).distinct()
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, scaled_down):
-        joined = attach_task_city(tasks, bridge)
-        joined.collect()
-        assert "skew=true" in physical_plan(joined)
+    by_partition = attach_task_city(tasks, bridge).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in rows(by_partition)]
+    assert len(sizes) == 8 and max(sizes) <= 1.5 * median(sizes)
 
 
 def test_a_filter_on_uploaded_records_does_not_repeat_their_parsing(spark, small_dir):

@@ -141,11 +141,18 @@ def test_an_open_request_reaches_back_to_a_placeholder_date(spark):
     ("search", "found"),
     [("a.ia", [("Asia", 2)]), (" A.IA\t", [("Asia", 2)]), ("  ", [("AFRICA", 1), ("Asia", 2)])],
 )
-def test_search_is_a_pattern_in_any_case_and_keeps_ranks(spark, search, found):
+def test_search_is_a_pattern_in_any_case_and_only_the_overview_keeps_its_ranks(spark, search, found):
     cities = volumes(spark, "destination_city", {"Asia": 1, "AFRICA": 2})
     columns = ("destination_city", "volume_rank")
     assert rows(overview.city_overview(cities, search), *columns) == found
-    assert rows(drilldown.seller_city_breakdown(cities, "S", search), *columns) == found
+    among_matches = [(city, rank) for rank, (city, _) in enumerate(found, 1)]
+    assert rows(drilldown.seller_city_breakdown(cities, "S", search), *columns) == among_matches
+
+
+def test_an_exact_column_name_goes_before_one_in_another_case(spark, tmp_path):
+    header = "reporting_date,destination_city,seller_type,payment_type,phin,PHin,DHIN"
+    (tmp_path / "metrics.csv").write_text(f"{header}\n20240105,A,S,cod,999,1,2\n")
+    assert rows(load_metrics(spark, str(tmp_path)), "phin", "dhin") == [(1.0, 2.0)]
 
 
 def test_an_invalid_pattern_is_an_error_even_without_rows(spark):

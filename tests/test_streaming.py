@@ -11,14 +11,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lanegauge.jobs.refresh import refresh_metrics
 from lanegauge.metrics import scope
 from lanegauge.metrics.stages import attempt_stage
+from lanegauge.reports.cleaning import load_metrics
+from lanegauge.sources.dataset import MetricsDataset
 from lanegauge.sources.tables import stream_table
 from lanegauge.sources.versioned import VersionedTable
-from lanegauge.streaming import attempts, reports, shipments
+from lanegauge.streaming import attempts, ledger, reports, shipments, uploads
 from lanegauge.streaming.live_table import KeyedTable
-from lanegauge.uploads.parsing import read_upload_files
-from tests.support import HEADER, arrow_table, csv_record, frame, rows, settings, sources
+from lanegauge.uploads.files import inspect_arrivals, watch_inbox
+from tests.support import (
+    HEADER,
+    arrow_table,
+    csv_record,
+    frame,
+    plan_metrics,
+    rows,
+    settings,
+    sources,
+)
 
 NOON = datetime(2024, 2, 10, 12)
 
@@ -80,39 +92,60 @@ def test_keyed_table_through_replays_and_compaction(spark, tmp_path):
         keyed.upsert(changes(), batch_id=0)
 
 
-def test_uploaded_files_are_ingested_once_and_feed_the_live_table(spark, tmp_path, root):
-    folder = tmp_path / "inbox"
-    folder.mkdir()
-    ingest = partial(reports.ingest_uploads, read_upload_files(spark, str(folder), True), str(root))
-    good = f"{HEADER}\n{csv_record(phin='2')}\n"
-    (folder / "good.csv").write_text(good)
-    (folder / "bad.csv").write_text(HEADER.replace("DHin", "dhin"))
-    assert catch_up(ingest(), "phin") == [("2",)]
-
-    forget_last_commit(root / "checkpoint-records")
-    (folder / "old copy.csv").write_text(good)
-    os.utime(folder / "old copy.csv", (10**9, 10**9))
-    assert catch_up(ingest(), "phin") == [("2",), ("2",)]
-    problems = spark.read.parquet(str(root / "problems"))
+@pytest.fixture
+def uploads_folder(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+def on_files(spark, stream, folder, *arguments):
+    inspect = partial(inspect_arrivals, folder=str(folder))
+    return partial(stream, watch_inbox(spark, str(folder)), *arguments, inspect=inspect)
+
+
+def test_uploaded_files_of_any_size_are_ingested_once(spark, uploads_folder, root):
+    ingest = on_files(spark, uploads.ingest_uploads, uploads_folder, str(root))
+    (uploads_folder / "huge.csv").write_text("\n".join([HEADER, *[csv_record()] * 100]))
+    (uploads_folder / "bad.csv").write_text(HEADER.replace("DHin", "dhin"))
+    numbers = [(number + 1,) for number in range(100)]
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert catch_up(ingest(), "row_no") == numbers
+
+    forget_last_commit(root / "checkpoint")
+    (uploads_folder / "old copy.csv").write_text(f"{HEADER}\n{csv_record()}\n")
+    os.utime(uploads_folder / "old copy.csv", (10**9, 10**9))
+    assert catch_up(ingest(), "row_no") == [(1,), *numbers]
+    (uploads_folder / "empty.csv").touch()
+    ingest().wait()
+    problems = VersionedTable(spark, str(root / "problems")).read()
     assert rows(problems, "file_name", "status", "missing_columns") == [
-        ("bad.csv", "rejected", "DHin")
+        ("bad.csv", "rejected", "DHin"),
+        ("empty.csv", "unreadable", None),
     ]
 
-    records = stream_table(spark, "metric_rows", str(root / "records"))
-    cities = reports.live_rollup(records, str(tmp_path / "cities"))
-    assert catch_up(cities, "destination_city", "volume") == [("A", 4.0)]
 
+def test_streamed_uploads_join_the_dataset_until_the_next_refresh(spark, inbox, tmp_path, root):
+    dataset, files = MetricsDataset(spark, str(tmp_path / "dataset")), inbox("uploads")
+    refresh = partial(refresh_metrics, sources(spark, [{}]), dataset, NOON.date())
+    dashboard = partial(uploads.live_dashboard, files.stream, str(root), dataset)
+    shown = ("published_rows", "uploaded_rows", "volume")
 
-def test_a_file_too_large_to_read_does_not_stop_the_stream(spark, tmp_path, root):
-    folder = tmp_path / "inbox"
-    folder.mkdir()
-    for name, records in (("small.csv", 1), ("huge.csv", 100)):
-        (folder / name).write_text("\n".join([HEADER, *[csv_record()] * records]))
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
-        live = reports.ingest_uploads(read_upload_files(spark, str(folder), True), str(root))
-        assert catch_up(live, "row_no") == [(1,)]
-    problems = spark.read.parquet(str(root / "problems"))
-    assert rows(problems, "file_name", "status") == [("huge.csv", "unreadable")]
+    def send(upload_id, volume):
+        files.deliver({"upload_id": upload_id, "csv_text": f"{HEADER}\n{csv_record(phin=volume)}"})
+
+    refresh()
+    send(1, "10")
+    assert catch_up(dashboard(), *shown) == [(1, 1, 11.0)]
+    forget_last_commit(root / "checkpoint")
+    send(2, "100")
+    assert catch_up(live := dashboard(), *shown) == [(1, 2, 111.0)]
+    assert rows(load_metrics(spark, dataset.root), "phin") == [(1.0,), (10.0,), (100.0,)]
+
+    refresh()
+    assert rows(live.read(), *shown) == [(1, 0, 1.0)]
+    forget_last_commit(root / "checkpoint")
+    send(3, "1000")
+    assert catch_up(dashboard(), *shown) == [(1, 1, 1001.0)]
 
 
 def test_a_running_rollup_is_readable_after_every_batch(inbox, root):
@@ -140,14 +173,23 @@ def test_an_alert_is_raised_updated_and_withdrawn(inbox, root):
 def test_an_attempt_sent_again_joins_only_further_counts(spark, inbox, root):
     tasks, facts = inbox("tasks"), sources(spark, [{}])
     columns = ("destination_city", "total_attempts", "total_delivered_attempts")
-    with attempts.city_lookup(facts.shipments, facts.geo) as cities:
-        for flag, delivered in ((0, 0), (1, 1), (1, 1)):
-            tasks.deliver({"actioned_flag": flag}, {"tracking_id": None})
-            live = attempts.live_attempt_stage(tasks.stream, str(root), cities)
-            assert catch_up(live, *columns) == [(None, 0, 0), ("A", 1, delivered)]
+    for flag, delivered in ((0, 0), (1, 1), (1, 1)):
+        tasks.deliver({"actioned_flag": flag}, {"tracking_id": None})
+        live = attempts.live_attempt_stage(tasks.stream, str(root), facts.shipments, facts.geo)
+        assert catch_up(live, *columns) == [(None, 0, 0), ("A", 1, delivered)]
+
+
+def test_a_small_batch_reads_few_buckets_of_a_ledger(spark, root):
+    parcels = spark.range(3200).selectExpr("string(id) AS key")
+    stored = ledger.Ledger(spark, str(root), "key")
+    stored.start_with(parcels, sized_like=parcels)
+    found = stored.rows_for(parcels.where("key IN ('7', '8')"))
+    assert rows(found, "key") == [("7",), ("8",)]
+    assert sum(read for _, read in plan_metrics(found, "Scan parquet", "numOutputRows")) < 300
 
 
-def test_a_hot_id_is_counted_once_for_the_cities_where_nothing_collides(spark, inbox, root):
+def test_a_hot_id_and_keys_that_collide_with_it_across_batches(spark, inbox, root, monkeypatch):
+    monkeypatch.setattr(ledger, "COMPACT_AFTER", 0)
     geo = [{"geo_key": key, "city_combined": city} for key, city in enumerate("ABCDE")]
     hot = [{"tracking_id": "H1", "dest_geo_key": key % 6} for key in range(300)]
     rivals = [{"tracking_id": "H12", "dest_geo_key": 1}, {"tracking_id": "H", "dest_geo_key": 2}]
@@ -155,27 +197,16 @@ def test_a_hot_id_is_counted_once_for_the_cities_where_nothing_collides(spark, i
     # The first four spell the same attempt key, and no shipment has the id H123.
     pairs = [("H1", 234), ("H12", 34), ("H", 1234), ("H123", 4), ("H1", 5), ("T1", 5), ("H1", None)]
     records = [{"tracking_id": parcel, "tasklist_id": sheet} for parcel, sheet in pairs]
-    records.append({**records[0], "actioned_flag": 1})
+    records += [{"tracking_id": "H1", "tasklist_id": n, "actioned_flag": 1} for n in range(300)]
     tasks, facts = inbox("tasks"), sources(spark, parcels, records, geo)
 
+    run = partial(attempts.live_attempt_stage, tasks.stream, str(root), facts.shipments, facts.geo)
     tasks.deliver(*records[:2])
-    with (
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-        attempts.city_lookup(facts.shipments, facts.geo) as cities,
-    ):
-        attempts.live_attempt_stage(tasks.stream, str(root), cities).wait()
-    copied_to = VersionedTable(spark, str(root / "hot_cities")).read()
-    assert rows(copied_to) == [("H1", "D"), ("H1", "E")]
-
-    # The restart replays a batch, and no longer takes the id for hot.
+    run().wait()
     forget_last_commit(root / "checkpoint")
-    tasks.deliver(*records[2:])
-    with (
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}),
-        attempts.city_lookup(facts.shipments, facts.geo) as cities,
-    ):
-        assert cities.hot == [None]
-        found = catch_up(attempts.live_attempt_stage(tasks.stream, str(root), cities))
+    for delivery in (records[3:], records[2:4]):
+        tasks.deliver(*delivery)
+        found = catch_up(run())
     bridge = scope.shipment_city_bridge(facts.shipments, facts.geo)
     assert found == rows(attempt_stage().count(scope.tasks_in_scope(facts.tasks, bridge)))
 
@@ -189,7 +220,8 @@ def test_only_a_newer_change_revives_a_deleted_parcel(inbox, root):
         assert found == state
 
 
-def test_conversion_counts_are_taken_back_even_when_a_batch_is_replayed(spark, inbox, root):
+def test_conversion_counts_are_taken_back_through_a_replay(spark, inbox, root, monkeypatch):
+    monkeypatch.setattr(ledger, "COMPACT_AFTER", 1)
     nameless = {"tracking_id": None, "dest_geo_key": 2}
     updates = inbox("shipment_updates")
     facts = sources(spark, [{}, {}, {"tracking_id": "T2"}, nameless])

@@ -7,20 +7,22 @@ from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanegauge.columns import FILE_HEADER, METRIC_COLUMNS
 from lanegauge.functions.text import MISSING_TOKENS
 from lanegauge.jobs import intake
 from lanegauge.reports.cleaning import clean_metrics, load_metrics
 from lanegauge.sources.dataset import MetricsDataset
-from lanegauge.sources.versioned import DayTable
 from lanegauge.uploads import effects, parsing
+from lanegauge.uploads.files import read_upload_files
 from tests.brute_force import csv_records
 from tests.support import (
     HEADER,
     csv_record,
     files_under,
     rows,
+    settings,
     sort_rows,
     stopping_at_commit,
     table,
@@ -31,7 +33,20 @@ UNREADABLE = ("unreadable", None, None, None)
 
 
 def uploads(spark, *texts):
-    return table(spark, "uploads", ({"upload_id": i, "csv_text": t} for i, t in enumerate(texts)))
+    files = ({"upload_id": number, "csv_text": text} for number, text in enumerate(texts))
+    return parsing.inspect_uploads(table(spark, "uploads", files))
+
+
+def random_texts(count, longest):
+    random = Random(11)
+    pieces = [",", ",", '"', '"', '""', "\n", "\r\n", "\r", "a", " ", "NA", "\\", "😀", "\x85"]
+    pieces.append("\N{BYTE ORDER MARK}")
+
+    def noise(most):
+        return "".join(random.choices(pieces, k=random.randrange(most)))
+
+    headers = [HEADER, HEADER + "\n", ""]
+    return [noise(3) + random.choice(headers) + noise(longest) for _ in range(count)]
 
 
 def expected_verdict(records):
@@ -70,21 +85,12 @@ def test_verdicts(spark):
     assert [verdict[1:] for verdict in verdicts] == list(cases.values())
 
 
-def test_random_text_is_read_like_a_character_by_character_parser_does(spark):
-    random = Random(11)
-    pieces = [",", ",", '"', '"', '""', "\n", "\r\n", "\r", "a", " ", "NA", "\\", "😀", "\x85"]
-    pieces.append("\N{BYTE ORDER MARK}")
-
-    def noise(most):
-        return "".join(random.choices(pieces, k=random.randrange(most)))
-
-    texts = [noise(3) + random.choice([HEADER, HEADER + "\n", ""]) + noise(25) for _ in range(3000)]
+def assert_read_as_by_hand(files, texts):
     parsed = dict(enumerate(map(csv_records, texts)))
     verdicts = {number: expected_verdict(records) for number, records in parsed.items()}
     accepted = [number for number, verdict in verdicts.items() if verdict[0] == "accepted"]
-    assert len(accepted) > 300
+    assert len(accepted) > len(texts) / 10
 
-    files = uploads(spark, *texts)
     assert rows(parsing.validate_uploads(files), "upload_id", *VERDICT) == [
         (number, *verdict) for number, verdict in verdicts.items()
     ]
@@ -94,6 +100,33 @@ def test_random_text_is_read_like_a_character_by_character_parser_does(spark):
     )
 
 
+def on_disk(spark, folder, texts, lines_per_chunk):
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    files = read_upload_files(spark, str(folder), lines_per_chunk)
+    return files.withColumn("upload_id", F.substring_index("file_name", ".", 1).cast("int"))
+
+
+def test_random_text_is_read_like_a_character_by_character_parser_does(spark):
+    texts = random_texts(3000, longest=25)
+    assert_read_as_by_hand(uploads(spark, *texts), texts)
+
+
+def test_random_files_are_read_alike_when_they_are_cut_into_chunks(spark, tmp_path):
+    texts = random_texts(500, longest=90)
+    assert_read_as_by_hand(on_disk(spark, tmp_path, texts, lines_per_chunk=2), texts)
+
+
+def test_a_large_file_is_read_whole_in_many_splits(spark, tmp_path):
+    records = (csv_record(destination_city=f'"line\r\n""{n}"",\n\n"') for n in range(3000))
+    texts = ["\r\n".join([HEADER, *records])]
+    small = {"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.sources.binaryFile.maxLength": "9"}
+    with settings(spark, small):
+        pieces = on_disk(spark, tmp_path, texts, lines_per_chunk=4096)
+    assert max(len(records) for (records,) in pieces.select("records").collect()) < 200
+    assert_read_as_by_hand(pieces, texts)
+
+
 def test_huge_cells_and_long_files_are_read_whole(spark):
     city = 'a "b",\n' * 50_000
     quoted = '"' + city.replace('"', '""') + '"'
@@ -112,10 +145,15 @@ def test_a_long_file_without_line_ends_is_one_header(spark):
 def test_files_on_disk_are_uploads_and_one_that_is_not_text_is_unreadable(spark, tmp_path):
     (tmp_path / "good.CSV").write_text(f"{HEADER}\n{csv_record()}\n")
     (tmp_path / "binary.csv").write_bytes(HEADER.encode() + b"\n\xff\xfe")
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "odd [1] +%20é.csv").write_text("a,b")
     (tmp_path / "notes.txt").write_text("not an upload")
-    verdicts = parsing.validate_uploads(parsing.read_upload_files(spark, str(tmp_path)))
+    verdicts = parsing.validate_uploads(read_upload_files(spark, str(tmp_path)))
     assert rows(verdicts, "file_name", "status") == [
-        ("binary.csv", "unreadable"), ("good.CSV", "accepted")
+        ("binary.csv", "unreadable"),
+        ("empty.csv", "unreadable"),
+        ("good.CSV", "accepted"),
+        ("odd [1] +%20é.csv", "rejected"),
     ]
 
 
@@ -127,7 +165,7 @@ def test_impact_follows_the_order_of_arrival(spark):
         {"upload_id": 3, "csv_text": "refused"},
     ]
     stored = clean_metrics(table(spark, "metric_rows", [{}]))
-    impact = effects.append_impact(stored, table(spark, "uploads", files))
+    impact = effects.append_impact(stored, parsing.inspect_uploads(table(spark, "uploads", files)))
     assert rows(impact) == [(1, 0, 3, 2, 1, 3), (2, 3, 1, 1, 1, 4)]
 
 
@@ -156,7 +194,7 @@ def test_there_has_to_be_a_dataset_to_append_to(spark, tmp_path):
 def test_corrections_rewrite_only_their_days_and_can_be_applied_again(spark, tmp_path):
     days = ["00000007", "20240104", "20240105", "20240105"]
     stored = table(spark, "metric_rows", ({"reporting_date": day, "phin": "1"} for day in days))
-    corrected = DayTable(spark, str(tmp_path))
+    corrected = intake.corrections_table(spark, str(tmp_path))
     intake.start_corrections(corrected, clean_metrics(stored))
     untouched = corrected.current().folders[1]
     records = [csv_record(phin="8"), csv_record(phin="9"), csv_record(reporting_date="00000007")]
@@ -173,3 +211,12 @@ def test_corrections_rewrite_only_their_days_and_can_be_applied_again(spark, tmp
             ("20240105", 9.0, 0),
         ]
     assert untouched in corrected.current().folders
+
+
+def test_thousands_of_unreal_dates_share_one_folder(spark, tmp_path):
+    corrected = intake.corrections_table(spark, str(tmp_path))
+    intake.start_corrections(corrected, clean_metrics(table(spark, "metric_rows", [{}])))
+    records = (csv_record(reporting_date=f"{30_000_000 + n}") for n in range(9000) if n % 3)
+    intake.upsert_uploads(corrected, uploads(spark, "\n".join([HEADER, *records])))
+    assert corrected.days() == [0, 20240105]
+    assert load_metrics(spark, str(tmp_path)).count() == 6001
