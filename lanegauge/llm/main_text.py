@@ -1,8 +1,8 @@
 """Extracting the article from a web page by composite text density.
 
 Every node gets a density, its characters per tag discounted for links, and a density sum over its
-children. The subtree with the largest sum is the core of the article. The lowest density on the
-path from the body to that core is the threshold that neighbouring parts must reach to join it.
+children. The subtree with the largest sum is the core of the article. Half the lowest density on
+the path from the body to that core is the threshold that neighbouring parts must reach to join it.
 Parts that the page itself labels as furniture, such as menus and comments, are removed first.
 
 After Sun, Song and Liao, "DOM based content extraction via text density" (2011).
@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,12 +28,15 @@ _FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""".split()
 )
-_DISCUSSION_WORDS = frozenset("comment comments disqus replies reply respond responses".split())
+_DISCUSSION_WORDS = frozenset(
+    "comment comments discussion disqus replies reply respond responses".split()
+)
 _FURNITURE_WORDS = _DISCUSSION_WORDS | frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent
-    cookie cookies copyright foot footer gdpr login masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo recommended related share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert announcement aside banner breadcrumb
+    breadcrumbs consent cookie cookies copyright disclaimer foot footer gdpr login masthead menu
+    modal nav navbar navigation newsletter notice notices pagination paywall popular popup promo
+    promotion rail recommended related share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar trending widget widgets""".split()
 )
 # A class name that begins like "has-sidebar" or "tag-social" does not say what its element is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -40,7 +44,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements that are a piece of running text, and so never the whole article.
 _PROSE = HEADINGS | {"", *"blockquote dd dl dt figcaption figure li ol p pre table ul".split()}
-_DECLARED_BONUS = 4
+# In the choice of the core, running text counts more than boxes do, the more so under a title or
+# where the page declares its content to be.
+_PROSE_BONUS, _TITLED_BONUS, _DECLARED_FACTOR = 1, 9, 4
 _LEAST_SHARE_OF_CORE = 0.2
 _LINK_LIST_SHARE = 0.7
 
@@ -50,7 +56,7 @@ class _Measures:
     chars: int
     link_chars: int
     links: int
-    tags: int = 0
+    tags: float
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -73,14 +79,19 @@ def main_text(page: str) -> str:
     """The article's blocks in page order, one per line, with white space reduced to spaces."""
     nodes = _without_furniture(read_blocks(page.removeprefix("\ufeff")))
     measures = _measure(nodes)
-    declared = set(_within(nodes, _declares_content))
+    declared, under_title = set(_within(nodes, _declares_content)), set(_under_a_title(nodes))
 
     def weight(node: Node) -> float:
-        return measures[node].density_sum * (_DECLARED_BONUS if node in declared else 1)
+        bonus = sum(
+            measures[child].density * (_TITLED_BONUS if child in under_title else _PROSE_BONUS)
+            for child in node.children
+            if child.tag in _PROSE
+        )
+        return (measures[node].density_sum + bonus) * (_DECLARED_FACTOR if node in declared else 1)
 
     core = max((node for node in nodes if node.tag not in _PROSE), key=weight)
     path = list(_upwards(core))
-    threshold = min(measures[node].density for node in path)
+    threshold = min(measures[node].density for node in path) / 2
     article = next((node for node in path if node.tag == "article"), None)
     parts = {article} if article else {core, *_neighbours(path, measures, threshold, declared)}
 
@@ -98,10 +109,12 @@ def main_text(page: str) -> str:
 
 
 def _measure(nodes: list[Node]) -> dict[Node, _Measures]:
-    measures = {
-        node: _Measures(len("".join(node.pieces).strip()), node.link_chars, node.links, node.links)
-        for node in nodes
-    }
+    """Tags are blocks, and links to the extent that they do not sit within running text."""
+    measures = {}
+    for node in nodes:
+        chars = len("".join(node.pieces).strip())
+        tags = node.links * node.link_chars / max(chars, 1)
+        measures[node] = _Measures(chars, node.link_chars, node.links, tags)
     for node in reversed(nodes[1:]):
         own, above = measures[node], measures[node.parent]
         above.chars += own.chars
@@ -123,47 +136,78 @@ def _composite_density(own: _Measures, linked_share: float) -> float:
         return 0.0
     tags, unlinked = max(own.tags, 1), max(own.chars - own.link_chars, 1)
     linkage = own.chars / unlinked * own.link_chars + linked_share * own.chars
-    purity = own.chars / max(own.link_chars, 1) * tags / max(own.links, 1)
+    purity = own.chars / max(own.link_chars, 1) * max(tags / max(own.links, 1), 1)
     # Starting from e ** e keeps the logarithm's base away from 1 on a page with hardly any links.
     return own.chars / tags * math.log(1 + purity, math.log(linkage + math.e**math.e))
 
 
+def _under_a_title(nodes: list[Node]) -> Iterator[Node]:
+    """What follows a title in its own box, and what is in a box that directly follows it."""
+    for box in {node.parent for node in nodes if node.tag == "h1"}:
+        _, *later = dropwhile(lambda child: child.tag != "h1", box.children)
+        yield from later
+        yield from later[0].children if later else ()
+
+
 def _neighbours(
     path: list[Node], measures: dict[Node, _Measures], threshold: float, declared: set[Node]
 ) -> Iterator[Node]:
-    """The parts beside the path that continue the core: its title, and more of the same."""
+    """The parts beside the path that continue the core: its title, and more of the same.
+
+    What shares a box with both the title and the core need not be dense. Beyond that box, only
+    later parts that are styled like it can join.
+    """
     weighty = _LEAST_SHARE_OF_CORE * measures[path[0]].density_sum
+
+    def look(node: Node) -> tuple:
+        bulk = max(node.children, key=lambda child: measures[child].density, default=node)
+        return node.tag, node.attributes.get("class", node.tag == "section" or bulk.tag)
+
     titled = any(child.tag == "h1" for child in path[0].children)
     for node in path[:-1]:
-        siblings = [other for other in node.parent.children if other in measures]
-        styled = node.tag == "section" or "class" in node.attributes
+        siblings, title = node.parent.children, None
+        place = siblings.index(node)
+        if titled:
+            siblings = siblings[place:]
+        else:
+            while place and not title:
+                place -= 1
+                nearby = (siblings[place], *siblings[place].children)
+                title = next((it for it in nearby if it.tag == "h1"), None)
+            siblings = siblings[place:]
+        boxed = title in siblings and node.parent is not path[-1]
+        at_home = boxed or (node.parent in declared and not titled)
+        styled, own_look = node.tag == "section" or "class" in node.attributes, look(node)
         for other in siblings:
             own = measures[other]
-            dense = own.density >= threshold
-            alike = (other.tag, other.attributes.get("class")) == (
-                node.tag,
-                node.attributes.get("class"),
-            )
+            strong = own.density >= threshold and max(own.density, own.density_sum) >= weighty
             if other.tag in _PROSE:
-                beside_core = node is path[0] and node.parent.parent is not None
-                joins = other in declared or beside_core or (dense and own.density >= weighty)
+                joins = at_home or (strong and not titled)
+            elif styled:
+                joins = look(other) == own_look and (at_home or strong)
             else:
-                joins = alike and (styled or (dense and own.density_sum >= weighty))
-            if joins:
+                joins = look(other) == own_look and strong and not titled
+            if joins and other is not node:
                 yield other
-        if not titled:
-            before = siblings[: siblings.index(node)]
-            titles = [it for other in before for it in (other, *other.children) if it.tag == "h1"]
-            titled = bool(titles)
-            yield from titles[-1:]
+        if title:
+            titled = True
+            yield title
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Drop what is labelled as furniture, unless it is a mere wrapper around the article."""
+    """Drop what is labelled as furniture, unless it is a mere wrapper around the article.
+
+    An article within an article is, by HTML's own convention, a comment on it.
+    """
     declared = set(_within(nodes, _declares_content))
-    labelled = {node for node in nodes if node.tag and _is_furniture(node, node in declared)}
-    if not labelled:
-        return nodes
+    with_paragraphs = {node.parent for node in nodes if node.tag == "p"} - {nodes[0]}
+    in_story = set(_within(nodes, lambda node: node.tag == "article" and node in with_paragraphs))
+    labelled = {
+        node
+        for node in nodes
+        if (node.tag == "article" and node.parent in in_story)
+        or (node.tag and _is_furniture(node, node in declared or node.parent in with_paragraphs))
+    }
     discussion = set(_within(nodes, lambda node: node in labelled and _is_discussion(node)))
     landmarks = [node for node in nodes if _declares_content(node) and node not in discussion]
     furniture = set(_within(nodes, labelled.__contains__))
@@ -180,6 +224,8 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
         }
         labelled -= wrappers | _around(node for node in landmarks if node.tag == "main")
         furniture = set(_within(nodes, labelled.__contains__))
+    for parent in {node.parent for node in labelled}:
+        parent.children = [child for child in parent.children if child not in labelled]
     return [node for node in nodes if node not in furniture]
 
 

@@ -27,6 +27,15 @@ LAYOUTS = {
     "nameless": """<div><div>{links}</div></div><div><div><h1>{title}</h1>{body}{links}</div>
         <div><div><a href="/u">Reader</a><p>Nice one.</p></div>{links}</div></div>
         <div>All rights reserved. <a href="/">Terms</a></div>""",
+    "nameless with long comments": """<div><p>{aside}</p><div>{links}</div><div>{aside}</div>
+        <div><h1>{title}</h1>{body}</div><div><h3>Have your say</h3>
+        <div><a href="/u">One</a><p>{long}</p></div><div><a href="/v">Two</a><p>{long}</p></div>
+        </div><p>{aside}</p></div>""",
+    "title above the body": """<div class="a1">{links}</div><div class="a2"><p>{aside}</p>
+        <h1>{title}</h1><div class="a3">{body}</div><div class="a4"><div><p>{aside}</p></div></div>
+        </div><div class="a5"><p>{aside}</p></div>""",
+    "comments within the article": """<article><header><h1>{title}</h1></header>{body}
+        <section><article><p>{long}</p></article></section></article>""",
     "table": """<table><tr><td colspan=2>{links}<tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>All rights reserved.</table>""",
     "wrapped in a form": """<form id="all"><div class="menu">{links}</div>
@@ -60,6 +69,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ('<p title="a > b">1 < 2<span hidden>no</span><style>p{}</style>', "1 < 2"),
         ("<article><p>One<ul><li>a<li>b</ul>Two<table><tr><td>c<td>d", "One\na\nb\nTwo\nc\nd"),
         ("<div class=x><p>First part.</div><div class=x><p>Second.</div>", "First part.\nSecond."),
+        ("<div><h1>T</h1><section><p>One<p>Two</section><section><p>3</section>", "T\nOne\nTwo\n3"),
         ("<p>cut <a href='x", "cut"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
     ],
