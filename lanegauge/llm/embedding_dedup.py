@@ -58,8 +58,8 @@ def near_duplicate_vectors(
         embedding,
     )
     digest = F.struct(label, "version", F.xxhash64(embedding, label).alias("check"))
-    prints = materialize(rows.select("id", "version", "size", F.when(usable, digest).alias("digest")))
-    copies = find_copies(prints)
+    prints = rows.select("id", "version", "size", F.when(usable, digest).alias("digest"))
+    copies = find_copies(materialize(prints))
 
     key = ["id", "version"]
     distinct = rows.join(copies.originals.select(*key, "copies"), key).dropDuplicates(key)

@@ -20,6 +20,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lanegauge.llm.expressions import or_empty
 from lanegauge.llm.words import portions
@@ -76,12 +77,9 @@ def write_archives(
 
     heads = materialize(captures.drop("payload"))
     heads = heads.where(F.isnotnull("page_id") & (F.col("size") >= revisit_from_bytes))
-    originals = materialize(
-        heads.groupBy("sha1")
-        .agg(F.min(F.struct("page_id", "seconds", "url")).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
+    first = F.min(F.struct("page_id", "seconds", "url")).alias("original")
+    by_payload = heads.groupBy("sha1").agg(first, F.count("*").alias("captures"))
+    originals = materialize(by_payload.where("captures > 1").drop("captures"))
     revisits = materialize(heads.join(originals, "sha1").where("page_id > original.page_id"))
     responses = without_keys(captures, revisits, ["page_id", "sha1"])
     members = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(
@@ -113,9 +111,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
             records = [record._asdict() for record in read_records(content.as_py())]
             yield pa.RecordBatch.from_pylist(records, schema)
 
-    records = archive_files(spark, folder).mapInArrow(
-        unpack, "page_id long, url string, captured_at string, payload_digest string, payload binary"
-    )
+    records = archive_files(spark, folder).mapInArrow(unpack, from_arrow_schema(schema))
     stored = records.where(F.isnotnull("payload")).select("payload_digest", "payload")
     stored = materialize(stored.dropDuplicates(["payload_digest"]))
     restored = records.drop("payload").join(stored, "payload_digest", "left")

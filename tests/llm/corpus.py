@@ -20,7 +20,7 @@ _VOCABULARY = ["".join(word) for size in (1, 2, 3) for word in product(_SYLLABLE
 _POPULARITY = list(accumulate(1 / (rank + 3) for rank in range(len(_VOCABULARY))))
 
 # Names that the operators give to columns of their own.
-CLASHING = "id key row size words copy version lot spans score payload sha1 seed position".split()
+CLASHING = "id key row size words copy version lot spans score payload sha1 _slot position".split()
 
 
 def words(random: Random, count: int) -> list[str]:

@@ -20,9 +20,10 @@ def test_turns_and_the_loss_mask_come_back_exactly(spark):
     def tricky():
         return random.choice([None, "", "".join(random.choices(TRICKY, k=6))] + TRICKY)
 
+    roles = random.choices(["assistant", "user", None, "</turn>\n&lt;"], [5, 3, 1, 1], k=500)
     turns = [
         (random.choice([None, *range(60)]), random.choice([None, *range(6)]), role, tricky())
-        for role in random.choices(["assistant", "user", None, "</turn>\n&lt;"], [5, 3, 1, 1], k=500)
+        for role in roles
     ]
     turns += turns[:40] + [(99, n, "assistant", "long <b> " * 20) for n in range(5000)]
     ordered = sorted(turns, key=lambda t: (t[1] is None, t[1] or 0, t[2] or "", t[3] or ""))

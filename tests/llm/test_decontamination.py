@@ -18,7 +18,7 @@ from tests.llm.corpus import build, documents, stored, words
 from tests.support import rows
 
 ITEM = "item_id bigint, text string"
-QUESTION = "Which of the seven rivers that cross the plain reaches the sea first, and in what month?"
+QUESTION = "Which of the six rivers that cross the land reaches the sea first, and in what month?"
 
 
 def overlaps(document, item):

@@ -83,7 +83,8 @@ def test_the_training_order_holds_just_the_planned_words(docs, plan):
 
 
 def test_repeated_rows_count_and_a_source_without_a_schedule_gets_nothing(spark):
-    given = [(1, "a b", None, "x", 0)] * 3 + [(None, "c d", None, "x", 0), (2, "e " * 8, None, "y", 0)]
+    given = [(1, "a b", None, "x", 0)] * 3
+    given += [(None, "c d", None, "x", 0), (2, "e " * 8, None, "y", 0)]
     docs = build(spark, DOCUMENT, given)
     schedules = build(spark, "source string, schedule array<double>", [("x", [0.0, 0.0, 1.0, 0.0])])
     uses = mixing.training_order(docs, mixing.plan_mix(mixing.document_sizes(docs), schedules))

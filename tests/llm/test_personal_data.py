@@ -86,7 +86,8 @@ def test_checksums_confirm_and_context_decides(spark):
 
 
 def test_long_runs_take_linear_time_and_are_read_to_the_end(spark):
-    runs = ("a" * 500_000, "1" * 500_000, "1 " * 250_000, "+1" + "(" * 500_000, "9" * 9000 + ".1.1.1")
+    runs = [piece * 500_000 for piece in ("a", "1", "1 ")]
+    runs += ["+1" + "(" * 500_000, "9" * 9000 + ".1.1.1"]
     found = spans_of(spark, *(f"{run}, me@example.org" for run in runs))
     assert found == [[("email", "me@example.org", 0.9)]] * len(runs)
 
