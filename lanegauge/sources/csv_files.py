@@ -83,8 +83,9 @@ def _files_by_layout(spark: SparkSession, path: str) -> Mapping[tuple, list[str]
     places = F.transform(F.lit(list(FILE_HEADER)), place_of)
     # The metadata column holds an encoded URI.
     plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    layouts = headers.select(plain_path, places, F.size("names"), "spans")
     files = defaultdict(list)
-    for file, found, *rest in headers.select(plain_path, places, F.size("names"), "spans").collect():
+    for file, found, *rest in layouts.collect():
         files[tuple(found), *rest].append(exact_glob(file))
     return files
 

@@ -141,7 +141,7 @@ def test_an_open_request_reaches_back_to_a_placeholder_date(spark):
     ("search", "found"),
     [("a.ia", [("Asia", 2)]), (" A.IA\t", [("Asia", 2)]), ("  ", [("AFRICA", 1), ("Asia", 2)])],
 )
-def test_search_is_a_pattern_in_any_case_and_only_the_overview_keeps_its_ranks(spark, search, found):
+def test_search_is_a_pattern_in_any_case_and_only_overviews_keep_their_ranks(spark, search, found):
     cities = volumes(spark, "destination_city", {"Asia": 1, "AFRICA": 2})
     columns = ("destination_city", "volume_rank")
     assert rows(overview.city_overview(cities, search), *columns) == found

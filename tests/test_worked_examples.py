@@ -118,7 +118,8 @@ def test_restatements_cover_the_shared_days_only(run):
 
 
 def test_a_file_sent_twice_adds_twice_and_shows_as_double_counting(run):
-    lines = [csv_record(phin="4.0", payment_type=" COD"), csv_record(destination_city="B", phin="1")]
+    lines = [csv_record(phin="4.0", payment_type=" COD")]
+    lines.append(csv_record(destination_city="B", phin="1"))
     tables = {
         "uploads": [{"upload_id": n, "csv_text": "\n".join([HEADER, *lines])} for n in (1, 2)],
         "metric_rows": figures("phin conv_num", (4, 0), (8, 5)),
@@ -153,9 +154,9 @@ def test_operational_rates_are_uncapped_ratios_of_sums(run):
 
 
 def test_a_week_is_compared_with_the_very_week_before(run):
-    days = [(20231231, 4, 1), (20240101, 2, 2), (20240107, 3, 0), (20240115, 1, 1), (20231399, 9, 9)]
+    days = [(20231231, 4, 1), (20240101, 2, 2), (20240107, 3, 0), (20240115, 1, 1)]
     shown = ("week_start", "volume", "conv_pct", "previous_conv_pct", "volume_growth_pct")
-    stored = figures("reporting_date phin conv_num", *days)
+    stored = figures("reporting_date phin conv_num", *days, (20231399, 9, 9))
     assert run("city_week_over_week", *shown, metric_rows=stored) == [
         (date(2023, 12, 25), 4.0, 25.0, None, None),
         (date(2024, 1, 1), 5.0, 40.0, 25.0, 25.0),
