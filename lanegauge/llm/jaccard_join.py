@@ -72,7 +72,8 @@ class JaccardJoin:
             .where(~first | (F.col("n_rows") > 1))
             .select(F.col("id").alias("doc_id"), F.when(first, F.col("version")).alias("stays"))
         )
-        doubtful = possibly_among(docs, affected, [doc_id]).select(
+        identified = docs.where(doc_id.isNotNull())
+        doubtful = possibly_among(identified, affected, [doc_id]).select(
             F.struct("*").alias("row"), doc_id.alias("id"), F.xxhash64("text").alias("version")
         )
         copy = F.row_number().over(Window.partitionBy("id").orderBy(F.to_json("row")))
@@ -80,9 +81,10 @@ class JaccardJoin:
             doubtful.join(affected, F.col("id") == F.col("doc_id"), "left")
             .where("doc_id IS NULL OR version = stays")
             .withColumn("copy", copy)
-            .where("copy = 1 OR id IS NULL")
+            .where("copy = 1")
         )
-        return surely_not_among(docs, affected, [doc_id]).union(staying.select("row.*"))
+        untouched = surely_not_among(identified, affected, [doc_id])
+        return untouched.union(staying.select("row.*")).union(docs.where(doc_id.isNull()))
 
     def _linked(self, docs: DataFrame, every_link: bool) -> DataFrame:
         texts = docs.where(F.isnotnull("doc_id")).select(
