@@ -16,7 +16,7 @@ from lanegauge.llm.mixing import training_order
 from lanegauge.llm.personal_data import mask_personal_data
 from lanegauge.llm.quality import drop_low_quality
 from lanegauge.llm.queries import read_corpus_table, standard_mix
-from lanegauge.sources.scratch import materialize
+from lanegauge.sources.scratch import discarding_intermediates, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, storing each result in the shared folder."""
+    """Apply all stages to the ``documents`` table, storing each result in the shared folder.
+
+    What a stage stored on its way is removed as soon as its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = work_folder(spark, name)
+        with discarding_intermediates(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
