@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,4 +108,4 @@ def load_metrics(
         return cleaned.where(period.holds(F.col("reporting_date").try_cast("int")))
 
     parts = map(load, stored_metric_parts(spark, location))
-    return reduce(DataFrame.unionByName, parts).drop(STORED_DAY)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).drop(STORED_DAY)

@@ -38,7 +38,7 @@ def read_upload_files(
 
     A file that is empty or not UTF-8 is ``unreadable``.
     """
-    return _inspect_files(spark, _uploads_in(spark, location), lines_per_chunk)
+    return materialize(_inspect_files(spark, _uploads_in(spark, location), lines_per_chunk))
 
 
 def watch_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def _inspect_files(
     listing = F.from_json(F.lit(json.dumps([file._asdict() for file in files])), _LISTING)
     filled = pieces.where(n_records > 0).select("name", "piece", "records")
     modified = F.timestamp_millis("modified_ms")
-    return materialize(
+    return (
         spark.range(1)
         .select(F.inline(listing))
         .join(places.join(filled, ["name", "piece"], "left_semi"), "name", "left")
@@ -97,7 +97,10 @@ def _inspect_files(
 
 
 def _chunks(spark: SparkSession, files: Sequence[folders.File], lines_per_chunk: int) -> DataFrame:
-    """Runs of a file's lines as ``text``, and whether each ends quoted if it starts so or not."""
+    """Runs of a file's lines as ``text``, and whether each ends quoted if it starts so or not.
+
+    ``all_rest`` says that no record begins in it if it starts quoted.
+    """
     lines = spark.read.text([folders.exact_glob(file.path) for file in files], lineSep="\n")
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     number, text = F.col("number"), F.col("text")
@@ -110,6 +113,7 @@ def _chunks(spark: SparkSession, files: Sequence[folders.File], lines_per_chunk:
         .withColumn("bytes", F.octet_length(text))
         .withColumn("if_plain", ~csv_text.quotes_close(text))
         .withColumn("if_quoted", ~csv_text.quotes_close(F.concat(F.lit('"'), text)))
+        .withColumn("all_rest", csv_text.rest_of_record(text) == text)
     )
 
 
@@ -124,31 +128,33 @@ def _pieces(chunks: DataFrame) -> DataFrame:
     last_set = F.last(F.when(plain == quoted, plain.cast("int") - flips), ignorenulls=True)
     # The reader drops a byte-order mark, and hides whether the last line had an end.
     surplus = F.sum("bytes").over(in_file) - F.col("file_size")
+    is_last = F.lead("place").over(so_far).isNull()
     states = (
         chunks.withColumn("flips", F.count_if(plain & ~quoted).over(so_far))
         .withColumn("ends_quoted", (F.coalesce(last_set.over(so_far), F.lit(0)) + flips) % 2 != 0)
+        .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(so_far))
+        .withColumn("opens", F.expr("if(starts_quoted AND all_rest, 0, 1)"))
         .select(
             "name",
             "place",
-            "ends_quoted",
-            F.lag("ends_quoted", default=False).over(so_far).alias("starts_quoted"),
-            F.lead("place").over(so_far).isNull().alias("is_last"),
-            surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES).alias("unended"),
+            "starts_quoted",
+            "opens",
+            F.sum("opens").over(so_far).alias("opened"),
+            (is_last & F.col("ends_quoted")).alias("cut_off"),
+            (is_last & surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)).alias("unended"),
         )
     )
 
-    text, is_last, head = F.col("text"), F.col("is_last"), F.col("head")
-    cut = materialize(
+    text = F.col("text")
+    stretches = (
         chunks.join(states, ["name", "place"])
-        .withColumn("intact", F.is_valid_utf8(text) & ~(is_last & F.col("ends_quoted")))
-        .withColumn("text", F.left(text, F.length(text) - (is_last & F.col("unended")).cast("int")))
+        .withColumn("intact", F.is_valid_utf8(text) & ~F.col("cut_off"))
+        .withColumn("text", F.left(text, F.length(text) - F.col("unended").cast("int")))
         .withColumn("head", F.when(F.col("starts_quoted"), csv_text.rest_of_record(text)))
-        .withColumn("body", F.substr(text, F.coalesce(F.length(head), F.lit(0)) + 1))
-        .selectExpr("name", "place", "intact", "head", "body", "int(body != '') AS opens")
-    )
-    numbers = cut.select("name", "place", F.sum("opens").over(so_far).alias("opened"))
-    stretches = cut.join(numbers, ["name", "place"]).selectExpr(
-        "name", "place", "intact", "stack(2, opened - opens, head, opened, body) AS (piece, text)"
+        .withColumn("body", F.substr(text, F.coalesce(F.length("head"), F.lit(0)) + 1))
+        .selectExpr(
+            "name", "place", "intact", "stack(2, opened - opens, head, opened, body) (piece, text)"
+        )
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "text"))).getField("text")
     # After an empty line, a byte-order mark in the middle of a file is left as it is.

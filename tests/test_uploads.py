@@ -156,6 +156,10 @@ def test_files_on_disk_are_uploads_and_one_that_is_not_text_is_unreadable(spark,
     ]
 
 
+def test_a_folder_without_uploads_has_no_verdicts(spark, tmp_path):
+    assert rows(parsing.validate_uploads(read_upload_files(spark, str(tmp_path)))) == []
+
+
 def test_impact_follows_the_order_of_arrival(spark):
     newcomer = csv_record(seller_type="NEW")
     files = [
