@@ -38,18 +38,15 @@ _CLAIM = (
 )
 
 
-def _winners(updates: DataFrame) -> DataFrame:
-    columns = ["update_id", "changed_at", *SHIPMENT_COLUMNS, "change_type"]
-    return winning_updates(updates.select(*columns)).select(*columns)
-
-
 def live_shipment_state(updates: DataFrame, root: str, every: str | None = None) -> LiveTable:
     """Keep each parcel's latest state.
 
     The stream's state remembers a delete after the table has dropped the parcel, so an older
     message that comes later cannot revive it.
     """
-    states = _winners(updates).withColumn("_gone", is_delete()).drop("change_type")
+    kept = ["update_id", "changed_at", *SHIPMENT_COLUMNS]
+    winners = winning_updates(updates.select(*kept, "change_type"))
+    states = winners.select(*kept, is_delete().alias("_gone"))
     return keep_current(states, ["tracking_id"], root, every, delete_if=F.col("_gone"))
 
 
@@ -64,9 +61,9 @@ def live_conversion_stage(
     """Keep the conversion stage current as the feed changes the parcels of ``shipments``.
 
     Parcels contribute to distinct counts independently of each other, so a batch takes back what
-    its parcels counted for before it and adds what they count for now. What each parcel counts for
-    is stored by id on the first start, and a batch looks up its own parcels only. It works from
-    the tables as they stood before it, which makes a replay give the same rows.
+    its parcels counted for before it and adds what they count for now. The only state is a ledger
+    of what each parcel counts for and as of which message, in which a batch looks up its own
+    parcels. It works from the tables as they stood before it, so a replay gives the same rows.
     """
     spark, stage = updates.sparkSession, conversion_stage(rules)
 
@@ -78,25 +75,31 @@ def live_conversion_stage(
         counted = stage.dated(shipments_to_count(rows, geo, rules))
         return counted.groupBy("tracking_id", *KEYS).agg(*added)
 
-    counts = [*stage.measures, "_pinned"]
+    counts, version = [*stage.measures, "_pinned"], F.struct("changed_at", "update_id")
+    before_any_message = F.lit(None).cast(updates.select(version).schema[0].dataType)
+    extracted = shares(shipments).withColumn("version", before_any_message)
     parcels = Ledger(spark, folders.join(root, "parcels"), "tracking_id", fold=_latest)
-    parcels.start_with(shares(shipments.dropna(subset="tracking_id")), sized_like=shipments)
+    parcels.start_with(extracted.dropna(subset="tracking_id"), sized_like=shipments)
     result = result_table(spark, root, KEYS)
-    result.start_with(shares(shipments).groupBy(*KEYS).agg(*sums(counts)))
+    result.start_with(extracted.groupBy(*KEYS).agg(*sums(counts)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with discarding_intermediates(spark):
-            winners = materialize(batch)
+            winners = materialize(winning_updates(batch))
+            known = materialize(_latest(parcels.rows_for(winners, batch_id)))
+            outdated = (known.tracking_id == winners.tracking_id) & (known.version >= version)
+            newer = winners.join(known, outdated, "left_anti").withColumn("version", version)
             # A parcel that no longer counts anywhere gets one row of nulls, which hides its past.
-            counting = shares(winners.where(~is_delete()))
-            now = materialize(winners.select("tracking_id").join(counting, "tracking_id", "left"))
-            before = _latest(parcels.rows_for(now, batch_id))
+            counting = shares(newer.where(~is_delete()))
+            now = newer.select("tracking_id", "version").join(counting, "tracking_id", "left")
+            now = materialize(now.select(extracted.columns))
+            before = known.join(now, "tracking_id", "left_semi")
             taken_back = before.selectExpr(*KEYS, *(f"-{name} AS {name}" for name in counts))
-            difference = now.drop("tracking_id").unionByName(taken_back).dropna(subset="phin")
+            difference = now.select(taken_back.columns).union(taken_back).dropna(subset="phin")
             result.add(difference, batch_id, delete_if=F.col("phin") + F.col("_pinned") == 0)
             parcels.add(now, batch_id)
 
-    return apply_batches(_winners(updates), apply, root, every)
+    return apply_batches(updates, apply, root, every)
 
 
 def _latest(shares: DataFrame) -> DataFrame:
