@@ -26,8 +26,6 @@ from lanegauge.sources.scratch import materialize
 
 # What a document adds to the load of a block besides its tokens.
 _LOAD_OF_A_ROW = 256
-# A leader is the only row that its followers' blocks repeat, so these can be much smaller.
-_FOLLOWER_BLOCKS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -96,22 +94,22 @@ class JaccardJoin:
         entries = self._prefix_entries(lists)
         leaders = materialize(entries.groupBy("id", "load").agg(F.max("typical").alias("leader")))
 
-        def compare(rows: DataFrame, capacity: int) -> DataFrame:
-            blocks = in_blocks(rows, ["home"], capacity).join(lists, "id")
+        def compare(rows: DataFrame) -> DataFrame:
+            blocks = in_blocks(rows, ["home"], self.block_tokens).join(lists, "id")
             kernel = partial(link_similar_sets, percent=self.percent, every_link=every_link)
             return link_in_tiles(blocks, ["home"], kernel)
 
         own, leader = F.col("id"), F.col("leader.id")
         if every_link:
             known = leaders.withColumns({"group": own, "tried": own})
-            return with_links(copies.members, compare(_homes(entries, known), self.block_tokens))
+            return with_links(copies.members, compare(_homes(entries, known)))
 
-        followed = compare(_retinues(leaders), self.block_tokens // _FOLLOWER_BLOCKS_PER_BLOCK)
+        followed = compare(_retinues(leaders))
         follows = followed.where("NOT resident").select("id", F.lit(True).alias("follows"))
         known = leaders.join(follows, "id", "left").withColumns(
             {"group": F.when(F.col("follows"), leader).otherwise(own), "tried": leader}
         )
-        others = compare(_homes(entries, known), self.block_tokens)
+        others = compare(_homes(entries, known))
         return with_links(copies.members, followed.union(others))
 
     def _prefix_entries(self, lists: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from lanegauge.operators.components import connected_components
 from lanegauge.sources.scratch import materialize
 
+_VISITORS_PER_RESIDENT = 8
+_LEAST_FILL = 1 / 16
+
 
 class Tile:
     """The rows of one tile, and what has been found out about them."""
@@ -55,15 +58,21 @@ class Tile:
 
 
 def in_blocks(rows: DataFrame, cell: Sequence[str], capacity: int) -> DataFrame:
-    """Deal rows of ``id``, ``resident`` and ``load`` into blocks of about ``capacity`` load."""
+    """Deal rows of ``id``, ``resident`` and ``load`` into blocks of about ``capacity`` at most.
+
+    Each block of visitors costs one more copy of the residents. Where that is cheap, the visitors
+    are spread over more and smaller blocks.
+    """
     resident = F.col("resident")
     residents, visitors = (
-        F.ceil(F.sum(F.when(side, F.col("load")).otherwise(0)) / capacity)
-        for side in (resident, ~resident)
+        F.sum(F.when(side, F.col("load")).otherwise(0)) for side in (resident, ~resident)
     )
+    worthwhile = F.greatest(_VISITORS_PER_RESIDENT * residents, F.lit(capacity * _LEAST_FILL))
+    resident_blocks = F.ceil(residents / capacity)
+    blocks = F.greatest(resident_blocks, F.ceil(visitors / F.least(worthwhile, F.lit(capacity))))
     heavy = materialize(
         rows.groupBy(*cell)
-        .agg(residents.alias("resident_blocks"), F.greatest(residents, visitors).alias("blocks"))
+        .agg(resident_blocks.alias("resident_blocks"), blocks.alias("blocks"))
         .where("blocks > 1")
     )
     few, many = (F.greatest(name, F.lit(1)) for name in ("resident_blocks", "blocks"))
