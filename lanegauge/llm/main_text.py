@@ -218,7 +218,7 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
         wrappers = {
             node
             for node in _around(landmarks or headings)
-            if node.tag in ("article", "div", "form", "main", "section")
+            if (landmarks or node.tag in ("div", "form", "section"))
             and measures[node].chars > half
             and measures[node].link_chars < half
         }

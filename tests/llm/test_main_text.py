@@ -70,6 +70,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<article><p>One<ul><li>a<li>b</ul>Two<table><tr><td>c<td>d", "One\na\nb\nTwo\nc\nd"),
         ("<div class=x><p>First part.</div><div class=x><p>Second.</div>", "First part.\nSecond."),
         ("<div><h1>T</h1><section><p>One<p>Two</section><section><p>3</section>", "T\nOne\nTwo\n3"),
+        ("<nav><a href=/>Home</a><article><p>The menu never ends.", "The menu never ends."),
         ("<p>cut <a href='x", "cut"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
     ],
