@@ -119,7 +119,7 @@ def salted_join(
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     is not so when the lookup has just been aggregated by the join key. Here a hot key's facts
-    are salted with a hash of their values and their partition, which a retried task repeats, and
+    are salted with the number of the partition they come from, which a retried task repeats, and
     only the hot keys' lookup rows are copied. ``hot`` defaults to the hot values of ``facts``.
 
     A lookup whose input is below the broadcast threshold is broadcast, and needs no salt.
@@ -139,14 +139,15 @@ def fan_out_join(facts: DataFrame, lookup: DataFrame, key: str, heavy: Sequence[
     """A left join in which all tasks share the copying of the facts with ``heavy`` keys."""
     if not heavy:
         return facts.join(lookup, key, "left")
+    salted = salt(facts, key, heavy, F.xxhash64(*facts.columns, F.spark_partition_id()))
     # A stated number of partitions keeps adaptive execution from merging them as too small.
-    spread = salt(facts, key, heavy).repartition(shuffle_partitions(facts), key, SALT)
+    spread = salted.repartition(shuffle_partitions(facts), key, SALT)
     return spread.join(copy_per_salt(lookup, key, heavy), [key, SALT], "left").drop(SALT)
 
 
-def salt(facts: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
-    """The large side of a salted join."""
-    lot = F.xxhash64(*facts.columns, F.spark_partition_id())
+def salt(facts: DataFrame, key: str, hot: Sequence[Any], lot: Column | None = None) -> DataFrame:
+    """The large side of a salted join, dealt out by ``lot`` or else by its partitions."""
+    lot = F.spark_partition_id() if lot is None else lot
     return facts.withColumn(SALT, F.pmod(lot, _salts(facts, key, hot)).cast("int"))
 
 
