@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanegauge.operators.skew import is_among
+from lanegauge.operators.skew import is_among, shuffle_partitions
 from lanegauge.sources.scratch import materialize
 
 
@@ -98,15 +98,33 @@ def running_per_key(
 def with_rank(rows: DataFrame, by: Column, name: str, dense: bool = False) -> DataFrame:
     """Rank all rows from 1, ascending by a non-null value. Ties share a rank.
 
-    A rank counts the rows before it, or the distinct values before it if ``dense``.
+    A rank counts the rows before it, or the distinct values before it if ``dense``. Each block
+    ranks its own rows and sends a note about its last one to every later block. The rows are thus
+    read once and never stored, and even a value that most rows share is cut into blocks.
     """
-    # Kept once, since a floating-point sum need not come out alike when it is computed again.
-    valued = materialize(rows.withColumn("_value", by))
-    ties = valued.groupBy("_value").count()
-    ahead = count_before() if dense else sum_before(F.col("count"))
-    counted = running(ties, ["_value"], ahead=ahead)
-    ranks = counted.select("_value", (F.col("ahead") + 1).alias(name))
-    return valued.join(ranks, "_value").select(*rows.columns, name)
+    if dense:
+        valued = materialize(rows.withColumn("_value", by))
+        ranks = with_rank(valued.select("_value").distinct(), F.col("_value"), name)
+        return valued.join(ranks, "_value").select(*rows.columns, name)
+
+    block, ahead, is_note = F.col("block"), F.col("ahead"), F.col("to") != F.col("block")
+    sent = Window.partitionBy(block).orderBy("value")
+    in_block = F.rank().over(sent)
+    tied = F.row_number().over(sent) - in_block + 1
+    farthest = F.coalesce(F.lead(block).over(sent), F.lit(shuffle_partitions(rows) - 1))
+    with_notes = (
+        rows.select(by.alias("value"), F.struct("*").alias("row"))
+        .repartitionByRange("value", "row")
+        .withColumn("block", F.spark_partition_id())
+        .withColumns({"ahead": in_block - 1, "tied": tied, "farthest": farthest})
+        .withColumn("to", F.explode(F.sequence(block, "farthest")))
+    )
+    received = Window.partitionBy("to")
+    so_far = received.orderBy("value", is_note).rowsBetween(Window.unboundedPreceding, 0)
+    below_their_last = F.sum(F.when(is_note, ahead).otherwise(0)).over(received)
+    their_last = F.sum(F.when(is_note, F.col("tied")).otherwise(0)).over(so_far)
+    ranked = with_notes.withColumn("rank", 1 + ahead + below_their_last + their_last)
+    return ranked.where(~is_note).select("row.*", F.col("rank").alias(name))
 
 
 def _in_windows(

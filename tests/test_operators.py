@@ -131,12 +131,15 @@ def test_running_total_over_a_whole_table(spark):
 
 
 @pytest.mark.parametrize("dense", [False, True])
-def test_ties_share_a_rank(spark, either_size, dense):
+@pytest.mark.parametrize("merge_blocks", ["true", "false"])
+def test_ties_share_a_rank(spark, merge_blocks, dense):
     volumes = [0.0] * 40 + [-0.0, 2.5, 2.5, -1.0] + [float(n) for n in range(30)]
     table = frame(spark, "volume double", [(volume,) for volume in volumes])
     rivals = set(volumes) if dense else volumes
     expected = [(volume, 1 + sum(other > volume for other in rivals)) for volume in volumes]
-    assert rows(running.with_rank(table, -F.col("volume"), "rank", dense)) == sort_rows(expected)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_blocks}):
+        found = rows(running.with_rank(table, -F.col("volume"), "rank", dense))
+    assert found == sort_rows(expected)
 
 
 def test_range_sums_across_months_years_and_unreal_days(spark, either_size):
