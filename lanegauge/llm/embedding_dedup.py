@@ -1,9 +1,13 @@
 """Grouping near-duplicate embeddings with a product-quantised index.
 
 Every distinct vector lives in the inverted list of its nearest centroid, and visits the next
-nearest lists. In a list, table lookups give its distance to the residents' codes. Those within the
-radius plus their own coding error, which by the triangle inequality loses no pair, are checked by
-exact cosine. Only a pair of which neither probes the other's list can be missed.
+nearest lists at one byte per component. In a list, table lookups give its distance to the
+residents' codes. A pair is a candidate if it is within the radius plus the errors of coding and
+rounding, which by the triangle inequality loses none.
+
+Only then do whole vectors travel, and only to the lists where they have a candidate, to be checked
+by exact cosine. No pair is ever shuffled. Only a pair of which neither probes the other's list can
+be missed.
 """
 
 from __future__ import annotations
@@ -17,10 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanegauge.llm.copies import find_copies
-from lanegauge.llm.quantiser import Quantiser, unit_vectors
-from lanegauge.llm.tiles import Tile, in_blocks, link_in_tiles, with_links
+from lanegauge.llm.quantiser import Quantiser, rounded, unit_vectors
+from lanegauge.llm.tiles import Tile, in_blocks, link_in_tiles, map_tiles, with_links
+from lanegauge.operators.sieve import possibly_among, without_keys
 from lanegauge.sources.scratch import materialize
 
 _CELL = ["label", "size", "list"]
@@ -52,25 +58,27 @@ def near_duplicate_vectors(
     usable = label.isNotNull() & finite & F.exists(embedding, lambda component: component != 0)
     rows = vectors.where(F.isnotnull("vec_id")).select(
         F.col("vec_id").cast("bigint").alias("id"),
-        F.xxhash64(label, embedding).alias("version"),
+        F.xxhash64(label, F.size(embedding), embedding).alias("version"),
         F.size(embedding).alias("size"),
         label,
         embedding,
     )
     digest = F.struct(label, "version", F.xxhash64(embedding, label).alias("check"))
     prints = rows.select("id", "version", "size", F.when(usable, digest).alias("digest"))
-    copies = find_copies(materialize(prints))
+    prints = materialize(prints)
+    copies = find_copies(prints)
 
     key = ["id", "version"]
-    distinct = rows.join(copies.originals.select(*key, "copies"), key).dropDuplicates(key)
+    redundant = materialize(prints.select(key).join(copies.originals, key, "left_anti"))
+    distinct = without_keys(rows, redundant, key)
     quantiser = _fit(distinct, copies.originals, sample_rows, min_cosine, recall)
-    visits = (
-        _indexed(distinct.drop("version"), quantiser)
-        .select("*", F.posexplode("probed").alias("probe", "list"))
-        .withColumns({"resident": F.col("probe") == 0, "load": F.lit(1)})
-    )
-    compare = partial(_link_close_vectors, quantiser=quantiser, min_cosine=min_cosine)
-    found = link_in_tiles(in_blocks(visits.drop("probe"), _CELL, block_rows), _CELL, compare)
+    shortlist = _shortlist(_indexed(distinct, quantiser), quantiser, min_cosine, block_rows)
+    shortlist = materialize(shortlist.join(copies.originals.select(*key, "copies"), "id"))
+
+    finalists = possibly_among(rows, shortlist, key).dropDuplicates(key).join(shortlist, key)
+    visits = _visits(materialize(finalists), "lists").drop("version", "lists")
+    rerank = partial(_link_by_cosine, min_cosine=min_cosine)
+    found = link_in_tiles(in_blocks(visits, _CELL, block_rows), _CELL, rerank)
     return with_links(copies.members, found).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -95,44 +103,84 @@ def _fit(
         return Quantiser.fit(np.ones((1, 1)), 1, cosine, recall)
     lot = F.pmod(F.xxhash64("id"), F.lit(usual.vectors))
     drawn = distinct.where((F.col("size") == usual.size) & (lot < 2 * sample_rows + 64))
-    sample = drawn.orderBy(lot, "id").limit(sample_rows).select("embedding").toArrow()
+    drawn = drawn.dropDuplicates(["id"]).orderBy(lot, "id")
+    sample = drawn.limit(sample_rows).select("embedding").toArrow()
     lists = max(min(math.isqrt(usual.largest_label), len(sample) // _SAMPLED_PER_LIST), 1)
     return Quantiser.fit(unit_vectors(_matrix(sample["embedding"])), lists, cosine, recall)
 
 
 def _indexed(distinct: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Store the vectors with the lists that they have ``probed``, their ``codes`` and ``error``."""
+    """Store each vector's ``probed`` lists, its ``codes`` and its ``rough`` form, with errors."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size in pc.unique(batch["size"]):
                 rows = batch.filter(pc.equal(batch["size"], size))
-                probed, codes, errors = quantiser.encode(unit_vectors(_matrix(rows["embedding"])))
+                units = unit_vectors(_matrix(rows["embedding"]))
+                probed, codes, coding_errors = quantiser.encode(units)
+                rough, rounding_errors = rounded(units)
                 yield (
-                    rows.append_column("probed", pa.array(list(probed), pa.list_(pa.int32())))
-                    .append_column("codes", pa.array([code.tobytes() for code in codes]))
-                    .append_column("error", pa.array(errors, pa.float32()))
+                    rows.select(["id", "label", "size"])
+                    .append_column("probed", pa.array(list(probed), pa.list_(pa.int32())))
+                    .append_column("codes", pa.array([row.tobytes() for row in codes]))
+                    .append_column("coding_error", pa.array(coding_errors, pa.float32()))
+                    .append_column("rough", pa.array([row.tobytes() for row in rough]))
+                    .append_column("rounding_error", pa.array(rounding_errors, pa.float32()))
                 )
 
-    added = {"probed": "array<int>", "codes": "binary", "error": "float"}
-    shaped = distinct.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
-    return materialize(distinct.mapInArrow(encode, shaped.schema))
+    added = StructType.fromDDL(
+        "probed array<int>, codes binary, coding_error float, rough binary, rounding_error float"
+    )
+    schema = StructType([*distinct.select("id", "label", "size").schema, *added])
+    return materialize(distinct.mapInArrow(encode, schema).dropDuplicates(["id"]))
+
+
+def _visits(vectors: DataFrame, lists: str) -> DataFrame:
+    """Each vector once for each of its ``lists``. It resides in the first that it has probed."""
+    return vectors.withColumn("list", F.explode(lists)).withColumns(
+        {"resident": F.col("list") == F.col("probed")[0], "load": F.lit(1)}
+    )
 
 
-def _link_close_vectors(tile: Tile, quantiser: Quantiser, min_cosine: float) -> None:
+def _shortlist(index: DataFrame, quantiser: Quantiser, cosine: float, block_rows: int) -> DataFrame:
+    """Each ``id`` that has a candidate, with the ``lists`` where it has, of those it ``probed``."""
+    at_home = {name: F.when(F.col("resident"), F.col(name)) for name in ("codes", "coding_error")}
+    visits = _visits(index, "probed").withColumns(at_home).drop("probed")
+    scan = partial(_with_candidates, quantiser=quantiser, radius=math.sqrt(2 - 2 * cosine))
+    found = map_tiles(in_blocks(visits, _CELL, block_rows), _CELL, scan, "id bigint, list int")
+    lists = found.groupBy("id").agg(F.collect_set("list").alias("lists"))
+    return lists.join(index.select("id", "probed"), "id")
+
+
+def _with_candidates(tile: Tile, quantiser: Quantiser, radius: float) -> pa.Table:
+    """The rows that table lookups cannot show to be beyond ``radius`` of all that they meet."""
+    places, residents = tile.rows.select(["id", "list"]), np.flatnonzero(tile.resident)
+    if not len(residents):
+        return places.slice(0, 0)
+    queries = unit_vectors(_unpacked(tile["rough"], np.int8))
+    codes = _unpacked(tile["codes"][residents], np.uint8)
+    slack = tile["rounding_error"][:, None] + tile["coding_error"][residents] + _TOLERANCE
+    close = quantiser.distances(queries, tile["list"][0], codes) <= radius + slack
+    close &= tile.meets(np.arange(len(queries))[:, None], residents)
+    return places.take(np.union1d(np.flatnonzero(close.any(axis=1)), residents[close.any(axis=0)]))
+
+
+def _link_by_cosine(tile: Tile, min_cosine: float) -> None:
     units, probed = unit_vectors(_matrix(tile.rows["embedding"])), _matrix(tile.rows["probed"])
     here, residents = tile["list"][0], np.flatnonzero(tile.resident)
-    codes = np.frombuffer(b"".join(tile["codes"][residents]), np.uint8).reshape(len(residents), -1)
-    reach = math.sqrt(2 - 2 * min_cosine) + tile["error"][residents] + _TOLERANCE
-    close = quantiser.distances(units, here, codes) <= reach
+    close = units @ units[residents].T >= min_cosine
     close &= tile.meets(np.arange(len(units))[:, None], residents)
 
     for row in np.flatnonzero(close.any(axis=1)):
-        candidates, home = residents[close[row]], probed[row, 0]
-        # Two vectors that visit each other's lists are compared in the lower one.
+        partners, home = residents[close[row]], probed[row, 0]
+        # Two vectors that visit each other's lists are linked in the lower one.
         if home < here:
-            candidates = candidates[(probed[candidates] != home).all(axis=1)]
-        tile.link(row, candidates[units[candidates] @ units[row] >= min_cosine])
+            partners = partners[(probed[partners] != home).all(axis=1)]
+        tile.link(row, partners)
+
+
+def _unpacked(rows: np.ndarray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), kind).reshape(len(rows), -1)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

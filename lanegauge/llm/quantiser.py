@@ -47,7 +47,7 @@ class Quantiser:
         return probed, np.column_stack(codes).astype(np.uint8), errors
 
     def distances(self, units: np.ndarray, in_list: int, codes: np.ndarray) -> np.ndarray:
-        """From each exact vector to each coded one in a list, by one table lookup per subspace."""
+        """From each query vector to each coded one in a list, by one table lookup per subspace."""
         residuals = resized(units, self.centroids.shape[1]) - self.centroids[in_list]
         squared = np.zeros((len(codes), len(units)), np.float32)
         for part, book, code in zip(_subspaces(residuals), self.codebooks, codes.T):
@@ -61,6 +61,12 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def rounded(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's direction at one byte per component, and how far off that direction is."""
+    rough = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+    return rough, np.linalg.norm(units - unit_vectors(rough), axis=1)
+
+
 def resized(vectors: np.ndarray, width: int) -> np.ndarray:
     """Cut or padded with zeros to ``width``, neither of which increases a distance."""
     fitted = np.zeros((len(vectors), width), np.float32)

@@ -8,6 +8,7 @@ tile of its own. A tile returns at most one row for each row that it received.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,7 @@ class Tile:
 
     def __init__(self, rows: pa.Table) -> None:
         self.rows = rows
-        self.ids, self.copies = self["id"], self["copies"]
-        self.resident, self.blocks = self["resident"], self["block"]
+        self.ids, self.resident, self.blocks = self["id"], self["resident"], self["block"]
         self.diagonal = self["low_block"][0] == self["high_block"][0]
         self.groups = self.ids.copy()
         self.links = np.zeros(len(rows), np.int64)
@@ -35,6 +35,10 @@ class Tile:
     def __getitem__(self, column: str) -> np.ndarray:
         return self.rows[column].to_numpy()
 
+    @cached_property
+    def copies(self) -> np.ndarray:
+        return self["copies"]
+
     def meets(self, rows: np.ndarray | int, residents: np.ndarray) -> np.ndarray:
         """Whether this tile compares the rows with the residents. It does so once per pair."""
         one_way = ~self.resident[rows] | (residents < rows)
@@ -83,26 +87,36 @@ def in_blocks(rows: DataFrame, cell: Sequence[str], capacity: int) -> DataFrame:
     )
 
 
-def link_in_tiles(
-    blocks: DataFrame, cell: Sequence[str], compare: Callable[[Tile], None]
+def map_tiles(
+    blocks: DataFrame, cell: Sequence[str], work: Callable[[Tile], pa.Table], schema: str
 ) -> DataFrame:
-    """Run ``compare`` on every tile and store the results. A row stands for ``copies`` rows."""
+    """What ``work`` returns for every tile."""
 
     def run(rows: pa.Table) -> pa.Table:
-        tile = Tile(rows)
-        if tile.resident.any() and len(rows) > 1:
-            compare(tile)
-        return tile.result()
+        return work(Tile(rows))
 
-    tiles = (
+    return (
         blocks.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks_met") - 1)))
         .withColumn("low_block", F.least("block", "met"))
         .withColumn("high_block", F.greatest("block", "met"))
         .drop("met", "blocks_met", "load")
         .groupBy(*cell, "low_block", "high_block")
+        .applyInArrow(run, schema)
     )
+
+
+def link_in_tiles(
+    blocks: DataFrame, cell: Sequence[str], compare: Callable[[Tile], None]
+) -> DataFrame:
+    """Run ``compare`` on every tile and store the results. A row stands for ``copies`` rows."""
+
+    def link(tile: Tile) -> pa.Table:
+        if tile.resident.any() and len(tile.ids) > 1:
+            compare(tile)
+        return tile.result()
+
     schema = "id bigint, resident boolean, joined_to bigint, links bigint"
-    return materialize(tiles.applyInArrow(run, schema))
+    return materialize(map_tiles(blocks, cell, link, schema))
 
 
 def with_links(members: DataFrame, found: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from lanegauge.llm import embedding_dedup
 from lanegauge.llm.embedding_dedup import near_duplicate_vectors
 from lanegauge.llm.quantiser import Quantiser, unit_vectors
 from tests.llm.corpus import build, smallest_reachable
@@ -53,6 +54,29 @@ def test_with_ample_probes_a_crowd_cut_into_tiles_equals_brute_force(spark):
     assert rows(found) == [(n, linked[n].sum(), smallest[n], smallest[n] == n) for n in range(700)]
 
 
+def test_only_vectors_with_a_candidate_travel_whole(spark, monkeypatch):
+    random, travelled = np.random.default_rng(4), []
+    loners = unit_vectors(random.normal(size=(2000, 64)))
+    vectors = np.vstack([loners, turned(loners[:50], np.full(50, 0.99), random)]).astype(np.float32)
+
+    def watched(blocks, *arguments, link=embedding_dedup.link_in_tiles):
+        travelled.append(blocks.count())
+        return link(blocks, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "link_in_tiles", watched)
+    found = near_duplicate_vectors(table_of(spark, vectors, np.zeros(2050, int)))
+    assert rows(found.where("NOT kept"), "component_id") == [(n,) for n in range(50)]
+    assert 100 <= sum(travelled) <= 200
+
+
+def test_a_broken_row_is_not_taken_for_a_sound_one_with_its_id(spark):
+    given = [(key, vector, 1) for key in range(8) for vector in ([key + 1.0], [key + 1.0, None])]
+    found = rows(near_duplicate_vectors(build(spark, VECTOR, given)), "vec_id", "n_links")
+    linked = [links for _, links in found if links]
+    assert [key for key, _ in found] == list(range(8))
+    assert set(linked) <= {len(linked) - 1}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     given = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
