@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.llm.expressions import let, or_empty, sums_before, total, word_count
+from lanegauge.operators.compare import null_safe_join
+from lanegauge.operators.running import count_before, running, sum_before
+from lanegauge.sources.scratch import materialize
 
 # A part has a type, and whichever of the other fields that type needs.
 PART = (
@@ -92,26 +95,26 @@ def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    turns_per_example: int | None = None,
+    turns_per_example: int = 2048,
 ) -> DataFrame:
-    """One example per ``conv_id`` from rows of ``turn``, ``role`` and ``parts``.
+    """Training examples from rows of ``conv_id``, ``turn``, ``role`` and ``parts``.
 
     ``formatted`` is the text and ``n_tokens`` its length once the placeholders are expanded.
     ``loss_mask`` lists the spans of the trained role's texts. ``attachments`` lists the ``kind``,
     ``uri``, ``start`` and ``tokens`` of the placeholders in order. Positions count UTF-8 bytes.
 
-    An example is one value. To keep a conversation of any length from meeting in one task, give
-    ``turns_per_example``: it is then cut by turn number into examples numbered by ``segment``.
+    A conversation is one example, unless it has more than ``turns_per_example`` rows. It is then
+    cut into ``n_segments`` examples, numbered by ``segment``, which are formatted apart and read
+    as the whole conversation when put end to end. No task holds more than that many rows at once.
 
     Turns without a number come last, and ties go by role and content. Repeated rows all stay.
     A null role, text, part or list of parts is empty, and null ids form one conversation.
     """
-    turn = F.col("turn")
-    segment = F.floor(turn / turns_per_example) if turns_per_example else F.lit(0).cast("bigint")
-    parts = F.coalesce("parts", F.array()).alias("parts")
+    turn, parts = F.col("turn"), F.coalesce("parts", F.array()).alias("parts")
     entry = F.struct(turn.isNull().alias("last"), turn, or_empty("role").alias("role"), parts)
-    gathered = turns.groupBy("conv_id", segment.alias("segment")).agg(
-        F.sort_array(F.collect_list(entry)).alias("turns")
+    entries = _in_segments(turns.select("conv_id", entry.alias("entry")), turns_per_example)
+    gathered = entries.groupBy("conv_id", "segment", "n_segments").agg(
+        F.sort_array(F.collect_list("entry")).alias("turns")
     )
 
     def pieces_of(one: Column) -> Column:
@@ -134,6 +137,7 @@ def format_conversations(
     return placed.select(
         "conv_id",
         "segment",
+        "n_segments",
         F.array_join("pieces.text", "").alias("formatted"),
         total(F.col("pieces.tokens")).alias("n_tokens"),
         F.transform(trained, _span).alias("loss_mask"),
@@ -163,6 +167,20 @@ def trained_text(formatted: Column, loss_mask: Column) -> Column:
     return unescape(F.array_join(let(formatted.cast("binary"), excerpts), ""))
 
 
+def _in_segments(entries: DataFrame, most: int) -> DataFrame:
+    """Cut conversations after every ``most`` entries, by rank, since turn numbers may all tie."""
+    count, start = F.col("count"), F.col("start")
+    long = materialize(entries.groupBy("conv_id").count().where(count > most))
+    starts = materialize(running(long, ["conv_id"], start=sum_before(count)))
+    placed = null_safe_join(entries, starts, ["conv_id"], "left")
+    whole = placed.where(start.isNull()).withColumns({"segment": F.lit(0), "n_segments": F.lit(1)})
+    ranked = running(placed.where(start.isNotNull()), ["conv_id", "entry"], rank=count_before())
+    cut = ranked.withColumns(
+        {"segment": F.floor((F.col("rank") - start) / most), "n_segments": F.ceil(count / most)}
+    )
+    return whole.unionByName(cut.drop("rank"))
+
+
 def _whole(amount: Column) -> Column:
     """An amount rounded up; 1 if it is missing, not positive or beyond reason."""
     return F.when((amount > 0) & (amount < 2**31), F.ceil(amount)).otherwise(1)

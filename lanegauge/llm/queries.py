@@ -59,22 +59,40 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_read_back(turns: DataFrame) -> DataFrame:
-    """Format conversations of plain texts, and digest what can be read back from the output."""
+    """Format conversations of plain texts, and digest what can be read back from the output.
+
+    A long conversation is formatted and read back in segments. SHA-256 cannot be put together from
+    parts, so the texts that were read back meet for their digests alone.
+    """
     formatted = F.col("formatted")
-    read = chat.format_conversations(chat.with_text_parts(turns)).withColumns(
-        {
-            "turns": chat.parse_turns(formatted),
-            "trained": chat.trained_text(formatted, F.col("loss_mask")),
-        }
-    )
+    examples = chat.format_conversations(chat.with_text_parts(turns))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read.select(
+    texts = {
+        "lines": F.array_join(lines, ""),
+        "trained": chat.trained_text(formatted, F.col("loss_mask")),
+    }
+    counts = {
+        "n_turns": F.size("turns").cast("bigint"),
+        "formatted_chars": F.length(formatted).cast("bigint"),
+        "n_tokens": F.col("n_tokens"),
+    }
+    read = examples.withColumn("turns", chat.parse_turns(formatted)).withColumns(texts | counts)
+    segments = F.sort_array(F.collect_list(F.struct("segment", *texts))).alias("segments")
+    rejoined = (
+        read.where("n_segments > 1")
+        .groupBy("conv_id")
+        .agg(segments, *(F.sum(name).alias(name) for name in counts))
+        .withColumns({name: F.array_join(f"segments.{name}", "") for name in texts})
+    )
+    kept = ("conv_id", *texts, *counts)
+    conversations = read.where("n_segments = 1").select(*kept).union(rejoined.select(*kept))
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        "formatted_chars",
         "n_tokens",
     )
 

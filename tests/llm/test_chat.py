@@ -5,6 +5,8 @@ from __future__ import annotations
 from hashlib import sha256
 from random import Random
 
+from pyspark.sql import functions as F
+
 from lanegauge.llm import chat, queries
 from tests.llm.corpus import build
 from tests.support import physical_plan, rows
@@ -74,5 +76,17 @@ def test_a_long_conversation_can_be_cut_into_examples(spark):
     assert "".join(text for _, text in pieces) == chat.format_conversations(turns).first().formatted
 
 
+def test_tied_turns_and_null_ids_are_cut_like_any_others(spark):
+    given = [(key, 0, "user", f"{n // 2:02d}") for key in (None, 1) for n in range(25)]
+    turns = chat.with_text_parts(build(spark, TURN, [*given, (2, None, "user", "alone")]))
+    examples = chat.format_conversations(turns, turns_per_example=10)
+    said = F.array_join(chat.parse_turns(F.col("formatted")).text, " ")
+    texts = [text for *_, text in given[:25]]
+    assert rows(examples.select("conv_id", "segment", "n_segments", said)) == [
+        *((key, n, 3, " ".join(texts[10 * n :][:10])) for key in (None, 1) for n in range(3)),
+        (2, 0, 1, "alone"),
+    ]
+
+
 def test_no_turns_make_no_examples(spark):
     assert rows(queries.chat_read_back(build(spark, TURN, []))) == []
