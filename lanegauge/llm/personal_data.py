@@ -40,7 +40,10 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Detector:
-    """One kind of personal data. If it is ``certain``, its spans stay whatever they score."""
+    """One kind of personal data. If it is ``certain``, its spans stay whatever they score.
+
+    A ``grouped`` kind is written in groups, of which the last few may really be the next words.
+    """
 
     kind: str
     pattern: str
@@ -48,18 +51,28 @@ class Detector:
     score: float
     cues: str
     certain: bool = False
+    grouped: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
-        """The leftmost matches that are confirmed. A match that fails is not tried shorter."""
-        for match in regex.finditer(self.pattern, text):
-            if self.confirms(match[0]):
-                start, end = match.span()
-                before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
-                around = f"{before} {text[end : end + _CONTEXT_CHARACTERS]}".lower()
-                words = set(regex.findall(r"\p{L}+", around))
-                lean = bool(words & set(self.cues.split())) - bool(words & _IMPERSONAL)
-                score = min(round(self.score + _CONTEXT_WEIGHT * lean, 2), 1.0)
-                yield Span(self.kind, start, end, score)
+        """The leftmost matches that are confirmed. Only ``grouped`` ones are tried shorter."""
+        done = 0
+        for match in regex.finditer(self.pattern, text, overlapped=self.grouped):
+            start = match.start()
+            if start >= done and (value := self._confirmed(match[0])):
+                done = start + len(value)
+                yield Span(self.kind, start, done, self._score(text, start, done))
+
+    def _confirmed(self, value: str) -> str:
+        while value and not self.confirms(value):
+            value = value.rpartition(" ")[0] if self.grouped else ""
+        return value
+
+    def _score(self, text: str, start: int, end: int) -> float:
+        before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
+        around = f"{before} {text[end : end + _CONTEXT_CHARACTERS]}".lower()
+        words = set(regex.findall(r"\p{L}+", around))
+        lean = bool(words & set(self.cues.split())) - bool(words & _IMPERSONAL)
+        return min(round(self.score + _CONTEXT_WEIGHT * lean, 2), 1.0)
 
 
 def passes_luhn(number: str) -> bool:
@@ -149,6 +162,7 @@ DETECTORS = (
         passes_mod_97,
         0.8,
         "account bank compte cuenta iban konto transfer",
+        grouped=True,
     ),
     Detector(
         "short_card",

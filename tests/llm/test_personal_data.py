@@ -85,6 +85,13 @@ def test_checksums_confirm_and_context_decides(spark):
     ]
 
 
+def test_an_account_number_ends_where_its_checksum_holds(spark):
+    account = "BE68 5390 0754 7034"
+    texts = (f"{account} BIC ABCDBEBB", f"{account} 2024 paid", f"XY12 {account} {account}")
+    found = [("iban", account, 0.8)]
+    assert spans_of(spark, *texts) == [found, found, found * 2]
+
+
 def test_long_runs_take_linear_time_and_are_read_to_the_end(spark):
     runs = [piece * 500_000 for piece in ("a", "1", "1 ")]
     runs += ["+1" + "(" * 500_000, "9" * 9000 + ".1.1.1"]
