@@ -14,6 +14,7 @@ import re
 import time
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -59,6 +60,7 @@ def write_archives(
     captured_at: Column | None = None,
     revisit_from_bytes: int = 0,
     records_per_archive: int = 5000,
+    bytes_per_archive: int = 32 * 1024**2,
 ) -> None:
     """Write a record for each ``page_id``, ``url`` and ``html`` into a new ``folder``.
 
@@ -66,6 +68,9 @@ def write_archives(
     are responses and the others revisit it. A row without an id is always a response, and repeated
     rows are all written. A null page is empty, a null URL is ``about:blank``, and a missing time
     is the start of 1970. Spaces and control characters in a URL are percent-encoded.
+
+    An archive holds at most ``records_per_archive`` records and, unless one record alone is larger,
+    ``bytes_per_archive`` before compression. That bounds the memory of the task that reads it.
     """
     seconds = F.lit(None) if captured_at is None else F.unix_seconds(captured_at.cast("timestamp"))
     captures = pages.select(
@@ -82,13 +87,11 @@ def write_archives(
     originals = materialize(by_payload.where("captures > 1").drop("captures"))
     revisits = materialize(heads.join(originals, "sha1").where("page_id > original.page_id"))
     responses = without_keys(captures, revisits, ["page_id", "sha1"])
-    members = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(
-        _compress_records, "member binary"
-    )
-    # The text writer copies bytes as they are. Its line end supplies each member's last byte.
-    members.select(F.col("member").cast("string")).write.options(
-        lineSep="\0", compression="none", maxRecordsPerFile=records_per_archive
-    ).text(folder)
+    pack = partial(_pack_archives, most_records=records_per_archive, most_bytes=bytes_per_archive)
+    records = responses.unionByName(revisits, allowMissingColumns=True)
+    archives = records.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
+    # The text writer copies bytes as they are. Its line end supplies each archive's last byte.
+    archives.write.options(lineSep="\0", compression="none", maxRecordsPerFile=1).text(folder)
     for name in folders.list_names(pages.sparkSession, folder):
         if name.endswith(".txt"):
             written = folders.join(folder, name)
@@ -149,16 +152,26 @@ def read_records(archive: bytes) -> Iterator[Record]:
         )
 
 
-def _compress_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def without_last_zero(member: bytes) -> bytes:
-        # A member ends in the high byte of its size. From 16 MiB on, an empty member has to follow.
-        return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+def _pack_archives(
+    batches: Iterator[pa.RecordBatch], most_records: int, most_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The captures as whole archives, each without its last byte, which is zero."""
 
-    for batch in batches:
-        for portion in portions(batch["payload"]):
-            records = map(_record, batch[portion].to_pylist())
-            members = (gzip.compress(record, _COMPRESSION_LEVEL, mtime=0) for record in records)
-            yield pa.record_batch({"member": [without_last_zero(member) for member in members]})
+    def closed(members: list[bytes]) -> pa.RecordBatch:
+        # A member ends in the high byte of its size. From 16 MiB on, an empty member has to follow.
+        filler = gzip.compress(b"", mtime=0) if members[-1][-1] else b""
+        return pa.record_batch({"archive": [b"".join([*members, filler])[:-1]]})
+
+    portioned = (batch[portion] for batch in batches for portion in portions(batch["payload"]))
+    members, size = [], 0
+    for record in (_record(capture) for rows in portioned for capture in rows.to_pylist()):
+        if members and (len(members) == most_records or size + len(record) > most_bytes):
+            yield closed(members)
+            members, size = [], 0
+        members.append(gzip.compress(record, _COMPRESSION_LEVEL, mtime=0))
+        size += len(record)
+    if members:
+        yield closed(members)
 
 
 def _record(capture: Mapping[str, Any]) -> bytes:

@@ -93,6 +93,17 @@ def test_all_pages_come_back(spark, pages, folder):
     assert found == sort_rows((key, html or "") for key, _, html, _ in pages)
 
 
+def test_archives_are_bounded_in_bytes_and_lose_no_page(spark, tmp_path):
+    sizes = [30_000] * 60 + [250_000]
+    given = [(key, "u", f"{key}".ljust(size), None) for key, size in enumerate(sizes)]
+    folder = tmp_path / "archives"
+    warc.write_archives(build(spark, PAGE, given), str(folder), bytes_per_archive=100_000)
+    archives = [path.read_bytes() for path in folder.glob("*.warc.gz")]
+    held = [[record.page_id for record in warc.read_records(archive)] for archive in archives]
+    assert sorted(chain(*held)) == list(range(len(sizes)))
+    assert [ids for ids, it in zip(held, archives) if len(gzip.decompress(it)) > 100_000] == [[60]]
+
+
 def test_a_damaged_archive_is_an_error(folder, index):
     entry = next(entry for entry in index if entry.page_id is None)
     content = Path(folder, entry.archive).read_bytes()[entry.offset :][: entry.length]
