@@ -84,17 +84,22 @@ def heavy_values(facts: DataFrame, lookup: DataFrame, key: str) -> list[Any]:
     Adaptive execution cannot see these, since it measures a join's input and not its output. They
     can be far too rare for a sketch, so a sample is counted. Like ``hot_values``, this only steers.
     """
-    sample = facts.select(key).sample(_SAMPLED_SHARE, seed=0)
-    repeated = sample.groupBy(key).count().where(F.col("count") >= _LEAST_SIGHTINGS)
-    if repeated.isEmpty():
-        return []
-    repeated = materialize(repeated)
-    matched = lookup.join(repeated, key, "left_semi").distinct()
-    fan_out = matched.groupBy(key).agg(F.count("*").alias("copies"))
-    load = F.col("count") * F.coalesce("copies", F.lit(1))
-    half_a_share = sample.count() / (2 * shuffle_partitions(facts))
-    heavy = repeated.join(fan_out, key, "left").where(load >= half_a_share)
-    return [value for (value,) in heavy.select(key).collect()]
+    sightings = facts.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    count, is_null = F.col("count"), F.col(key).isNull()
+    suspect = ~is_null & (count >= _LEAST_SIGHTINGS)
+    totals = sightings.agg(F.sum(count), F.sum(F.when(is_null, count)), F.count_if(suspect))
+    sampled, nulls, suspects = (total or 0 for total in totals.collect()[0])
+    half_a_share = sampled / (2 * shuffle_partitions(facts))
+    # Null matches nothing, so only other keys are a reason to read the lookup.
+    heavy = [None] if nulls >= max(half_a_share, _LEAST_SIGHTINGS) else []
+    if suspects:
+        repeated = materialize(sightings.where(suspect))
+        matched = lookup.join(repeated, key, "left_semi").distinct()
+        fan_out = matched.groupBy(key).agg(F.count("*").alias("copies"))
+        load = count * F.coalesce("copies", F.lit(1))
+        found = repeated.join(fan_out, key, "left").where(load >= half_a_share)
+        heavy += [value for (value,) in found.select(key).collect()]
+    return heavy
 
 
 def is_among(key: str, values: Sequence[Any]) -> Column:

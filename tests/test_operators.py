@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lanegauge.operators import running
+from lanegauge.operators import running, skew
 from lanegauge.operators.compare import row_changes, snapshot_changed, unambiguous_rows
 from lanegauge.operators.components import connected_components
 from lanegauge.operators.distinct_counts import count_distinct_where
@@ -197,3 +197,10 @@ def test_unambiguous_rows_tell_nulls_in_different_places_apart(spark):
     data = [("same", None, 1), ("same", None, 1), ("swapped", None, 1), ("swapped", 1, None)]
     table = frame(spark, "key string, a int, b int", data)
     assert rows(unambiguous_rows(table, ["key"])) == [("same", None, 1)]
+
+
+@pytest.mark.parametrize(("nulls", "heavy"), [(0, []), (200, []), (3000, [None])])
+def test_the_lookup_is_not_read_where_only_null_keys_repeat(spark, nulls, heavy):
+    facts = spark.range(9000).select(F.when(F.col("id") >= nulls, F.col("id")).alias("key"))
+    unreadable = spark.range(1).select(F.raise_error("read").cast("bigint").alias("key"))
+    assert skew.heavy_values(facts, unreadable, "key") == heavy
