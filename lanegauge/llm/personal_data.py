@@ -122,6 +122,10 @@ def _apart(pattern: str) -> str:
     return rf"(?<![\w+]|[0-9][ .-]){pattern}(?!\w|[ .-][0-9])"
 
 
+_CARD_CUES = "card carte credit cvc cvv debit expires karte mastercard tarjeta visa"
+_PHONE_CUES = "call fax mobile phone tel telefon teléfono téléphone"
+_HOST_CUES = "address client host ip login server"
+
 # The look-behinds and possessive repeats keep the search linear in the length of a text.
 DETECTORS = (
     Detector(
@@ -137,7 +141,7 @@ DETECTORS = (
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         _is_ipv4,
         0.6,
-        "address client host ip login server",
+        _HOST_CUES,
         certain=True,
     ),
     Detector(
@@ -145,7 +149,7 @@ DETECTORS = (
         r"[0-9](?:[ -]?[0-9])++",
         _card_of(16, 19),
         0.7,
-        "card carte credit debit karte mastercard tarjeta visa",
+        _CARD_CUES,
         certain=True,
     ),
     Detector(
@@ -153,7 +157,7 @@ DETECTORS = (
         r"\+[0-9][ ().0-9-]+[0-9]",
         _is_phone,
         0.7,
-        "call fax mobile phone tel telefon teléfono téléphone",
+        _PHONE_CUES,
         certain=True,
     ),
     Detector(
@@ -183,14 +187,37 @@ DETECTORS = (
         _apart(r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}"),
         _is_phone,
         0.3,
-        "call fax mobile phone tel telefon teléfono téléphone",
+        _PHONE_CUES,
     ),
     Detector(
         "ipv6",
         r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
         _is_ipv6,
         0.6,
-        "address client host ip login server",
+        _HOST_CUES,
+    ),
+    # The patterns for cards and phones swallow any digits next to a number, and then fail.
+    Detector(
+        "dated_card",
+        r"(?<![0-9])[2-6](?:[ -]?[0-9]){12,18}(?=[ -][01][0-9]/[0-9]{2})",
+        _card_of(13, 19),
+        0.7,
+        _CARD_CUES,
+    ),
+    Detector(
+        "adjoined_card",
+        r"(?<![0-9])[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        _card_of(16, 16),
+        0.4,
+        _CARD_CUES,
+        grouped=True,
+    ),
+    Detector(
+        "adjoined_phone",
+        r"(?<!\w)\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}(?![0-9])",
+        _is_phone,
+        0.5,
+        _PHONE_CUES,
     ),
 )
 
@@ -200,9 +227,10 @@ CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if detector.certai
 def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Each row's ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``score``.
 
-    Spans come in the order of ``DETECTORS`` and then by start; those of different kinds may
-    overlap. Positions count code points, and the end is exclusive. A null or empty text has no
-    spans, and every row gets its own result.
+    Spans come in the order of ``DETECTORS`` and then by start. Those of different kinds may
+    overlap, but an uncertain one that adds nothing to the earlier ones is left out. Positions
+    count code points, and the end is exclusive. A null or empty text has no spans, and every row
+    gets its own result.
     """
 
     @F.arrow_udf(_SPANS)
@@ -215,7 +243,9 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 def mask_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """All rows and columns, with each span of ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans are masked together, under the kind of the first. Null stays null.
+    Overlapping spans are masked together, under the kind of the first. A mask can lay bare a
+    number that had run together with the masked one, so it goes on until no certain kind is left.
+    Null stays null.
     """
 
     @F.arrow_udf("string")
@@ -230,19 +260,32 @@ def _worth_reading(text: Column) -> Column:
 
 
 def _spans(text: str | None, min_score: float) -> list[Span]:
-    return [
-        span
-        for detector in (DETECTORS if text else ())
-        for span in detector.spans(text)
-        if detector.certain or span.score >= min_score
-    ]
+    if not text:
+        return []
+    found, covered = [], bytearray(len(text))
+    for detector in DETECTORS:
+        for span in detector.spans(text):
+            stretch = slice(span.start, span.end)
+            if detector.certain or (span.score >= min_score and not all(covered[stretch])):
+                found.append(span)
+                covered[stretch] = b"\1" * (span.end - span.start)
+    return found
 
 
 def _masked(text: str | None, min_score: float) -> str | None:
     """The masked text, or None if there is nothing to mask."""
+    masked, spans = None, _spans(text, min_score)
+    while spans:
+        masked = _with_labels(masked or text, spans)
+        # Labels read as context words, so only the kinds that need no context are sought again.
+        spans = [span for it in DETECTORS if it.certain for span in it.spans(masked)]
+    return masked
+
+
+def _with_labels(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
-    for span in sorted(_spans(text, min_score), key=lambda span: (span.start, -span.end)):
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= done:
             pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
         done = max(done, span.end)
-    return "".join([*pieces, text[done:]]) if pieces else None
+    return "".join([*pieces, text[done:]])

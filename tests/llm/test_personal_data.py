@@ -107,3 +107,37 @@ def test_masking_keeps_every_row_and_column(spark):
     wanted = [(None, "7 up"), (1, "😀 [EMAIL] or [PHONE]!"), (2, None)]
     assert rows(masked, "doc_id", "text") == [row for row in wanted for _ in range(2)]
     assert spans_of(spark) == []
+
+
+def test_a_number_is_found_when_other_digits_adjoin_it(spark):
+    card, phone = "4111 1111 1111 1111", "+44 20 7946 0000"
+    assert spans_of(
+        spark,
+        f"{card} 12/29 123",
+        "3782 822463 10005 01/2030",
+        f"Visa 2024 {card} 737",
+        f"Readings 2024 {card} 7370",
+        f"Ring {phone}. 2024 was the last time.",
+        f"Card {card}, phone {phone}",
+    ) == [
+        [("dated_card", card, 0.7)],
+        [("dated_card", "3782 822463 10005", 0.7)],
+        [("adjoined_card", card, 0.7)],
+        [],
+        [("adjoined_phone", phone, 0.5)],
+        [("card", card, 1.0), ("phone", phone, 1.0)],
+    ]
+
+
+def test_masked_texts_hold_none_of_the_plain_patterns(spark):
+    random = Random(2)
+    texts = ["10.0.0.1 4111111111111111"]
+    texts += ["".join(random.choices(PIECES, k=12)) for _ in range(3000)]
+    masked = rows(mask_personal_data(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert masked[0] == (0, "[IP] [CARD]")
+    assert not [
+        text
+        for _, text in masked
+        for pattern, holds in PLAIN.values()
+        if any(holds(match[0]) for match in re.finditer(pattern, text))
+    ]
