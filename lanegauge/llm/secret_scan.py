@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,8 +72,7 @@ def find_secrets(docs: DataFrame, shortest: int = 20, wrongly_dismissed: float =
         "tokens", lambda it: it.surprise < F.coalesce(F.try_element_at(limits, it.stratum), never)
     )
     added = F.transform(random, lambda it: _span(it, len(KNOWN_KINDS), it.kind))
-    known = F.col("known")
-    spans = F.sort_array(F.concat(known, _uncovered(added, known)))
+    spans = F.sort_array(F.concat("known", reduce(_uncovered, KNOWN_KINDS, added)))
     listed = F.transform(
         spans, lambda it: F.struct(*(it[name].alias(name) for name in ("kind", "start", "end")))
     )
@@ -115,17 +115,20 @@ def _known_spans(text: Column) -> Column:
     return F.concat(*map(labelled, found, KNOWN_KINDS))
 
 
-def _uncovered(spans: Column, known: Column) -> Column:
-    """The ``spans`` that are not a known span or the tail of one, such as an assigned value."""
-    # By end and then start, a covered span directly follows one that ends in the same place.
-    by_end = F.transform(F.concat(known, spans), lambda it: F.struct(it.end, it.alias("span")))
-    kept = let(
-        F.sort_array(by_end).getField("span"),
-        lambda ordered: F.filter(
-            ordered, lambda it, at: ~it.end.eqNullSafe(F.get(ordered, at - 1).end)
-        ),
-    )
-    return F.filter(kept, lambda it: ~it.kind.isin(*KNOWN_KINDS))
+def _uncovered(tokens: Column, kind: str) -> Column:
+    """The spans of ``tokens`` that lie in no ``known`` span of that kind."""
+
+    def outside(covers: Column) -> Column:
+        # Neither list overlaps itself, so only the last cover that starts by a token can hold it.
+        # A token's place in both lists, less that in its own, counts the covers up to there.
+        merged = F.sort_array(F.concat(covers, tokens))
+        placed = F.transform(merged, lambda it, at: F.struct(it.alias("span"), at.alias("place")))
+        return F.filter(
+            F.filter(placed, lambda it: it.span.kind != kind),
+            lambda it, at: it.span.end > F.coalesce(F.get(covers, it.place - at - 1).end, F.lit(0)),
+        ).getField("span")
+
+    return let(F.filter("known", lambda it: it.kind == kind), outside)
 
 
 def _tested(text: Column, shortest: int) -> Column:

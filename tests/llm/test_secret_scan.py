@@ -81,3 +81,13 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, [(None, "token = 'q8Zr2LxV0bTn5KwE7hYc3MsA'")] * 2)
     assert rows(find_secrets(docs)) == [(None, [("assign", 0, 33)])] * 2
     assert kinds_found(spark, []) == []
+
+
+def test_a_key_within_an_assigned_value_is_reported_once(spark):
+    key = "q8Zr2LxV0bTn5KwE7hYc3MsA"
+    texts = [f"secret={key}==", f"token: v1.{key}.end", f"{key} passwd={key}.x {key}"]
+    assert kinds_found(spark, texts) == [
+        ["assign"],
+        ["assign"],
+        ["random_base62", "assign", "random_base62"],
+    ]
