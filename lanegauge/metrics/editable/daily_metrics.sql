@@ -2,8 +2,8 @@
 -- pass it to "lanegauge refresh --sql". It has to return the 21 metric columns.
 --
 -- Every fact row becomes an event for each stage that it reached in the window. An event says of
--- one thing, a parcel or an attempt, toward which measures it counts. To add a condition, change
--- the measure's line below.
+-- one thing, a parcel or an attempt, which of the stage's conditions it meets, as one bit for each.
+-- To change a condition, edit the line in "events" that ends with the measure's name.
 WITH located AS (
     SELECT s.*,
         if(g.city IN ('ALVORIK', 'BRENDAVO', 'CASMURE', 'DORVANEK', 'ELTHORA'),
@@ -63,55 +63,70 @@ tasks_with_cities AS (
 events AS (
     SELECT destination_city, seller_type, payment_type, tracking_id AS thing,
         stack(3,
-            origin_date_key, map(
-                'phin', true,
-                'conv_num', lower(shipment_type) = 'forward'
+            'receipt', origin_date_key,
+                if(lower(shipment_type) = 'forward'
                     AND lower(current_status) IN ('delivered', 'delivery_update'),
-                'zero_attempt_num', rto_date_key > promised_date_key AND first_ofd_date_key IS NULL
-                    AND coalesce(first_undelivery_status, last_undelivery_status) IS NULL),
-            if(lower(shipment_type) != 'rvp', created_date_key, NULL), map(
-                'fm_created', true,
-                'fm_picked', origin_date_key IS NOT NULL,
-                'fm_d0_picked', origin_date_key = created_date_key),
-            hub_date_key, map(
-                'dhin', true,
-                'd0_ofd', first_ofd_date_key = hub_date_key)
-        ) AS (reporting_date, marks)
+                    1 << 0, 0) -- conv_num
+                + if(rto_date_key > promised_date_key AND first_ofd_date_key IS NULL
+                    AND coalesce(first_undelivery_status, last_undelivery_status) IS NULL,
+                    1 << 1, 0), -- zero_attempt_num
+            'pickup', if(lower(shipment_type) != 'rvp', created_date_key, NULL),
+                if(origin_date_key IS NOT NULL, 1 << 0, 0) -- fm_picked
+                + if(origin_date_key = created_date_key, 1 << 1, 0), -- fm_d0_picked
+            'hub', hub_date_key,
+                if(first_ofd_date_key = hub_date_key, 1 << 0, 0) -- d0_ofd
+        ) AS (stage, reporting_date, marks)
     FROM recent_parcels
     UNION ALL
-    SELECT destination_city, seller_type, payment_type, tracking_id, promise_day, map(
-        'breach_den', true,
-        'breach_num', late,
-        'breach_plus1_num', late AND days_late > 1)
+    SELECT destination_city, seller_type, payment_type, tracking_id, 'promise', promise_day,
+        if(late, 1 << 0, 0) -- breach_num
+        + if(late AND days_late > 1, 1 << 1, 0) -- breach_plus1_num
     FROM promises
     UNION ALL
     SELECT destination_city, seller_type, payment_type, tracking_id || string(tasklist_id),
-        task_date_key, map(
-            'total_attempts', visit,
-            'total_delivered_attempts', visit AND actioned_flag = 1,
-            'fac_deno', visit AND attempt_no = 1,
-            'first_attempt_delivered', visit AND attempt_no = 1 AND actioned_flag = 1,
-            'rfr_deno', met,
-            'rfr_num', met AND undelivered_status = 'reschedule')
+        'attempt', task_date_key,
+        if(visit AND attempt_no = 1 AND actioned_flag = 1, 1 << 0, 0) -- first_attempt_delivered
+        + if(visit AND attempt_no = 1, 1 << 1, 0) -- fac_deno
+        + if(visit AND actioned_flag = 1, 1 << 2, 0) -- total_delivered_attempts
+        + if(visit, 1 << 3, 0) -- total_attempts
+        + if(met AND undelivered_status = 'reschedule', 1 << 4, 0) -- rfr_num
+        + if(met, 1 << 5, 0) -- rfr_deno
     FROM tasks_with_cities LATERAL VIEW OUTER inline(cities) listed AS destination_city
 ),
 
--- A thing counts once toward a measure, except that every row counts toward breach_den.
+-- A thing counts once toward a measure, except that all its copies count toward breach_den. It is
+-- shuffled as one row per stage, however many measures the stage has.
 things AS (
     SELECT reporting_date, destination_city, seller_type,
-        if(lower(payment_type) = 'prepaid', 'prepaid', 'cod') AS payment, measure,
-        least(count_if(counts AND thing IS NOT NULL), if(measure = 'breach_den', NULL, 1)) AS weight
-    FROM events LATERAL VIEW explode(marks) listed AS measure, counts
+        if(lower(payment_type) = 'prepaid', 'prepaid', 'cod') AS payment, stage,
+        bit_or(if(thing IS NULL, 0, marks)) AS marks,
+        count(thing) AS copies,
+        least(count(thing), 1) AS once
+    FROM events
     WHERE reporting_date BETWEEN {start_date} AND {end_date}
-        AND (destination_city IS NOT NULL OR measure IN ('phin', 'conv_num', 'zero_attempt_num'))
-    GROUP BY reporting_date, destination_city, seller_type, payment, measure, thing
+        AND (destination_city IS NOT NULL OR stage = 'receipt')
+    GROUP BY reporting_date, destination_city, seller_type, payment, stage, thing
 )
 
-SELECT *
-FROM (SELECT * EXCEPT (payment), payment AS payment_type FROM things)
-PIVOT (sum(weight) FOR measure IN (
-    'phin', 'conv_num', 'zero_attempt_num', 'fm_created', 'fm_picked', 'fm_d0_picked', 'dhin',
-    'd0_ofd', 'first_attempt_delivered', 'fac_deno', 'total_delivered_attempts', 'total_attempts',
-    'rfr_num', 'rfr_deno', 'breach_num', 'breach_den', 'breach_plus1_num'
-))
-WHERE phin IS NOT NULL;
+-- The measures of a stage without events are null.
+SELECT reporting_date, destination_city, seller_type, payment AS payment_type,
+    sum(once) FILTER (WHERE stage = 'receipt') AS phin,
+    sum(getbit(marks, 0)) FILTER (WHERE stage = 'receipt') AS conv_num,
+    sum(getbit(marks, 1)) FILTER (WHERE stage = 'receipt') AS zero_attempt_num,
+    sum(once) FILTER (WHERE stage = 'pickup') AS fm_created,
+    sum(getbit(marks, 0)) FILTER (WHERE stage = 'pickup') AS fm_picked,
+    sum(getbit(marks, 1)) FILTER (WHERE stage = 'pickup') AS fm_d0_picked,
+    sum(once) FILTER (WHERE stage = 'hub') AS dhin,
+    sum(getbit(marks, 0)) FILTER (WHERE stage = 'hub') AS d0_ofd,
+    sum(getbit(marks, 0)) FILTER (WHERE stage = 'attempt') AS first_attempt_delivered,
+    sum(getbit(marks, 1)) FILTER (WHERE stage = 'attempt') AS fac_deno,
+    sum(getbit(marks, 2)) FILTER (WHERE stage = 'attempt') AS total_delivered_attempts,
+    sum(getbit(marks, 3)) FILTER (WHERE stage = 'attempt') AS total_attempts,
+    sum(getbit(marks, 4)) FILTER (WHERE stage = 'attempt') AS rfr_num,
+    sum(getbit(marks, 5)) FILTER (WHERE stage = 'attempt') AS rfr_deno,
+    sum(getbit(marks, 0)) FILTER (WHERE stage = 'promise') AS breach_num,
+    sum(copies) FILTER (WHERE stage = 'promise') AS breach_den,
+    sum(getbit(marks, 1)) FILTER (WHERE stage = 'promise') AS breach_plus1_num
+FROM things
+GROUP BY reporting_date, destination_city, seller_type, payment
+HAVING phin IS NOT NULL;

@@ -64,6 +64,13 @@ def test_the_stages_with_integer_dates_skip_older_history(spark, long_history, q
     assert all(len(read_columns(scan)) <= 8 for scan, read in scanned if read > 100)
 
 
+def test_the_editable_sql_shuffles_a_row_per_stage_and_not_per_measure(spark, long_history):
+    result = metrics.daily_metrics_from_sql(spark, long_history)
+    shuffled = plan_metrics(result, "Exchange", "shuffleRecordsWritten")
+    receipts, pickups, attempts = 100, 100, 10
+    assert max(written for _, written in shuffled) == receipts + pickups + attempts
+
+
 def test_the_bridge_holds_only_the_parcels_of_the_windows_tasks(spark, as_if_large, long_history):
     result = metrics.daily_metrics(spark, long_history)
     is_bridge = re.compile(r"keys=\[tracking_id#\d+, destination_city#\d+\]").search
