@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.functions.totals import sums
-from lanegauge.metrics.daily import daily_metrics
+from lanegauge.metrics.daily import CountedDays, daily_metrics
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources import folders
 from lanegauge.sources.dataset import MetricsDataset
@@ -34,15 +34,19 @@ def refresh_metrics(
     as_of: date,
     rules: Rules = DEFAULT_RULES,
     sql_path: str | None = None,
+    counted: CountedDays | None = None,
 ) -> bool:
     """Replace the dataset with the metrics of the 30 days before ``as_of``, if they differ from it.
 
     Late changes within the window appear; older days and appended uploads go. With ``sql_path``
     the metrics come from an analyst's query, which has to return the 21 metric columns and spells
-    out its own business codes. Returns whether anything was published.
+    out its own business codes. Refreshes for several dates from the same sources can share the
+    days that ``count_days`` has ``counted``. Returns whether anything was published.
     """
     if sql_path is None:
-        metrics = daily_metrics(sources, as_of, rules)
+        metrics = daily_metrics(sources, as_of, rules, counted=counted)
+    elif counted is not None:
+        raise ValueError("an edited query does its own counting")
     elif rules != DEFAULT_RULES:
         raise ValueError("rules do not apply to an edited query; change the codes in its text")
     else:

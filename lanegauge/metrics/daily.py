@@ -7,6 +7,7 @@ it describes a day's work and not one cohort of parcels.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,44 @@ from lanegauge.metrics.attempt_counts import count_attempts
 from lanegauge.operators.distinct_counts import count_distinct_where
 from lanegauge.period import Period
 from lanegauge.rules import DEFAULT_RULES, Rules
+from lanegauge.sources.scratch import materialize
 from lanegauge.sources.tables import Sources
 
+# The one count that depends on the as-of date, because an open parcel gets later every day.
+_AGEING = "breach_plus1_num"
+
+
+@dataclass(frozen=True)
+class CountedDays:
+    """The stored counts of ``period`` that are the same on every as-of date."""
+
+    sources: Sources
+    rules: Rules
+    period: Period
+    counts: DataFrame
+
+    def aged_to(self, as_of: date, period: Period) -> DataFrame:
+        """All counts of ``period``: the stored ones, and the long breaches counted afresh."""
+        if missing := period - self.period:
+            raise ValueError(f"the days {missing} have not been counted")
+        stage = stages.breach_stage(as_of, self.rules)
+        overdue = self.sources.shipments.where(_promised_around(period) & stage.tests[_AGEING])
+        aged = stage.count(scope.shipments_to_count(overdue, self.sources.geo, self.rules))
+        return (
+            self.counts.where(period.holds(F.col("reporting_date")))
+            .join(aged.select(*KEYS, _AGEING), list(KEYS), "left")
+            .withColumn(_AGEING, F.expr(f"if(breach_den IS NULL, NULL, nvl({_AGEING}, 0))"))
+        )
+
+
+def count_days(
+    sources: Sources, as_of_dates: Sequence[date], rules: Rules = DEFAULT_RULES
+) -> CountedDays:
+    """Count each day in the windows of several as-of dates once, however many of them hold it."""
+    period = Period.of_spans(span for it in as_of_dates for span in Period.rolling_window(it).spans)
+    received = stage_counts(sources, max(as_of_dates), rules, period).dropna(subset="phin")
+    return CountedDays(sources, rules, period, materialize(received.drop(_AGEING)))
+
 
 def daily_metrics(
     sources: Sources,
@@ -28,6 +65,7 @@ def daily_metrics(
     rules: Rules = DEFAULT_RULES,
     period: Period | None = None,
     bridge: DataFrame | None = None,
+    counted: CountedDays | None = None,
 ) -> DataFrame:
     """The published metrics for ``period``, by default the 30 days before ``as_of``.
 
@@ -35,10 +73,17 @@ def daily_metrics(
     nothing for that key are null, not 0, and a row without a city has only its conversion counts.
     ``complete_daily_metrics`` keeps what this loses.
 
-    A caller that builds several periods can pass a stored shipment-city ``bridge``.
+    A caller that builds several periods can pass a stored shipment-city ``bridge``, or, if they
+    overlap, the days that ``count_days`` has ``counted`` for all of them.
     """
-    received = stage_counts(sources, as_of, rules, period, bridge).where(F.col("phin").isNotNull())
-    return received.selectExpr(
+    period = Period.rolling_window(as_of) if period is None else period
+    if counted is None:
+        counts = stage_counts(sources, as_of, rules, period, bridge)
+    elif (counted.sources, counted.rules) != (sources, rules):
+        raise ValueError("the days were counted from other sources or by other rules")
+    else:
+        counts = counted.aged_to(as_of, period)
+    return counts.where(F.col("phin").isNotNull()).selectExpr(
         *KEYS,
         *(
             name

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.jobs import by_day, intake, refresh
+from lanegauge.metrics.daily import count_days
 from lanegauge.period import Period
 from lanegauge.plans.metrics.queries import daily_metrics
 from lanegauge.plans.reports.queries import metrics_load
@@ -26,8 +27,10 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published dataset after yesterday's refresh, today's, and today's once more."""
     sources = read_sources(spark, data_dir)
     dataset = MetricsDataset(spark, work_folder(spark, "published"))
-    for days_ago in (1, 0, 0):
-        refresh.refresh_metrics(sources, dataset, AS_OF - timedelta(days_ago))
+    dates = [AS_OF - timedelta(days_ago) for days_ago in (1, 0, 0)]
+    counted = count_days(sources, dates)
+    for as_of in dates:
+        refresh.refresh_metrics(sources, dataset, as_of, counted=counted)
     return dataset.read()
 
 
@@ -53,9 +56,11 @@ def dated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots stored after publishing three days in turn, the last of them twice."""
     sources = read_sources(spark, data_dir)
     root = work_folder(spark, "snapshots")
-    for days_ago in (2, 1, 0, 0):
-        as_of = AS_OF - timedelta(days_ago)
-        refresh.refresh_metrics(sources, refresh.snapshot_for(spark, root, as_of), as_of)
+    dates = [AS_OF - timedelta(days_ago) for days_ago in (2, 1, 0, 0)]
+    counted = count_days(sources, dates)
+    for as_of in dates:
+        snapshot = refresh.snapshot_for(spark, root, as_of)
+        refresh.refresh_metrics(sources, snapshot, as_of, counted=counted)
     return refresh.list_snapshots(spark, root)
 
 

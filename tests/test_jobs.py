@@ -10,13 +10,25 @@ import pytest
 
 from lanegauge import Period, Rules
 from lanegauge.jobs import by_day, intake, refresh
+from lanegauge.metrics import daily
 from lanegauge.metrics.changes import merge_updates
 from lanegauge.metrics.daily import daily_metrics
+from lanegauge.plans.jobs.queries import dated_snapshots
 from lanegauge.reports.cleaning import clean_metrics, load_metrics
 from lanegauge.sources.csv_files import read_metrics_csv
 from lanegauge.sources.dataset import MetricsDataset
+from lanegauge.sources.tables import read_sources
 from lanegauge.sources.versioned import DayTable, VersionedTable
-from tests.support import HEADER, csv_lines, files_under, rows, sources, stopping_at_commit, table
+from tests.support import (
+    HEADER,
+    csv_lines,
+    files_under,
+    rows,
+    sources,
+    stopping_at_commit,
+    table,
+    write_tables,
+)
 
 YESTERDAY, TODAY, LATER = date(2024, 2, 9), date(2024, 2, 10), date(2024, 2, 12)
 
@@ -210,3 +222,38 @@ def test_merging_updates_sets_aside_those_without_an_id_once(spark, tmp_path):
     assert rows(stored.read(), "tracking_id", "current_status") == [
         (None, "in_transit"), ("T1", "delivered")
     ]
+
+
+def test_snapshots_count_their_common_days_once_and_still_age(spark, tmp_path, monkeypatch):
+    periods, stage_counts = [], daily.stage_counts
+
+    def watched(facts, as_of, rules, period, *rest):
+        periods.append(period)
+        return stage_counts(facts, as_of, rules, period, *rest)
+
+    monkeypatch.setattr(daily, "stage_counts", watched)
+    still_open = {"promised_ts": datetime(2024, 2, 7), "breach_bucket": "late_pickup"}
+    parcels = [
+        {"origin_date_key": 20240109},
+        {"tracking_id": "T2", "origin_date_key": 20240207, **still_open},
+        {"tracking_id": "T3", "origin_date_key": 20240209},
+    ]
+    folder = write_tables(tmp_path, {"shipments": parcels, "geo": [{}]})
+    assert rows(dated_snapshots(spark, folder)) == [
+        ("metrics_2024-02-08", 2, 20240109, 20240207, 2, 0),
+        ("metrics_2024-02-09", 1, 20240207, 20240207, 1, 1),
+        ("metrics_2024-02-10", 2, 20240207, 20240209, 2, 1),
+    ]
+    assert periods == [Period.between(20240109, 20240209)]
+
+
+def test_counted_days_give_what_a_fresh_build_gives_and_serve_nothing_else(spark, odd_dir):
+    facts, dates = read_sources(spark, odd_dir), [date(2024, 1, 22), date(2024, 2, 10)]
+    counted = daily.count_days(facts, dates)
+    for as_of in dates:
+        shared = daily.daily_metrics(facts, as_of, counted=counted)
+        assert rows(shared) == rows(daily.daily_metrics(facts, as_of)) != []
+    with pytest.raises(ValueError, match="not been counted"):
+        daily.daily_metrics(facts, date(2024, 2, 11), counted=counted)
+    with pytest.raises(ValueError, match="other sources"):
+        daily.daily_metrics(replace(facts, geo=facts.geo.limit(1)), dates[0], counted=counted)
