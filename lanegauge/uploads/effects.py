@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lanegauge.columns import LANE, MEASURES
+from lanegauge.functions.totals import sums
 from lanegauge.operators.compare import null_safe_join
 from lanegauge.operators.running import running, sum_before
 from lanegauge.reports.cleaning import clean_metrics
+from lanegauge.operators.sieve import possibly_among
 from lanegauge.sources.scratch import materialize
 from lanegauge.uploads.parsing import ACCEPTED, accepted_records, validate_uploads
 
@@ -71,17 +73,28 @@ def double_counted_keys(metrics: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     records = materialize(clean_metrics(accepted_records(uploads)))
     rows = metrics.unionByName(records, allowMissingColumns=True)
-    # Only the rows of the few repeated keys have their seventeen measures compared.
-    repeated = rows.groupBy(*BUSINESS_KEY).count().where("count > 1").drop("count")
+    digest = F.xxhash64(*BUSINESS_KEY).alias("digest")
+    repeated = materialize(rows.groupBy(digest).count().where("count > 1").drop("count"))
+
+    def suspects(some: DataFrame) -> GroupedData:
+        # The sieve has a fixed size. The few single rows that pass it fail the last filter.
+        return possibly_among(some.select("*", digest), repeated, ["digest"]).groupBy(*BUSINESS_KEY)
+
+    # In one aggregate, the two distinct counts would hold every row thrice at its full width.
+    figures = suspects(rows).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*MEASURES).alias("versions"),
+        (F.sum("phin") - F.max("phin")).alias("excess_volume"),
+    )
+    senders = suspects(records).agg(F.count_distinct("upload_id").alias("upload_count"))
     return (
-        null_safe_join(rows, materialize(repeated), BUSINESS_KEY, "left_semi")
+        figures.unionByName(senders, allowMissingColumns=True)
         .groupBy(*BUSINESS_KEY)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("upload_id").alias("upload_count"),
-            F.count_distinct(*MEASURES).alias("versions"),
-            (F.sum("phin") - F.max("phin")).alias("excess_volume"),
+            *sums(["row_count", "upload_count", "versions"]),
+            F.max("excess_volume").alias("excess_volume"),
         )
+        .where("row_count > 1")
     )
 
 

@@ -21,6 +21,7 @@ from tests.support import (
     HEADER,
     csv_record,
     files_under,
+    plan_metrics,
     rows,
     settings,
     sort_rows,
@@ -223,3 +224,18 @@ def test_thousands_of_unreal_dates_share_one_folder(spark, tmp_path):
     intake.upsert_uploads(corrected, uploads(spark, "\n".join([HEADER, *records])))
     assert corrected.days() == [0, 20240105]
     assert load_metrics(spark, str(tmp_path)).count() == 6001
+
+
+def test_double_counting_holds_each_row_once_and_broadcasts_no_keys(spark):
+    cities = [None, *map(str, range(49))]
+    records = ({"destination_city": city, "phin": phin} for city in cities for phin in "12")
+    stored = clean_metrics(table(spark, "metric_rows", [*records, {"seller_type": "single"}]))
+    sent = {"csv_text": f"{HEADER}\n{csv_record(destination_city='', phin='2')}"}
+    found = effects.double_counted_keys(
+        stored, parsing.inspect_uploads(table(spark, "uploads", [sent]))
+    )
+    figures = rows(found, "row_count", "upload_count", "versions", "excess_volume")
+    assert figures == [(2, 0, 2, 1.0)] * 49 + [(3, 1, 2, 3.0)]
+    assert max(held for _, held in plan_metrics(found, "HashAggregate", "numOutputRows")) <= 102
+    broadcasts = plan_metrics(found, "BroadcastExchange", "numOutputRows")
+    assert not any("string" in node for node, _ in broadcasts)
