@@ -18,14 +18,25 @@ _SALTS_PER_PARTITION = 4
 # Keys with some sixty rows or more stand out in this sample. Fewer rows overload no task.
 _SAMPLED_SHARE = 1 / 8
 _LEAST_SIGHTINGS = 8
+# Keys and small counts take about this many times more room as rows than in a Parquet file.
+_UNPACKING = 16
 
 
-def fits_a_broadcast(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is known to be below the session's broadcast threshold."""
+def fits_a_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether so many ``times`` all that ``rows`` reads is known to fit the broadcast threshold."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return size * times <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffled_unless_small(rows: DataFrame) -> DataFrame:
+    """The side of a join, kept away from the driver unless it is small even when unpacked.
+
+    Spark judges a stored table by a share of its compressed size, and would broadcast millions of
+    its keys.
+    """
+    return rows if fits_a_broadcast(rows, _UNPACKING) else rows.hint("merge")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanegauge.operators.sieve import possibly_among
+from lanegauge.operators.skew import shuffled_unless_small
 from lanegauge.sources.versioned import DayTable
 from lanegauge.streaming.live_table import COMPACT_AFTER
 
@@ -47,12 +49,19 @@ class Ledger:
             self._table.append(self._stamped(rows, batch_id, notes["buckets"]), batch=batch_id)
 
     def rows_for(self, wanted: DataFrame, before_batch: int = 0) -> DataFrame:
-        """The earlier rows of the keys in ``wanted``, read from their buckets alone."""
+        """The earlier rows of the keys in ``wanted``, read from their buckets alone.
+
+        A sieve of fixed size spares most other rows of those buckets the shuffle.
+        """
         keys = wanted.select(self._key)
+        likely = possibly_among(self.buckets_of(wanted, before_batch), keys, [self._key])
+        return likely.join(shuffled_unless_small(keys.distinct()), self._key, "left_semi")
+
+    def buckets_of(self, wanted: DataFrame, before_batch: int = 0) -> DataFrame:
+        """All earlier rows of the buckets that hold the keys in ``wanted``."""
         bucket = self._bucket(self._table.current().notes["buckets"])
-        stored = self._table.read_days({it for (it,) in keys.select(bucket).distinct().collect()})
-        earlier = stored.where(F.col(BATCH) < before_batch).drop(_BUCKET)
-        return earlier.join(keys.distinct(), self._key, "left_semi")
+        needed = {it for (it,) in wanted.select(bucket).distinct().collect()}
+        return self._table.read_days(needed).where(F.col(BATCH) < before_batch).drop(_BUCKET)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self._key), F.lit(buckets)).cast("int")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lanegauge.functions.totals import sums
 from lanegauge.operators.compare import null_safe_join
+from lanegauge.operators.skew import shuffled_unless_small
 from lanegauge.sources import folders
 from lanegauge.sources.scratch import materialize
 from lanegauge.sources.versioned import VersionedTable
@@ -76,7 +77,7 @@ class KeyedTable:
         difference, first = materialize(difference), F.col(self.keys[0])
         least, most = difference.agg(F.min(first), F.max(first)).first()
         nearby = self.read(before_batch=batch_id).where(first.between(least, most) | first.isNull())
-        touched = null_safe_join(nearby, difference.select(*self.keys), self.keys, "left_semi")
+        touched = self._matched(nearby, difference, "left_semi")
         counts = sums(name for name in difference.columns if name not in self.keys)
         totals = touched.unionByName(difference).groupBy(*self.keys).agg(*counts)
         self.upsert(totals, batch_id, delete_if)
@@ -92,10 +93,14 @@ class KeyedTable:
             changes = self._table.read(replace(version, folders=version.folders[1:]))
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
             newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            untouched = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
+            untouched = self._matched(rows, changes, "left_anti")
             rows = untouched.unionByName(newest.drop("_age"))
         return rows.where(~F.col("_deleted")).drop("_batch", "_deleted")
 
+    def _matched(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+        keys = shuffled_unless_small(stored.select(*self.keys))
+        return null_safe_join(rows, keys, self.keys, how)
+
     def _rebase(self, rows: DataFrame, batch_id: int) -> None:
         clustered = rows.hint("rebalance", self.keys[0]).sortWithinPartitions(self.keys[0])
         self._table.replace(_stamped(clustered, batch_id), batch=batch_id, keys=self.keys)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.columns import KEYS
@@ -15,7 +15,7 @@ from lanegauge.journeys.history import PROOF_TOLERANCE, delivery_evidence, prove
 from lanegauge.metrics.changes import winning_updates
 from lanegauge.metrics.scope import shipments_to_count
 from lanegauge.metrics.stages import conversion_stage
-from lanegauge.operators.skew import salted_join
+from lanegauge.operators.skew import salted_join, shuffled_unless_small
 from lanegauge.period import Period
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources import folders
@@ -88,12 +88,13 @@ def live_conversion_stage(
             winners = materialize(winning_updates(batch))
             known = materialize(_latest(parcels.rows_for(winners, batch_id)))
             outdated = (known.tracking_id == winners.tracking_id) & (known.version >= version)
-            newer = winners.join(known, outdated, "left_anti").withColumn("version", version)
+            newer = winners.join(shuffled_unless_small(known), outdated, "left_anti")
+            newer = newer.withColumn("version", version)
             # A parcel that no longer counts anywhere gets one row of nulls, which hides its past.
-            counting = shares(newer.where(~is_delete()))
+            counting = shuffled_unless_small(shares(newer.where(~is_delete())))
             now = newer.select("tracking_id", "version").join(counting, "tracking_id", "left")
             now = materialize(now.select(extracted.columns))
-            before = known.join(now, "tracking_id", "left_semi")
+            before = known.join(shuffled_unless_small(now), "tracking_id", "left_semi")
             taken_back = before.selectExpr(*KEYS, *(f"-{name} AS {name}" for name in counts))
             difference = now.select(taken_back.columns).union(taken_back).dropna(subset="phin")
             result.add(difference, batch_id, delete_if=F.col("phin") + F.col("_pinned") == 0)
@@ -104,8 +105,8 @@ def live_conversion_stage(
 
 def _latest(shares: DataFrame) -> DataFrame:
     """Each parcel's rows from the last batch that changed it."""
-    last = shares.groupBy("tracking_id").agg(F.max(BATCH).alias(BATCH))
-    return shares.join(last, ["tracking_id", BATCH], "left_semi")
+    last = F.max(BATCH).over(Window.partitionBy("tracking_id"))
+    return shares.withColumn("_last", last).where(F.col(BATCH) == F.col("_last")).drop("_last")
 
 
 def live_delivery_proofs(

@@ -92,6 +92,22 @@ def test_keyed_table_through_replays_and_compaction(spark, tmp_path):
         keyed.upsert(changes(), batch_id=0)
 
 
+@pytest.mark.parametrize(("changed", "broadcast"), [(10, [10]), (20_000, [])])
+def test_keys_that_are_small_only_on_disk_are_not_broadcast(spark, tmp_path, changed, broadcast):
+    def groups(size, value):
+        keys = ("string(id div 200) AS city", "string(id % 200) AS seller")
+        return spark.range(size, numPartitions=1).selectExpr(*keys, f"{value} AS value")
+
+    keyed = KeyedTable(spark, str(tmp_path), ["city", "seller"])
+    keyed.start_with(groups(30_000, 0))
+    keyed.upsert(groups(changed, 1), batch_id=0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "40k"}):
+        totals = keyed.read().agg(F.count("*"), F.sum("value"))
+        sent = plan_metrics(totals, "BroadcastExchange", "numOutputRows")
+    assert rows(totals) == [(30_000, changed)]
+    assert [keys for _, keys in sent] == broadcast
+
+
 @pytest.fixture
 def uploads_folder(tmp_path):
     (tmp_path / "inbox").mkdir()
