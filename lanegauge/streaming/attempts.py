@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanegauge.columns import ATTEMPT_MEASURES, KEYS
 from lanegauge.metrics.attempt_counts import attempt_marks, count_marks
 from lanegauge.metrics.scope import shipment_city_bridge
+from lanegauge.operators.skew import hot_values, is_among
 from lanegauge.rules import DEFAULT_RULES, Rules
 from lanegauge.sources import folders
 from lanegauge.sources.literals import literal_frame
@@ -34,8 +35,8 @@ def live_attempt_stage(
 ) -> LiveTable:
     """Keep the six exact distinct counts of the attempt stage current.
 
-    The parcels' cities are stored on the first start, and each attempt is remembered as one row
-    of marks, whatever its cities. A batch looks up its own attempts and parcels only. It counts
+    The parcels' cities are stored on the first start, and each attempt is remembered by its
+    marks, whatever its cities. A batch looks up its own attempts and parcels only. It counts
     those attempts with and without its rows, just as the batch job would, and adds the difference.
     """
     spark = tasks.sparkSession
@@ -49,18 +50,26 @@ def live_attempt_stage(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with discarding_intermediates(spark):
-            arrived = materialize(_merged(attempt_marks(batch, rules)))
-            before = seen.rows_for(arrived, batch_id).drop(BATCH)
+            arrived = seen.add(_merged_where_hot(attempt_marks(batch, rules)), batch_id)
+            before = materialize(seen.rows_for(arrived, batch_id).drop(BATCH))
             both_ways = before.withColumn("sign", F.explode(F.lit([1, -1])))
-            signed = materialize(both_ways.unionByName(arrived.withColumn("sign", F.lit(1))))
-            counts = count_marks(signed, cities.rows_for(signed).drop(BATCH), [*KEYS, "sign"])
+            signed = both_ways.unionByName(arrived.withColumn("sign", F.lit(1)))
+            counts = count_marks(signed, cities.buckets_of(signed).drop(BATCH), [*KEYS, "sign"])
             changes = (f"sign * {name} AS {name}" for name in ATTEMPT_MEASURES)
             result.add(counts.selectExpr(*KEYS, *changes), batch_id)
-            seen.add(arrived, batch_id)
 
     return apply_batches(tasks, apply, root, every)
 
 
+def _merged_where_hot(marks: DataFrame) -> DataFrame:
+    """Merge the attempts whose copies would overload a task; the others wait for compaction."""
+    hot = hot_values(marks, "attempt_key")
+    if not hot:
+        return marks
+    is_hot = is_among("attempt_key", hot)
+    return marks.where(~is_hot).unionByName(_merged(marks.where(is_hot)))
+
+
 def _merged(marks: DataFrame) -> DataFrame:
     """One row per attempt, with every mark that any of its rows has."""
     merged = [name for name in marks.columns if name in (*ATTEMPT_MEASURES, BATCH)]

@@ -40,13 +40,17 @@ class Ledger:
             buckets = max(sized_like.count() // _ROWS_PER_BUCKET, _LEAST_BUCKETS)
             self._table.replace(self._stamped(rows, -1, buckets), buckets=buckets, batch=-1)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, unless an earlier run of that batch has."""
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, unless an earlier run of it has, and return their stored copy."""
         notes = self._table.current().notes
         if notes["batch"] < batch_id:
             # Folding comes first, so that it never merges rows which a replay has to tell apart.
             self._table.compact(COMPACT_AFTER, self._fold)
-            self._table.append(self._stamped(rows, batch_id, notes["buckets"]), batch=batch_id)
+            stamped = self._stamped(rows, batch_id, notes["buckets"])
+            stored = self._table.append(stamped, batch=batch_id)
+        else:
+            stored = self._table.read().where(F.col(BATCH) == batch_id)
+        return stored.select(*rows.columns)
 
     def rows_for(self, wanted: DataFrame, before_batch: int = 0) -> DataFrame:
         """The earlier rows of the keys in ``wanted``, read from their buckets alone.

@@ -195,6 +195,24 @@ def test_an_attempt_sent_again_joins_only_further_counts(spark, inbox, root):
         assert catch_up(live, *columns) == [(None, 0, 0), ("A", 1, delivered)]
 
 
+def test_new_attempts_are_stored_in_the_ledger_alone(spark, inbox, root, monkeypatch):
+    set_aside, materialize = [], attempts.materialize
+
+    def watched(marks):
+        set_aside.append(marks.count())
+        return materialize(marks)
+
+    monkeypatch.setattr(attempts, "materialize", watched)
+    tasks, facts = inbox("tasks"), sources(spark, [{}])
+    run = partial(attempts.live_attempt_stage, tasks.stream, str(root), facts.shipments, facts.geo)
+    tasks.deliver(*({"tasklist_id": number} for number in range(20)), *[{}] * 30)
+    assert catch_up(run(), "total_attempts") == [(20,)]
+    forget_last_commit(root / "checkpoint")
+    assert catch_up(run(), "total_attempts") == [(20,)]
+    assert VersionedTable(spark, str(root / "attempts")).read().count() == 20
+    assert set_aside == [0, 0]
+
+
 def test_a_small_batch_reads_few_buckets_of_a_ledger(spark, root):
     parcels = spark.range(3200).selectExpr("string(id) AS key")
     stored = ledger.Ledger(spark, str(root), "key")
