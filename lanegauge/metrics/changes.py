@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from lanegauge.columns import KEYS, MEASURES
 from lanegauge.functions.delivery import is_delete
-from lanegauge.operators.skew import salted_join
+from lanegauge.functions.logic import any_of
+from lanegauge.operators.sieve import possibly_among, surely_not_among
+from lanegauge.operators.skew import shuffle_partitions, shuffled_unless_small
+from lanegauge.sources.scratch import materialize
 from lanegauge.sources.tables import SHIPMENT_COLUMNS
 
 
@@ -28,15 +31,23 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def apply_winners(shipments: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace all rows of each parcel in ``winners`` with its new row, or with none if deleted."""
-    untouched = salted_join(shipments, winners.select("tracking_id"), "tracking_id", "left_anti")
-    upserted = winners.where(~is_delete())
-    return untouched.select(*SHIPMENT_COLUMNS).unionByName(upserted.select(*SHIPMENT_COLUMNS))
+    """Replace all rows of each parcel in ``winners`` with its new row, or with none if deleted.
+
+    ``winners`` is read several times and should be stored. The rows that it may concern are joined
+    once and stored. The others are never shuffled, however often the result is read.
+    """
+    rows, key = shipments.select(*SHIPMENT_COLUMNS), ["tracking_id"]
+    changed = winners.select(*key)
+    # Both sides come straight from a shuffle, so adaptive execution can split a hot id.
+    cleared = possibly_among(rows, changed, key).join(shuffled_unless_small(changed), key, "anti")
+    upserted = winners.where(~is_delete()).select(*SHIPMENT_COLUMNS)
+    settled = materialize(cleared.unionByName(upserted))
+    return surely_not_among(rows, changed, key).unionByName(settled)
 
 
 def merge_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
     """The shipment fact after the feed. Merging the same feed again changes nothing."""
-    return apply_winners(shipments, winning_updates(updates))
+    return apply_winners(shipments, materialize(winning_updates(updates)))
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -49,16 +60,21 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     def figure(name: str, side: str) -> Column:
         return F.expr(f"nvl(sum({name}) FILTER (WHERE side = '{side}'), 0) AS {side}_{name}")
 
+    def dealt(build: DataFrame, side: str) -> DataFrame:
+        # Left as they are, the last steps of both builds can be merged into a single task.
+        return build.repartition(shuffle_partitions(old), *KEYS[:3]).withColumn("side", F.lit(side))
+
     is_new = F.col("side") == "new"
     row_change = F.when(F.bool_and(is_new), "added").when(F.bool_or(is_new), "changed")
     paired = (
-        old.withColumn("side", F.lit("old"))
-        .unionByName(new.withColumn("side", F.lit("new")))
+        dealt(old, "old")
+        .unionByName(dealt(new, "new"))
         .groupBy(*KEYS)
         .agg(
             row_change.otherwise("removed").alias("row_change"),
             *(figure(name, side) for name in MEASURES for side in ("old", "new")),
         )
+        .where(any_of(F.expr(f"old_{name} != new_{name}") for name in MEASURES))
     )
     figures = ", ".join(f"'{name}', old_{name}, new_{name}" for name in MEASURES)
     return paired.selectExpr(

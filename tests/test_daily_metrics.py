@@ -15,7 +15,7 @@ from lanegauge.metrics.attempt_counts import count_attempts
 from lanegauge.metrics.changes import merge_updates
 from lanegauge.metrics.daily import complete_daily_metrics, daily_metrics
 from lanegauge.sources.tables import read_sources, read_table
-from tests.support import rows, sources, table
+from tests.support import plan_metrics, rows, sources, table
 
 AS_OF = date(2024, 2, 10)
 BROKEN = {"promised_ts": datetime(2024, 1, 31, 18), "breach_bucket": "late_pickup"}
@@ -188,3 +188,13 @@ def test_copies_of_an_area_count_toward_promises_without_multiplying_rows(spark)
     assert rows(stage.count(to_count)) == rows(stage.count(in_scope))
     found = rows(daily_metrics(facts, AS_OF), "destination_city", "breach_num", "breach_den")
     assert found == [(None, None, None), ("A", 1, 500), ("B", 1, 1)]
+
+
+def test_reading_merged_shipments_shuffles_none_of_them(spark, as_if_large):
+    parcels = [{"tracking_id": None}, *({"tracking_id": f"T{number}"} for number in range(200))]
+    feed = [{"current_status": "delivered"}, {"tracking_id": "T2", "change_type": "delete"}]
+    updates = table(spark, "shipment_updates", feed)
+    merged = merge_updates(table(spark, "shipments", parcels), updates)
+    assert rows(merged.groupBy("current_status").count()) == [("delivered", 1), ("in_transit", 199)]
+    shuffled = plan_metrics(merged, "Exchange", "shuffleRecordsWritten")
+    assert sum(written for _, written in shuffled) <= len(feed)
